@@ -8,6 +8,8 @@ ARCHIVE = "archive"
 RECEIPT = "receipt"
 RETURN = "return"
 
+ARCHIVE_YEAR = 2025
+
 # Ad hoc reports are stamped with a fixed time, so that the same input gives the same rows.
 REPORT_TIME = datetime(2026, 8, 1)
 
@@ -34,6 +36,11 @@ class InboundRules:
     rework_type: str = "rework"
     placeholder_batch: str = "NOBATCH"
 
+    def __post_init__(self) -> None:
+        # Stored rows are replaced by whole days, so a cutoff within a day would double or lose some.
+        if isinstance(self.cutoff, datetime):
+            raise TypeError("cutoff must be a date, not a datetime")
+
 
 @dataclass(frozen=True)
 class Audit:

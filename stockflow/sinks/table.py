@@ -70,6 +70,11 @@ class Table:
             raise FileNotFoundError(f"No table at {path}")
         return cls(spark, path, StructType.fromJson(listing["schema"]), listing["partition_by"])
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """SQL that selects a row's partition, one column per folder level."""
+        return [f"{value} AS {name}" for name, value in self.partition_by.items()]
+
     def snapshot(self) -> Snapshot:
         """The table as it is now."""
         listing = _latest_listing(self.folder)
@@ -89,7 +94,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that these rows belong in."""
-        values = rows.selectExpr(*self.partition_by.values()).distinct()
+        values = rows.selectExpr(*self.partition_columns).distinct()
         return {tuple(row) for row in collect_bounded(values, f"partitions of {self.folder.path}")}
 
     def stage(self, rows: DataFrame) -> list[str]:

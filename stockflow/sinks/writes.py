@@ -20,6 +20,17 @@ def append_rows(rows: DataFrame, table: Table, marks: Marks = None) -> Change:
     return table.snapshot().commit(rows, marks=marks)
 
 
+def append_unseen_rows(rows: DataFrame, table: Table, keys: Sequence[str]) -> Change:
+    """Add each row once, however often and however late it is delivered.
+
+    Rows with equal keys must be exact copies. They then share a partition, so only the partitions
+    of the new rows are searched.
+    """
+    stored = table.snapshot()
+    seen = stored.read(table.partitions_of(rows) if stored.folders else ())
+    return stored.commit(rows.distinct().join(seen, list(keys), "left_anti"))
+
+
 def replace_rows(rows: DataFrame, table: Table, marks: Marks = None) -> Change:
     """Replace everything in the table."""
     stored = table.snapshot()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.times import plant_time
+from stockflow.operators.bounded import collect_bounded
 from stockflow.session import run_concurrently
 from stockflow.sinks.table import Table
 from stockflow.sources.schemas import DOCUMENT_TABLES, LISTS, MOVEMENT_TABLES, SCHEMAS, conform
@@ -59,6 +60,11 @@ class Warehouse:
                 self._opened[name] = self[master].where(f"kind = '{name}'").selectExpr(*columns)
         return self._opened[name]
 
+    def online_sites(self) -> list[str]:
+        """The distinct codes of the sites that are online."""
+        sites = self["sites"].where("site IS NOT NULL").distinct()
+        return sorted(row.site for row in collect_bounded(sites, "online sites"))
+
     def with_loaders(self, loaders: Mapping[str, Loader]) -> Warehouse:
         """The same bundle, with some tables opened in another way."""
         inherited = {name: partial(self._load, name) for name in self._loaders}

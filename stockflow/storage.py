@@ -3,11 +3,16 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder on a file system that Spark can reach. Names are relative to it."""
@@ -67,13 +72,29 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/stockflow/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into shared storage and read them back.
+def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a new folder in shared storage, and read them back with `spark`.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, the Parquet
-    copy gives Spark its true size to choose joins by, and lets each reader prune columns.
+    copy gives Spark its true size to choose joins by, and lets each reader prune columns. The folder
+    made here is removed when the enclosing `scratch_scope` ends, or else when the application does.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    if scope := _scope.get():
+        scope.callback(file_system.delete, made, True)
+    else:
+        file_system.deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what `materialize` makes inside the block at its end, so that long-running jobs do not pile it up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
