@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.filters import filter_own_zones
+from stockflow.operators.joins import join_hot_keys
 
 
 def lookup_org(rows: DataFrame, orgs: DataFrame, owner: str = "owner_code") -> DataFrame:
@@ -74,4 +75,4 @@ def judge_postings(postings: DataFrame, zones: DataFrame, good_flag: str, reject
         .groupBy(*key)
         .agg(F.max(flag == reject_flag).alias("is_reject"))
     )
-    return postings.join(verdicts, key)
+    return join_hot_keys(postings, verdicts, key)
