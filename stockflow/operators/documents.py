@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from stockflow.config import ARCHIVE, LIVE
 
-HEADER_KEY = ["store", "site", "header_id"]
-LINE_KEY = ["store", "site", "line_id"]
-LOT_KEY = ["store", "site", "lot"]
+# The id comes first, so that a sort can usually tell two keys apart by one column.
+HEADER_KEY = ["header_id", "site", "store"]
+LINE_KEY = ["line_id", "site", "store"]
+LOT_KEY = ["lot", "site", "store"]
 
 
 def keep_online_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:

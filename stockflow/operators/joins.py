@@ -27,7 +27,7 @@ def join_hot_keys(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     `per_key` is still broadcast.
     """
     route = f"xxhash64({', '.join(keys)}) AS _route"
-    return rows.selectExpr("*", route).join(per_key.selectExpr("*", route), [*keys, "_route"], how).drop("_route")
+    return rows.selectExpr("*", route).join(per_key.selectExpr("*", route), ["_route", *keys], how).drop("_route")
 
 
 def join_intervals(

@@ -12,13 +12,14 @@ shape and enriched together. They differ in whose owner each look-up uses, so th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import DEFAULT_RULES, RECEIPT, RETURN, InboundRules
 from stockflow.functions.measures import negate_quantity, quantity_if_good, weight_quantity
 from stockflow.operators import documents, filters, lookups
-from stockflow.plans.master_data import finished_goods, planned_batches
+from stockflow.operators.totals import good_quantity, net_quantity
+from stockflow.plans.master_data import batches_in_range, finished_goods, planned_batches
 from stockflow.sources.warehouse import Warehouse
 
 # The ledger's published column names, and the source columns behind them.
@@ -46,7 +47,7 @@ LEDGER_COLUMNS = {
     "workorder_type": "order_type",
 }
 
-_COMMON_COLUMNS = "store site batch item_code line_owner stock_owner zone_code shift_id".split()
+_COMMON_COLUMNS = ("store", "site", "item_code", "line_owner", "stock_owner", "zone_code", "shift_id", "loaded_at")
 _TRACE_COLUMNS = ("store", "movement", "movement_id", "loaded_at")
 
 # The widest quantity that Spark multiplies by a rate without dropping decimal places.
@@ -55,8 +56,7 @@ _CONDENSED_QUANTITY = "decimal(25,4)"
 
 def receipt_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """Receipts as positive movements: one row per posting and combination of look-up matches."""
-    movements = _traced_receipts(warehouse, rules, _plans(warehouse, rules))
-    return _traced_ledger(movements, warehouse, rules, _TRACE_COLUMNS)
+    return _enrich(_receipts(warehouse, rules, _plans(warehouse, rules)), warehouse, rules, _TRACE_COLUMNS)
 
 
 def return_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
@@ -64,15 +64,12 @@ def return_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) ->
 
     The quantity is the picked one and the zone is the lot's, so unpicked lines add nothing.
     """
-    movements = _traced_returns(warehouse, rules, _plans(warehouse, rules))
-    return _traced_ledger(movements, warehouse, rules, _TRACE_COLUMNS)
+    return _enrich(_returns(warehouse, rules, _plans(warehouse, rules)), warehouse, rules, _TRACE_COLUMNS)
 
 
 def movement_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """Receipts and returns together. `store`, `movement`, `movement_id` and `loaded_at` trace each row."""
-    plans = _plans(warehouse, rules)
-    movements = _traced_receipts(warehouse, rules, plans).unionByName(_traced_returns(warehouse, rules, plans))
-    return _traced_ledger(movements, warehouse, rules, _TRACE_COLUMNS)
+    return _enrich(_movements(warehouse, rules, _plans(warehouse, rules)), warehouse, rules, _TRACE_COLUMNS)
 
 
 def line_return_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
@@ -85,31 +82,34 @@ def line_return_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES
     movements = _return_lines(warehouse, rules, _plans(warehouse, rules)).withColumns(
         {"line_owner": owner, "item_owner": owner, "stock_owner": owner, "quantity": negate_quantity("qty")}
     )
-    return _traced_ledger(movements, warehouse, rules, ("store", "line_id"))
+    return _enrich(movements, warehouse, rules, ("store", "line_id"))
 
 
 def condensed_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """A much shorter ledger that rolls up to the same summary as `movement_ledger`.
 
-    Every measure is linear in the quantity. So a line's alike postings are added up before any join,
-    and repeated rows of the growing look-ups become one row that multiplies the quantity. A
-    placeholder batch with many lines and many plan rows thus costs their sum, not their product.
+    Every measure is linear in the quantity. So movements are added up while they are still narrow,
+    before any description is joined, and repeated rows of the growing look-ups become one row that
+    multiplies the quantity. A placeholder batch with many lines and many plan rows thus costs their
+    sum, not their product.
     """
-    postings = (
-        _online_documents(warehouse, "receipt_postings")
-        .groupBy(*documents.LINE_KEY, "item_code", "owner_code", "zone_code", "shift_id")
-        .agg(F.expr("sum(qty) AS qty"))
+    in_range = batches_in_range(warehouse, rules).selectExpr("batch").distinct()
+    summed = (
+        _with_good_quantity(_movements(warehouse, rules, in_range), warehouse, rules)
+        .groupBy("store", "site", "batch", "item_code", "line_owner", "item_owner", "shift_id")
+        .agg(net_quantity(), good_quantity())
     )
     plans = _collapse(_plans(warehouse, rules), ["batch", "prod_line_name"], "plan_rows")
-    site_items = _collapse(warehouse["site_items"], ["site", "item_code", "owner_code"], "name_rows")
+    site_items = _collapse(warehouse["site_items"], ["item_code", "site", "owner_code"], "name_rows")
     goods = finished_goods(warehouse, rules)
     goods = goods.groupBy(*goods.columns).agg(F.expr("count(*) AS goods_rows"))
 
-    movements = _receipts(warehouse, rules, plans, postings).unionByName(_returns(warehouse, rules, plans))
-    matched = _match_master_data(movements, warehouse, site_items, goods).withColumn(
-        "quantity", F.expr(f"CAST(quantity * (plan_rows * name_rows * goods_rows) AS {_CONDENSED_QUANTITY})")
-    )
-    return _measure(matched, rules, ["store"])
+    matched = _match_master_data(documents.join_batches(summed, plans), warehouse, site_items, goods)
+    multiplied = {
+        name: F.expr(f"CAST({name} * (plan_rows * name_rows * goods_rows) AS {_CONDENSED_QUANTITY})")
+        for name in ("quantity", "c_lot_quantity")
+    }
+    return _as_ledger(matched.withColumns(multiplied), ["store"])
 
 
 def _collapse(lookup: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
@@ -123,74 +123,62 @@ def _plans(warehouse: Warehouse, rules: InboundRules) -> DataFrame:
     return planned_batches(warehouse, rules).selectExpr("batch", "prod_line_name", "plan_start", "order_type")
 
 
-def _online_documents(warehouse: Warehouse, table: str) -> DataFrame:
-    return documents.keep_online_sites(filters.filter_shard_site(warehouse[table]), warehouse["sites"])
+def _filed(warehouse: Warehouse, table: str) -> DataFrame:
+    return filters.filter_shard_site(warehouse[table])
 
 
-def _common_shape(plans: DataFrame) -> dict[str, str]:
-    return {column: column for column in (*_COMMON_COLUMNS, *plans.columns)}
+def _online_headers(warehouse: Warehouse, table: str) -> DataFrame:
+    return documents.keep_online_sites(_filed(warehouse, table), warehouse["sites"])
 
 
-def _receipts(
-    warehouse: Warehouse, rules: InboundRules, plans: DataFrame, postings: DataFrame, **extra: str
-) -> DataFrame:
-    headers = filters.filter_receipt_types(filters.filter_shard_site(warehouse["receipt_headers"]), rules.receipt_types)
-    lines = documents.join_receipt_headers(_online_documents(warehouse, "receipt_lines"), headers)
-    posted = documents.join_receipt_postings(documents.join_batches(lines, plans), postings)
-    return documents.conform_movements(
-        posted, {**_common_shape(plans), "item_owner": "stock_owner", "quantity": "qty", **extra}
-    )
+def _conformed(rows: DataFrame, plans: DataFrame, **specific: Column | str) -> DataFrame:
+    common = {column: column for column in (*_COMMON_COLUMNS, *plans.columns)}
+    return documents.conform_movements(rows, common | specific)
 
 
-def _return_lines(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
-    headers = filters.filter_return_type(filters.filter_shard_site(warehouse["dispatch_headers"]), rules.return_type)
-    lines = documents.join_dispatch_lines(headers, _online_documents(warehouse, "dispatch_lines"))
-    return documents.join_batches(lines, plans)
+def _receipts(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
+    headers = filters.filter_receipt_types(_online_headers(warehouse, "receipt_headers"), rules.receipt_types)
+    lines = documents.join_batches(documents.join_receipt_headers(_filed(warehouse, "receipt_lines"), headers), plans)
+    posted = documents.join_receipt_postings(lines, _filed(warehouse, "receipt_postings"))
+    return _conformed(posted, plans, movement=F.lit(RECEIPT), movement_id="posting_id", item_owner="stock_owner", quantity="qty")
 
 
-def _returns(warehouse: Warehouse, rules: InboundRules, plans: DataFrame, **extra: str) -> DataFrame:
-    picked = documents.join_picks(_return_lines(warehouse, rules, plans), _online_documents(warehouse, "picks"))
-    picked = documents.join_lots(picked, filters.filter_shard_site(warehouse["lots"]))
-    return documents.conform_movements(
-        picked, {**_common_shape(plans), "item_owner": "line_owner", "quantity": negate_quantity("qty"), **extra}
-    )
+def _return_lines(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
+    headers = filters.filter_return_type(_online_headers(warehouse, "dispatch_headers"), rules.return_type)
+    return documents.join_batches(documents.join_dispatch_lines(headers, _filed(warehouse, "dispatch_lines")), plans)
 
 
-def _traced_receipts(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
-    postings = _online_documents(warehouse, "receipt_postings")
-    return _receipts(
-        warehouse, rules, plans, postings, movement=f"'{RECEIPT}'", movement_id="posting_id", loaded_at="loaded_at"
+def _returns(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
+    picked = documents.join_picks(_return_lines(warehouse, rules, plans), _filed(warehouse, "picks"))
+    picked = documents.join_lots(picked, _filed(warehouse, "lots"))
+    return _conformed(
+        picked, plans, movement=F.lit(RETURN), movement_id="pick_id", item_owner="line_owner", quantity=negate_quantity("qty")
     )
 
 
-def _traced_returns(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
-    return _returns(warehouse, rules, plans, movement=f"'{RETURN}'", movement_id="pick_id", loaded_at="loaded_at")
+def _movements(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
+    return _receipts(warehouse, rules, plans).unionByName(_returns(warehouse, rules, plans))
 
 
-def _traced_ledger(movements: DataFrame, warehouse: Warehouse, rules: InboundRules, trace: Sequence[str]) -> DataFrame:
+def _enrich(movements: DataFrame, warehouse: Warehouse, rules: InboundRules, trace: Sequence[str]) -> DataFrame:
     matched = _match_master_data(movements, warehouse, warehouse["site_items"], finished_goods(warehouse, rules))
-    return _measure(matched, rules, trace)
+    return _as_ledger(_with_good_quantity(matched, warehouse, rules), trace)
+
 
+def _with_good_quantity(movements: DataFrame, warehouse: Warehouse, rules: InboundRules) -> DataFrame:
+    zoned = lookups.lookup_zone(movements, warehouse["zones"], "stock_owner")
+    return zoned.withColumn("c_lot_quantity", quantity_if_good(F.col("quantity"), F.col("ng_flag"), rules.good_flag))
 
-def _match_master_data(
-    movements: DataFrame, warehouse: Warehouse, site_items: DataFrame, goods: DataFrame
-) -> DataFrame:
-    """The required look-ups come first, so that the optional ones see only rows that count."""
+
+def _match_master_data(movements: DataFrame, warehouse: Warehouse, site_items: DataFrame, goods: DataFrame) -> DataFrame:
     return (
         movements.transform(lookups.lookup_site_item, site_items, "item_owner")
         .transform(lookups.lookup_org, warehouse["orgs"], "line_owner")
         .transform(lookups.lookup_item, goods)
         .transform(lookups.lookup_shift_team, warehouse["shifts"], warehouse["teams"])
-        .transform(lookups.lookup_zone, warehouse["zones"], "stock_owner")
     )
 
 
-def _measure(matched: DataFrame, rules: InboundRules, leading: Sequence[str]) -> DataFrame:
-    quantity = F.col("quantity")
-    measured = matched.withColumns(
-        {
-            "hourly_output": weight_quantity(quantity, F.col("rate")),
-            "c_lot_quantity": quantity_if_good(quantity, F.col("ng_flag"), rules.good_flag),
-        }
-    )
-    return measured.selectExpr(*leading, *(f"{source} AS {name}" for name, source in LEDGER_COLUMNS.items()))
+def _as_ledger(matched: DataFrame, leading: Sequence[str]) -> DataFrame:
+    weighted = matched.withColumn("hourly_output", weight_quantity(F.col("quantity"), F.col("rate")))
+    return weighted.selectExpr(*leading, *(f"{source} AS {name}" for name, source in LEDGER_COLUMNS.items()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockflow.config import ARCHIVE, DEFAULT_RULES, LIVE, InboundRules
 from stockflow.functions.measures import total
 from stockflow.operators import documents
-from stockflow.operators.documents import LINE_KEY, LOT_KEY
+from stockflow.operators.documents import LINE_KEY
 from stockflow.operators.filters import filter_filled, filter_own_zones
 from stockflow.operators.keys import duplicate_keys, reconcile_totals, unmatched_keys
 from stockflow.sources.schemas import LISTS
@@ -66,12 +66,12 @@ def unmatched_lookup_keys(warehouse: Warehouse) -> DataFrame:
     """The keys of postings and picks that find no match, with the rows and quantity behind each."""
     postings = warehouse["receipt_postings"]
     checks = {
-        "line": (postings, warehouse["receipt_lines"], LINE_KEY),
+        "line": (postings, warehouse["receipt_lines"], ["store", "site", "line_id"]),
         "item": (postings, warehouse["site_items"], LOOKUP_KEYS["site_items"]),
         "owner": (postings, warehouse["orgs"], LOOKUP_KEYS["orgs"]),
         "shift": (postings, warehouse["shifts"], LOOKUP_KEYS["shifts"]),
         "zone": (postings, filter_own_zones(warehouse["zones"]), ["site", "zone_code", "owner_code"]),
-        "lot": (warehouse["picks"], warehouse["lots"], LOT_KEY),
+        "lot": (warehouse["picks"], warehouse["lots"], ["store", "site", "lot"]),
     }
     found = [
         unmatched_keys(rows, lookup, keys).selectExpr(
