@@ -32,7 +32,7 @@ def _term_set(condition: str = "true") -> str:
 
 
 def described_items(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
-    """Each item with its hashed `terms` and `note_terms`, and its `known_class` if it has exactly one."""
+    """Each item with the hashed words of its names, properties and note, and its `known_class` if it has one."""
     materials = filter_filled(warehouse["materials"], "item_id").select("item_id", "site", "item_code").distinct()
     names = warehouse["site_items"].selectExpr("site", "item_code", f"{_words('item_name')} AS term")
     names = names.groupBy("site", "item_code").agg(F.expr(f"{_term_set()} AS terms"))
@@ -57,18 +57,21 @@ def described_items(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -
     return named.join(others, "item_id", "left").join(classes, "item_id", "left").selectExpr(
         "item_id",
         "known_class",
-        "concat(name_terms, coalesce(prop_terms, array())) AS terms",
+        "name_terms",
+        "coalesce(prop_terms, array()) AS prop_terms",
         "coalesce(note_terms, array()) AS note_terms",
     )
 
 
 def _with_features(items: DataFrame) -> DataFrame:
-    """A whole note weighs as much as one word of a name, so that long notes cannot drown the names."""
+    """A name's words count fully. The others are scaled down, so that a long note cannot drown the name."""
     stages = [
-        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=_TERM_BUCKETS),
+        HashingTF(inputCol="name_terms", outputCol="names", numFeatures=_TERM_BUCKETS),
+        HashingTF(inputCol="prop_terms", outputCol="prop_counts", numFeatures=_TERM_BUCKETS // 2),
         HashingTF(inputCol="note_terms", outputCol="note_counts", numFeatures=_TERM_BUCKETS // 8),
-        Normalizer(inputCol="note_counts", outputCol="note_shares", p=1.0),
-        VectorAssembler(inputCols=["term_counts", "note_shares"], outputCol="features"),
+        Normalizer(inputCol="prop_counts", outputCol="props", p=2.0),
+        Normalizer(inputCol="note_counts", outputCol="notes", p=1.0),
+        VectorAssembler(inputCols=["names", "props", "notes"], outputCol="features"),
     ]
     return PipelineModel(stages).transform(items)
 
@@ -101,7 +104,7 @@ def predicted_classes(items: DataFrame, folds: int = 5) -> DataFrame:
             return held_out.selectExpr("item_id", "known_class", "string(NULL) AS predicted_class", "0D AS confidence")
         classes = F.lit(names)
         training = items.where(f"fold != {fold} AND known_class IS NOT NULL")
-        model = NaiveBayes(smoothing=0.3).fit(training.withColumn("label", F.array_position(classes, F.col("known_class")) - 1))
+        model = NaiveBayes(smoothing=0.1).fit(training.withColumn("label", F.array_position(classes, F.col("known_class")) - 1))
         return model.transform(held_out).select(
             "item_id",
             "known_class",

@@ -24,7 +24,7 @@ def item_activity(postings: DataFrame, min_postings: int = 5) -> DataFrame:
 def item_segments(activity: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add `segment`, by k-means on the standardised logarithms of the three measures."""
     items = materialize(activity, "item-activity")
-    if items.isEmpty():
+    if items.drop("item_code").distinct().count() < 2:
         return items.withColumn("segment", F.lit(0))
     points = items.withColumn("logs", array_to_vector(F.expr("array(ln(postings), ln(active_days), ln(mean_qty))")))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import ARCHIVE, LIVE
+from stockflow.operators.joins import join_hot_keys
 
 # The id comes first, so that a sort can usually tell two keys apart by one column.
 HEADER_KEY = ["header_id", "site", "store"]
@@ -25,7 +26,7 @@ def keep_online_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
 
 def join_batches(lines: DataFrame, plans: DataFrame) -> DataFrame:
     """Lines with the plans of their batch. Batch is the only key, so several plans multiply a line."""
-    return lines.join(plans, "batch")
+    return join_hot_keys(lines, plans, ["batch"])
 
 
 def join_receipt_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def lookup_org(rows: DataFrame, orgs: DataFrame, owner: str = "owner_code") -> D
 
 def lookup_site_item(rows: DataFrame, site_items: DataFrame, owner: str = "owner_code") -> DataFrame:
     """Required: the name under which the site lists the item for the owner in column `owner`."""
-    return rows.join(site_items.withColumnRenamed("owner_code", owner), ["site", "item_code", owner])
+    return join_hot_keys(rows, site_items.withColumnRenamed("owner_code", owner), ["site", "item_code", owner])
 
 
 def lookup_item(rows: DataFrame, materials: DataFrame) -> DataFrame:

@@ -40,36 +40,40 @@ class OrderedGroups:
         return self.sliced.drop("_slice")
 
     def with_sums(self, **values: str) -> OrderedGroups:
-        """For each SQL expression, add `<name>_before` (over earlier rows) and `<name>_total` (over all)."""
-        scans = {}
-        for name, value in values.items():
-            scans[f"{name}_before"] = (value, _EARLIER)
-            scans[f"{name}_total"] = (value, _ALL)
-        return self._scan("sum", "coalesce({}, 0) + coalesce({}, 0)", scans)
+        """For each SQL expression, add its sum over the earlier rows and over the whole group.
+
+        The columns are `<name>_before` and `<name>_total`, and are 0 where there is nothing to add.
+        """
+        scans = {f"{name}_before": (value, _EARLIER) for name, value in values.items()}
+        scans |= {f"{name}_total": (value, _ALL) for name, value in values.items()}
+        merges = {_EARLIER: "coalesce({across}, 0) + coalesce({within}, 0)", _ALL: "coalesce({across}, {within}, 0)"}
+        return self._scan("sum", scans, merges)
 
     def with_latest(self, **values: str) -> OrderedGroups:
         """For each SQL expression, add its greatest non-null value over the earlier rows.
 
         For a value that grows with the order, such as `struct(time, id)`, that is the latest one.
         """
-        return self._scan("max", "greatest({}, {})", {name: (value, _EARLIER) for name, value in values.items()})
+        scans = {name: (value, _EARLIER) for name, value in values.items()}
+        return self._scan("max", scans, {_EARLIER: "greatest({across}, {within})"})
 
-    def _scan(self, aggregate: str, merge: str, scans: Mapping[str, tuple[str, str]]) -> OrderedGroups:
+    def _scan(self, aggregate: str, scans: Mapping[str, tuple[str, str]], merges: Mapping[str, str]) -> OrderedGroups:
+        """Aggregate each value over its frame, within a slice and across slices, and merge the two."""
         keys, order = ", ".join(self.keys), ", ".join(self.order)
         per_slice, across_slices, merged = [], [], []
         for name, (value, frame) in scans.items():
-            carry = f"_carry_{name}"
+            part = f"_part_{name}"
             within = f"{aggregate}({value}) OVER (PARTITION BY {keys}, _slice ORDER BY {order} {frame})"
-            per_slice.append(F.expr(f"{aggregate}({value}) AS _part_{name}"))
-            across_slices.append(f"{aggregate}(_part_{name}) OVER (PARTITION BY {keys} ORDER BY _slice {frame}) AS {carry}")
-            whole = merge.format(carry, within) if frame == _EARLIER else f"coalesce({carry}, {within})"
-            merged.append(f"{whole} AS {name}")
+            per_slice.append(F.expr(f"{aggregate}({value}) AS {part}"))
+            across_slices.append(f"{aggregate}({part}) OVER (PARTITION BY {keys} ORDER BY _slice {frame}) AS {part}")
+            merged.append(f"{merges[frame].format(across=part, within=within)} AS {name}")
 
         # A group that was cut is the first of some slice, so both broadcasts hold at most two rows per slice.
+        piece = [*self.keys, "_slice"]
         first_groups = self.sliced.groupBy("_slice").agg(F.expr(f"min(struct({keys})) AS first")).select("first.*")
         cut_groups = join_null_safe(self.sliced, F.broadcast(first_groups), self.keys, "left_semi")
-        carries = cut_groups.groupBy(*self.keys, "_slice").agg(*per_slice).selectExpr(*self.keys, "_slice", *across_slices)
-        carried = join_null_safe(self.sliced, F.broadcast(carries), [*self.keys, "_slice"], "left")
+        carries = cut_groups.groupBy(*piece).agg(*per_slice).selectExpr(*piece, *across_slices)
+        carried = join_null_safe(self.sliced, F.broadcast(carries), piece, "left")
         return replace(self, sliced=carried.selectExpr(*self.sliced.columns, *merged))
 
 

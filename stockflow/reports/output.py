@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import DEFAULT_RULES, InboundRules
-from stockflow.functions.measures import QUANTITY_TOTAL, share, total, total_or_zero
+from stockflow.functions.measures import QUANTITY_TOTAL, share, total_or_zero
 from stockflow.operators.filters import filter_filled
 from stockflow.operators.ordered import OrderedGroups
 from stockflow.operators.totals import inbound_measures, net_quantity, weighted_output
-from stockflow.plans.summary import MEASURES
 
 _MONTH = "substring(date, 1, 7) AS month"
 
@@ -16,21 +15,24 @@ _MONTH = "substring(date, 1, 7) AS month"
 def monthly_subtotals(summary: DataFrame, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """Output per month, site and production line, with subtotals. The 'total' row is always there."""
     groups = ["month", "company_id", "production_line"]
-    batches = (
-        summary.withColumn("is_trial", F.col("workorder_type") == rules.trial_type)
+    sums = [*inbound_measures(), total_or_zero("trial_quantity").alias("trial_quantity")]
+    trial_quantity = F.when(F.col("workorder_type") == rules.trial_type, F.col("quantity"))
+    subtotals = (
+        summary.withColumn("trial_quantity", trial_quantity)
         .groupBy(F.expr(_MONTH), "company_id", "production_line", "material_batch")
-        .agg(*inbound_measures(), total("if(is_trial, quantity, NULL)").alias("trial"))
+        .agg(*sums)
+        .rollup(*groups)
+        .agg(
+            F.expr("array('line', 'site', 'month', 'total')[bit_count(grouping_id())] AS level"),
+            *sums,
+            F.expr("count(DISTINCT material_batch) AS batch_count"),
+        )
     )
-    subtotals = batches.rollup(*groups).agg(
-        F.expr("array('line', 'site', 'month', 'total')[bit_count(grouping_id())] AS level"),
-        *inbound_measures(),
-        total("trial").alias("trial"),
-        F.expr("count(DISTINCT material_batch) AS batches"),
-    )
-    # A rollup of no rows has no total row of its own.
-    with_total = subtotals.join(summary.sparkSession.sql("SELECT 'total' AS level"), "level", "full")
-    report = with_total.selectExpr(
-        "level", *groups, *MEASURES, "coalesce(trial, 0) AS trial_quantity", "coalesce(batches, 0) AS batch_count"
+    # A rollup of no rows has no total row, so a blank one is added in.
+    report = (
+        subtotals.unionByName(summary.sparkSession.sql("SELECT 'total' AS level"), allowMissingColumns=True)
+        .groupBy("level", *groups)
+        .agg(*sums, F.expr("coalesce(sum(batch_count), 0) AS batch_count"))
     )
     return report.withColumn("good_share", share("c_lot_quantity", "quantity"))
 

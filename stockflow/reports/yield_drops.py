@@ -2,66 +2,100 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.measures import QUANTITY_TOTAL
+from stockflow.functions.times import month_sql
+from stockflow.operators.joins import join_hot_keys
 from stockflow.storage import materialize
 
 DIMENSIONS = ("company_id", "production_line", "team_code", "material_code", "process_class")
 
+_FALL = "(previous_yield - current_yield)"
 
-def yield_drop_causes(summary: DataFrame, top: int = 10, max_dimensions: int = 3) -> DataFrame:
-    """The segments that best explain each month whose good-stock share is below the month before.
+
+def yield_drop_causes(summary: DataFrame, top: int = 10, max_dimensions: int = 3, min_score: float = 2) -> DataFrame:
+    """The `top` segments that explain each month whose good-stock share is below the month before.
 
     A segment fixes up to `max_dimensions` of `DIMENSIONS`; column `segment` names them, and the
     others are null. Its `lost_quantity` is the good stock it would also have made at its own yield
     of the month before, and `explained_share` is that as a part of the whole month's loss. It can
     exceed 1, where other segments improved.
 
-    Segments are ranked by `score`: the lost quantity beyond what the overall fall accounts for,
-    divided by the root of the segment's quantity. So neither a large segment that merely fell with
-    the rest, nor a tiny one that swung widely, comes first. Where several segments hold the very
-    same quantities, such as a team and that team at its site, only the simplest is listed.
-    Summary rows that returns have pushed outside a yield of 0 to 1 are left out.
+    `score` says by how many standard errors the segment fell further than the month as a whole. So
+    neither a large segment that merely fell with the rest, nor a single odd batch, comes first. A
+    segment is left out if better ones already account for most of its loss, which keeps one cause
+    from being listed in many guises. Rows that returns pushed outside a yield of 0 to 1 are ignored.
     """
     cells = (
         summary.where("quantity > 0 AND c_lot_quantity BETWEEN 0 AND quantity")
         .withColumnRenamed("allow_val_range1", "process_class")
         .groupBy(F.expr("trunc(date(date), 'month') AS start"), *DIMENSIONS)
-        .agg(F.expr("sum(quantity) AS made"), F.expr("sum(c_lot_quantity) AS good"))
+        .agg(
+            F.expr("sum(quantity) AS made"),
+            F.expr("sum(c_lot_quantity) AS good"),
+            F.expr("sum(quantity * quantity) AS squares"),
+        )
     )
     # A cell counts once in its own month, and once as the past of the next.
     paired = materialize(cells, "yield-cells").selectExpr("*", "explode(array(start, add_months(start, 1))) AS month")
-    sums = ["made_now", "good_now", "made_before", "good_before"]
-    measures = [
-        F.expr(f"sum({measure}) FILTER (WHERE month {test} start) AS {measure}_{period}")
-        for period, test in (("now", "="), ("before", "!="))
-        for measure in ("made", "good")
-    ]
-    fall = "double(good_before) / double(made_before) - double(good_now) / double(made_now)"
-    months = paired.groupBy("month").agg(*measures).where(f"{fall} > 0")
-    months = months.selectExpr("month", f"{fall} AS month_fall", f"({fall}) * double(made_now) AS month_loss")
-
-    chosen = [group for size in range(1, max_dimensions + 1) for group in combinations(DIMENSIONS, size)]
-    names = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in DIMENSIONS)
-    segments = paired.groupingSets([("month", *group) for group in chosen], "month", *DIMENSIONS).agg(
-        F.expr(f"array_compact(array({names})) AS fixed"), *measures
+    members = paired.selectExpr("*", f"explode({_segments_of_cell(max_dimensions)}) AS cause")
+    suspects = materialize(_scored_segments(paired, members).where(f"score >= {min_score}"), "yield-suspects")
+
+    causes = suspects.join(_claims(members.where("month = start"), suspects), ["month", "cause"])
+    causes = causes.where("previous_yield * claimed_made - claimed_good >= lost_quantity / 2")
+    ranked = causes.selectExpr("*", "row_number() OVER (PARTITION BY month ORDER BY score DESC, cause) AS cause_rank")
+    return ranked.where(f"cause_rank <= {top}").selectExpr(
+        f"{month_sql('month')} AS month",
+        "cause_rank",
+        *(f"cause.{name}" for name in ("segment", *DIMENSIONS)),
+        f"CAST(current_made AS {QUANTITY_TOTAL}) AS quantity",
+        "previous_yield",
+        "current_yield",
+        "lost_quantity",
+        "lost_quantity / month_loss AS explained_share",
+        "score",
     )
-    simplest = (
-        segments.join(months, "month")
-        .where(f"{fall} > month_fall")
-        .groupBy("month", "month_fall", "month_loss", *sums)
-        .agg(F.expr(f"min(struct(size(fixed), array_join(fixed, ',') AS segment, {', '.join(DIMENSIONS)})) AS cause"))
+
+
+def _segments_of_cell(max_dimensions: int) -> str:
+    """SQL for the array of segments that a cell belongs to. They sort with the simplest first."""
+    segments = []
+    for size in range(1, max_dimensions + 1):
+        for fixed in combinations(DIMENSIONS, size):
+            values = ", ".join(name if name in fixed else f"string(NULL) AS {name}" for name in DIMENSIONS)
+            segments.append(f"struct({size} AS size, '{','.join(fixed)}' AS segment, {values})")
+    return f"array({', '.join(segments)})"
+
+
+def _period_measures(period: str, condition: str) -> list[Column]:
+    """Quantity, yield and `noise`, which is one over the effective number of rows behind the yield."""
+    made, good, squares = (f"sum({name}) FILTER (WHERE {condition})" for name in ("made", "good", "squares"))
+    return [
+        F.expr(f"{made} AS {period}_made"),
+        F.expr(f"double({good}) / double({made}) AS {period}_yield"),
+        F.expr(f"double({squares}) / pow({made}, 2) AS {period}_noise"),
+    ]
+
+
+def _scored_segments(cells: DataFrame, members: DataFrame) -> DataFrame:
+    measures = _period_measures("current", "month = start") + _period_measures("previous", "month != start")
+    months = cells.groupBy("month").agg(*measures).where(f"{_FALL} > 0")
+    months = months.selectExpr(
+        "month",
+        f"{_FALL} AS month_fall",
+        f"{_FALL} * current_made AS month_loss",
+        "(previous_yield + current_yield) / 2 AS usual_yield",
     )
-    scored = simplest.selectExpr(
-        "substring(string(month), 1, 7) AS month",
-        *(f"cause.{name}" for name in ("segment", *DIMENSIONS)),
-        "CAST(made_now AS decimal(28,4)) AS quantity",
-        "double(good_before) / double(made_before) AS previous_yield",
-        "double(good_now) / double(made_now) AS current_yield",
-        f"({fall}) * double(made_now) AS lost_quantity",
-        f"({fall}) * double(made_now) / month_loss AS explained_share",
-        f"({fall} - month_fall) * sqrt(double(made_now)) AS score",
+    error = "sqrt(usual_yield * (1 - usual_yield) * (previous_noise + current_noise))"
+    return join_hot_keys(members.groupBy("month", "cause").agg(*measures), months, ["month"]).selectExpr(
+        "*", f"try_divide({_FALL} - month_fall, {error}) AS score", f"{_FALL} * current_made AS lost_quantity"
     )
-    order = f"PARTITION BY month ORDER BY score DESC, segment, {', '.join(DIMENSIONS)}"
-    return scored.selectExpr("*", f"row_number() OVER ({order}) AS cause_rank").where(f"cause_rank <= {top}")
+
+
+def _claims(members: DataFrame, suspects: DataFrame) -> DataFrame:
+    """What each suspect holds when every cell is given to the best suspect that contains it."""
+    offers = join_hot_keys(members, suspects.select("month", "cause", "score"), ["month", "cause"])
+    cells = offers.groupBy("month", *DIMENSIONS, "made", "good").agg(F.expr("min(struct(-score, cause)).cause AS cause"))
+    return cells.groupBy("month", "cause").agg(F.expr("sum(made) AS claimed_made"), F.expr("sum(good) AS claimed_good"))

@@ -31,14 +31,12 @@ def batch_sketches(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def distinct_batch_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct batches per site and month, per site, per month and overall, from the sketches alone."""
-    merged = sketches.cube("site", "month").agg(
-        F.expr("grouping_id() = 3 AS is_overall"),
-        F.expr("sum(line_rows) AS lines"),
-        F.expr("hll_sketch_estimate(hll_union_agg(batches)) AS estimate"),
-    )
-    # A cube of no rows has no overall row of its own.
-    complete = merged.join(sketches.sparkSession.sql("SELECT true AS is_overall"), "is_overall", "full")
-    return complete.selectExpr("site", "month", "coalesce(lines, 0) AS line_rows", "coalesce(estimate, 0) AS batch_estimate")
+    merged = [
+        F.expr("coalesce(sum(line_rows), 0) AS line_rows"),
+        F.expr("hll_sketch_estimate(hll_union_agg(batches)) AS batch_estimate"),
+    ]
+    groups = sketches.groupingSets([["site", "month"], ["site"], ["month"]], "site", "month").agg(*merged)
+    return groups.unionByName(sketches.agg(*merged), allowMissingColumns=True)
 
 
 def load_delay_quantiles(postings: DataFrame) -> DataFrame:

@@ -50,18 +50,19 @@ class MicroBatch:
     """The rows of one micro-batch. After a restart, the last one may be delivered again."""
 
     rows: DataFrame
+    stream_id: str
     number: int
 
     def write_once(self, table: Table, write: Callable[[Marks], object]) -> None:
         """Call `write` unless the table has this batch already. It must store the marks with its rows.
 
-        Batch numbers belong to a checkpoint, so a table has to keep the checkpoint it was begun with.
+        A new checkpoint numbers its batches from 0 again, so it cannot continue an older one's table.
         """
-        applied = table.snapshot().marks.get("micro_batch", -1)
-        if applied > self.number:
-            raise RuntimeError(f"{table.folder.path} is ahead of this stream's checkpoint")
-        if applied < self.number:
-            write({"micro_batch": self.number})
+        marks = table.snapshot().marks
+        if marks.get("stream_id", self.stream_id) != self.stream_id:
+            raise RuntimeError(f"{table.folder.path} was begun by another stream, with another checkpoint")
+        if marks.get("micro_batch", -1) < self.number:
+            write({"stream_id": self.stream_id, "micro_batch": self.number})
 
 
 @dataclass(frozen=True)
@@ -77,14 +78,15 @@ class StreamRunner:
 
     def start(self, stream: DataFrame, apply: Callable[[MicroBatch], object], mode: str = "append") -> StreamingQuery:
         """Start the stream, passing each micro-batch with rows to `apply`."""
+        spark = stream.sparkSession
 
         def handle(rows: DataFrame, number: int) -> None:
             # Stateful steps must run exactly once per batch, however often `apply` reads it. Reading
             # the copy with the caller's session also brings back adaptive execution and its skew handling.
             with scratch_scope():
-                rows = materialize(rows, "micro-batch", stream.sparkSession)
+                rows = materialize(rows, "micro-batch", spark)
                 if not rows.isEmpty():
-                    apply(MicroBatch(rows, number))
+                    apply(MicroBatch(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)

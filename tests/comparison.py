@@ -39,14 +39,15 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the statement's column names, column types and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The result has the statement's column names, column types and rows. Returns how many rows."""
     with connect(data_dir) as connection:
         relation = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
         assert dict(result.dtypes) == dict(zip(relation.columns, types))
         expected = relation.to_arrow_table().select(result.columns)
     assert_same_rows(_arrow_rows(result.toArrow()), _arrow_rows(expected))
+    return expected.num_rows
 
 
 def _arrow_rows(table) -> Iterable[tuple]:
