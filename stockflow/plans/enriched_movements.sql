@@ -1,30 +1,29 @@
 -- Receipts, picked returns and requested returns of both stores, one row per combination of matches.
 -- uses: batch_plans, finished_goods_catalog
-WITH moved AS (
+WITH inbound AS MATERIALIZED (
+    SELECT l.*, l.shard_site = site AND h.shard_site = site AS in_own_shard
+    FROM receipt_lines l JOIN receipt_headers h USING (store, site, header_id)
+    WHERE h.doc_type IN ('CJ_RK_OTHER', 'WGRK')
+), outbound AS MATERIALIZED (
+    SELECT l.*, h.shift_id, l.shard_site = site AND h.shard_site = site AS in_own_shard
+    FROM dispatch_lines l JOIN dispatch_headers h USING (store, site, header_id)
+    WHERE h.doc_type = 'WGTH'
+), picked AS MATERIALIZED (
+    SELECT p.*, lots.owner_code, lots.zone_code, p.shard_site = site AND lots.shard_site = site AS in_own_shard
+    FROM picks p JOIN lots USING (store, site, lot)
+), moved AS (
     SELECT store, 'receipt' AS movement, p.posting_id AS movement_id, line_id, p.loaded_at, site, l.batch,
            p.item_code, l.owner_code AS line_owner, p.owner_code AS item_owner, p.owner_code AS stock_owner,
-           p.zone_code, p.shift_id, p.qty AS quantity,
-           p.shard_site = site AND l.shard_site = site AND h.shard_site = site AS in_own_shard
-    FROM receipt_postings p
-    JOIN receipt_lines l USING (store, site, line_id)
-    JOIN receipt_headers h USING (store, site, header_id)
-    WHERE h.doc_type IN ('CJ_RK_OTHER', 'WGRK')
+           p.zone_code, p.shift_id, p.qty AS quantity, p.shard_site = site AND l.in_own_shard AS in_own_shard
+    FROM receipt_postings p JOIN inbound l USING (store, site, line_id)
     UNION ALL
-    SELECT store, 'return', p.pick_id, line_id, p.loaded_at, site, l.batch,
-           l.item_code, l.owner_code, l.owner_code, lots.owner_code, lots.zone_code, h.shift_id, -p.qty,
-           p.shard_site = site AND lots.shard_site = site AND l.shard_site = site AND h.shard_site = site
-    FROM picks p
-    JOIN lots USING (store, site, lot)
-    JOIN dispatch_lines l USING (store, site, line_id)
-    JOIN dispatch_headers h USING (store, site, header_id)
-    WHERE h.doc_type = 'WGTH'
+    SELECT store, 'return', p.pick_id, line_id, p.loaded_at, site, l.batch, l.item_code,
+           l.owner_code, l.owner_code, p.owner_code, p.zone_code, l.shift_id, -p.qty, p.in_own_shard AND l.in_own_shard
+    FROM picked p JOIN outbound l USING (store, site, line_id)
     UNION ALL
-    SELECT store, 'requested_return', NULL, line_id, NULL, site, l.batch,
-           l.item_code, l.owner_code, l.owner_code, l.owner_code, l.zone_code, h.shift_id, -l.qty,
-           l.shard_site = site AND h.shard_site = site
-    FROM dispatch_lines l
-    JOIN dispatch_headers h USING (store, site, header_id)
-    WHERE h.doc_type = 'WGTH'
+    SELECT store, 'requested_return', NULL, line_id, NULL, site, batch, item_code,
+           owner_code, owner_code, owner_code, zone_code, shift_id, -qty, in_own_shard
+    FROM outbound
 )
 SELECT m.store, m.movement, m.movement_id, m.line_id, m.loaded_at,
        m.site AS company_id, goods.material_code, listed.item_name AS material_name, goods.material_id,

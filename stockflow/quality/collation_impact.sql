@@ -54,23 +54,28 @@ loose_plant_master AS (
            translate(rtrim(COLUMNS('_id|site|_code|cost_class|zone_org|ng_flag'), ' '), small, capital)
     FROM plant_master, letters
 ),
+inbound AS MATERIALIZED (
+    SELECT l.* FROM loose_receipt_lines l JOIN loose_receipt_headers h USING (store, site, header_id)
+    WHERE h.doc_type IN ('CJ_RK_OTHER', 'WGRK')
+      AND (store = 'live' OR (store = 'archive' AND l.shard_site = site AND h.shard_site = site))
+),
+outbound AS MATERIALIZED (
+    SELECT l.*, h.shift_id FROM loose_dispatch_lines l JOIN loose_dispatch_headers h USING (store, site, header_id)
+    WHERE h.doc_type = 'WGTH'
+      AND (store = 'live' OR (store = 'archive' AND l.shard_site = site AND h.shard_site = site))
+),
+picked AS MATERIALIZED (
+    SELECT p.*, s.owner_code, s.zone_code FROM loose_picks p JOIN loose_lots s USING (store, site, lot)
+    WHERE store = 'live' OR (p.shard_site = site AND s.shard_site = site)
+),
 moved AS (
     SELECT site, l.batch, p.item_code, l.owner_code AS line_owner, p.owner_code AS item_owner,
            p.owner_code AS stock_owner, p.zone_code, p.shift_id, p.qty AS quantity
-    FROM loose_receipt_postings p
-    JOIN loose_receipt_lines l USING (store, site, line_id)
-    JOIN loose_receipt_headers h USING (store, site, header_id)
-    WHERE h.doc_type IN ('CJ_RK_OTHER', 'WGRK')
-      AND (store = 'live' OR (store = 'archive' AND p.shard_site = site AND l.shard_site = site AND h.shard_site = site))
+    FROM loose_receipt_postings p JOIN inbound l USING (store, site, line_id)
+    WHERE store = 'live' OR p.shard_site = site
     UNION ALL
-    SELECT site, l.batch, l.item_code, l.owner_code, l.owner_code, s.owner_code, s.zone_code, h.shift_id, -p.qty
-    FROM loose_picks p
-    JOIN loose_lots s USING (store, site, lot)
-    JOIN loose_dispatch_lines l USING (store, site, line_id)
-    JOIN loose_dispatch_headers h USING (store, site, header_id)
-    WHERE h.doc_type = 'WGTH'
-      AND (store = 'live' OR (store = 'archive' AND p.shard_site = site AND s.shard_site = site
-                              AND l.shard_site = site AND h.shard_site = site))
+    SELECT site, l.batch, l.item_code, l.owner_code, l.owner_code, p.owner_code, p.zone_code, l.shift_id, -p.qty
+    FROM picked p JOIN outbound l USING (store, site, line_id)
 ),
 loose_ledger AS (
     SELECT m.site, b.plan_start, m.quantity, if(zone.ng_flag = '0', m.quantity, 0) AS good
