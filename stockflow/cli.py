@@ -18,7 +18,7 @@ from stockflow.replanning import edits
 from stockflow.session import build_session
 from stockflow.sinks.run_log import RunLog
 from stockflow.sinks.table import Change, Table
-from stockflow.sinks.writes import append_rows
+from stockflow.sinks.writes import append_rows, compact
 from stockflow.sources.database import Database
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.shards import ArchiveShards
@@ -115,6 +115,11 @@ def _unused(run: Run) -> None:
         print(folder)
 
 
+def _compact(run: Run) -> None:
+    """Gather the small files that appends have left in a stored table."""
+    _report(compact(Table.open(run.spark, run.options.target)))
+
+
 def _refresh(run: Run) -> None:
     """Rebuild the stored summary from the cutoff on, and log the run."""
     target, log = refresh.summary_table(run.spark, run.options.target), RunLog.at(run.spark, run.options.log)
@@ -217,6 +222,7 @@ _COMMANDS: dict[str, tuple[Callable[[Run], None], str]] = {
     "query": (_query, f"name --data {_RESULT}"),
     "show": (_show, f"--source {_RESULT}"),
     "unused": (_unused, "--source"),
+    "compact": (_compact, "--target"),
     "refresh": (_refresh, f"{_INPUT} --target --log {_SUMMARY}"),
     "catch-up": (_catch_up, f"{_INPUT} --target {_SUMMARY}"),
     "backfill": (_backfill, f"sites {_INPUT} --target {_SUMMARY}"),

@@ -1,12 +1,16 @@
-"""Why a posting does not reach the summary."""
+"""Why a posting or a pick does not reach the summary.
 
-from pyspark.sql import DataFrame
+Each movement is given the first rule that excludes it, or else 'counted'. No match ever multiplies
+a movement here, so the counts add up to the whole table.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import DEFAULT_RULES, InboundRules
 from stockflow.functions.measures import total
 from stockflow.operators import filters
-from stockflow.operators.documents import HEADER_KEY, LINE_KEY
+from stockflow.operators.documents import HEADER_KEY, LINE_KEY, LOT_KEY
 from stockflow.operators.joins import join_hot_keys
 from stockflow.plans.master_data import batches_in_range
 from stockflow.sources.warehouse import Warehouse
@@ -18,6 +22,7 @@ _REASONS = {
     "no_line": "has_line",
     "no_header": "has_header",
     "other_doc_type": "is_production",
+    "no_lot": "has_lot",
     "no_plan": "has_plan",
     "no_org": "has_org",
     "no_site_item": "has_site_item",
@@ -25,35 +30,57 @@ _REASONS = {
 }
 
 
+def posting_funnel(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """The number and quantity of postings per store, site and `reason`."""
+    is_production = F.col("doc_type").isin(*rules.receipt_types)
+    lines = _tested_lines(warehouse, rules, "receipt_lines", "receipt_headers", is_production)
+    postings = _counted(warehouse["receipt_postings"], "item_code", "owner_code")
+    return _by_reason(postings.join(lines, LINE_KEY, "left"), warehouse, rules)
+
+
+def pick_funnel(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """The number and quantity of picks per store, site and `reason`. A dropped return overstates output."""
+    is_production = F.col("doc_type") == rules.return_type
+    lines = _tested_lines(warehouse, rules, "dispatch_lines", "dispatch_headers", is_production)
+    lots = filters.filter_shard_site(warehouse["lots"]).select(*LOT_KEY)
+    picks = _flag_matches(_counted(warehouse["picks"], "lot"), lots, "has_lot")
+    return _by_reason(picks.join(lines, LINE_KEY, "left"), warehouse, rules)
+
+
 def _flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Set `flag` on the rows that match one of `keys`, without multiplying any."""
     return join_hot_keys(rows, keys.distinct().selectExpr("*", f"true AS {flag}"), keys.columns, "left")
 
 
-def posting_funnel(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
-    """Rows and quantity per store, site and the first rule that excludes them, or else 'counted'."""
-    orgs = warehouse["orgs"].selectExpr("org_id", "owner_code AS line_owner")
-    goods = filters.filter_finished_goods(warehouse["materials"], rules.item_type).join(orgs, "org_id")
-    headers = filters.filter_shard_site(warehouse["receipt_headers"]).select(
-        *HEADER_KEY, F.expr("true AS has_header"), F.col("doc_type").isin(*rules.receipt_types).alias("is_production")
-    )
-    lines = (
-        filters.filter_shard_site(warehouse["receipt_lines"])
-        .selectExpr(*LINE_KEY, "header_id", "batch", "owner_code AS line_owner", "true AS has_line")
+def _counted(movements: DataFrame, *columns: str) -> DataFrame:
+    alike = movements.groupBy(*LINE_KEY, *columns, F.expr(f"{filters.properly_filed_sql()} AS is_filed"))
+    return alike.agg(F.expr("count(*) AS row_count"), F.expr("sum(qty) AS moved"))
+
+
+def _tested_lines(
+    warehouse: Warehouse, rules: InboundRules, line_table: str, header_table: str, is_production: Column
+) -> DataFrame:
+    headers = filters.filter_shard_site(warehouse[header_table])
+    headers = headers.select(*HEADER_KEY, F.expr("true AS has_header"), is_production.alias("is_production"))
+    return (
+        filters.filter_shard_site(warehouse[line_table])
+        .withColumn("has_line", F.lit(True))
         .join(headers, HEADER_KEY, "left")
         .transform(_flag_matches, batches_in_range(warehouse, rules).select("batch"), "has_plan")
-        .transform(_flag_matches, orgs.select("line_owner"), "has_org")
+        .transform(_flag_matches, warehouse["orgs"].select("owner_code"), "has_org")
+        .withColumnRenamed("owner_code", "line_owner")
     )
-    postings = (
-        warehouse["receipt_postings"]
-        .groupBy(*LINE_KEY, "item_code", "owner_code", F.expr(f"{filters.properly_filed_sql()} AS is_filed"))
-        .agg(F.expr("count(*) AS row_count"), F.expr("sum(qty) AS qty"))
-        .join(lines, LINE_KEY, "left")
-        .transform(_flag_matches, warehouse["sites"], "is_online")
+
+
+def _by_reason(movements: DataFrame, warehouse: Warehouse, rules: InboundRules) -> DataFrame:
+    orgs = warehouse["orgs"].selectExpr("org_id", "owner_code AS line_owner")
+    goods = filters.filter_finished_goods(warehouse["materials"], rules.item_type).join(orgs, "org_id")
+    tested = (
+        movements.transform(_flag_matches, warehouse["sites"], "is_online")
         .transform(_flag_matches, warehouse["site_items"].drop("item_name"), "has_site_item")
         .transform(_flag_matches, goods.select("site", "item_code", "line_owner"), "is_finished_good")
     )
-    failures = " ".join(f"WHEN {test} IS NOT TRUE THEN '{reason}'" for reason, test in _REASONS.items())
-    return postings.groupBy("store", "site", F.expr(f"CASE {failures} ELSE 'counted' END AS reason")).agg(
-        F.expr("sum(row_count) AS row_count"), total("qty").alias("qty")
+    tests = set(tested.columns)
+    failures = " ".join(f"WHEN {test} IS NOT TRUE THEN '{name}'" for name, test in _REASONS.items() if test in tests)
+    return tested.groupBy("store", "site", F.expr(f"CASE {failures} ELSE 'counted' END AS reason")).agg(
+        F.expr("sum(row_count) AS row_count"), total("moved").alias("qty")
     )

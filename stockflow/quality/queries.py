@@ -44,6 +44,11 @@ def dropped_postings_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.posting_funnel(Warehouse.open(spark, data_dir))
 
 
+def dropped_picks_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between raw picks and the summary's returns, by the first rule that excludes each pick."""
+    return funnel.pick_funnel(Warehouse.open(spark, data_dir))
+
+
 def inbound_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How movements that arrived after a month's close changed that month's output."""
     return distortions.restated_months(movement_ledger(Warehouse.open(spark, data_dir)))

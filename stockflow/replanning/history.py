@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from stockflow.config import DEFAULT_RULES, InboundRules
 from stockflow.functions.measures import total
-from stockflow.functions.times import plant_time
+from stockflow.functions.times import month_sql, plant_time
 from stockflow.operators.documents import join_receipt_postings
 from stockflow.operators.joins import join_hot_keys
 from stockflow.operators.ordered import OrderedGroups
 from stockflow.operators.snapshots import latest_per_key, snapshot_diff
-from stockflow.replanning.edits import PLAN_KEY, PLAN_VALUES, apply_edits, base_plan, edit_states
+from stockflow.replanning.edits import PLAN_KEY, PLAN_VALUES, apply_edits, base_plan, deciding_states, edit_states
 from stockflow.sources.warehouse import Warehouse
+from stockflow.stock.movements import production_receipts
 from stockflow.storage import materialize
 
 
@@ -66,3 +67,22 @@ def replans_across_cutoff(warehouse: Warehouse, rules: InboundRules = DEFAULT_RU
     return join_hot_keys(crossing, at_stake, ["batch"], "left").selectExpr(
         *crossing.columns, "coalesce(postings, 0) AS postings", "coalesce(qty, 0) AS qty"
     )
+
+
+def replans_after_receipt(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """Plans that were deleted or moved to another month after their batch had begun to reach stock.
+
+    Applying such an edit moves output that was already reported. `received` is the whole batch's
+    quantity, and `new_month` is null if the plan was deleted or lost its date.
+    """
+    planned = base_plan(warehouse["batches"]).selectExpr(*PLAN_KEY, f"{month_sql('plan_start')} AS old_month")
+    edited = deciding_states(edit_states(warehouse["batch_edits"], "side")).selectExpr(
+        *PLAN_KEY, f"{month_sql('plan_start')} AS new_month", "last_edit_id", "side", "edited_at"
+    )
+    moved = planned.join(edited, PLAN_KEY).where("old_month IS NOT NULL AND NOT old_month <=> new_month")
+    output = (
+        production_receipts(warehouse, rules)
+        .groupBy("batch")
+        .agg(F.expr("min(moved_at) AS first_receipt_at"), total("quantity").alias("received"))
+    )
+    return join_hot_keys(moved, output, ["batch"]).where("edited_at > first_receipt_at")

@@ -42,3 +42,8 @@ def batch_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def cutoff_crossing_replans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-planned batches that cross the cutoff, whose output a refresh would count twice or lose."""
     return history.replans_across_cutoff(Warehouse.open(spark, data_dir))
+
+
+def retroactive_replans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits that move a batch out of its plan month after its goods were already in stock, and who made them."""
+    return history.replans_after_receipt(Warehouse.open(spark, data_dir))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -130,6 +131,11 @@ class Snapshot:
     def partitions(self) -> set[Partition]:
         return {_partition_of(folder) for folder in self.folders}
 
+    @property
+    def scattered_partitions(self) -> set[Partition]:
+        """The partitions that appends have spread over several folders."""
+        return {partition for partition, folders in Counter(map(_partition_of, self.folders)).items() if folders > 1}
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other folders are not even listed."""
         wanted = self.partitions if partitions is None else set(partitions)
@@ -168,5 +174,5 @@ class Change:
 
 
 def _latest_listing(folder: Folder) -> dict[str, Any] | None:
-    versions = folder.glob("_versions/*.json")
-    return json.loads(folder.read_text(versions[-1])) if versions else None
+    latest = folder.last_match("_versions/*.json")
+    return json.loads(folder.read_text(latest)) if latest else None

@@ -69,6 +69,13 @@ def delete_keys(doomed: DataFrame, table: Table) -> Change:
     return stored.commit(join_null_safe(stored.read(touched), doomed, keys, "left_anti"), touched)
 
 
+def compact(table: Table) -> Change:
+    """Rewrite the partitions that many small appends have scattered. Rows and marks stay as they are."""
+    stored = table.snapshot()
+    scattered = stored.scattered_partitions
+    return stored.commit(stored.read(scattered), scattered) if scattered else Change(table)
+
+
 def _replace_keys(
     rows: DataFrame, table: Table, keys: Sequence[str], resolve: Callable[[DataFrame, DataFrame], DataFrame], marks: Marks
 ) -> Change:

@@ -9,6 +9,8 @@ from stockflow.operators import documents, filters, lookups, totals
 from stockflow.plans.ledger import condensed_ledger
 from stockflow.plans.master_data import finished_goods
 from stockflow.plans.summary import CARRIED_COLUMNS, SUMMARY_KEYS
+from stockflow.sinks import writes
+from stockflow.sinks.table import Table
 from stockflow.sources.shards import ArchiveShards
 from stockflow.sources.warehouse import Warehouse
 from stockflow.storage import scratch_path
@@ -32,6 +34,25 @@ def scan_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.scan_shards("receipt_postings", sites)
 
 
+def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table to which first the live picks and then all others were appended."""
+    (picks,) = _tables(spark, data_dir, "picks")
+    table = Table(spark, scratch_path(spark, "picks"), picks.schema)
+    writes.append_rows(picks.where(f"store = '{LIVE}'"), table)
+    writes.append_rows(picks.where(f"store != '{LIVE}'"), table)
+    return table.read()
+
+
+def refresh_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored batches whose range from the cutoff on was replaced by its production and trial batches."""
+    batches = format_day(spark, data_dir)
+    table = Table(spark, scratch_path(spark, "batches"), batches.schema, {"month": times.month_sql("plan_start")})
+    writes.append_rows(batches, table)
+    planned = filters.filter_order_types(batches, DEFAULT_RULES.order_types)
+    writes.refresh_range(filters.filter_plan_date(planned, DEFAULT_RULES.cutoff), table, "date", DEFAULT_RULES.cutoff)
+    return table.read()
+
+
 def union_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live and the archived picks as one table."""
     warehouse = Warehouse.open(spark, data_dir)

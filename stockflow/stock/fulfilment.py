@@ -7,22 +7,27 @@ from stockflow.config import DEFAULT_RULES, RECEIPT, RETURN, InboundRules
 from stockflow.functions.measures import total
 from stockflow.functions.times import format_month, hours_between
 from stockflow.operators.filters import filter_filled, filter_order_types
+from stockflow.operators.joins import join_hot_keys
 from stockflow.operators.ordered import exact_quantiles, value_counts
 from stockflow.plans.master_data import batches_in_range
 from stockflow.sources.warehouse import Warehouse
 from stockflow.stock.movements import production_movements, production_receipts
 
 
-def lead_time_quantiles(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
-    """Hours from a batch's earliest planned start to its first receipt, per site and plan month."""
-    plans = (
+def earliest_plans(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """Each production or trial batch with its earliest `plan_start`. The placeholder batch has none."""
+    return (
         filter_filled(filter_order_types(warehouse["batches"], rules.order_types), "plan_start")
         .where(F.col("batch") != rules.placeholder_batch)
         .groupBy("batch")
         .agg(F.expr("min(plan_start) AS plan_start"))
     )
+
+
+def lead_time_quantiles(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """Hours from a batch's earliest planned start to its first receipt, per site and plan month."""
     arrivals = production_receipts(warehouse, rules).groupBy("site", "batch").agg(F.expr("min(moved_at) AS arrived_at"))
-    leads = arrivals.join(plans, "batch").withColumns(
+    leads = arrivals.join(earliest_plans(warehouse, rules), "batch").withColumns(
         {"month": format_month("plan_start"), "hours": hours_between("plan_start", "arrived_at")}
     )
     keys = ["site", "month"]
@@ -55,3 +60,20 @@ def unfulfilled_plans(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES)
         "if(receipts > 0, 'cancelled_out', 'not_received') AS status",
     )
     return compared.where("receipt_count = 0 OR net_quantity <= 0")
+
+
+def month_bridge(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """Net quantity per site, month of the batch's plan and month in which the goods really moved.
+
+    The summary dates output by its plan, and stock accounts date it by the movement. The rows whose
+    two months differ are what sets a month's two figures apart. `plan_month` is null without a plan.
+    """
+    moved = (
+        production_movements(warehouse, rules)
+        .groupBy("site", "batch", format_month("moved_at").alias("moved_month"))
+        .agg(F.expr("count(*) AS movements"), F.expr("sum(quantity) AS quantity"))
+    )
+    dated = join_hot_keys(moved, earliest_plans(warehouse, rules), ["batch"], "left")
+    return dated.groupBy("site", format_month("plan_start").alias("plan_month"), "moved_month").agg(
+        F.expr("count(*) AS batch_count"), F.expr("sum(movements) AS movements"), total("quantity").alias("quantity")
+    )

@@ -44,3 +44,8 @@ def plan_to_stock_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def plans_without_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned batches that left nothing in stock."""
     return fulfilment.unfulfilled_plans(Warehouse.open(spark, data_dir))
+
+
+def plan_month_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output by planned month against the month it really moved, to reconcile the summary with stock accounts."""
+    return fulfilment.month_bridge(Warehouse.open(spark, data_dir))

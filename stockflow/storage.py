@@ -30,9 +30,16 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match a pattern such as `site=*/month=*`."""
-        depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._child(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        return [self._name(status, pattern) for status in self._fs.globStatus(self._child(pattern)) or []]
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last name that `glob` would give, without fetching the others from the JVM."""
+        found = self._fs.globStatus(self._child(pattern))
+        return self._name(found[len(found) - 1], pattern) if found else None
+
+    @staticmethod
+    def _name(status, pattern: str) -> str:
+        return "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -110,6 +110,20 @@ def test_unseen_rows_are_added_once(table, rows):
     assert_same_rows(table.read().collect(), [*ROWS, fresh])
 
 
+def test_compaction_rewrites_only_scattered_partitions(table, rows):
+    writes.append_rows(rows(ROWS[0]), table, {"progress": 1})
+    assert writes.compact(table).rows_written() == 2
+    assert writes.compact(table).rows_written() == 0
+    assert_same_rows(table.read().collect(), [*ROWS, ROWS[0]])
+    assert table.snapshot().marks == {"progress": 1}
+
+
+def test_the_newest_of_many_versions_is_read(table):
+    for number in range(12):
+        table.snapshot().commit(None, marks={"progress": number})
+    assert (table.snapshot().version, table.snapshot().marks) == (13, {"progress": 11})
+
+
 def test_publishing_writes_only_what_differs(table, rows):
     version = [("a", "2026-01-31", 99), ROWS[1], ROWS[1], ("", "2026-03-01", 4), ("n", "2026-04-01", 7)]
     assert_same_rows(
