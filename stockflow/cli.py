@@ -48,7 +48,10 @@ class Run:
 
     @cached_property
     def rules(self) -> InboundRules:
-        given = {name: tuple(value) if isinstance(value, list) else value for name, value in self.config.get("rules", {}).items()}
+        given = {
+            name: tuple(value) if isinstance(value, list) else value
+            for name, value in self.config.get("rules", {}).items()
+        }
         if cutoff := self.options.cutoff or given.get("cutoff"):
             given["cutoff"] = date.fromisoformat(cutoff)
         return InboundRules(**given)
@@ -149,7 +152,8 @@ def _refresh_database(run: Run) -> None:
     """Extract the source database, and write the refreshed summary and a log row back to it."""
     if "database" not in run.config:
         raise SystemExit("This command needs --config with a database section")
-    database, layout = Database(run.spark, **run.config["database"]), extract.SourceLayout(**run.config.get("layout", {}))
+    database = Database(run.spark, **run.config["database"])
+    layout = extract.SourceLayout(**run.config.get("layout", {}))
     written = extract.refresh_database(database, run.options.target, layout, *run.summary_settings)
     print(f"{written} rows written to {layout.summary}")
 

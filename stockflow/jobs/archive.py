@@ -57,4 +57,6 @@ def store_contents(live: Mapping[str, Table], shards: ArchiveShards) -> DataFram
         for table in (live_table, shards.table(name))
     ]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return rows.groupBy("table_name", "store", "shard_site").agg(F.expr("count(*) AS row_count"), total("qty").alias("qty"))
+    return rows.groupBy("table_name", "store", "shard_site").agg(
+        F.expr("count(*) AS row_count"), total("qty").alias("qty")
+    )

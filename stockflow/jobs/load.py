@@ -82,6 +82,7 @@ def import_dump(spark: SparkSession, dump_dir: str, name: str, target_dir: str)
     # Parsing once, with all columns, ensures that both writes see the same records as damaged.
     records = materialize(read_dump(spark, dump_dir, SCHEMAS[name]), "dump")
     table = Table(spark, f"{target_dir}/{name}", SCHEMAS[name])
-    replace_rows(records.where("problem IS NOT NULL"), Table(spark, f"{target_dir}/quarantine/{name}", "problem string"))
+    quarantine = Table(spark, f"{target_dir}/quarantine/{name}", "problem string")
+    replace_rows(records.where("problem IS NOT NULL"), quarantine)
     replace_rows(records.where("problem IS NULL"), table)
     return table

@@ -28,8 +28,12 @@ _FEATURES = {
 
 def return_cases(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """Each site's batches with features of their first 24 hours, and whether a return followed by day 30."""
-    receipts = production_receipts(warehouse, rules, "zone_code", "stock_owner").where(F.col("batch") != rules.placeholder_batch)
-    receipts = materialize(receipts.selectExpr(*_CASE, "moved_at", "zone_code", "stock_owner AS owner_code"), "receipts")
+    receipts = (
+        production_receipts(warehouse, rules, "zone_code", "stock_owner")
+        .where(F.col("batch") != rules.placeholder_batch)
+        .selectExpr(*_CASE, "moved_at", "zone_code", "stock_owner AS owner_code")
+        .transform(materialize, "receipts")
+    )
     cases = receipts.groupBy(*_CASE).agg(F.expr("min(moved_at) AS first_receipt_at"))
     age = "moved_at - first_receipt_at"
 

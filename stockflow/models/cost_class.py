@@ -36,8 +36,12 @@ def described_items(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -
     materials = filter_filled(warehouse["materials"], "item_id").select("item_id", "site", "item_code").distinct()
     names = warehouse["site_items"].selectExpr("site", "item_code", f"{_words('item_name')} AS term")
     names = names.groupBy("site", "item_code").agg(F.expr(f"{_term_set()} AS terms"))
-    named = join_hot_keys(materials, names, ["site", "item_code"], "left").selectExpr("item_id", "explode_outer(terms) AS term")
-    named = named.groupBy("item_id").agg(F.expr("collect_set(term) AS name_terms"))
+    named = (
+        join_hot_keys(materials, names, ["site", "item_code"], "left")
+        .selectExpr("item_id", "explode_outer(terms) AS term")
+        .groupBy("item_id")
+        .agg(F.expr("collect_set(term) AS name_terms"))
+    )
 
     props, is_cost = warehouse["item_props"], F.col("prop_name") == rules.cost_property
     others = (
@@ -80,7 +84,8 @@ def _in_folds(items: DataFrame, folds: int) -> tuple[DataFrame, dict[int, set[st
     """Items with a `fold` by hash, and each fold's classes. Known items never all share one fold."""
     for seed in count():
         folded = items.selectExpr("*", f"pmod(hash({seed}, item_id), {folds}) AS fold")
-        known = collect_bounded(filter_filled(folded, "known_class").groupBy("fold", "known_class").count(), "cost classes")
+        sizes = filter_filled(folded, "known_class").groupBy("fold", "known_class").count()
+        known = collect_bounded(sizes, "cost classes")
         if len({row.fold for row in known}) > 1 or sum(row["count"] for row in known) < 2:
             break
     return folded, {fold: {row.known_class for row in known if row.fold == fold} for fold in range(folds)}
@@ -104,7 +109,8 @@ def predicted_classes(items: DataFrame, folds: int = 5) -> DataFrame:
             return held_out.selectExpr("item_id", "known_class", "string(NULL) AS predicted_class", "0D AS confidence")
         classes = F.lit(names)
         training = items.where(f"fold != {fold} AND known_class IS NOT NULL")
-        model = NaiveBayes(smoothing=0.1).fit(training.withColumn("label", F.array_position(classes, F.col("known_class")) - 1))
+        label = F.array_position(classes, F.col("known_class")) - 1
+        model = NaiveBayes(smoothing=0.1).fit(training.withColumn("label", label))
         return model.transform(held_out).select(
             "item_id",
             "known_class",

@@ -21,8 +21,11 @@ def daily_forecast(postings: DataFrame, first_day: date, days: int = 28, half_li
     counts = materialize(counts, "daily-counts")
 
     opened = counts.where(f"day < {start}").groupBy("site").agg(F.expr("min(day) AS opened"))
-    calendar = opened.selectExpr("site", f"explode(sequence(opened, {last})) AS day").join(counts, ["site", "day"], "left")
-    calendar = calendar.selectExpr("site", "day", "weekday(day) AS weekday", "coalesce(count, 0) AS actual_postings")
+    calendar = (
+        opened.selectExpr("site", f"explode(sequence(opened, {last})) AS day")
+        .join(counts, ["site", "day"], "left")
+        .selectExpr("site", "day", "weekday(day) AS weekday", "coalesce(count, 0) AS actual_postings")
+    )
 
     pattern = calendar.where(f"day < {start}").groupBy("weekday").agg(F.expr("avg(actual_postings) AS weight"))
     weighted = calendar.join(pattern, "weekday", "left").selectExpr(

@@ -48,7 +48,7 @@ def predicted_lead_times(cases: DataFrame, split: date) -> DataFrame:
     """
     cases = materialize(cases, "cases").selectExpr("*", *(f"{value} AS {name}" for name, value in _FEATURES.items()))
     cases = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 10).transform(cases)
-    training = cases.where(F.col("arrived_at") < plant_time(split)).selectExpr("features", "log1p(actual_hours) AS label")
+    training = cases.where(F.col("arrived_at") < plant_time(split)).withColumn("label", F.log1p("actual_hours"))
     wanted = cases.where(F.col("plan_start") >= plant_time(split))
 
     examples, least, greatest = training.selectExpr("count(*)", "min(label)", "max(label)").first()
@@ -56,4 +56,6 @@ def predicted_lead_times(cases: DataFrame, split: date) -> DataFrame:
         predicted = wanted.withColumn("prediction", F.lit(least or 0.0))
     else:
         predicted = LinearRegression(regParam=20 / examples, solver="normal").fit(training).transform(wanted)
-    return predicted.selectExpr("batch", "plan_start", "actual_hours", "greatest(expm1(prediction), 0) AS predicted_hours")
+    return predicted.selectExpr(
+        "batch", "plan_start", "actual_hours", "greatest(expm1(prediction), 0) AS predicted_hours"
+    )

@@ -37,7 +37,8 @@ def predict_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_site_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily postings for the four weeks from 1 June 2026, for warehouse staffing."""
-    return forecast.daily_forecast(distinct_postings(Warehouse.open(spark, data_dir), "site", "posted_at"), date(2026, 6, 1))
+    postings = distinct_postings(Warehouse.open(spark, data_dir), "site", "posted_at")
+    return forecast.daily_forecast(postings, date(2026, 6, 1))
 
 
 def cluster_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from stockflow.storage import materialize
 
 def reject_counts(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """The `postings` into flagged zones and the `rejects` among them, per team and item."""
-    postings = filter_filled(distinct_postings(warehouse, "site", "zone_code", "owner_code", "shift_id", "item_code"), "item_code")
+    postings = distinct_postings(warehouse, "site", "zone_code", "owner_code", "shift_id", "item_code")
+    postings = filter_filled(postings, "item_code")
     judged = judge_postings(postings, warehouse["zones"], rules.good_flag, rules.reject_flag)
     teams = filter_filled(warehouse["shifts"], "team_id").groupBy("shift_id").agg(F.expr("min(team_id) AS team_id"))
     return join_hot_keys(judged, teams, ["shift_id"]).groupBy("team_id", "item_code").agg(
@@ -31,7 +32,9 @@ def team_factors(counts: DataFrame, iterations: int = 10) -> DataFrame:
     has at most one row per team, so the roster bounds its window.
     """
     counts = materialize(counts, "reject-counts")
-    overall, team_count = counts.selectExpr("coalesce(sum(rejects) / sum(postings), 0)", "count(DISTINCT team_id)").first()
+    overall, team_count = counts.selectExpr(
+        "coalesce(sum(rejects) / sum(postings), 0)", "count(DISTINCT team_id)"
+    ).first()
     by_item = counts.repartition("item_code")
 
     def factor(other_factor: str, over: str = "") -> str:

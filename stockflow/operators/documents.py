@@ -56,11 +56,10 @@ def join_lots(picks: DataFrame, lots: DataFrame) -> DataFrame:
     return picks.join(lots.drop("shard_site").withColumnRenamed("owner_code", "stock_owner"), LOT_KEY)
 
 
-def conform_movements(rows: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
-    """Bring one kind of movement into a shape shared with others: `mapping` gives each column's source."""
-    return rows.select(
-        *(F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name) for name, value in mapping.items())
-    )
+def conform_movements(rows: DataFrame, shared: Sequence[str], mapping: Mapping[str, Column | str]) -> DataFrame:
+    """One kind of movement in a common shape: the `shared` columns, and those that `mapping` gives a source."""
+    made = {name: F.col(value) if isinstance(value, str) else value for name, value in mapping.items()}
+    return rows.withColumns(made).selectExpr(*shared, *made)
 
 
 def union_stores(live: DataFrame, archive: DataFrame) -> DataFrame:

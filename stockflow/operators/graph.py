@@ -37,11 +37,13 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         for end, other in ("ab", "ba"):
             edges = join_hot_keys(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = edges.selectExpr(other, f"component AS {end}")
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(edges.distinct(), "edges")
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         onward = later.selectExpr("node AS component", "component AS final")
-        return join_hot_keys(earlier, onward, ["component"], "left").selectExpr("node", "coalesce(final, component) AS component")
+        followed = join_hot_keys(earlier, onward, ["component"], "left")
+        return followed.selectExpr("node", "coalesce(final, component) AS component")
 
     return reduce(follow, reversed(merges)) if merges else edges.toDF("node", "component")
 
@@ -60,6 +62,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             break
         hubs = links.join(levels[-1], "node").groupBy("hub").agg(least_source)
         reached = join_hot_keys(links, hubs, ["hub"]).selectExpr("node", f"{hops} AS hops", "source")
-        nearest = reduce(DataFrame.union, levels[-2:], reached).groupBy("node").agg(F.expr("min(hops) AS hops"), least_source)
+        recent = reduce(DataFrame.union, levels[-2:], reached)
+        nearest = recent.groupBy("node").agg(F.expr("min(hops) AS hops"), least_source)
         levels.append(materialize(nearest.where(f"hops = {hops}"), "level"))
     return reduce(DataFrame.union, levels)

@@ -40,7 +40,9 @@ def match_first_in_first_out(
     """
 
     def side(rows: DataFrame, is_demand: bool) -> DataFrame:
-        return rows.selectExpr(*keys, f"{time} AS _time", f"{identifier} AS _id", f"{size} AS _size", f"{is_demand} AS _is_demand")
+        return rows.selectExpr(
+            *keys, f"{time} AS _time", f"{identifier} AS _id", f"{size} AS _size", f"{is_demand} AS _is_demand"
+        )
 
     flow = side(_in_groups_of(supplies, demands, keys), False).unionByName(side(demands, True))
     summed = OrderedGroups.of(flow, keys, ["_time", "_id", "_is_demand"]).with_sums(

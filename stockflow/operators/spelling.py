@@ -43,7 +43,7 @@ def suggest_codes(typed: DataFrame, known: DataFrame, keys: Sequence[str], code:
     offered = _signatures(known.selectExpr(*keys, code).distinct(), code, [_WHOLE_KNOWN_CODE], _SHORTENED_KNOWN_CODE)
     offered = offered.groupBy(*signature).agg(F.expr("count(*) AS _codes"), F.expr(f"min({code}) AS _least"))
     sought = _signatures(typed, code, [_WHOLE_KNOWN_CODE, _SHORTENED_KNOWN_CODE], _WHOLE_KNOWN_CODE).selectExpr(
-        *typed.columns, "_slot", "_text", f"_cut = 0 AND _slot = {_WHOLE_KNOWN_CODE} AS _equal", "length(_tidy) AS _length"
+        "*", f"_cut = 0 AND _slot = {_WHOLE_KNOWN_CODE} AS _equal", "length(_tidy) AS _length"
     )
     found = join_hot_keys(sought, offered, signature, "left").groupBy(*typed.columns).agg(
         # An equal code is also met once at each open position, which is taken off again.

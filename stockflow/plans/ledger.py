@@ -12,7 +12,7 @@ shape and enriched together. They differ in whose owner each look-up uses, so th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import DEFAULT_RULES, RECEIPT, RETURN, InboundRules
@@ -131,16 +131,12 @@ def _online_headers(warehouse: Warehouse, table: str) -> DataFrame:
     return documents.keep_online_sites(_filed(warehouse, table), warehouse["sites"])
 
 
-def _conformed(rows: DataFrame, plans: DataFrame, **specific: Column | str) -> DataFrame:
-    common = {column: column for column in (*_COMMON_COLUMNS, *plans.columns)}
-    return documents.conform_movements(rows, common | specific)
-
-
 def _receipts(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
     headers = filters.filter_receipt_types(_online_headers(warehouse, "receipt_headers"), rules.receipt_types)
     lines = documents.join_batches(documents.join_receipt_headers(_filed(warehouse, "receipt_lines"), headers), plans)
     posted = documents.join_receipt_postings(lines, _filed(warehouse, "receipt_postings"))
-    return _conformed(posted, plans, movement=F.lit(RECEIPT), movement_id="posting_id", item_owner="stock_owner", quantity="qty")
+    sources = {"movement": F.lit(RECEIPT), "movement_id": "posting_id", "item_owner": "stock_owner", "quantity": "qty"}
+    return documents.conform_movements(posted, [*_COMMON_COLUMNS, *plans.columns], sources)
 
 
 def _return_lines(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
@@ -151,9 +147,9 @@ def _return_lines(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -
 def _returns(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
     picked = documents.join_picks(_return_lines(warehouse, rules, plans), _filed(warehouse, "picks"))
     picked = documents.join_lots(picked, _filed(warehouse, "lots"))
-    return _conformed(
-        picked, plans, movement=F.lit(RETURN), movement_id="pick_id", item_owner="line_owner", quantity=negate_quantity("qty")
-    )
+    outflow = negate_quantity("qty")
+    sources = {"movement": F.lit(RETURN), "movement_id": "pick_id", "item_owner": "line_owner", "quantity": outflow}
+    return documents.conform_movements(picked, [*_COMMON_COLUMNS, *plans.columns], sources)
 
 
 def _movements(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
@@ -170,7 +166,9 @@ def _with_good_quantity(movements: DataFrame, warehouse: Warehouse, rules: Inbou
     return zoned.withColumn("c_lot_quantity", quantity_if_good(F.col("quantity"), F.col("ng_flag"), rules.good_flag))
 
 
-def _match_master_data(movements: DataFrame, warehouse: Warehouse, site_items: DataFrame, goods: DataFrame) -> DataFrame:
+def _match_master_data(
+    movements: DataFrame, warehouse: Warehouse, site_items: DataFrame, goods: DataFrame
+) -> DataFrame:
     return (
         movements.transform(lookups.lookup_site_item, site_items, "item_owner")
         .transform(lookups.lookup_org, warehouse["orgs"], "line_owner")

@@ -76,7 +76,9 @@ def inbound_totals(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
 def merged_summary(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """One row per key across both stores. A movement held in both counts once, as its live copy."""
     movement = ["movement", "movement_id"]
-    ledger = movement_ledger(warehouse, rules).selectExpr("store", *movement, *SUMMARY_KEYS, "plan_begin_date", *MEASURES)
+    ledger = movement_ledger(warehouse, rules).selectExpr(
+        "store", *movement, *SUMMARY_KEYS, "plan_begin_date", *MEASURES
+    )
     ledger = materialize(ledger, "ledger")
     live = ledger.where(f"store = '{LIVE}'")
     archive_only = ledger.where(f"store = '{ARCHIVE}'").join(live, movement, "left_anti")

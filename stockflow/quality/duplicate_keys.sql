@@ -6,7 +6,8 @@ WITH keyed AS (
     FROM plant_master m
     UNION ALL
     SELECT kind, to_json(m)::VARCHAR,
-           CASE kind WHEN 'site_items' THEN [site, item_code, owner_code] WHEN 'materials' THEN [site, org_id, item_code]
+           CASE kind WHEN 'site_items' THEN [site, item_code, owner_code]
+                     WHEN 'materials' THEN [site, org_id, item_code]
                      WHEN 'item_props' THEN [item_id, prop_name] END
     FROM item_master m
     UNION ALL SELECT 'batches', to_json(b)::VARCHAR, [batch] FROM batches b

@@ -44,7 +44,8 @@ def pick_funnel(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> Da
     lines = _tested_lines(warehouse, rules, "dispatch_lines", "dispatch_headers", is_production)
     lots = filters.filter_shard_site(warehouse["lots"]).select(*LOT_KEY)
     picks = _flag_matches(_counted(warehouse["picks"], "lot"), lots, "has_lot")
-    return _by_reason(picks.join(lines, LINE_KEY, "left"), warehouse, rules)
+    picked = picks.join(lines, LINE_KEY, "left").withColumn("owner_code", F.col("line_owner"))
+    return _by_reason(picked, warehouse, rules)
 
 
 def _flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

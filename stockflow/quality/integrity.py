@@ -59,7 +59,9 @@ def repeated_lookup_keys(warehouse: Warehouse, rules: InboundRules = DEFAULT_RUL
         choices = " ".join(f"WHEN '{kind}' THEN {_key_array(LOOKUP_KEYS[kind])}" for kind in kinds)
         rows = warehouse[master].where(F.col("kind").isin(kinds))
         found.append(repeated(rows, "kind", f"CASE kind {choices} END"))
-    return reduce(DataFrame.unionByName, found).selectExpr("list_name", *_key_columns("key", 4), "row_count", "distinct_rows")
+    return reduce(DataFrame.unionByName, found).selectExpr(
+        "list_name", *_key_columns("key", 4), "row_count", "distinct_rows"
+    )
 
 
 def unmatched_lookup_keys(warehouse: Warehouse) -> DataFrame:
@@ -100,7 +102,8 @@ def unbalanced_dispatch_lines(lines: DataFrame, picks: DataFrame) -> DataFrame:
 def mismatched_owners(warehouse: Warehouse) -> DataFrame:
     """Postings and picks whose stock has another owner than their document line, per pair of owners."""
     posted = documents.join_receipt_postings(warehouse["receipt_lines"], warehouse["receipt_postings"])
-    picked = documents.join_lots(documents.join_picks(warehouse["dispatch_lines"], warehouse["picks"]), warehouse["lots"])
+    picked = documents.join_picks(warehouse["dispatch_lines"], warehouse["picks"])
+    picked = documents.join_lots(picked, warehouse["lots"])
     owners = ["site", "line_owner", "stock_owner"]
     moved = posted.selectExpr("'posting' AS source", *owners, "qty").unionByName(
         picked.selectExpr("'pick' AS source", *owners, "qty")
@@ -134,7 +137,7 @@ def lines_in_both_stores(postings: DataFrame) -> DataFrame:
 
 def heaviest_batches(warehouse: Warehouse, top: int = 100) -> DataFrame:
     """The batch codes that give the most rows when lines meet plans. Counted, never joined row by row."""
-    lines = warehouse["receipt_lines"].select("batch", "site").unionByName(warehouse["dispatch_lines"].select("batch", "site"))
+    lines = warehouse["receipt_lines"].unionByName(warehouse["dispatch_lines"], allowMissingColumns=True)
     used = lines.groupBy("batch").agg(F.expr("count(*) AS line_rows"), F.expr("count(DISTINCT site) AS site_count"))
     planned = warehouse["batches"].groupBy("batch").agg(F.expr("count(*) AS plan_rows"))
     matched = used.join(planned, "batch").selectExpr("*", "line_rows * plan_rows AS matched_rows")

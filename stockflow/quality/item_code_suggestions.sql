@@ -14,7 +14,8 @@ known AS (
     FROM typed JOIN known USING (site)
     WHERE abs(length(t) - length(k)) <= 1 AND list_bool_or([
         left(t, i) = left(k, i) AND (
-            substr(t, i + 2) = substr(k, i + 2) OR substr(t, i + 2) = substr(k, i + 1) OR substr(t, i + 1) = substr(k, i + 2)
+            substr(t, i + 2) = substr(k, i + 2)
+            OR substr(t, i + 2) = substr(k, i + 1) OR substr(t, i + 1) = substr(k, i + 2)
         ) FOR i IN range(length(t) + 1)
     ])
 )

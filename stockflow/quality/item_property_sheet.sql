@@ -2,7 +2,8 @@ WITH properties(position, heading, prop_name) AS (
     VALUES (1, 'cost_class', '费用系数'), (2, 'process_class', '工艺分类'), (3, 'packing', '包装规格'),
            (4, 'net_weight', '净重'), (5, 'colour', '颜色'), (6, 'note', '备注')
 ), cells AS (
-    SELECT item_id, position, heading, min(trim(prop_value, ' ')) AS value, count(DISTINCT trim(prop_value, ' ')) AS variants
+    SELECT item_id, position, heading, min(trim(prop_value, ' ')) AS value,
+           count(DISTINCT trim(prop_value, ' ')) AS variants
     FROM item_master JOIN properties USING (prop_name)
     WHERE kind = 'item_props' AND trim(prop_value, ' ') <> ''
     GROUP BY ALL

@@ -33,8 +33,7 @@ def property_sheet(materials: DataFrame, props: DataFrame, names: Mapping[str, s
     values = props.selectExpr("item_id", "prop_name", "trim(prop_value) AS value").where("value != ''")
     chosen = {column: F.when(F.col("prop_name") == name, F.col("value")) for column, name in names.items()}
     conflicts = [F.when(F.min(value) != F.max(value), column) for column, value in chosen.items()]
-    sheet = values.groupBy("item_id").agg(
-        *(F.min(value).alias(column) for column, value in chosen.items()), F.concat_ws(",", *conflicts).alias("conflicts")
-    )
+    least = [F.min(value).alias(column) for column, value in chosen.items()]
+    sheet = values.groupBy("item_id").agg(*least, F.concat_ws(",", *conflicts).alias("conflicts"))
     items = filter_filled(materials, "item_id").select("item_id").distinct()
     return items.join(sheet, "item_id", "left").fillna({"conflicts": ""})

@@ -1,7 +1,8 @@
 WITH movements AS (
     SELECT source, site, (loaded_at::DATE - moved_at::DATE)::INTEGER AS days_late
     FROM (
-        SELECT 'posting' AS source, posting_id AS id, store, site, posted_at AS moved_at, loaded_at FROM receipt_postings
+        SELECT 'posting' AS source, posting_id AS id, store, site, posted_at AS moved_at, loaded_at
+        FROM receipt_postings
         UNION ALL
         SELECT 'pick', pick_id, store, site, picked_at, loaded_at FROM picks
     )

@@ -49,7 +49,8 @@ def misbooked_shifts(warehouse: Warehouse) -> DataFrame:
     judged = join_hot_keys(misbooked, known, ["booked_shift_id"], "left")
     return judged.join(proposals, "posting_id", "left").selectExpr(
         *misbooked.columns,
-        "CASE WHEN booked_shift_id IS NULL THEN 'missing' WHEN is_known THEN 'wrong_time' ELSE 'unknown' END AS problem",
+        """CASE WHEN booked_shift_id IS NULL THEN 'missing'
+                WHEN is_known THEN 'wrong_time' ELSE 'unknown' END AS problem""",
         "proposed_shift_id",
     )
 
@@ -66,7 +67,9 @@ def unusual_quantities(warehouse: Warehouse, max_deviations: int = 10, min_posti
     medians = exact_quantiles(counts, item, {"median_qty": 0.5}, postings="sum(frequency)")
     centred = join_hot_keys(counts, medians.where(f"postings >= {min_postings}"), item)
     centre = [*item, "median_qty"]
-    spreads = exact_quantiles(value_counts(centred, centre, "abs(value - median_qty)", "frequency"), centre, {"mad_qty": 0.5})
+    spreads = exact_quantiles(
+        value_counts(centred, centre, "abs(value - median_qty)", "frequency"), centre, {"mad_qty": 0.5}
+    )
     compared = join_hot_keys(postings, spreads.where("mad_qty > 0"), item)
     return compared.where(f"abs(qty - median_qty) > {max_deviations} * mad_qty").selectExpr(
         *postings.columns,
@@ -101,9 +104,14 @@ def stratified_sample(warehouse: Warehouse, size: int = 25, salt: str = "audit:"
     """
     postings = distinct_postings(warehouse, "site", "posted_at", "item_code", "qty")
     ticket = F.sha2(F.concat(F.lit(salt), F.col("posting_id").cast("string")), 256)
-    ticketed = filter_filled(postings, "site", "posted_at").withColumns({"month": format_month("posted_at"), "ticket": ticket})
+    ticketed = filter_filled(postings, "site", "posted_at").withColumns(
+        {"month": format_month("posted_at"), "ticket": ticket}
+    )
     strata = ticketed.groupBy("site", "month").agg(F.expr("count(*) AS stratum_size"))
-    drawn = ticketed.selectExpr("*", "row_number() OVER (PARTITION BY site, month ORDER BY ticket) AS draw")
-    return drawn.where(f"draw <= {size}").join(strata, ["site", "month"]).selectExpr(
-        "posting_id", "site", "month", "item_code", "qty", "stratum_size", f"stratum_size / least(stratum_size, {size}) AS weight"
+    return (
+        ticketed.selectExpr("*", "row_number() OVER (PARTITION BY site, month ORDER BY ticket) AS draw")
+        .where(f"draw <= {size}")
+        .join(strata, ["site", "month"])
+        .select("posting_id", "site", "month", "item_code", "qty", "stratum_size")
+        .selectExpr("*", f"stratum_size / least(stratum_size, {size}) AS weight")
     )

@@ -10,5 +10,6 @@ SELECT d.*, CASE WHEN d.quantity > 0 THEN d.good_quantity::DOUBLE / d.quantity::
        sum(w.quantity)::DECIMAL(28, 4) AS week_quantity,
        CASE WHEN sum(w.quantity) > 0 THEN sum(w.good_quantity)::DOUBLE / sum(w.quantity)::DOUBLE END AS week_yield
 FROM days d
-JOIN days w ON w.company_id = d.company_id AND w.production_line = d.production_line AND w.day BETWEEN d.day - 6 AND d.day
+JOIN days w
+  ON w.company_id = d.company_id AND w.production_line = d.production_line AND w.day BETWEEN d.day - 6 AND d.day
 GROUP BY ALL

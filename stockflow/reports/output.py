@@ -90,5 +90,6 @@ def abc_classes(summary: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
         "items_before + 1 AS item_rank",
         "double(CAST(output_before AS decimal(37,10)) + CAST(hourly_output AS decimal(37,10))) / double(output_total)"
         " AS cumulative_share",
-        f"CASE WHEN {starts_below(a_percent)} THEN 'A' WHEN {starts_below(b_percent)} THEN 'B' ELSE 'C' END AS abc_class",
+        f"""CASE WHEN {starts_below(a_percent)} THEN 'A'
+                 WHEN {starts_below(b_percent)} THEN 'B' ELSE 'C' END AS abc_class""",
     )

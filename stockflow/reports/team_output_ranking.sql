@@ -7,7 +7,9 @@ WITH teams AS (
     GROUP BY ALL
 )
 SELECT t.*,
-       (rank() OVER (PARTITION BY t.company_id, t.month ORDER BY t.hourly_output DESC NULLS LAST))::INTEGER AS output_rank,
+       (rank() OVER (
+           PARTITION BY t.company_id, t.month ORDER BY t.hourly_output DESC NULLS LAST
+       ))::INTEGER AS output_rank,
        t.hourly_output - past.hourly_output AS output_change
 FROM teams t
 LEFT JOIN teams past

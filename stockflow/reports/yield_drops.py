@@ -97,5 +97,7 @@ def _scored_segments(cells: DataFrame, members: DataFrame) -> DataFrame:
 def _claims(members: DataFrame, suspects: DataFrame) -> DataFrame:
     """What each suspect holds when every cell is given to the best suspect that contains it."""
     offers = join_hot_keys(members, suspects.select("month", "cause", "score"), ["month", "cause"])
-    cells = offers.groupBy("month", *DIMENSIONS, "made", "good").agg(F.expr("min(struct(-score, cause)).cause AS cause"))
+    cells = offers.groupBy("month", *DIMENSIONS, "made", "good").agg(
+        F.expr("min(struct(-score, cause)).cause AS cause")
+    )
     return cells.groupBy("month", "cause").agg(F.expr("sum(made) AS claimed_made"), F.expr("sum(good) AS claimed_good"))

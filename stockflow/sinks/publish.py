@@ -16,7 +16,9 @@ def _fingerprints(rows: DataFrame, table: Table, ignoring: Sequence[str], name:
     content = ", ".join(f"string({column})" for column in table.schema.names if column not in ignoring)
     digests = rows.selectExpr(*table.partition_columns, f"sha2(to_json(array({content})), 256) AS digest")
     high, low = (f"sum(CAST(conv(substring(digest, {start}, 15), 16, 10) AS decimal(19,0)))" for start in (1, 16))
-    return digests.groupBy(*table.partition_by).agg(F.expr(f"struct(count(*) AS size, {high} AS high, {low} AS low) AS {name}"))
+    return digests.groupBy(*table.partition_by).agg(
+        F.expr(f"struct(count(*) AS size, {high} AS high, {low} AS low) AS {name}")
+    )
 
 
 def publish_changed(rows: DataFrame, table: Table, ignoring: Sequence[str] = ()) -> DataFrame:

@@ -77,7 +77,11 @@ def compact(table: Table) -> Change:
 
 
 def _replace_keys(
-    rows: DataFrame, table: Table, keys: Sequence[str], resolve: Callable[[DataFrame, DataFrame], DataFrame], marks: Marks
+    rows: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    resolve: Callable[[DataFrame, DataFrame], DataFrame],
+    marks: Marks,
 ) -> Change:
     stored = table.snapshot()
     if not stored.folders:

@@ -58,10 +58,13 @@ def frequent_items(postings: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     line = 0.75 * min_share
     sites = filter_filled(postings, "site", "item_code").groupBy("site").agg(
-        F.expr("count(*) AS site_rows"), F.expr(f"approx_top_k(item_code, {int(2 / min_share)}, {_TRACKED_ITEMS}) AS top")
+        F.expr("count(*) AS site_rows"),
+        F.expr(f"approx_top_k(item_code, {int(2 / min_share)}, {_TRACKED_ITEMS}) AS top"),
     )
     items = sites.selectExpr("site", "site_rows", "inline(top) AS (item_code, estimated_rows)")
-    return items.where(f"estimated_rows >= {line} * site_rows").select("site", "item_code", "site_rows", "estimated_rows")
+    return items.where(f"estimated_rows >= {line} * site_rows").select(
+        "site", "item_code", "site_rows", "estimated_rows"
+    )
 
 
 def monthly_item_overlap(postings: DataFrame) -> DataFrame:
@@ -73,8 +76,13 @@ def monthly_item_overlap(postings: DataFrame) -> DataFrame:
     )
     # From here on there is one row per calendar month, whatever the number of postings.
     later = "collect_list(month) OVER (ORDER BY month ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
-    firsts = months.selectExpr("month AS month_a", "items AS items_a", f"{later} AS later")
-    pairs = firsts.selectExpr("month_a", "items_a", "explode(later) AS month_b").join(months.toDF("month_b", "items_b"), "month_b")
+    pairs = (
+        months.selectExpr("month AS month_a", "items AS items_a", f"{later} AS later")
+        .selectExpr("month_a", "items_a", "explode(later) AS month_b")
+        .join(months.toDF("month_b", "items_b"), "month_b")
+    )
     either = f"theta_sketch_estimate(theta_union(items_a, items_b, {_SKETCH_BITS}))"
     shared = "theta_sketch_estimate(theta_intersection(items_a, items_b))"
-    return pairs.selectExpr("month_a", "month_b", f"{either} AS either_items", f"least({shared}, {either}) AS shared_items")
+    return pairs.selectExpr(
+        "month_a", "month_b", f"{either} AS either_items", f"least({shared}, {either}) AS shared_items"
+    )

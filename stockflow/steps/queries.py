@@ -132,10 +132,11 @@ def join_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """All postings and picks in one shape, as quantities into and out of stock."""
     postings, picks = _tables(spark, data_dir, "receipt_postings", "picks")
-    place = {"store": "store", "site": "site"}
-    inward = {**place, "movement_id": "posting_id", "moved_at": "posted_at", "quantity": "qty"}
-    outward = {**place, "movement_id": "pick_id", "moved_at": "picked_at", "quantity": measures.negate_quantity("qty")}
-    return documents.conform_movements(postings, inward).unionByName(documents.conform_movements(picks, outward))
+    place = ["store", "site"]
+    inward = {"movement_id": "posting_id", "moved_at": "posted_at", "quantity": "qty"}
+    outward = {"movement_id": "pick_id", "moved_at": "picked_at", "quantity": measures.negate_quantity("qty")}
+    postings = documents.conform_movements(postings, place, inward)
+    return postings.unionByName(documents.conform_movements(picks, place, outward))
 
 
 def lookup_org(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +191,8 @@ def negate_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dispatch line of a finished good, with its quantity weighted by the cost coefficient."""
     warehouse = Warehouse.open(spark, data_dir)
-    lines = lookups.lookup_item(lookups.lookup_org(warehouse["dispatch_lines"], warehouse["orgs"]), finished_goods(warehouse))
+    lines = lookups.lookup_org(warehouse["dispatch_lines"], warehouse["orgs"])
+    lines = lookups.lookup_item(lines, finished_goods(warehouse))
     weighted = measures.weight_quantity(F.col("qty"), F.col("rate"))
     return lines.select("store", "line_id", "qty", "rate", weighted.alias("weighted_qty"))
 
@@ -230,7 +232,8 @@ def good_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 def carry_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan date and descriptions chosen for each summary key, over both stores."""
     ledger = condensed_ledger(Warehouse.open(spark, data_dir))
-    return ledger.groupBy(*SUMMARY_KEYS).agg(totals.carry_attributes(CARRIED_COLUMNS)).select(*SUMMARY_KEYS, "carried.*")
+    chosen = ledger.groupBy(*SUMMARY_KEYS).agg(totals.carry_attributes(CARRIED_COLUMNS))
+    return chosen.select(*SUMMARY_KEYS, "carried.*")
 
 
 def rollup_per_store(spark: SparkSession, data_dir: str) -> DataFrame:

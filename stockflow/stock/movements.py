@@ -43,7 +43,8 @@ def production_movements(warehouse: Warehouse, rules: InboundRules = DEFAULT_RUL
 
 def _once_each(rows: DataFrame, movement: str, *extra: str) -> DataFrame:
     complete = filters.filter_filled(rows, "batch", "item_code", "moved_at", "quantity")
-    return documents.prefer_live(complete, ["movement_id"], [*_DETAILS, *extra]).selectExpr(f"'{movement}' AS movement", "*")
+    once = documents.prefer_live(complete, ["movement_id"], [*_DETAILS, *extra])
+    return once.selectExpr(f"'{movement}' AS movement", "*")
 
 
 def daily_balances(movements: DataFrame) -> DataFrame:

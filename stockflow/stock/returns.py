@@ -31,9 +31,8 @@ def return_sources(receipts: DataFrame, returns: DataFrame) -> DataFrame:
 
 def cancelled_receipts(receipts: DataFrame, returns: DataFrame) -> DataFrame:
     """How much of which receipt each return cancels, oldest receipt first. Reversals are left out."""
-    matches = match_first_in_first_out(
-        receipts.where("quantity > 0"), returns.where("quantity < 0"), STOCK_KEY, "moved_at", "movement_id", "abs(quantity)"
-    )
+    receipts, returns = receipts.where("quantity > 0"), returns.where("quantity < 0")
+    matches = match_first_in_first_out(receipts, returns, STOCK_KEY, "moved_at", "movement_id", "abs(quantity)")
     return matches.selectExpr(
         "demand_id AS pick_id", "supply_id AS posting_id", *STOCK_KEY, f"CAST(matched AS {QUANTITY}) AS matched_qty"
     )
@@ -58,11 +57,16 @@ def cohort_return_rates(
         aged.selectExpr("site", "cohort", "quantity", "moved_at - started_at AS age"), allowMissingColumns=True
     )
     returned = [
-        F.struct(F.lit(days).alias("within_days"), total_or_zero("-quantity", f"age < INTERVAL {days} DAYS").alias("returned"))
+        F.struct(
+            F.lit(days).alias("within_days"),
+            total_or_zero("-quantity", f"age < INTERVAL {days} DAYS").alias("returned"),
+        )
         for days in periods
     ]
     cohorts = facts.groupBy("site", "cohort").agg(
-        F.expr("count(received) AS batch_count"), total_or_zero("received").alias("received"), F.array(*returned).alias("periods")
+        F.expr("count(received) AS batch_count"),
+        total_or_zero("received").alias("received"),
+        F.array(*returned).alias("periods"),
     )
     rows = cohorts.selectExpr("*", "inline(periods)")
     return rows.selectExpr("site", "cohort", "within_days", "batch_count", "received", "returned").withColumn(

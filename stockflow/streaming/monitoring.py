@@ -22,7 +22,11 @@ _IS_LATE = f"loaded_at - posted_at > {MAX_DELAY}"
 
 
 def _accumulate(batch: MicroBatch, counts: DataFrame, table: Table, keys: Sequence[str]) -> None:
-    sums = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in table.schema if column.name not in keys]
+    sums = [
+        F.sum(column.name).cast(column.dataType).alias(column.name)
+        for column in table.schema
+        if column.name not in keys
+    ]
     merged = table.read().unionByName(counts).groupBy(*keys).agg(*sums)
     batch.write_once(table, lambda marks: replace_rows(merged, table, marks))
 
@@ -73,7 +77,8 @@ class RejectAlerts:
 
     def _count(self, batch: MicroBatch) -> None:
         judged = judge_postings(batch.rows, self._zones, self._rules.good_flag, self._rules.reject_flag)
-        windows = judged.groupBy("site", F.window("posted_at", "24 hours", "6 hours")["start"].alias("window_start")).agg(
+        start = F.window("posted_at", "24 hours", "6 hours")["start"]
+        windows = judged.groupBy("site", start.alias("window_start")).agg(
             F.expr("count(*) AS judged"), F.expr("count_if(is_reject) AS rejects")
         )
         _accumulate(batch, windows, self.windows, ["site", "window_start"])

@@ -24,8 +24,11 @@ def match_picks(lines: DataFrame, picks: DataFrame) -> DataFrame:
     Spark cannot split the picks' side of a left join, so a line with very many picks is spread by an
     inner join and the unpicked lines are added after it.
     """
-    matched = picks.join(lines, ["line_id", "site"]).where(f"picked_at BETWEEN created_at AND created_at + {_PICKING_TIME}")
-    matched = matched.withColumn("wait_seconds", whole_seconds_between("created_at", "picked_at"))
+    matched = (
+        picks.join(lines, ["line_id", "site"])
+        .where(f"picked_at BETWEEN created_at AND created_at + {_PICKING_TIME}")
+        .withColumn("wait_seconds", whole_seconds_between("created_at", "picked_at"))
+    )
     unpicked = lines.join(matched.select("line_id").distinct(), "line_id", "left_anti")
     return matched.unionByName(unpicked, allowMissingColumns=True)
 

@@ -19,15 +19,18 @@ def families(batches: DataFrame) -> DataFrame:
     """
     batches = filter_filled(batches, "batch")
     orders = filter_filled(batches, "work_order")
-    linked = connected_components(orders.selectExpr("batch AS node", "work_order AS hub")).withColumnRenamed("node", "batch")
+    linked = connected_components(orders.selectExpr("batch AS node", "work_order AS hub")).toDF("batch", "component")
 
     # A work order lies in exactly one family, so it is counted at its least batch.
     counted = orders.groupBy("work_order").agg(F.expr("min(batch) AS batch"))
-    facts = batches.select("batch").unionByName(counted, allowMissingColumns=True).unionByName(linked, allowMissingColumns=True)
-    members = facts.groupBy("batch").agg(
-        F.expr("coalesce(max(component), batch) AS component"), F.expr("count(work_order) AS work_orders")
+    members = (
+        batches.select("batch")
+        .unionByName(counted, allowMissingColumns=True)
+        .unionByName(linked, allowMissingColumns=True)
+        .groupBy("batch")
+        .agg(F.expr("coalesce(max(component), batch) AS component"), F.expr("count(work_order) AS work_orders"))
+        .transform(materialize, "members")
     )
-    members = materialize(members, "members")
     sizes = members.groupBy("component").agg(
         F.expr("min(batch) AS family_id"),
         F.expr("count(*) AS family_batches"),

@@ -23,7 +23,8 @@ QUANTITIES = [10, 10, 10, 10, 12, 12, 9, 11.5, 14, 8, 0.0001, 30, 0, -10, 1000]
 PAUSES = [timedelta(seconds=seconds) for seconds in (0, 0.5, 4, 10, 10, 10.000001, 600, 4 * 3600, 4 * 3600 + 0.5)]
 DELAYS = [timedelta(hours=hours) for hours in (0, 0, 0, 0, 0.1, 5, 24, 24.0001, 700, -0.1, -900)]
 # The days lie around the cutoff, month ends and a night in which clocks go forward.
-DAYS = "2025-12-30 2025-12-31 2026-01-01 2026-01-19 2026-01-31 2026-02-14 2026-03-08 2026-04-13 2026-04-30 2026-05-31".split()
+DAYS = ["2025-12-30", "2025-12-31", "2026-01-01", "2026-01-19", "2026-01-31"]
+DAYS += ["2026-02-14", "2026-03-08", "2026-04-13", "2026-04-30", "2026-05-31"]
 _NEVER_NULL = {"posting_id", "pick_id", "edit_id", "store", "loaded_at", "edited_at", "op", "side"}
 
 
@@ -46,7 +47,9 @@ class _Builder(random.Random):
         return self.choice([None, None, "", value.swapcase(), f"{value} ", f" {value}", f"{value}　", value[1:]])
 
     def add(self, table: str, repeats: float = 0.15, identity: str = "", **row) -> None:
-        row = {name: value if name in _NEVER_NULL or name == identity else self.spoil(value) for name, value in row.items()}
+        row = {
+            name: value if name in _NEVER_NULL or name == identity else self.spoil(value) for name, value in row.items()
+        }
         self.tables[table] += [row] * (2 if self.random() < repeats else 1)
 
     def add_document(self, table: str, identity: str, stores: list[str], repeats: float = 0, **row) -> None:
@@ -58,7 +61,9 @@ class _Builder(random.Random):
     def plant(self) -> None:
         self.tables["sites"] = [{"site": site} for site in ("S1", "S2", "S2", "厂 3", "", "S9", None)]
         for owner, org in zip([*OWNERS, "O1", "O2"], ["G1", "G2", "G2", "G2"]):
-            self.add("orgs", owner_code=owner, org_id=org, org_name=self.choice(NAMES), company_code="C", company_name=None)
+            self.add(
+                "orgs", owner_code=owner, org_id=org, org_name=self.choice(NAMES), company_code="C", company_name=None
+            )
         for cost_class, rate in zip(["Ka", "Ka", "Kb", "Kc", "kb "], [1.234567, None, 0, 0.000001, 7]):
             self.add("rates", cost_class=cost_class, rate=rate)
         for number in (0, 1, 2, 2):
@@ -67,7 +72,14 @@ class _Builder(random.Random):
         for _ in range(60):
             start, hours = self.moment(), self.choice([12, 12, 12, 4, 0, -1, 0.0001, 2000, 900_000])
             shift, team = f"SH{self.randrange(45)}", f"T{self.randrange(4)}"
-            self.add("shifts", shift_id=shift, team_id=team, site=self.choice(SITES), starts_at=start, ends_at=start + timedelta(hours=hours))
+            self.add(
+                "shifts",
+                shift_id=shift,
+                team_id=team,
+                site=self.choice(SITES),
+                starts_at=start,
+                ends_at=start + timedelta(hours=hours),
+            )
         for site, zone, owner in product(SITES[1:], ZONES, OWNERS):
             zone_org, flag = self.choice([site] * 5 + ["S2"]), self.choice("001")
             self.add("zones", zone_org=zone_org, site=site, zone_code=zone, owner_code=owner, ng_flag=flag)
@@ -76,22 +88,48 @@ class _Builder(random.Random):
         for site, code, number in product(SITES[2:], ITEMS[1:], (1, 2)):
             item = f"M{self.randrange(150)}"
             self.add("site_items", site=site, item_code=code, owner_code=f"O{number}", item_name=self.choice(NAMES))
-            self.add("materials", item_id=item, site=site, org_id=f"G{number}", item_code=code, item_type=self.choice(["FG"] * 5 + ["RM"]))
+            self.add(
+                "materials",
+                item_id=item,
+                site=site,
+                org_id=f"G{number}",
+                item_code=code,
+                item_type=self.choice(["FG"] * 5 + ["RM"]),
+            )
             for name in self.choices([*SHEET_PROPERTIES.values(), "other"], k=6):
                 self.add("item_props", item_id=item, prop_name=name, prop_value=self.choice(CLASSES))
 
     def plans(self) -> None:
         for number in range(30):
-            self.add("work_orders", work_order=f"W{number % 24}", valid_flag=self.choice("1110"), prod_line_id=f"L{self.randrange(4)}")
+            self.add(
+                "work_orders",
+                work_order=f"W{number % 24}",
+                valid_flag=self.choice("1110"),
+                prod_line_id=f"L{self.randrange(4)}",
+            )
         pairs = [("NOBATCH", "W0"), ("NOBATCH", "W1"), ("W2", "B2")]
         pairs += [(f"B{self.randrange(36)}", f"W{self.randrange(40)}") for _ in range(45)]
         for batch, order in pairs[:40] + self.sample(pairs, 6):
-            self.add("batches", batch=batch, work_order=order, order_type=self.choice(ORDER_TYPES), plan_start=self.moment())
+            self.add(
+                "batches", batch=batch, work_order=order, order_type=self.choice(ORDER_TYPES), plan_start=self.moment()
+            )
         for edit in self.sample(range(1000), 160):
             batch, order = pairs[0] if self.random() < 0.33 else self.choice(pairs)
             change = {"op": self.choice(["upsert", "upsert", "delete"]), "side": self.choice(["plant", "office"])}
-            plan = {"order_type": self.choice(ORDER_TYPES[:3]), "plan_start": datetime.fromisoformat(self.choice(DAYS[1:3]))}
-            self.add("batch_edits", edit_id=edit, batch=batch, work_order=order, **change, **plan, edited_at=self.moment(), loaded_at=self.moment())
+            plan = {
+                "order_type": self.choice(ORDER_TYPES[:3]),
+                "plan_start": datetime.fromisoformat(self.choice(DAYS[1:3])),
+            }
+            self.add(
+                "batch_edits",
+                edit_id=edit,
+                batch=batch,
+                work_order=order,
+                **change,
+                **plan,
+                edited_at=self.moment(),
+                loaded_at=self.moment(),
+            )
 
     def document(self) -> tuple[str, list[str], datetime]:
         return self.choice(SITES), self.choice([["live"], ["live"], ["archive"], ["live", "archive"]]), self.moment()
@@ -105,13 +143,19 @@ class _Builder(random.Random):
         for position, line_id in enumerate([f"RL{number}", f"rl{number}"]):
             line = {"line_id": line_id, "owner_code": self.choice(OWNERS)}
             self.add_document("receipt_lines", "line_id", stores, **header, **line, batch=self.batch())
-            goods = {"item_code": self.choice(ITEMS), "zone_code": self.choice(ZONES), "shift_id": f"SH{self.randrange(50)}"}
+            goods = {
+                "item_code": self.choice(ITEMS),
+                "zone_code": self.choice(ZONES),
+                "shift_id": f"SH{self.randrange(50)}",
+            }
             for scan in self.sample(range(100), 90 if number == 0 else self.randrange(6)):
                 time += self.choice(PAUSES)
                 posting = {"posting_id": number * 1000 + position * 100 + scan, "qty": self.choice(QUANTITIES)}
                 times = {"posted_at": time, "loaded_at": time + self.choice(DELAYS)}
                 owner = {"owner_code": self.choice([line["owner_code"]] * 5 + OWNERS)}
-                self.add_document("receipt_postings", "", stores, 0.1, site=site, **line | owner, **goods, **posting, **times)
+                self.add_document(
+                    "receipt_postings", "", stores, 0.1, site=site, **line | owner, **goods, **posting, **times
+                )
 
     def dispatch(self, number: int) -> None:
         site, stores, time = self.document()
@@ -121,11 +165,22 @@ class _Builder(random.Random):
         goods = {"batch": self.batch(), "item_code": self.choice(ITEMS), "owner_code": self.choice(OWNERS)}
         wanted = {"qty": self.choice([10, 20, 22]), "zone_code": self.choice([None, "Za"])}
         self.add_document("dispatch_lines", "line_id", stores, **header, line_id=f"DL{number}", **goods, **wanted)
-        self.add_document("lots", "lot", stores, lot=f"LT{number}", site=site, zone_code=self.choice(ZONES), owner_code=self.choice(OWNERS))
+        self.add_document(
+            "lots",
+            "lot",
+            stores,
+            lot=f"LT{number}",
+            site=site,
+            zone_code=self.choice(ZONES),
+            owner_code=self.choice(OWNERS),
+        )
         for position in range(self.randrange(5)):
             picked = time + timedelta(hours=self.choice([0, 0, 0.5003, 6, 24, 24.0001, -1]))
             pick = {"pick_id": number * 1000 + position, "line_id": f"DL{number}", "qty": self.choice(QUANTITIES)}
-            lot, times = f"LT{number - self.choice([0] * 7 + [1])}", {"picked_at": picked, "loaded_at": picked + self.choice(DELAYS)}
+            lot, times = f"LT{number - self.choice([0] * 7 + [1])}", {
+                "picked_at": picked,
+                "loaded_at": picked + self.choice(DELAYS),
+            }
             self.add_document("picks", "", stores, 0.1, site=site, lot=lot, **pick, **times)
 
 

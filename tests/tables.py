@@ -84,7 +84,9 @@ def one_batch() -> Tables:
             {**posting, **times, "posting_id": 2, "qty": 20, "zone_code": "BAD"},
         ],
         "dispatch_headers": [{**place, **times, "header_id": "DH", "doc_type": "WGTH", "shift_id": "SH"}],
-        "dispatch_lines": [{**place, **times, "line_id": "DL", "header_id": "DH", "batch": "B", "item_code": "X", "qty": 15}],
+        "dispatch_lines": [
+            {**place, **times, "line_id": "DL", "header_id": "DH", "batch": "B", "item_code": "X", "qty": 15}
+        ],
         "picks": [
             {**place, **times, "pick_id": 1, "line_id": "DL", "lot": "LG", "qty": 10},
             {**place, **times, "pick_id": 2, "line_id": "DL", "lot": "LB", "qty": 5},

@@ -21,7 +21,25 @@ from tests.comparison import assert_same_rows
 from tests.tables import frame, one_batch, write_tables
 
 # Made-up values that text formats tend to damage.
-AWKWARD = [None, "", "NULL", r"\N", r"\\N", r"\n", r"\s", "\\", "\\\n", '"', '""', '\\"', "a,b", " x ", "\t", "\r", "\r\n"]
+AWKWARD = [
+    None,
+    "",
+    "NULL",
+    r"\N",
+    r"\\N",
+    r"\n",
+    r"\s",
+    "\\",
+    "\\\n",
+    '"',
+    '""',
+    '\\"',
+    "a,b",
+    " x ",
+    "\t",
+    "\r",
+    "\r\n",
+]
 AWKWARD += ["\0", "007", "#", "\ufeff", "\uffff", "\x1a", "\x85\u2028", "费用😀", "first", "长,\"\n" * 50_000]
 
 
@@ -39,7 +57,9 @@ def test_loading_sets_unusable_rows_aside_unchanged(spark, warehouse_of, tmp_pat
     picks = [pick | fault | {"pick_id": number} for number, fault in enumerate(faults)]
     load.load_documents(warehouse_of({"picks": picks}), str(tmp_path))
 
-    assert_same_rows(Warehouse.open(spark, str(tmp_path))["picks"].select("pick_id", "lot").collect(), [(0, "LG"), (1, "　")])
+    assert_same_rows(
+        Warehouse.open(spark, str(tmp_path))["picks"].select("pick_id", "lot").collect(), [(0, "LG"), (1, "　")]
+    )
     assert_same_rows(
         Table.open(spark, str(tmp_path / "quarantine/documents")).read().select("pick_id", "lot", "outcome").collect(),
         [(2, "  ", "missing_key"), (3, "LG", "wrong_shard"), (4, "LG", "missing_qty")],
@@ -73,7 +93,9 @@ def test_typed_values_survive_a_dump(spark, tmp_path):
     rows = [(2**62, Decimal("-0.0001"), datetime(2026, 3, 8, 2, 30, 0, 1)), (None, None, None)]
     original = frame(spark, "id bigint, qty decimal(18,4), at timestamp_ntz", rows)
     write_dump(original, str(tmp_path / "dump"))
-    assert_same_rows(read_dump(spark, str(tmp_path / "dump"), original.schema).collect(), [(*row, None) for row in rows])
+    assert_same_rows(
+        read_dump(spark, str(tmp_path / "dump"), original.schema).collect(), [(*row, None) for row in rows]
+    )
 
 
 def dump_of(folder: Path, *lines: str) -> str:
@@ -84,7 +106,14 @@ def dump_of(folder: Path, *lines: str) -> str:
 
 def test_damaged_records_are_quarantined_without_harming_their_neighbours(spark, tmp_path):
     # These records are made up, and all but the first and last are deliberately damaged.
-    lines = ["B1,W1,t,2026-01-01", "B2,W2", 'B3,"W3,t,2026-01-01', "B4,W4,t,2026-01-01,x", "B5,W5,t,soon", r'B6,"",t,\N']
+    lines = [
+        "B1,W1,t,2026-01-01",
+        "B2,W2",
+        'B3,"W3,t,2026-01-01',
+        "B4,W4,t,2026-01-01,x",
+        "B5,W5,t,soon",
+        r'B6,"",t,\N',
+    ]
     dump = dump_of(tmp_path / "dump", "batch,work_order,order_type,plan_start", *lines)
     table = load.import_dump(spark, dump, "batches", str(tmp_path))
 

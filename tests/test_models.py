@@ -87,7 +87,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     repeated = {(site, weekday): count for site, weekday, count in connect(sample_dir).sql(last_week).fetchall()}
     days = queries.forecast_site_receipts(spark, sample_dir).collect()
     error = sum((day.actual_postings - day.forecast_postings) ** 2 for day in days)
-    assert error < 0.8 * sum((day.actual_postings - repeated.get((day.site, day.day.weekday()), 0)) ** 2 for day in days)
+    assert error < 0.8 * sum(
+        (day.actual_postings - repeated.get((day.site, day.day.weekday()), 0)) ** 2 for day in days
+    )
 
 
 def test_the_forecast_follows_the_weekly_pattern_and_ignores_the_future(spark):
@@ -110,14 +112,18 @@ def test_segments_are_compact(spark, sample_dir):
 @pytest.mark.parametrize("codes", ["", "a", "abc"])
 def test_segments_of_no_or_identical_items(spark, codes):
     rows = [(code, "2026-01-01", 1) for code in codes] * 5 + [("rare", "2026-01-01", 1)] * 4
-    activity = segments.item_activity(frame(spark, "item_code string, posted_at timestamp_ntz, qty decimal(18,4)", rows))
+    activity = segments.item_activity(
+        frame(spark, "item_code string, posted_at timestamp_ntz, qty decimal(18,4)", rows)
+    )
     assert [row.segment for row in segments.item_segments(activity).collect()] == [0] * len(codes)
 
 
 def test_control_limits_peel_off_one_outlier_after_another_without_losing_precision(spark):
     close = ["1000000000.0001", "1000000000.0003"] * 15
     rows = [("steps", qty) for qty in [5] * 30 + [50, 5000, 500_000, 0, None]] + [("close", qty) for qty in close]
-    limits = control_limits.settled_limits(frame(spark, "item_code string, qty decimal(18,4)", rows + [("few", 1)] * 19))
+    limits = control_limits.settled_limits(
+        frame(spark, "item_code string, qty decimal(18,4)", rows + [("few", 1)] * 19)
+    )
     tight, steps = sorted(limits.collect())
     assert tuple(steps) == ("steps", 33, 30, 3, 5, 0, 5, 5)
     assert (tight.kept_postings, tight.stddev_qty) == (30, pytest.approx(0.0001 * (30 / 29) ** 0.5, rel=1e-9))
@@ -130,7 +136,9 @@ def test_a_planted_fall_in_yield_is_found_once_and_in_its_simplest_form(spark):
         rows.append((f"2026-0{month}-15", "S", line, team, item, "P", 100, good))
     schema = """date string, company_id string, production_line string, team_code string, material_code string,
                 allow_val_range1 string, quantity decimal(28,4), c_lot_quantity decimal(28,4)"""
-    (cause,) = yield_drop_causes(frame(spark, schema, [*rows, ("2026-02-15", "S", "K", "T1", "w", "P", 0, -5)])).collect()
+    (cause,) = yield_drop_causes(
+        frame(spark, schema, [*rows, ("2026-02-15", "S", "K", "T1", "w", "P", 0, -5)])
+    ).collect()
     assert cause[:6] == ("2026-02", 1, "production_line,team_code", None, "L", "T2")
     assert (cause.current_yield, cause.explained_share) == (0.4, pytest.approx(1, abs=0.05))
 

@@ -38,7 +38,10 @@ def grouped(rows) -> dict:
 
 def test_running_values_carry_across_slices(spark, many_partitions):
     # The large group has a null key, and a long stretch without values.
-    rows = [(None if key == "hot" else key, time, id_, None if 5 < time < 25 else size) for key, time, id_, size in events(1, 900)]
+    rows = [
+        (None if key == "hot" else key, time, id_, None if 5 < time < 25 else size)
+        for key, time, id_, size in events(1, 900)
+    ]
     groups = OrderedGroups.of(frame(spark, EVENTS, rows), ["key"], ["time", "id"])
     found = groups.with_sums(sum="size").with_latest(last="if(size IS NULL, NULL, struct(time, id))").rows
 
@@ -57,7 +60,10 @@ def test_exact_quantiles_agree_with_numpy(spark, many_partitions):
     found = [(key, *map(float, values)) for key, *values in exact_quantiles(counts, ["key"], fractions).collect()]
     assert_same_rows(
         found,
-        [(key, *np.quantile([float(row[3]) for row in group], [*fractions.values()])) for key, group in grouped(rows).items()],
+        [
+            (key, *np.quantile([float(row[3]) for row in group], [*fractions.values()]))
+            for key, group in grouped(rows).items()
+        ],
     )
 
 
@@ -71,12 +77,16 @@ def test_as_of_match_takes_the_latest_source_up_to_the_event(spark, many_partiti
 
 def test_first_in_first_out_agrees_with_a_queue(spark, many_partitions):
     supplies, demands = events(5, 300), events(6, 330)
-    found = match_first_in_first_out(frame(spark, EVENTS, supplies), frame(spark, EVENTS, demands), ["key"], "time", "id", "size")
+    found = match_first_in_first_out(
+        frame(spark, EVENTS, supplies), frame(spark, EVENTS, demands), ["key"], "time", "id", "size"
+    )
 
     halves = Counter()
     for key, group in grouped(demands).items():
         queue = deque(id_ for _, _, id_, size in grouped(supplies)[key] for _ in range(int(size * 2)))
-        halves.update((id_, queue.popleft() if queue else None) for _, _, id_, size in group for _ in range(int(size * 2)))
+        halves.update(
+            (id_, queue.popleft() if queue else None) for _, _, id_, size in group for _ in range(int(size * 2))
+        )
     assert_same_rows(
         found.selectExpr("demand_id", "supply_id", "int(matched * 2)").collect(),
         [(*pair, count) for pair, count in halves.items()],
@@ -87,7 +97,10 @@ def test_interval_join_finds_intervals_of_any_length(spark):
     rng, origin = random.Random(7), datetime(1969, 12, 31, 23)
     steps = [timedelta(seconds=seconds) for seconds in (0, 0.25, 1, 2, 4, 3600, 4096, 86400, 3e9)]
     starts = [origin + rng.choice(steps) for _ in range(80)]
-    intervals = [("a", start, start + rng.choice(steps)) for start in starts] + [("a", None, origin), ("a", origin, None)]
+    intervals = [("a", start, start + rng.choice(steps)) for start in starts] + [
+        ("a", None, origin),
+        ("a", origin, None),
+    ]
     points = [(rng.choice("aab"), origin + rng.choice(steps) + rng.choice(steps)) for _ in range(80)]
     found = join_intervals(
         frame(spark, "key string, at timestamp_ntz", [*points, ("a", None)]),
@@ -97,7 +110,11 @@ def test_interval_join_finds_intervals_of_any_length(spark):
         "start",
         "stop",
     )
-    expected = [(at, start, stop) for (key, at), (_, start, stop) in product(points, intervals[:80]) if key == "a" and start <= at < stop]
+    expected = [
+        (at, start, stop)
+        for (key, at), (_, start, stop) in product(points, intervals[:80])
+        if key == "a" and start <= at < stop
+    ]
     assert_same_rows(found.select("at", "start", "stop").collect(), expected)
 
 

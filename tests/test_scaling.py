@@ -25,7 +25,9 @@ def plan_of(capsys):
 @pytest.fixture
 def skewed(spark):
     """60,000 rows, a third of them under key 0."""
-    return spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) AS key", "id", "sha2(string(id), 256) AS text")
+    return spark.range(0, 60_000, 1, 12).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "id", "sha2(string(id), 256) AS text"
+    )
 
 
 def test_summary_filters_reach_the_scans_and_unused_columns_are_not_read(spark, sample_dir, plan_of):

@@ -78,5 +78,7 @@ def test_delay_quantiles_are_within_their_rank_error(spark, large_dir):
     assert {row[:2]: row.row_count for row in found} == {group: len(values) for group, values in delays.items()}
     for site, month, count, *quantiles in found:
         for fraction, estimate in zip((0.5, 0.95, 0.99), quantiles):
-            nearby = delays[site, month][math.floor((fraction - 0.001) * count) - 1 : math.ceil((fraction + 0.001) * count)]
+            nearby = delays[site, month][
+                math.floor((fraction - 0.001) * count) - 1 : math.ceil((fraction + 0.001) * count)
+            ]
             assert nearby[0] <= estimate <= nearby[-1]

@@ -120,7 +120,12 @@ def test_lines_and_picks_match_whichever_comes_first(spark, tmp_path, deliver):
     ahead = pick(1, "second", 1009, 1)
     later = [ahead, pick(2, "first", 26, 26), pick(3, "slow", 26.001, 27), pick(4, "slow", 3, 27.001)]
     job = PickMatching(spark, str(tmp_path))
-    deliver(job, ["dispatch_lines", "picks"], [[line("first", 2), line("slow", 2)], [ahead]], [[line("second", 1007)], later])
+    deliver(
+        job,
+        ["dispatch_lines", "picks"],
+        [[line("first", 2), line("slow", 2)], [ahead]],
+        [[line("second", 1007)], later],
+    )
     assert_same_rows(
         job.result().select("line_id", "pick_id", "wait_seconds").collect(),
         [("first", 2, 86400), ("slow", None, None), ("second", 1, 7200)],
@@ -129,14 +134,22 @@ def test_lines_and_picks_match_whichever_comes_first(spark, tmp_path, deliver):
 
 def test_a_late_older_edit_never_revives_a_deleted_plan(spark, tmp_path, deliver):
     def edit(number: int, batch: str | None, op: str, edited: float) -> dict:
-        return {"edit_id": number, "batch": batch, "work_order": "W", "op": op, "order_type": "t", "edited_at": at(edited)}
-
+        return {
+            "edit_id": number,
+            "batch": batch,
+            "work_order": "W",
+            "op": op,
+            "order_type": "t",
+            "edited_at": at(edited),
+        }
+
+    deletion = edit(2, "A", "delete", 50)
     job = PlanState(spark, str(tmp_path))
     deliver(
         job,
         ["batch_edits"],
-        [[edit(2, "A", "delete", 50), edit(3, "B", "delete", 0), edit(9, None, "upsert", 0)]],
-        [[edit(1, "A", "upsert", 50), edit(2, "A", "delete", 50), edit(8, "A", "upsert", 0), edit(4, "B", "upsert", 99)]],
+        [[deletion, edit(3, "B", "delete", 0), edit(9, None, "upsert", 0)]],
+        [[edit(1, "A", "upsert", 50), deletion, edit(8, "A", "upsert", 0), edit(4, "B", "upsert", 99)]],
     )
     assert_same_rows(
         job.result().select("batch", "last_edit_id", "is_deleted", "order_type", "edit_count").collect(),
