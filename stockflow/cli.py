@@ -20,7 +20,7 @@ from stockflow.sinks.run_log import RunLog
 from stockflow.sinks.table import Change, Table
 from stockflow.sinks.writes import append_rows, compact
 from stockflow.sources.database import Database
-from stockflow.sources.schemas import SCHEMAS
+from stockflow.sources.schemas import INBOUND_TABLES, SCHEMAS
 from stockflow.sources.shards import ArchiveShards
 from stockflow.sources.warehouse import Warehouse
 from stockflow.streaming.inbound import InboundTotals
@@ -62,6 +62,8 @@ class Run:
 
     @cached_property
     def warehouse(self) -> Warehouse:
+        if not self.options.data:
+            raise SystemExit("This job needs --data")
         tables = Warehouse.open(self.spark, self.options.data)
         return self.shards(self.options.shards).attach(tables) if self.options.shards else tables
 
@@ -132,14 +134,14 @@ def _refresh(run: Run) -> None:
 def _catch_up(run: Run) -> None:
     """Recompute only the batches of the stored summary that gained movements."""
     target = refresh.summary_table(run.spark, run.options.target)
-    _report(refresh.refresh_touched_batches(run.warehouse, target, *run.summary_settings))
+    _report(refresh.refresh_touched_batches(run.warehouse.verified(INBOUND_TABLES), target, *run.summary_settings))
 
 
 def _backfill(run: Run) -> None:
     """Append the summary of sites that come online."""
     target = refresh.summary_table(run.spark, run.options.target)
     sites = run.spark.tvf.explode(F.lit(run.options.sites)).toDF("site")
-    _report(refresh.backfill_sites(run.warehouse, target, sites, *run.summary_settings))
+    _report(refresh.backfill_sites(run.warehouse.verified(INBOUND_TABLES), target, sites, *run.summary_settings))
 
 
 def _publish(run: Run) -> None:
@@ -185,10 +187,11 @@ def _archive(run: Run) -> None:
 
 def _merge_edits(run: Run) -> None:
     """Merge the plan edits into a stored batch plan, which the first run fills from the batches."""
+    warehouse = run.warehouse.verified(["batches", "batch_edits"])
     table = edits.plan_table(run.spark, run.options.target)
     if table.snapshot().version == 0:
-        append_rows(edits.unedited_state(edits.base_plan(run.warehouse["batches"])), table)
-    _report(edits.merge_edits(run.warehouse["batch_edits"], table))
+        append_rows(edits.unedited_state(edits.base_plan(warehouse["batches"])), table)
+    _report(edits.merge_edits(warehouse["batch_edits"], table))
 
 
 def _stream(run: Run) -> None:
@@ -221,6 +224,7 @@ _OPTIONS = {
 }
 _INPUT, _SUMMARY, _RESULT = "--data --shards --year", "--cutoff --run-time --config", "--output --rows"
 
+# Each command's action and options. Brackets make a required option optional.
 _COMMANDS: dict[str, tuple[Callable[[Run], None], str]] = {
     "list": (_list, ""),
     "query": (_query, f"name --data {_RESULT}"),
@@ -237,7 +241,7 @@ _COMMANDS: dict[str, tuple[Callable[[Run], None], str]] = {
     "shard": (_shard, f"--data --target --year {_RESULT}"),
     "archive": (_archive, f"--data --target --year {_RESULT}"),
     "merge-edits": (_merge_edits, "--data --target"),
-    "stream": (_stream, f"job {_INPUT} --source --target --interval --cutoff --config {_RESULT}"),
+    "stream": (_stream, f"job [--data] --shards --year --source --target --interval --cutoff --config {_RESULT}"),
 }
 
 
@@ -249,6 +253,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
+            flag = option.strip("[]")
+            command.add_argument(flag, **_OPTIONS[flag] | ({"required": False} if flag != option else {}))
     options = parser.parse_args(arguments)
     options.action(Run(options))

@@ -22,7 +22,9 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], required: Sequence[str]
 def unmatched_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], qty: str = "qty") -> DataFrame:
     """Keys that are partly null or absent from `lookup`, with the `row_count` and `qty` behind them."""
     used = rows.groupBy(*keys).agg(F.expr("count(*) AS row_count"), total(qty).alias("qty"))
-    return used.join(lookup.selectExpr(*keys).distinct(), list(keys), "left_anti")
+    known = lookup.selectExpr(*keys).distinct().selectExpr("*", "true AS _known")
+    # Spark may move an anti join below the aggregate, and would then shuffle every row of a hot key.
+    return used.join(known, list(keys), "left").where("_known IS NULL").drop("_known")
 
 
 def reconcile_totals(parents: DataFrame, children: DataFrame, keys: Sequence[str], qty: str = "qty") -> DataFrame:

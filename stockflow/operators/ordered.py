@@ -23,9 +23,13 @@ _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys`, nulls together, and ordered by columns that are unique within a group."""
+    """Rows grouped by `keys`, nulls together, and ordered by columns that are unique within a group.
+
+    `sliced` holds all rows, and `at_cuts` those of the few groups that may span several slices.
+    """
 
     sliced: DataFrame
+    at_cuts: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
@@ -33,7 +37,10 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Cut the rows into slices. These are stored, because the cuts come from a random sample."""
         sliced = rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice")
-        return cls(materialize(sliced, "slices"), keys, order)
+        sliced = materialize(sliced, "slices")
+        # A group that was cut is the first of some slice, so this broadcast has one row per slice.
+        firsts = sliced.groupBy("_slice").agg(F.expr(f"min(struct({', '.join(keys)})) AS first")).select("first.*")
+        return cls(sliced, join_null_safe(sliced, F.broadcast(firsts), keys, "left_semi"), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -68,13 +75,14 @@ class OrderedGroups:
             across_slices.append(f"{aggregate}({part}) OVER (PARTITION BY {keys} ORDER BY _slice {frame}) AS {part}")
             merged.append(f"{merges[frame].format(across=part, within=within)} AS {name}")
 
-        # A group that was cut is the first of some slice, so both broadcasts hold at most two rows per slice.
+        # Only a slice's first and last group can be among these, so there are at most two rows per slice.
         piece = [*self.keys, "_slice"]
-        first_groups = self.sliced.groupBy("_slice").agg(F.expr(f"min(struct({keys})) AS first")).select("first.*")
-        cut_groups = join_null_safe(self.sliced, F.broadcast(first_groups), self.keys, "left_semi")
-        carries = cut_groups.groupBy(*piece).agg(*per_slice).selectExpr(*piece, *across_slices)
-        carried = join_null_safe(self.sliced, F.broadcast(carries), piece, "left")
-        return replace(self, sliced=carried.selectExpr(*self.sliced.columns, *merged))
+        carries = F.broadcast(self.at_cuts.groupBy(*piece).agg(*per_slice).selectExpr(*piece, *across_slices))
+
+        def scanned(rows: DataFrame) -> DataFrame:
+            return join_null_safe(rows, carries, piece, "left").selectExpr(*rows.columns, *merged)
+
+        return replace(self, sliced=scanned(self.sliced), at_cuts=scanned(self.at_cuts))
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:

@@ -19,11 +19,12 @@ def _side_by_side(versions: Mapping[str, DataFrame], keys: Sequence[str], values
     return reduce(lambda left, right: join_null_safe(left, right, keys, "full"), packed)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by the `order` columns, nulls lowest."""
-    values = [*order, *_value_columns(rows, [*keys, *order])]
-    latest = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(values)})) AS latest"))
-    return latest.selectExpr(*keys, *(f"latest.{column}" for column in _value_columns(rows, keys)))
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    """Each key's greatest row by the `order` columns, nulls lowest. `summed` columns are added up instead."""
+    values = [*order, *_value_columns(rows, [*keys, *order, *summed])]
+    sums = [F.expr(f"sum({column}) AS {column}") for column in summed]
+    latest = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(values)})) AS latest"), *sums)
+    return latest.selectExpr(*(f"latest.{column}" if column in values else column for column in rows.columns))
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

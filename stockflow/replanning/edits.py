@@ -15,6 +15,7 @@ from stockflow.sinks.writes import merge_rows
 
 PLAN_KEY = ["batch", "work_order"]
 PLAN_VALUES = ["order_type", "plan_start"]
+EDIT_ORDER = ["edited_at", "last_edit_id"]
 PLANT, OFFICE = "plant", "office"
 
 PLAN_STATE_SCHEMA = """
@@ -51,7 +52,7 @@ def edit_states(edits: DataFrame, *extra: str) -> DataFrame:
 
 def deciding_states(states: DataFrame) -> DataFrame:
     """Each key's newest state. Edits made at the same time are ordered by id."""
-    return latest_per_key(states, PLAN_KEY, ["edited_at", "last_edit_id"])
+    return latest_per_key(states, PLAN_KEY, EDIT_ORDER)
 
 
 def current_plan(state: DataFrame) -> DataFrame:

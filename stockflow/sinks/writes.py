@@ -50,14 +50,14 @@ def refresh_range(rows: DataFrame, table: Table, date_column: str, cutoff: date)
 
 def upsert_rows(rows: DataFrame, table: Table, keys: Sequence[str], marks: Marks = None) -> Change:
     """Replace all stored rows of the keys that occur in `rows`. A key may have several rows."""
-    return _replace_keys(rows, table, keys, lambda _, new: new, marks)
+    return replace_keys(rows, table, keys, lambda _, new: new, marks)
 
 
 def merge_rows(
     rows: DataFrame, table: Table, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], marks: Marks = None
 ) -> Change:
     """Merge rows, one per key, into the table: `combine` reduces a key's stored and new row to one."""
-    return _replace_keys(rows, table, keys, lambda old, new: combine(old.unionByName(new)), marks)
+    return replace_keys(rows, table, keys, lambda old, new: combine(old.unionByName(new)), marks)
 
 
 def delete_keys(doomed: DataFrame, table: Table) -> Change:
@@ -76,13 +76,17 @@ def compact(table: Table) -> Change:
     return stored.commit(stored.read(scattered), scattered) if scattered else Change(table)
 
 
-def _replace_keys(
+def replace_keys(
     rows: DataFrame,
     table: Table,
     keys: Sequence[str],
     resolve: Callable[[DataFrame, DataFrame], DataFrame],
-    marks: Marks,
+    marks: Marks = None,
 ) -> Change:
+    """Replace the stored rows of the keys that occur in `rows` by `resolve(those stored rows, rows)`.
+
+    An empty table takes `rows` as they are.
+    """
     stored = table.snapshot()
     if not stored.folders:
         return stored.commit(rows, marks=marks)

@@ -41,7 +41,8 @@ class HourlyReceipts:
         self.late = Table(spark, f"{path}/late", SCHEMAS["receipt_postings"])
 
     def start(self, postings: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        return runner.start(live_postings_once(filter_filled(postings, "site", "posted_at")), self._count)
+        details = [column for column in self.late.schema.names if column != "posting_id"]
+        return runner.start(live_postings_once(filter_filled(postings, "site", "posted_at"), *details), self._count)
 
     def result(self) -> DataFrame:
         """One row per site and clock hour with a posting."""
@@ -68,7 +69,8 @@ class RejectAlerts:
         self._rules = rules
 
     def start(self, postings: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        return runner.start(live_postings_once(postings.where(f"NOT {_IS_LATE}")), self._count)
+        timely = postings.where(f"NOT {_IS_LATE}")
+        return runner.start(live_postings_once(timely, "site", "zone_code", "owner_code", "posted_at"), self._count)
 
     def result(self, min_judged: int = 10, max_reject_percent: int = 20) -> DataFrame:
         """The windows with enough postings to judge, and too many rejects among them."""

@@ -1,13 +1,13 @@
 """Following the feed of plan edits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.replanning.edits import PLAN_KEY, edit_states
+from stockflow.operators.snapshots import latest_per_key
+from stockflow.replanning.edits import EDIT_ORDER, PLAN_KEY, edit_states
 from stockflow.sinks.table import Table
-from stockflow.sinks.writes import upsert_rows
-from stockflow.streaming.runner import Grain, StreamRunner, by_period
+from stockflow.sinks.writes import merge_rows
+from stockflow.streaming.runner import Grain, MicroBatch, StreamRunner, by_period, first_copies
 
 _SCHEMA = """
     batch string, work_order string, last_edit_id bigint, side string, edited_at timestamp_ntz, is_deleted boolean,
@@ -18,24 +18,23 @@ _SCHEMA = """
 class PlanState:
     """The latest state of every batch and work order that was ever edited, deleted ones included.
 
-    An edit can be replayed at any time, so Spark's state keeps every key and edit id. Run this with
-    the RocksDB state store, as `build_session` does, to keep that state off the heap.
+    An edit can be replayed at any time, so Spark's state remembers every edit, without a watermark.
     """
 
     def __init__(self, spark: SparkSession, path: str, grain: Grain = "day"):
         self.states = Table(spark, f"{path}/states", _SCHEMA, by_period("edited_at", grain))
 
     def start(self, edits: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        latest = "max(struct(edited_at, last_edit_id, side, is_deleted, order_type, plan_start)) AS latest"
-        states = (
-            edit_states(edits, "side")
-            .dropDuplicates(["last_edit_id"])
-            .groupBy(*PLAN_KEY)
-            .agg(F.expr(latest), F.expr("count(*) AS edit_count"))
-            .selectExpr(*PLAN_KEY, "latest.*", "edit_count")
-        )
-        return runner.start(states, lambda batch: upsert_rows(batch.rows, self.states, PLAN_KEY), mode="update")
+        return runner.start(first_copies(edit_states(edits, "side")), self._merge)
 
     def result(self) -> DataFrame:
         """One row per batch and work order, from its deciding edit."""
         return self.states.read()
+
+    def _merge(self, batch: MicroBatch) -> None:
+        states = _combined(batch.rows.selectExpr("*", "1L AS edit_count"))
+        batch.write_once(self.states, lambda marks: merge_rows(states, self.states, PLAN_KEY, _combined, marks))
+
+
+def _combined(states: DataFrame) -> DataFrame:
+    return latest_per_key(states, PLAN_KEY, EDIT_ORDER, summed=["edit_count"])

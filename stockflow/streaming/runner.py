@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.config import LIVE
 from stockflow.functions.times import as_instant, month_sql
+from stockflow.session import default_settings
 from stockflow.sinks.table import Table
 from stockflow.sinks.writes import Marks
 from stockflow.sources.schemas import SCHEMAS
@@ -23,6 +25,17 @@ Grain = Literal["day", "month"]
 
 MAX_DELAY = "INTERVAL 24 HOURS"
 
+# Used for these streams unless the session says otherwise.
+STREAM_SETTINGS = {
+    # Keeps the memory of seen rows off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so micro-batches without rows have nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def read_deliveries(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in or below a folder, as a stream with the named table's schema."""
@@ -35,14 +48,26 @@ def by_period(time: str, grain: Grain) -> dict[str, str]:
     return {"period": {"day": f"string(date({time}))", "month": month_sql(time)}[grain]}
 
 
-def live_postings_once(postings: DataFrame) -> DataFrame:
-    """The stream's live postings without repeats. Deliveries must come in `loaded_at` order, to within a day.
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brought it.
+
+    `dropDuplicates` would shuffle all copies of a row to one task. An aggregate merges them first.
+    `current_timestamp()` is the micro-batch's time, so a row is new while it has seen only one.
+    """
+    seen = stream.selectExpr("*", "current_timestamp() AS _seen_at").groupBy(*stream.columns)
+    first = seen.agg(F.expr("min(_seen_at) = max(_seen_at) AS _is_new"))
+    return first.where("_is_new").drop("_is_new")
+
+
+def live_postings_once(postings: DataFrame, *columns: str) -> DataFrame:
+    """The id and the given columns of the stream's live postings, without repeats.
 
-    The watermark follows `loaded_at`, which a copy shares with its original. Following the scan time
-    instead would let one scanner with a fast clock push everyone else's rows out as late.
+    Deliveries must come in `loaded_at` order, to within a day. The watermark follows that time, which
+    a copy shares with its original. Following the scan time instead would let one scanner with a
+    fast clock push everyone else's rows out as late.
     """
-    live = postings.where(f"store = '{LIVE}'").withColumn("arrival", as_instant("loaded_at"))
-    return live.withWatermark("arrival", "1 day").dropDuplicates(["posting_id", "arrival"]).drop("arrival")
+    live = postings.where(f"store = '{LIVE}'").select("posting_id", *columns, as_instant("loaded_at").alias("arrival"))
+    return first_copies(live.withWatermark("arrival", "1 day")).drop("arrival")
 
 
 @dataclass(frozen=True)
@@ -76,7 +101,7 @@ class StreamRunner:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, apply: Callable[[MicroBatch], object], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, apply: Callable[[MicroBatch], object]) -> StreamingQuery:
         """Start the stream, passing each micro-batch with rows to `apply`."""
         spark = stream.sparkSession
 
@@ -89,5 +114,7 @@ class StreamRunner:
                     apply(MicroBatch(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(handle).trigger(**trigger).start()
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
+        # A stream copies the session's settings as it starts.
+        with default_settings(spark, STREAM_SETTINGS):
+            return writer.foreachBatch(handle).trigger(**trigger).start()

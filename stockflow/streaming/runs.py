@@ -47,7 +47,7 @@ class ProductionRuns:
 
     def start(self, postings: DataFrame, runner: StreamRunner) -> StreamingQuery:
         timely = filter_filled(postings, "site", "item_code").where(f"loaded_at - posted_at <= {MAX_DELAY}")
-        pieces = live_postings_once(timely).selectExpr(
+        pieces = live_postings_once(timely, "site", "item_code", "posted_at", "qty").selectExpr(
             "site", "item_code", "posted_at AS run_start", "posted_at AS run_end", "1L AS postings", "qty"
         )
         return runner.start(pieces, self._extend)

@@ -71,5 +71,5 @@ def test_replaced_folders_are_reported_as_unused(run):
 def test_a_stream_catches_up_and_stops(run, tmp_path):
     for number, posting in enumerate(one_batch()["receipt_postings"], start=1):
         write_rows(tmp_path / f"inbox/receipt_postings/{number}.parquet", "receipt_postings", [posting])
-        assert run("stream ingest --data @/raw --source @/inbox --target @/landed").count("accepted") == number
+        assert run("stream ingest --source @/inbox --target @/landed").count("accepted") == number
     assert "2 rows written" in run("compact --target @/landed/accepted")
