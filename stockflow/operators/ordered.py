@@ -100,9 +100,10 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[s
     ranked = OrderedGroups.of(counts, keys, ["value"]).with_sums(seen="frequency").rows
     quantiles = []
     for name, fraction in fractions.items():
-        position = f"{fraction:.4f} * (seen_total - 1)"
-        below = f"max(value) FILTER (WHERE seen_before <= floor({position}))"
-        above = f"max(value) FILTER (WHERE seen_before <= ceil({position}))"
-        part = f"CAST(max({position} % 1) AS decimal(4,4))"
+        # The zero-based position of the quantile, counted in whole ten-thousandths.
+        position = f"{fraction * 10000:.0f} * (seen_total - 1)"
+        below = f"max(value) FILTER (WHERE seen_before * 10000 <= {position})"
+        above = f"max(value) FILTER (WHERE (seen_before - 1) * 10000 < {position})"
+        part = f"CAST(max({position} % 10000) * 0.0001 AS decimal(4,4))"
         quantiles.append(F.expr(f"{below} + ({above} - {below}) * {part} AS {name}"))
     return ranked.groupBy(*keys).agg(*(F.expr(f"{value} AS {name}") for name, value in others.items()), *quantiles)

@@ -16,7 +16,10 @@ _SHORTENED_KNOWN_CODE = -1
 
 def _signatures(codes: DataFrame, code: str, whole_slots: Sequence[int], shortened_slot: int) -> DataFrame:
     """The code under `whole_slots`, each distinct shortening of it, and each position left open."""
-    cuts = codes.withColumn("_tidy", tidy_code(code)).selectExpr("*", "explode(sequence(0, length(_tidy))) AS _cut")
+    # The rows multiply from here on, so they are spread out first and not packed by their present size.
+    tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tidy = codes.repartition(tasks, code).withColumn("_tidy", tidy_code(code))
+    cuts = tidy.selectExpr("*", "explode(sequence(0, length(_tidy))) AS _cut")
     # Dropping any one of several equal characters in a row gives the same text, so only the first counts.
     starts_run = "_cut = 1 OR substring(_tidy, _cut, 1) != substring(_tidy, _cut - 1, 1)"
     signed = cuts.selectExpr(

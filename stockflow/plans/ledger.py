@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockflow.config import DEFAULT_RULES, RECEIPT, RETURN, InboundRules
 from stockflow.functions.measures import negate_quantity, quantity_if_good, weight_quantity
+from stockflow.functions.times import format_month
 from stockflow.operators import documents, filters, lookups
 from stockflow.operators.totals import good_quantity, net_quantity
 from stockflow.plans.master_data import batches_in_range, finished_goods, planned_batches
@@ -48,10 +49,11 @@ LEDGER_COLUMNS = {
 }
 
 _COMMON_COLUMNS = ("store", "site", "item_code", "line_owner", "stock_owner", "zone_code", "shift_id", "loaded_at")
+_LOOKUP_KEYS = ("store", "site", "item_code", "line_owner", "item_owner", "shift_id")
 _TRACE_COLUMNS = ("store", "movement", "movement_id", "loaded_at")
 
 # The widest quantity that Spark multiplies by a rate without dropping decimal places.
-_CONDENSED_QUANTITY = "decimal(25,4)"
+_SUMMED_QUANTITY = "decimal(25,4)"
 
 
 def receipt_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
@@ -85,6 +87,28 @@ def line_return_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES
     return _enrich(movements, warehouse, rules, ("store", "line_id"))
 
 
+def counted_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """`movement_ledger` with alike movements of one load month added up before they are enriched.
+
+    A row stands for `ledger_rows` rows, of which `valued_rows` have a quantity. `loaded_at` is their latest.
+    """
+    plans = _plans(warehouse, rules)
+    summed = (
+        _with_good_quantity(_movements(warehouse, rules, plans), warehouse, rules)
+        .groupBy(*plans.columns, *_LOOKUP_KEYS, format_month("loaded_at"))
+        .agg(
+            net_quantity(),
+            good_quantity(),
+            F.expr("count(*) AS ledger_rows"),
+            F.expr("count(quantity) AS valued_rows"),
+            F.expr("max(loaded_at) AS loaded_at"),
+        )
+        .withColumn("quantity", F.expr(f"CAST(quantity AS {_SUMMED_QUANTITY})"))
+    )
+    matched = _match_master_data(summed, warehouse, warehouse["site_items"], finished_goods(warehouse, rules))
+    return _as_ledger(matched, ["store", "ledger_rows", "valued_rows", "loaded_at"])
+
+
 def condensed_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """A much shorter ledger that rolls up to the same summary as `movement_ledger`.
 
@@ -96,7 +120,7 @@ def condensed_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES)
     in_range = batches_in_range(warehouse, rules).selectExpr("batch").distinct()
     summed = (
         _with_good_quantity(_movements(warehouse, rules, in_range), warehouse, rules)
-        .groupBy("store", "site", "batch", "item_code", "line_owner", "item_owner", "shift_id")
+        .groupBy("batch", *_LOOKUP_KEYS)
         .agg(net_quantity(), good_quantity())
     )
     plans = _collapse(_plans(warehouse, rules), ["batch", "prod_line_name"], "plan_rows")
@@ -106,7 +130,7 @@ def condensed_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES)
 
     matched = _match_master_data(documents.join_batches(summed, plans), warehouse, site_items, goods)
     multiplied = {
-        name: F.expr(f"CAST({name} * (plan_rows * name_rows * goods_rows) AS {_CONDENSED_QUANTITY})")
+        name: F.expr(f"CAST({name} * (plan_rows * name_rows * goods_rows) AS {_SUMMED_QUANTITY})")
         for name in ("quantity", "c_lot_quantity")
     }
     return _as_ledger(matched.withColumns(multiplied), ["store"])

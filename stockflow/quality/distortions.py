@@ -1,4 +1,7 @@
-"""How far the summary's own rules move the reported figures."""
+"""How far the summary's own rules move the reported figures.
+
+A `ledger` argument is a `movement_ledger`, and a `counted` one a `counted_ledger`.
+"""
 
 from dataclasses import replace
 
@@ -10,7 +13,7 @@ from stockflow.functions.measures import QUANTITY_TOTAL, total, total_or_zero
 from stockflow.functions.text import loose_code, loose_literal
 from stockflow.functions.times import month_sql
 from stockflow.operators.joins import join_hot_keys
-from stockflow.plans.ledger import line_return_ledger, movement_ledger, return_ledger
+from stockflow.plans.ledger import counted_ledger, line_return_ledger, return_ledger
 from stockflow.plans.summary import CARRIED_COLUMNS, SUMMARY_KEYS
 from stockflow.sources.schemas import INBOUND_TABLES
 from stockflow.sources.warehouse import Warehouse
@@ -19,11 +22,11 @@ _PLAN_MONTH = f"{month_sql('plan_begin_date')} AS month"
 _ITEM = ["company_id", "material_code"]
 
 
-def restated_months(ledger: DataFrame) -> DataFrame:
+def restated_months(counted: DataFrame) -> DataFrame:
     """Sites, items and plan months whose quantity changed through rows loaded after the month's end."""
-    flagged = ledger.selectExpr("*", _PLAN_MONTH, "date(loaded_at) > last_day(date(plan_begin_date)) AS is_late")
+    flagged = counted.selectExpr("*", _PLAN_MONTH, "date(loaded_at) > last_day(date(plan_begin_date)) AS is_late")
     months = flagged.groupBy(*_ITEM, "month").agg(
-        F.expr("count_if(is_late) AS late_rows"),
+        F.expr("sum(if(is_late, ledger_rows, 0)) AS late_rows"),
         total_or_zero("quantity", "NOT is_late").alias("closed_quantity"),
         total_or_zero("quantity", "is_late").alias("late_quantity"),
         total_or_zero("quantity").alias("final_quantity"),
@@ -46,10 +49,10 @@ def inflated_items(ledger: DataFrame) -> DataFrame:
     return items.where("inflated_movements > 0")
 
 
-def ambiguous_groups(ledger: DataFrame) -> DataFrame:
+def ambiguous_groups(counted: DataFrame) -> DataFrame:
     """Summary rows whose ledger rows disagree on the plan date or a description."""
     group = ["store", *SUMMARY_KEYS]
-    variants = ledger.groupBy(*group, *CARRIED_COLUMNS).agg(total_or_zero("quantity").alias("quantity"))
+    variants = counted.groupBy(*group, *CARRIED_COLUMNS).agg(total_or_zero("quantity").alias("quantity"))
     # The sets of order types are bounded by the configured types, however many rows a group has.
     days = variants.groupBy(*group, F.expr("date(plan_begin_date) AS day")).agg(
         F.expr("count(*) AS day_variants"),
@@ -69,11 +72,11 @@ def ambiguous_groups(ledger: DataFrame) -> DataFrame:
     return groups.where("variants > 1")
 
 
-def unpriced_items(ledger: DataFrame, rates: DataFrame) -> DataFrame:
+def unpriced_items(counted: DataFrame, rates: DataFrame) -> DataFrame:
     """Finished goods whose quantity is missing from the weighted output, with the `reason`."""
     item = ["company_id", "material_id", "material_code", "allow_val_range"]
-    unpriced = ledger.where("quantity IS NOT NULL AND hourly_output IS NULL").groupBy(*item).agg(
-        F.expr("count(*) AS row_count"),
+    unpriced = counted.where("quantity IS NOT NULL AND hourly_output IS NULL").groupBy(*item).agg(
+        F.expr("sum(valued_rows) AS row_count"),
         total("quantity").alias("quantity"),
         F.expr("min(plan_begin_date) AS first_plan_date"),
         F.expr("max(plan_begin_date) AS last_plan_date"),
@@ -90,8 +93,8 @@ def unpriced_items(ledger: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _both_versions(first: DataFrame, second: DataFrame) -> DataFrame:
-    columns = [*_ITEM, _PLAN_MONTH, "quantity", "c_lot_quantity"]
+def _both_versions(first: DataFrame, second: DataFrame, *extra: str) -> DataFrame:
+    columns = [*_ITEM, _PLAN_MONTH, "quantity", "c_lot_quantity", *extra]
     return first.selectExpr(*columns, "true AS is_first").unionByName(second.selectExpr(*columns, "false AS is_first"))
 
 
@@ -127,9 +130,10 @@ def loosely_matched(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -
 
 def collation_changes(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """Ledger rows and quantities per site and month, under exact and under loose code matching."""
-    versions = _both_versions(movement_ledger(warehouse, rules), movement_ledger(*loosely_matched(warehouse, rules)))
+    exact, loose = counted_ledger(warehouse, rules), counted_ledger(*loosely_matched(warehouse, rules))
+    versions = _both_versions(exact, loose, "ledger_rows")
     return versions.groupBy(loose_code("company_id").alias("site"), "month").agg(
-        F.expr("count_if(is_first) AS exact_rows"),
-        F.expr("count_if(NOT is_first) AS loose_rows"),
+        F.expr("sum(if(is_first, ledger_rows, 0)) AS exact_rows"),
+        F.expr("sum(if(is_first, 0, ledger_rows)) AS loose_rows"),
         *_version_totals("exact", "loose"),
     )

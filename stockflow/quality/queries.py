@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.config import LIVE
-from stockflow.plans.ledger import movement_ledger
+from stockflow.plans.ledger import counted_ledger, movement_ledger
 from stockflow.quality import distortions, funnel, integrity, items, postings
 from stockflow.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def dropped_picks_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inbound_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How movements that arrived after a month's close changed that month's output."""
-    return distortions.restated_months(movement_ledger(Warehouse.open(spark, data_dir)))
+    return distortions.restated_months(counted_ledger(Warehouse.open(spark, data_dir)))
 
 
 def fanout_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def fanout_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_summary_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary rows whose plan date or descriptions were picked from ledger rows that disagree."""
-    return distortions.ambiguous_groups(movement_ledger(Warehouse.open(spark, data_dir)))
+    return distortions.ambiguous_groups(counted_ledger(Warehouse.open(spark, data_dir)))
 
 
 def unpriced_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished goods left out of the cost-weighted output for lack of a coefficient."""
     warehouse = Warehouse.open(spark, data_dir)
-    return distortions.unpriced_items(movement_ledger(warehouse), warehouse["rates"])
+    return distortions.unpriced_items(counted_ledger(warehouse), warehouse["rates"])
 
 
 def return_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:

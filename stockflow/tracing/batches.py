@@ -47,7 +47,7 @@ def exposed_batches(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -
     is_real = ~F.col("batch").isin("", rules.placeholder_batch)
     batches = warehouse["batches"].where(is_real)
     picked = join_picks(warehouse["dispatch_lines"].where(is_real), warehouse["picks"].where("lot != ''"))
-    by_order = batches.where("work_order != ''").selectExpr("batch AS node", "array(work_order) AS hub")
-    by_lot = picked.selectExpr("batch AS node", "array(site, lot) AS hub")
+    by_order = batches.where("work_order != ''").selectExpr("batch AS node", "concat('order:', work_order) AS hub")
+    by_lot = picked.selectExpr("batch AS node", "concat(length(lot), ':', lot, site) AS hub")
     reworked = filter_order_types(batches, [rules.rework_type]).selectExpr("batch AS node")
     return nearest_sources(by_order.union(by_lot), reworked).toDF("batch", "hops", "source_batch")
