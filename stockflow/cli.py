@@ -16,7 +16,7 @@ from stockflow.config import ARCHIVE_YEAR, Audit, InboundRules
 from stockflow.jobs import archive, extract, load, refresh
 from stockflow.replanning import edits
 from stockflow.session import build_session
-from stockflow.sinks.run_log import RunLog
+from stockflow.sinks.run_log import MAX_MESSAGE_LENGTH, RunLog
 from stockflow.sinks.table import Change, Table
 from stockflow.sinks.writes import append_rows, compact
 from stockflow.sources.database import Database
@@ -53,7 +53,7 @@ class Run:
             for name, value in self.config.get("rules", {}).items()
         }
         if cutoff := self.options.cutoff or given.get("cutoff"):
-            given["cutoff"] = date.fromisoformat(cutoff)
+            given["cutoff"] = date.fromisoformat(str(cutoff))
         return InboundRules(**given)
 
     @property
@@ -74,7 +74,7 @@ class Run:
         if self.options.output:
             rows.write.parquet(self.options.output)
         else:
-            rows.show(self.options.rows, truncate=40)
+            rows.show(self.options.rows, truncate=MAX_MESSAGE_LENGTH)
 
 
 # Each stream's job, and the tables whose deliveries it reads.
@@ -215,7 +215,7 @@ _OPTIONS = {
     "--log": {"required": True, "help": "folder of the run log"},
     "--shards": {"help": "folder with the archive shards, if the archived rows are not in the input tables"},
     "--year": {"type": int, "default": ARCHIVE_YEAR, "help": "the year of the shards"},
-    "--cutoff": {"help": "the first plan date to compute, as YYYY-MM-DD"},
+    "--cutoff": {"type": date.fromisoformat, "help": "the first plan date to compute, as YYYY-MM-DD"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the create_date of new rows (default: now)"},
     "--config": {"help": "JSON file with any of the sections rules, audit, database and layout"},
     "--interval": {"help": "keep running at this interval, such as '1 minute' (default: stop when caught up)"},

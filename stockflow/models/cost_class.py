@@ -82,11 +82,14 @@ def _with_features(items: DataFrame) -> DataFrame:
 
 def _in_folds(items: DataFrame, folds: int) -> tuple[DataFrame, dict[int, set[str]]]:
     """Items with a `fold` by hash, and each fold's classes. Known items never all share one fold."""
+    # A lone known item gets a fold to itself, so that all others can learn from it.
+    is_lone = filter_filled(items, "known_class").count() < 2
     for seed in count():
-        folded = items.selectExpr("*", f"pmod(hash({seed}, item_id), {folds}) AS fold")
+        fold = "int(known_class IS NULL)" if is_lone else f"pmod(hash({seed}, item_id), {folds})"
+        folded = items.selectExpr("*", f"{fold} AS fold")
         sizes = filter_filled(folded, "known_class").groupBy("fold", "known_class").count()
         known = collect_bounded(sizes, "cost classes")
-        if len({row.fold for row in known}) > 1 or sum(row["count"] for row in known) < 2:
+        if is_lone or len({row.fold for row in known}) > 1:
             break
     return folded, {fold: {row.known_class for row in known if row.fold == fold} for fold in range(folds)}
 

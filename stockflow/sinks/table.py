@@ -111,7 +111,10 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced, or left by a stopped write. A running write's are listed too."""
-        unused = set(self._leaf_folders("data/*")) - set(self.snapshot().folders)
+        used = set(self.snapshot().folders)
+        used_writes = {"/".join(folder.split("/")[:2]) for folder in used}
+        unused = set(self.folder.glob("data/*")) - used_writes
+        unused |= {folder for write in used_writes for folder in self._leaf_folders(write)} - used
         return [f"{self.folder.path}/{name}" for name in sorted(unused)]
 
     def _leaf_folders(self, write: str) -> list[str]:

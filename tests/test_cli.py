@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,7 +66,8 @@ def test_each_job_reads_what_the_one_before_wrote(spark, run, tmp_path):
 
 def test_replaced_folders_are_reported_as_unused(run):
     assert "1 rows written" in run("merge-edits --data @/raw --target @/plan")
-    assert run("unused --source @/plan").endswith("month=2026-01\n")
+    (replaced_write,) = run("unused --source @/plan").splitlines()
+    assert [path.parent.name for path in Path(replaced_write).rglob("*.parquet")] == ["month=2026-01"]
 
 
 def test_a_stream_catches_up_and_stops(run, tmp_path):

@@ -39,8 +39,8 @@ def test_no_model_sees_the_class_it_predicts(warehouse_of):
     first, second, bare = sorted(cost_class.predicted_classes(items, folds=2).collect())
     assert (first[:3], second[:3]) == (("M", "K", "L"), ("N", "L", "K"))
     assert bare.known_class is None and bare.predicted_class in "KL"
-    (alone,) = cost_class.predicted_classes(items.where("item_id = 'M'"), folds=2).collect()
-    assert (alone.predicted_class, alone.confidence) == (None, 0)
+    alone, bare = sorted(cost_class.predicted_classes(items.where("item_id != 'N'"), folds=2).collect())
+    assert (alone.predicted_class, alone.confidence, bare.predicted_class) == (None, 0, "K")
 
 
 def test_return_probabilities_rank_well_and_are_calibrated(spark, large_dir):

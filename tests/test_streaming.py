@@ -10,7 +10,7 @@ from stockflow.streaming.ingest import PostingIngest
 from stockflow.streaming.monitoring import HourlyReceipts, RejectAlerts
 from stockflow.streaming.picking import PickMatching
 from stockflow.streaming.plan_state import PlanState
-from stockflow.streaming.runner import MicroBatch, StreamRunner, read_deliveries
+from stockflow.streaming.runner import MicroBatch, StreamRunner, live_postings_once, read_deliveries
 from stockflow.streaming.runs import ProductionRuns
 from tests.comparison import assert_same_rows
 from tests.tables import one_batch, write_rows
@@ -157,6 +157,17 @@ def test_a_late_older_edit_never_revives_a_deleted_plan(spark, tmp_path, deliver
     )
 
 
+def test_postings_older_than_a_day_are_forgotten(spark, tmp_path):
+    for day in (0, 10, 20):
+        delivery = [posting(day * 10 + number, day * 24, day * 24) for number in range(5)]
+        write_rows(tmp_path / "inbox" / f"{day}.parquet", "receipt_postings", delivery)
+        stream = live_postings_once(read_deliveries(spark, str(tmp_path / "inbox"), "receipt_postings"))
+        query = StreamRunner(str(tmp_path / "checkpoint")).start(stream, lambda batch: None)
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsRemoved, state.numRowsTotal) == (5, 10)
+
+
 def test_a_table_refuses_the_batches_of_another_stream(spark, tmp_path):
     table, rows = Table(spark, str(tmp_path), "id bigint"), spark.range(1)
     MicroBatch(rows, "first", 0).write_once(table, lambda marks: table.snapshot().commit(rows, marks=marks))

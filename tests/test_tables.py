@@ -86,12 +86,23 @@ def test_of_two_writers_the_slower_is_refused(table, rows):
     assert_same_rows(table.read().collect(), [ROWS[0]])
 
 
-def test_replaced_files_stay_for_readers_and_are_listed_as_unused(table, rows):
+def test_replaced_files_stay_for_readers(table, rows):
     reader, before = table.read(), files_of(table)
     writes.replace_rows(rows(ROWS[0]), table)
     assert_same_rows(reader.collect(), ROWS)
     assert before.items() <= files_of(table).items()
-    assert len(table.unused_folders()) == 4
+
+
+def test_unused_folders_hold_exactly_the_replaced_and_abandoned_files(table, rows):
+    writes.refresh_range(rows(), table, "date", date(2026, 2, 15))
+    abandoned = Path(table.folder.path, "data/killed/_temporary/0/month=2026-02/part.parquet")
+    abandoned.parent.mkdir(parents=True)
+    abandoned.touch()
+
+    unused = {path for folder in table.unused_folders() for path in Path(folder).rglob("*.parquet")}
+    current = {Path(name.removeprefix("file:")) for name in table.read().inputFiles()}
+    assert len(unused) == 3
+    assert unused == set(Path(table.folder.path).rglob("*.parquet")) - current
 
 
 def test_upsert_moves_keys_between_partitions_and_leaves_others_alone(table, rows):
