@@ -62,8 +62,9 @@ class Run:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        if not self.options.data:
-            raise SystemExit("This job needs --data")
+        return self.open_warehouse()
+
+    def open_warehouse(self) -> Warehouse:
         tables = Warehouse.open(self.spark, self.options.data)
         return self.shards(self.options.shards).attach(tables) if self.options.shards else tables
 
@@ -80,9 +81,15 @@ class Run:
 # Each stream's job, and the tables whose deliveries it reads.
 STREAMS = {
     "ingest": (lambda run, path: PostingIngest(run.spark, path), ["receipt_postings"]),
-    "inbound": (lambda run, path: InboundTotals(run.warehouse, path, rules=run.rules), ["receipt_postings", "picks"]),
+    "inbound": (
+        lambda run, path: InboundTotals(run.spark, path, run.open_warehouse, rules=run.rules),
+        ["receipt_postings", "picks"],
+    ),
     "hourly": (lambda run, path: HourlyReceipts(run.spark, path), ["receipt_postings"]),
-    "alerts": (lambda run, path: RejectAlerts(run.warehouse["zones"], path, run.rules), ["receipt_postings"]),
+    "alerts": (
+        lambda run, path: RejectAlerts(run.spark, path, lambda: run.open_warehouse()["zones"], run.rules),
+        ["receipt_postings"],
+    ),
     "runs": (lambda run, path: ProductionRuns(run.spark, path), ["receipt_postings"]),
     "picking": (lambda run, path: PickMatching(run.spark, path), ["dispatch_lines", "picks"]),
     "plans": (lambda run, path: PlanState(run.spark, path), ["batch_edits"]),
@@ -197,6 +204,8 @@ def _merge_edits(run: Run) -> None:
 def _stream(run: Run) -> None:
     """Run a streaming job on the Parquet files that arrive below SOURCE/<table>."""
     options = run.options
+    if options.job in ("inbound", "alerts") and not options.data:
+        raise SystemExit(f"The {options.job} stream needs --data")
     make_job, tables = STREAMS[options.job]
     job = make_job(run, options.target)
     streams = [read_deliveries(run.spark, f"{options.source}/{name}", name) for name in tables]

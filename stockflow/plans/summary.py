@@ -40,6 +40,7 @@ CARRIED_COLUMNS = (
     "workorder_type",
 )
 
+# The published columns, under the names and in the order that the summary's readers expect.
 SUMMARY_SCHEMA = """
     company_id string, material_code string, material_name string, material_id string, material_type string,
     material_batch string, quantity decimal(28,4), date string, production_line string, team_id string,

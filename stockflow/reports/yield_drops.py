@@ -23,10 +23,11 @@ def yield_drop_causes(summary: DataFrame, top: int = 10, max_dimensions: int = 3
     of the month before, and `explained_share` is that as a part of the whole month's loss. It can
     exceed 1, where other segments improved.
 
-    `score` says by how many standard errors the segment fell further than the month as a whole. So
-    neither a large segment that merely fell with the rest, nor a single odd batch, comes first. A
-    segment is left out if better ones already account for most of its loss, which keeps one cause
-    from being listed in many guises. Rows that returns pushed outside a yield of 0 to 1 are ignored.
+    Segments are ranked by `excess_quantity`, their loss beyond the month's general fall, so a large
+    one that merely fell with the rest does not come first. `score` is that excess in standard errors,
+    and must reach `min_score` to rule out chance. A segment is also left out if better ones already
+    account for most of its loss, which keeps one cause from being listed in many guises. Rows that
+    returns pushed outside a yield of 0 to 1 are ignored.
     """
     cells = (
         summary.where("quantity > 0 AND c_lot_quantity BETWEEN 0 AND quantity")
@@ -45,7 +46,8 @@ def yield_drop_causes(summary: DataFrame, top: int = 10, max_dimensions: int = 3
 
     causes = suspects.join(_claims(members.where("month = start"), suspects), ["month", "cause"])
     causes = causes.where("previous_yield * claimed_made - claimed_good >= lost_quantity / 2")
-    ranked = causes.selectExpr("*", "row_number() OVER (PARTITION BY month ORDER BY score DESC, cause) AS cause_rank")
+    rank = "row_number() OVER (PARTITION BY month ORDER BY excess_quantity DESC, cause)"
+    ranked = causes.selectExpr("*", f"{rank} AS cause_rank")
     return ranked.where(f"cause_rank <= {top}").selectExpr(
         f"{month_sql('month')} AS month",
         "cause_rank",
@@ -55,6 +57,7 @@ def yield_drop_causes(summary: DataFrame, top: int = 10, max_dimensions: int = 3
         "current_yield",
         "lost_quantity",
         "lost_quantity / month_loss AS explained_share",
+        "excess_quantity",
         "score",
     )
 
@@ -90,14 +93,17 @@ def _scored_segments(cells: DataFrame, members: DataFrame) -> DataFrame:
     )
     error = "sqrt(usual_yield * (1 - usual_yield) * (previous_noise + current_noise))"
     return join_hot_keys(members.groupBy("month", "cause").agg(*measures), months, ["month"]).selectExpr(
-        "*", f"try_divide({_FALL} - month_fall, {error}) AS score", f"{_FALL} * current_made AS lost_quantity"
+        "*",
+        f"{_FALL} * current_made AS lost_quantity",
+        f"({_FALL} - month_fall) * current_made AS excess_quantity",
+        f"try_divide({_FALL} - month_fall, {error}) AS score",
     )
 
 
 def _claims(members: DataFrame, suspects: DataFrame) -> DataFrame:
     """What each suspect holds when every cell is given to the best suspect that contains it."""
-    offers = join_hot_keys(members, suspects.select("month", "cause", "score"), ["month", "cause"])
+    offers = join_hot_keys(members, suspects.select("month", "cause", "excess_quantity"), ["month", "cause"])
     cells = offers.groupBy("month", *DIMENSIONS, "made", "good").agg(
-        F.expr("min(struct(-score, cause)).cause AS cause")
+        F.expr("min(struct(-excess_quantity, cause)).cause AS cause")
     )
     return cells.groupBy("month", "cause").agg(F.expr("sum(made) AS claimed_made"), F.expr("sum(good) AS claimed_good"))

@@ -1,6 +1,8 @@
 """The inbound totals, kept current between nightly rebuilds."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.config import DEFAULT_RULES, InboundRules
@@ -23,13 +25,21 @@ _SCHEMA = f"""
 class InboundTotals:
     """Adds each arriving posting and pick to stored totals, by the very plan that the batch job uses.
 
-    Lines, lots, plans and master data come from `warehouse`, and must be there before the movement.
-    Movements may come in any order, and however late.
+    Lines, lots, plans and master data must be there before the movement. `open_warehouse` is called
+    for every micro-batch, so that a running stream sees new ones. Movements may come in any order,
+    and however late.
     """
 
-    def __init__(self, warehouse: Warehouse, path: str, grain: Grain = "day", rules: InboundRules = DEFAULT_RULES):
-        self.totals = Table(warehouse.spark, f"{path}/totals", _SCHEMA, by_period("plan_begin_date", grain))
-        self._warehouse = warehouse
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        open_warehouse: Callable[[], Warehouse],
+        grain: Grain = "day",
+        rules: InboundRules = DEFAULT_RULES,
+    ):
+        self.totals = Table(spark, f"{path}/totals", _SCHEMA, by_period("plan_begin_date", grain))
+        self._open_warehouse = open_warehouse
         self._rules = rules
 
     def start(self, postings: DataFrame, picks: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -43,7 +53,7 @@ class InboundTotals:
         return self.totals.read()
 
     def _add(self, batch: MicroBatch) -> None:
-        arrived = self._warehouse.with_tables(
+        arrived = self._open_warehouse().with_tables(
             receipt_postings=batch.rows.where("posting IS NOT NULL").select("posting.*"),
             picks=batch.rows.where("pick IS NOT NULL").select("pick.*"),
         )

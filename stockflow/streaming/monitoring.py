@@ -3,7 +3,7 @@
 Their tables have one row per site and window, so they stay small and are simply rewritten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +60,17 @@ class HourlyReceipts:
 
 
 class RejectAlerts:
-    """Counts each site's postings into flagged zones, in 24-hour windows that start every six hours."""
+    """Counts each site's postings into flagged zones, in 24-hour windows that start every six hours.
 
-    def __init__(self, zones: DataFrame, path: str, rules: InboundRules = DEFAULT_RULES):
+    The zones are read anew for every micro-batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, read_zones: Callable[[], DataFrame], rules: InboundRules = DEFAULT_RULES
+    ):
         schema = "site string, window_start timestamp_ntz, judged bigint, rejects bigint"
-        self.windows = Table(zones.sparkSession, f"{path}/windows", schema)
-        self._zones = zones
+        self.windows = Table(spark, f"{path}/windows", schema)
+        self._read_zones = read_zones
         self._rules = rules
 
     def start(self, postings: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -78,7 +83,7 @@ class RejectAlerts:
         return alerts.selectExpr("*", "rejects / judged AS reject_share")
 
     def _count(self, batch: MicroBatch) -> None:
-        judged = judge_postings(batch.rows, self._zones, self._rules.good_flag, self._rules.reject_flag)
+        judged = judge_postings(batch.rows, self._read_zones(), self._rules.good_flag, self._rules.reject_flag)
         start = F.window("posted_at", "24 hours", "6 hours")["start"]
         windows = judged.groupBy("site", start.alias("window_start")).agg(
             F.expr("count(*) AS judged"), F.expr("count_if(is_reject) AS rejects")

@@ -136,9 +136,13 @@ def test_a_planted_fall_in_yield_is_found_once_and_in_its_simplest_form(spark):
         rows.append((f"2026-0{month}-15", "S", line, team, item, "P", 100, good))
     schema = """date string, company_id string, production_line string, team_code string, material_code string,
                 allow_val_range1 string, quantity decimal(28,4), c_lot_quantity decimal(28,4)"""
-    (cause,) = yield_drop_causes(
-        frame(spark, schema, [*rows, ("2026-02-15", "S", "K", "T1", "w", "P", 0, -5)])
-    ).collect()
+    rows.append(("2026-02-15", "S", "K", "T1", "w", "P", 0, -5))
+    # This item fails completely, but is far too small to have caused the month's fall.
+    for month, good in [(1, 0.01), (2, 0), (3, 0.01)]:
+        rows += [(f"2026-0{month}-15", "S", "K", "T1", "tiny", "P", 0.01, good)] * 200
+
+    cause, trifle = sorted(yield_drop_causes(frame(spark, schema, rows)).collect())
+    assert (trifle.cause_rank, trifle.segment, trifle.material_code) == (2, "material_code", "tiny")
     assert cause[:6] == ("2026-02", 1, "production_line,team_code", None, "L", "T2")
     assert (cause.current_yield, cause.explained_share) == (0.4, pytest.approx(1, abs=0.05))
 

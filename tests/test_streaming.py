@@ -63,15 +63,35 @@ def test_ingest_lands_each_posting_once(spark, tmp_path, deliver):
     assert job.quarantine.read().count() == 1
 
 
-def test_inbound_totals_count_repeated_rows_but_not_a_replay(warehouse_of, tmp_path, deliver):
+def test_inbound_totals_count_repeated_rows_but_not_a_replay(spark, warehouse_of, tmp_path, deliver):
     tables = one_batch()
     (good, rejected), picks = tables["receipt_postings"], tables["picks"]
-    job = InboundTotals(warehouse_of(tables), str(tmp_path))
+    job = InboundTotals(spark, str(tmp_path), lambda: warehouse_of(tables))
     deliver(job, ["receipt_postings", "picks"], [[rejected], picks], [[good, rejected], []])
     (row,) = job.result().collect()
     assert (row.store, row.quantity, row.hourly_output, row.c_lot_quantity) == ("live", 125, 62.5, 90)
 
 
+def test_a_running_stream_sees_lines_that_were_added_after_its_start(spark, warehouse_of, tmp_path):
+    tables, names = one_batch(), ["receipt_postings", "picks"]
+    for name in names:
+        write_rows(tmp_path / name / "first.parquet", name, tables[name])
+    job = InboundTotals(spark, str(tmp_path), lambda: warehouse_of(tables))
+    streams = [read_deliveries(spark, str(tmp_path / name), name) for name in names]
+    query = job.start(*streams, StreamRunner(str(tmp_path / "checkpoint"), "1 second"))
+    try:
+        query.processAllAvailable()
+        tables["receipt_lines"].append(tables["receipt_lines"][0] | {"line_id": "new"})
+        write_rows(tmp_path / "draft.parquet", "receipt_postings", [posting(3, 0, 0, line_id="new")])
+        (tmp_path / "draft.parquet").rename(tmp_path / "receipt_postings" / "second.parquet")
+        # The first call can end on a look at the folder that began just before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result().first().quantity == 106
+
+
 def test_hourly_totals_keep_late_postings_apart(spark, tmp_path, deliver):
     fast_clock, just_in_time, late = posting(2, 5000, 1), posting(3, 2.5, 26.5), posting(4, 2.5, 26.501, qty=None)
     job = HourlyReceipts(spark, str(tmp_path))
@@ -87,11 +107,11 @@ def test_hourly_totals_keep_late_postings_apart(spark, tmp_path, deliver):
     assert sorted(row.posting_id for row in job.late.read().collect()) == [4, 5]
 
 
-def test_an_alert_needs_more_than_a_fifth_of_ten_judged_postings(warehouse_of, tmp_path, deliver):
+def test_an_alert_needs_more_than_a_fifth_of_ten_judged_postings(spark, warehouse_of, tmp_path, deliver):
     zones = warehouse_of(one_batch())["zones"]
     exactly_a_fifth = [posting(number, 1, 1, zone_code="BAD" if number < 2 else "GOOD") for number in range(10)]
     later = [posting(10, 6, 7, zone_code="BAD"), posting(11, 6, 7, zone_code="?"), posting(12, 6, 31, zone_code="BAD")]
-    job = RejectAlerts(zones.union(zones), str(tmp_path))
+    job = RejectAlerts(spark, str(tmp_path), lambda: zones.union(zones))
     deliver(job, ["receipt_postings"], [exactly_a_fifth], [later])
     assert_same_rows(job.result().collect(), [("S", at(start), 11, 3, 3 / 11) for start in (-12, -6, 0)])
 
