@@ -38,10 +38,14 @@ def lookup_shift_team(rows: DataFrame, shifts: DataFrame, teams: DataFrame) -> D
 def lookup_properties(rows: DataFrame, props: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Optional: widen name-value rows to columns. `names` maps each new column to its property.
 
-    Each property is a join of its own, because a pivot would hide repeated values.
+    Each property is a join of its own, because a pivot would hide repeated values. Any further column
+    of `props` comes along as `<new column>_<its name>`.
     """
+    further = [extra for extra in props.columns if extra not in ("item_id", "prop_name", "prop_value")]
     for column, name in names.items():
-        values = props.where(F.col("prop_name") == name).selectExpr("item_id", f"prop_value AS {column}")
+        values = props.where(F.col("prop_name") == name).selectExpr(
+            "item_id", f"prop_value AS {column}", *(f"{extra} AS {column}_{extra}" for extra in further)
+        )
         rows = rows.join(values, "item_id", "left")
     return rows
 

@@ -20,7 +20,14 @@ from stockflow.functions.measures import negate_quantity, quantity_if_good, weig
 from stockflow.functions.times import format_month
 from stockflow.operators import documents, filters, lookups
 from stockflow.operators.totals import good_quantity, net_quantity
-from stockflow.plans.master_data import batches_in_range, finished_goods, planned_batches
+from stockflow.plans.master_data import (
+    batches_in_range,
+    collapsed_goods,
+    collapsed_names,
+    collapsed_plans,
+    finished_goods,
+    planned_batches,
+)
 from stockflow.sources.warehouse import Warehouse
 
 # The ledger's published column names, and the source columns behind them.
@@ -123,12 +130,8 @@ def condensed_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES)
         .groupBy("batch", *_LOOKUP_KEYS)
         .agg(net_quantity(), good_quantity())
     )
-    plans = _collapse(_plans(warehouse, rules), ["batch", "prod_line_name"], "plan_rows")
-    site_items = _collapse(warehouse["site_items"], ["item_code", "site", "owner_code"], "name_rows")
-    goods = finished_goods(warehouse, rules)
-    goods = goods.groupBy(*goods.columns).agg(F.expr("count(*) AS goods_rows"))
-
-    matched = _match_master_data(documents.join_batches(summed, plans), warehouse, site_items, goods)
+    planned = documents.join_batches(summed, collapsed_plans(warehouse, rules))
+    matched = _match_master_data(planned, warehouse, collapsed_names(warehouse), collapsed_goods(warehouse, rules))
     multiplied = {
         name: F.expr(f"CAST({name} * (plan_rows * name_rows * goods_rows) AS {_SUMMED_QUANTITY})")
         for name in ("quantity", "c_lot_quantity")
@@ -136,13 +139,6 @@ def condensed_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES)
     return _as_ledger(matched.withColumns(multiplied), ["store"])
 
 
-def _collapse(lookup: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
-    """One row per key, with the number of rows it stands for and the least of their other values."""
-    others = ", ".join(column for column in lookup.columns if column not in keys)
-    groups = lookup.groupBy(*keys).agg(F.expr(f"count(*) AS {count_name}"), F.expr(f"min(struct({others})) AS least"))
-    return groups.selectExpr(*keys, count_name, "least.*")
-
-
 def _plans(warehouse: Warehouse, rules: InboundRules) -> DataFrame:
     return planned_batches(warehouse, rules).selectExpr("batch", "prod_line_name", "plan_start", "order_type")
 

@@ -1,6 +1,13 @@
-"""The two look-ups that are assembled from several lists before any movement meets them."""
+"""The look-ups that grow with the data, assembled before any movement meets them.
+
+The `collapsed_` forms are for totals. They count repeated rows instead of keeping them, and do so
+before each join, so that repeats on two sides are never paired.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.config import DEFAULT_RULES, InboundRules
 from stockflow.operators.filters import filter_finished_goods, filter_order_types, filter_plan_date
@@ -25,3 +32,34 @@ def finished_goods(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) ->
     goods = filter_finished_goods(warehouse["materials"], rules.item_type)
     classes = {"cost_class": rules.cost_property, "process_class": rules.process_property}
     return lookup_rate(lookup_properties(goods, warehouse["item_props"], classes), warehouse["rates"])
+
+
+def collapsed_plans(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """One row per batch and production line, with its earliest plan and the `plan_rows` it stands for."""
+    planned = planned_batches(warehouse.with_tables(work_orders=_counted(warehouse["work_orders"])), rules)
+    return _least_per_key(
+        planned, ["batch", "prod_line_name"], ["plan_start", "order_type"], "sum(coalesce(copies, 1)) AS plan_rows"
+    )
+
+
+def collapsed_names(warehouse: Warehouse) -> DataFrame:
+    """One row per site, item code and owner, with its least name and the `name_rows` it stands for."""
+    keys = ["item_code", "site", "owner_code"]
+    return _least_per_key(warehouse["site_items"], keys, ["item_name"], "count(*) AS name_rows")
+
+
+def collapsed_goods(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """The distinct rows of `finished_goods`, each with the `goods_rows` it stands for."""
+    counted = {name: _counted(warehouse[name]) for name in ("materials", "item_props")}
+    return finished_goods(warehouse.with_tables(**counted), rules).selectExpr(
+        "*", "copies * coalesce(cost_class_copies, 1) * coalesce(process_class_copies, 1) AS goods_rows"
+    )
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+
+
+def _least_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str], count: str) -> DataFrame:
+    groups = rows.groupBy(*keys).agg(F.expr(count), F.expr(f"min(struct({', '.join(values)})) AS least"))
+    return groups.selectExpr("* EXCEPT (least)", "least.*")

@@ -43,9 +43,13 @@ def test_summary_forces_no_broadcast(spark, sample_dir, configure, plan_of):
     assert "Broadcast" not in plan_of(inbound_summary(Warehouse.open(spark, sample_dir)))
 
 
-def test_repeated_keys_on_every_side_are_multiplied_without_being_paired(warehouse_of):
+@pytest.mark.parametrize(
+    "repeated",
+    [("receipt_postings", "picks", "batches", "site_items", "materials"), ("work_orders", "materials", "item_props")],
+)
+def test_repeated_keys_on_every_side_are_multiplied_without_being_paired(warehouse_of, repeated):
     tables, copies = one_batch(), 1000
-    for name in ("receipt_postings", "picks", "batches", "site_items", "materials"):
+    for name in repeated:
         tables[name] *= copies
     (row,) = inbound_summary(warehouse_of(tables)).collect()
     assert row.quantity == 105 * copies**4
