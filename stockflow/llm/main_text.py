@@ -9,6 +9,7 @@ What the markup itself declares to be navigation, an advert or the like is set a
 import functools
 import json
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,7 +68,7 @@ def main_text(page: str, wrapper: Part | None = None) -> str:
     # Where nothing varies, the host's pages are copies of one another, and their sameness says nothing.
     if not _prose(root, template_pages):
         template_pages = 0
-    numbers = (number for region in _article(root, template_pages) for number in _content(region, template_pages))
+    numbers = {number for region in _article(root, template_pages) for number in _content(region, template_pages)}
     return "\n".join(blocks[number] for number in sorted(numbers))
 
 
@@ -139,7 +140,7 @@ def _paths(path: list[Part]) -> Iterator[list[Part]]:
 
 
 def _article(root: Part, template_pages: int) -> list[Part]:
-    """The element that holds the article, and its headline if that stands outside it."""
+    """The element that holds the article, and its headline and lead if those stand outside it."""
 
     def weight(path: list[Part]) -> tuple[bool, bool, float]:
         """Declared articles come first, and then the prose per instance, so that many comments do not add up."""
@@ -154,11 +155,13 @@ def _article(root: Part, template_pages: int) -> list[Part]:
     articles = [part for part in path if _tag(part) == "article"]
     sections = [outer for outer, inner in zip(path, path[1:]) if inner.repeated or _tag(inner) == "section"]
     region = (articles or sections[-1:] or path[-1:])[0]
-    if _holds(region, "h1"):
+    above = path[: [part is region for part in path].index(True)]
+    if not above or _holds(region, "h1"):
         return [region]
-    around = (part for outer in reversed(path) for part in _descendants(outer))
-    headline = next((part for part in around if _tag(part) == "h1" and _prose(part, template_pages)), None)
-    return [region, headline] if headline else [region]
+    beside = [] if articles else [child for child in _children(above[-1]) if _tag(child) in _HEADINGS | {"p"}]
+    headlines = (part for outer in reversed(above) for part in _descendants(outer) if _tag(part) == "h1")
+    varies = functools.partial(_prose, template_pages=template_pages)
+    return [region, *filter(varies, beside), *islice(filter(varies, headlines), 1)]
 
 
 def _content(region: Part, template_pages: int) -> Iterator[int]:

@@ -27,6 +27,9 @@ TEXT_LABEL = "#text"
 MAX_GROUP_PARTS = 4
 MAX_WRAPPER_PARTS = 1000
 
+# The elements whose tag does not tell what they are for.
+_LAYOUT_TAGS = frozenset("div section table td tr".split())
+_OUTLINE_DEPTH = 3
 _MAX_ALIGNED_PAIRS = 250_000
 _HOSTS_IN_MEMORY = 256
 _LANES = 64
@@ -138,13 +141,23 @@ def page_expression(page: str) -> tuple[Part, list[str]]:
     return path[0], blocks
 
 
+def _outline(part: Part, depth: int) -> set[tuple]:
+    """The paths of labels that lead into a part. One that reaches a text ends with whether that is mostly links."""
+    if part.label == TEXT_LABEL or not depth:
+        return {(2 * part.n_link_chars > part.n_chars,)}
+    paths = set()
+    for inner in part.parts:
+        paths |= _outline(inner, depth) if inner.is_group else {(inner.label, *on) for on in _outline(inner, depth - 1)}
+    return paths
+
+
 def _likeness(left: Part, right: Part) -> float:
-    """0 for different labels. Otherwise from 1 to 2, by how much the parts inside the two have in common."""
+    """0 for different labels. Otherwise from 1 to 2, by how much the outlines of the two have in common."""
     if left.label != right.label:
         return 0
-    if left.label in ("p", "li", TEXT_LABEL):
+    if left.label.partition(" ")[0] not in _LAYOUT_TAGS:
         return 2
-    ours, theirs = ({(part.label, 2 * part.n_link_chars > part.n_chars) for part in one.parts} for one in (left, right))
+    ours, theirs = _outline(left, _OUTLINE_DEPTH), _outline(right, _OUTLINE_DEPTH)
     return 1 + len(ours & theirs) / max(len(ours | theirs), 1)
 
 
