@@ -13,14 +13,18 @@ pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Spark would otherwise keep the plans of the last thousand queries on the heap.
+        "spark.sql.ui.retainedExecutions": "20",
         # Plant time has no zone, so a session zone with daylight saving must make no difference.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("stockflow tests", "local[*]", settings)
+    session = build_session("stockflow tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -49,14 +53,20 @@ def many_partitions(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+def data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
