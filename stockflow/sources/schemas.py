@@ -10,9 +10,10 @@ class SchemaError(ValueError):
 
 # A column name has the same type in every table. Codes and ids are text, so joins never cast.
 _COLUMN_TYPES = {
-    "qty": DecimalType(18, 4),
+    **dict.fromkeys(["qty", "quantity", "c_lot_quantity"], DecimalType(18, 4)),
     "rate": DecimalType(12, 6),
-    **dict.fromkeys(["posting_id", "pick_id", "edit_id"], LongType()),
+    **dict.fromkeys(["posting_id", "pick_id", "edit_id", "summary_id"], LongType()),
+    "plan_begin_date": TimestampNTZType(),
     **dict.fromkeys(
         ["plan_start", "created_at", "posted_at", "picked_at", "edited_at", "loaded_at", "starts_at", "ends_at"],
         TimestampNTZType(),
@@ -44,6 +45,10 @@ SCHEMAS = {
         "kind site owner_code org_id org_name company_code company_name cost_class rate shift_id starts_at ends_at "
         "team_id team_code team_name prod_line_id prod_line_name zone_org zone_code ng_flag"
     ),
+    "inbound_history": _schema(
+        "summary_id company_id material_code material_batch production_line team_code allow_val_range1 "
+        "plan_begin_date quantity c_lot_quantity"
+    ),
 }
 
 # Tables with a live store and an archive store, and the column that names a row within its store.
@@ -74,6 +79,7 @@ LISTS = {
     "prod_lines": ("plant_master", ("prod_line_id", "prod_line_name")),
     "zones": ("plant_master", ("zone_org", "site", "zone_code", "owner_code", "ng_flag")),
 }
+LIST_SCHEMAS = {name: _schema(" ".join(columns)) for name, (_, columns) in LISTS.items()}
 
 
 def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:

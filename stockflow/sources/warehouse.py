@@ -16,28 +16,32 @@ from stockflow.sinks.table import Table
 from stockflow.sources.schemas import DOCUMENT_TABLES, LISTS, MOVEMENT_TABLES, SCHEMAS, conform
 from stockflow.storage import Folder
 
-# Opens one table. The argument says whether to inspect the stored files' own schema.
-Loader = Callable[[bool], DataFrame]
+Loader = Callable[[], DataFrame]
 
+# The modification time at which each Parquet input was last found to have its declared columns.
+_checked_at: dict[str, int] = {}
 
-def scan_table(spark: SparkSession, folder: Folder, name: str, verify: bool = False) -> DataFrame:
+
+def scan_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     """One input table with its declared columns: `<name>.parquet`, or a stored table in `<name>`.
 
-    With `verify`, a missing or mistyped Parquet column raises SchemaError at once. That costs a small
-    Spark job, which the jobs that write pay and ad hoc queries skip.
+    A missing or mistyped column raises SchemaError. That check costs a small Spark job, so it is not
+    repeated for as long as the file system can tell that the input has not changed.
     """
-    schema, path = SCHEMAS[name], f"{folder.path}/{name}"
-    if not folder.has(f"{name}.parquet"):
-        return conform(Table.open(spark, path).read(), schema, name)
-    if verify:
-        return conform(spark.read.parquet(f"{path}.parquet"), schema, name)
-    return spark.read.schema(schema).parquet(f"{path}.parquet")
+    schema, file = SCHEMAS[name], f"{name}.parquet"
+    if not folder.has(file):
+        return conform(Table.open(spark, f"{folder.path}/{name}").read(), schema, name)
+    path, modified_at = f"{folder.path}/{file}", folder.modified_at(file)
+    if not modified_at or _checked_at.get(path) != modified_at:
+        conform(spark.read.parquet(path), schema, name)
+        _checked_at[path] = modified_at
+    return spark.read.schema(schema).parquet(path)
 
 
 class Warehouse:
     """Input tables and look-up lists by name, as in `warehouse["picks"]` or `warehouse["zones"]`.
 
-    A table is opened on first use. The methods that narrow or replace tables return a new bundle.
+    A table is opened and checked on first use. The methods that narrow or replace tables return a new bundle.
     """
 
     def __init__(self, spark: SparkSession, loaders: Mapping[str, Loader] | None = None):
@@ -54,7 +58,7 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             if name in self._loaders:
-                self._opened[name] = self._loaders[name](False)
+                self._opened[name] = self._loaders[name]()
             else:
                 master, columns = LISTS[name]
                 self._opened[name] = self[master].where(f"kind = '{name}'").selectExpr(*columns)
@@ -67,18 +71,16 @@ class Warehouse:
 
     def with_loaders(self, loaders: Mapping[str, Loader]) -> Warehouse:
         """The same bundle, with some tables opened in another way."""
-        inherited = {name: partial(self._load, name) for name in self._loaders}
+        inherited = {name: partial(self.__getitem__, name) for name in self._loaders}
         return Warehouse(self.spark, {**inherited, **loaders})
 
     def with_tables(self, **tables: DataFrame) -> Warehouse:
         """The same bundle, with some tables or lists replaced."""
-        return self.with_loaders({name: lambda _, rows=rows: rows for name, rows in tables.items()})
+        return self.with_loaders({name: lambda rows=rows: rows for name, rows in tables.items()})
 
     def transformed(self, names: Iterable[str], change: Callable[[str, DataFrame], DataFrame]) -> Warehouse:
         """The same bundle, with `change(name, rows)` applied to the named tables when they are opened."""
-        return self.with_loaders(
-            {name: lambda verify, name=name: change(name, self._load(name, verify)) for name in names}
-        )
+        return self.with_loaders({name: lambda name=name: change(name, self[name]) for name in names})
 
     def only_store(self, store: str) -> Warehouse:
         """Only the live documents, or only the archived ones."""
@@ -91,8 +93,5 @@ class Warehouse:
     def verified(self, names: Iterable[str]) -> Warehouse:
         """Open the named tables now, and raise if one is absent or differs from its declared schema."""
         names = list(names)
-        tables = run_concurrently(self.spark, lambda name: conform(self._load(name, True), SCHEMAS[name], name), names)
+        tables = run_concurrently(self.spark, lambda name: conform(self[name], SCHEMAS[name], name), names)
         return self.with_tables(**dict(zip(names, tables)))
-
-    def _load(self, name: str, verify: bool) -> DataFrame:
-        return self._loaders[name](True) if verify else self[name]

@@ -1,7 +1,5 @@
 """Shared storage: small files on any Hadoop file system, and scratch space that outlives executors."""
 
-import functools
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -12,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_single_machine_root: str | None = None
 
 
 class Folder:
@@ -28,6 +27,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def modified_at(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getModificationTime()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match a pattern such as `site=*/month=*`."""
         return [self._name(status, pattern) for status in self._fs.globStatus(self._child(pattern)) or []]
@@ -49,7 +51,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Raises FileExistsError if the name is taken."""
+        """Create a file that appears whole or not at all. Raises FileExistsError if the name is taken.
+
+        Of two writers at the same instant only one succeeds where a rename is atomic and never overwrites,
+        as on HDFS. Local disks and S3 promise no such thing, and catch only the writer that comes later.
+        """
         draft, final = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
@@ -60,18 +66,17 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} already exists")
 
 
-@functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="stockflow-")
+def name_single_machine_folder(path: str) -> None:
+    """Name the scratch folder for local-mode sessions that were started without `spark.checkpoint.dir`."""
+    global _single_machine_root
+    _single_machine_root = path
 
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not root and spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _single_machine_root()
+    return (root or _single_machine_root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -89,14 +94,31 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     spark = spark or rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.mode("errorifexists").parquet(path)
+    _free_later(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
 
-    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+def materialize_bucketed(rows: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Like `materialize`, but in buckets of `key`, so that no later join on it has to shuffle these rows."""
+    spark, path, name = rows.sparkSession, scratch_path(rows.sparkSession, purpose), f"stockflow_{uuid.uuid4().hex}"
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # Rebalancing gives a bucket one file, and spreads the bucket of a hot key over many tasks.
+    spread = rows.selectExpr("*", f"pmod(hash({key}), {buckets}) AS _bucket").hint("rebalance", "_bucket")
+    spread.drop("_bucket").write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    _free_later(spark, path)
+    # Spark takes bucket layouts only from its catalog, but needs the entry no longer once the table is opened.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _free_later(spark: SparkSession, own_scratch: str) -> None:
+    made = spark._jvm.org.apache.hadoop.fs.Path(own_scratch)
     file_system = made.getFileSystem(spark._jsc.hadoopConfiguration())
     if scope := _scope.get():
         scope.callback(file_system.delete, made, True)
     else:
         file_system.deleteOnExit(made)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
