@@ -5,7 +5,7 @@ from itertools import count
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,10 +69,13 @@ def described_items(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -
 
 def _with_features(items: DataFrame) -> DataFrame:
     """A name's words count fully. The others are scaled down, so that a long note cannot drown the name."""
+    # The terms are hash buckets already, so each is given a feature of its own instead of being hashed again.
+    buckets = [str(bucket) for bucket in range(_TERM_BUCKETS)]
+    counter = CountVectorizerModel.from_vocabulary(buckets, inputCol="terms")
+    outputs = {"name_terms": "names", "prop_terms": "prop_counts", "note_terms": "note_counts"}
+    items = items.withColumns({terms: F.col(terms).cast("array<string>") for terms in outputs})
     stages = [
-        HashingTF(inputCol="name_terms", outputCol="names", numFeatures=_TERM_BUCKETS),
-        HashingTF(inputCol="prop_terms", outputCol="prop_counts", numFeatures=_TERM_BUCKETS // 2),
-        HashingTF(inputCol="note_terms", outputCol="note_counts", numFeatures=_TERM_BUCKETS // 8),
+        *(counter.copy().setInputCol(terms).setOutputCol(counts) for terms, counts in outputs.items()),
         Normalizer(inputCol="prop_counts", outputCol="props", p=2.0),
         Normalizer(inputCol="note_counts", outputCol="notes", p=1.0),
         VectorAssembler(inputCols=["names", "props", "notes"], outputCol="features"),

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.functions.times import format_day
 from stockflow.plans.queries import product_inbound
 from stockflow.reports import output, yield_drops
+from stockflow.sources.warehouse import Warehouse
 
 
 def monthly_output_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +31,9 @@ def item_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_yield_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten mixes of site, line, team, item and process class most to blame for each month's fall in yield."""
     return yield_drops.yield_drop_causes(product_inbound(spark, data_dir))
+
+
+def explain_past_yield_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mixes most to blame for each fall in yield in earlier years, from the summary rows kept of them."""
+    history = Warehouse.open(spark, data_dir)["inbound_history"]
+    return yield_drops.yield_drop_causes(history.withColumn("date", format_day("plan_begin_date")))

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.measures import QUANTITY_TOTAL
+from stockflow.functions.measures import QUANTITY_TOTAL, share
 from stockflow.functions.times import month_sql
 from stockflow.operators.joins import join_hot_keys
 from stockflow.storage import materialize
@@ -15,10 +15,10 @@ DIMENSIONS = ("company_id", "production_line", "team_code", "material_code", "pr
 _FALL = "(previous_yield - current_yield)"
 
 
-def yield_drop_causes(summary: DataFrame, top: int = 10, max_dimensions: int = 3, min_score: float = 2) -> DataFrame:
+def yield_drop_causes(summary: DataFrame, top: int = 10, min_score: float = 2) -> DataFrame:
     """The `top` segments that explain each month whose good-stock share is below the month before.
 
-    A segment fixes up to `max_dimensions` of `DIMENSIONS`; column `segment` names them, and the
+    A segment fixes any one or more of `DIMENSIONS`; column `segment` names them, and the
     others are null. Its `lost_quantity` is the good stock it would also have made at its own yield
     of the month before, and `explained_share` is that as a part of the whole month's loss. It can
     exceed 1, where other segments improved.
@@ -26,26 +26,28 @@ def yield_drop_causes(summary: DataFrame, top: int = 10, max_dimensions: int = 3
     Segments are ranked by `excess_quantity`, their loss beyond the month's general fall, so a large
     one that merely fell with the rest does not come first. `score` is that excess in standard errors,
     and must reach `min_score` to rule out chance. A segment is also left out if better ones already
-    account for most of its loss, which keeps one cause from being listed in many guises. Rows that
-    returns pushed outside a yield of 0 to 1 are ignored.
+    account for most of its loss, which keeps one cause from being listed in many guises.
+
+    All rows count, net returns included, so `previous_month_yield` and `month_yield` are the summary's own
+    shares. A yield is null where nothing was made on balance. A segment without a previous yield is held to
+    that of the whole month before.
     """
     cells = (
-        summary.where("quantity > 0 AND c_lot_quantity BETWEEN 0 AND quantity")
-        .withColumnRenamed("allow_val_range1", "process_class")
+        summary.withColumnRenamed("allow_val_range1", "process_class")
         .groupBy(F.expr("trunc(date(date), 'month') AS start"), *DIMENSIONS)
         .agg(
-            F.expr("sum(quantity) AS made"),
-            F.expr("sum(c_lot_quantity) AS good"),
-            F.expr("sum(quantity * quantity) AS squares"),
+            F.expr("coalesce(sum(quantity), 0) AS made"),
+            F.expr("coalesce(sum(c_lot_quantity), 0) AS good"),
+            F.expr("sum(pow(greatest(abs(quantity), abs(c_lot_quantity)), 2)) AS squares"),
         )
     )
     # A cell counts once in its own month, and once as the past of the next.
     paired = materialize(cells, "yield-cells").selectExpr("*", "explode(array(start, add_months(start, 1))) AS month")
-    members = paired.selectExpr("*", f"explode({_segments_of_cell(max_dimensions)}) AS cause")
+    members = paired.selectExpr("*", f"explode({_segments_of_cell()}) AS cause")
     suspects = materialize(_scored_segments(paired, members).where(f"score >= {min_score}"), "yield-suspects")
 
     causes = suspects.join(_claims(members.where("month = start"), suspects), ["month", "cause"])
-    causes = causes.where("previous_yield * claimed_made - claimed_good >= lost_quantity / 2")
+    causes = causes.where("expected_yield * claimed_made - claimed_good >= lost_quantity / 2")
     rank = "row_number() OVER (PARTITION BY month ORDER BY excess_quantity DESC, cause)"
     ranked = causes.selectExpr("*", f"{rank} AS cause_rank")
     return ranked.where(f"cause_rank <= {top}").selectExpr(
@@ -59,13 +61,15 @@ def yield_drop_causes(summary: DataFrame, top: int = 10, max_dimensions: int = 3
         "lost_quantity / month_loss AS explained_share",
         "excess_quantity",
         "score",
+        "previous_month_yield",
+        "month_yield",
     )
 
 
-def _segments_of_cell(max_dimensions: int) -> str:
+def _segments_of_cell() -> str:
     """SQL for the array of segments that a cell belongs to. They sort with the simplest first."""
     segments = []
-    for size in range(1, max_dimensions + 1):
+    for size in range(1, len(DIMENSIONS) + 1):
         for fixed in combinations(DIMENSIONS, size):
             values = ", ".join(name if name in fixed else f"string(NULL) AS {name}" for name in DIMENSIONS)
             segments.append(f"struct({size} AS size, '{','.join(fixed)}' AS segment, {values})")
@@ -73,13 +77,10 @@ def _segments_of_cell(max_dimensions: int) -> str:
 
 
 def _period_measures(period: str, condition: str) -> list[Column]:
-    """Quantity, yield and `noise`, which is one over the effective number of rows behind the yield."""
-    made, good, squares = (f"sum({name}) FILTER (WHERE {condition})" for name in ("made", "good", "squares"))
-    return [
-        F.expr(f"{made} AS {period}_made"),
-        F.expr(f"double({good}) / double({made}) AS {period}_yield"),
-        F.expr(f"double({squares}) / pow({made}, 2) AS {period}_noise"),
-    ]
+    """The sums of a period, and its yield."""
+    sums = {name: f"sum({name}) FILTER (WHERE {condition})" for name in ("made", "good", "squares")}
+    named = [F.expr(f"{value} AS {period}_{name}") for name, value in sums.items()]
+    return [*named, share(sums["good"], sums["made"]).alias(f"{period}_yield")]
 
 
 def _scored_segments(cells: DataFrame, members: DataFrame) -> DataFrame:
@@ -87,16 +88,20 @@ def _scored_segments(cells: DataFrame, members: DataFrame) -> DataFrame:
     months = cells.groupBy("month").agg(*measures).where(f"{_FALL} > 0")
     months = months.selectExpr(
         "month",
+        "previous_yield AS previous_month_yield",
+        "current_yield AS month_yield",
         f"{_FALL} AS month_fall",
         f"{_FALL} * current_made AS month_loss",
-        "(previous_yield + current_yield) / 2 AS usual_yield",
+        # Returns can push a share beyond 0 or 1, where it would have no variance.
+        "least(greatest((previous_yield + current_yield) / 2, 0.01), 0.99) AS usual_yield",
     )
-    error = "sqrt(usual_yield * (1 - usual_yield) * (previous_noise + current_noise))"
+    noise = "current_squares + if(previous_made > 0, previous_squares * pow(current_made / previous_made, 2), 0)"
     return join_hot_keys(members.groupBy("month", "cause").agg(*measures), months, ["month"]).selectExpr(
         "*",
-        f"{_FALL} * current_made AS lost_quantity",
-        f"({_FALL} - month_fall) * current_made AS excess_quantity",
-        f"try_divide({_FALL} - month_fall, {error}) AS score",
+        "coalesce(previous_yield, previous_month_yield) AS expected_yield",
+        "expected_yield * current_made - current_good AS lost_quantity",
+        "lost_quantity - month_fall * greatest(current_made, 0) AS excess_quantity",
+        f"try_divide(excess_quantity, sqrt(usual_yield * (1 - usual_yield) * ({noise}))) AS score",
     )
 
 

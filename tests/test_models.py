@@ -10,10 +10,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stockflow.models import batch_returns, control_limits, cost_class, forecast, lead_time, queries, segments
+from stockflow.reports import queries as reports
 from stockflow.reports.yield_drops import yield_drop_causes
 from tests.comparison import connect
 from tests.tables import frame, one_batch
 
+YIELD_SCHEMA = """date string, company_id string, production_line string, team_code string, material_code string,
+                  allow_val_range1 string, quantity decimal(28,4), c_lot_quantity decimal(28,4)"""
+
 
 def as_pandas(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
@@ -134,19 +138,40 @@ def test_a_planted_fall_in_yield_is_found_once_and_in_its_simplest_form(spark):
     for month, line, team, item, _ in product((1, 2, 3), "KLM", ["T1", "T2", None], "wxyz", range(12)):
         good = 40 if (month, line, team) == (2, "L", "T2") else 94 + rng.randrange(3)
         rows.append((f"2026-0{month}-15", "S", line, team, item, "P", 100, good))
-    schema = """date string, company_id string, production_line string, team_code string, material_code string,
-                allow_val_range1 string, quantity decimal(28,4), c_lot_quantity decimal(28,4)"""
     rows.append(("2026-02-15", "S", "K", "T1", "w", "P", 0, -5))
     # This item fails completely, but is far too small to have caused the month's fall.
     for month, good in [(1, 0.01), (2, 0), (3, 0.01)]:
         rows += [(f"2026-0{month}-15", "S", "K", "T1", "tiny", "P", 0.01, good)] * 200
 
-    cause, trifle = sorted(yield_drop_causes(frame(spark, schema, rows)).collect())
+    cause, trifle = sorted(yield_drop_causes(frame(spark, YIELD_SCHEMA, rows)).collect())
     assert (trifle.cause_rank, trifle.segment, trifle.material_code) == (2, "material_code", "tiny")
     assert cause[:6] == ("2026-02", 1, "production_line,team_code", None, "L", "T2")
     assert (cause.current_yield, cause.explained_share) == (0.4, pytest.approx(1, abs=0.05))
 
 
+def test_falls_are_found_in_returns_alone_and_in_a_mix_of_all_five_dimensions(spark):
+    rows = [
+        (f"2026-0{month}-15", *cell, 100, 0 if month == 4 and set(cell) == {"a"} else 80)
+        for month, *cell, _ in product((1, 2, 3, 4), *["ab"] * 5, range(20))
+    ]
+    rows += [("2026-02-15", "a", "a", "a", "recalled", "a", -100, -100)] * 60
+
+    returned, failed = sorted(yield_drop_causes(frame(spark, YIELD_SCHEMA, rows)).collect())
+    assert (returned.month, returned.segment, returned.material_code) == ("2026-02", "material_code", "recalled")
+    assert (returned.quantity, returned.current_yield, returned.explained_share) == (-6000, None, pytest.approx(1))
+    assert (failed.month, failed.segment.count(","), failed.lost_quantity) == ("2026-04", 4, 1600)
+
+
+def test_only_months_whose_reported_share_fell_are_explained(spark, large_dir):
+    summary = reports.product_inbound(spark, large_dir).selectExpr("left(date, 7) AS month", "quantity", "c_lot_quantity")
+    shares = {month: float(good / made) for month, made, good in summary.groupBy("month").sum().collect()}
+    causes = reports.explain_yield_drops(spark, large_dir).collect()
+
+    assert causes and "2026-06" not in {cause.month for cause in causes}
+    for cause in causes:
+        assert cause.month_yield == pytest.approx(shares[cause.month]) and cause.month_yield < cause.previous_month_yield
+
+
 @pytest.mark.parametrize("query", [queries.predict_batch_returns, queries.forecast_site_receipts])
 def test_predictions_on_messy_rows_are_usable_numbers(spark, messy_dir, query):
     predictions = as_pandas(query(spark, messy_dir)).iloc[:, -1]
