@@ -7,11 +7,10 @@ keys stay as marked rows. So edits can come late, twice or in any order, and sti
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.times import month_sql
 from stockflow.operators.filters import filter_filled
 from stockflow.operators.snapshots import latest_per_key
 from stockflow.sinks.table import Change, Table
-from stockflow.sinks.writes import merge_rows
+from stockflow.sinks.writes import DEFAULT_BUCKETS, by_hash, merge_rows
 
 PLAN_KEY = ["batch", "work_order"]
 PLAN_VALUES = ["order_type", "plan_start"]
@@ -65,9 +64,9 @@ def apply_edits(plan: DataFrame, edits: DataFrame) -> DataFrame:
     return current_plan(deciding_states(unedited_state(plan).unionByName(edit_states(edits)))).drop("last_edit_id")
 
 
-def plan_table(spark: SparkSession, path: str) -> Table:
-    """The stored plan state. Edits cluster on upcoming plans, so it is partitioned by plan month."""
-    return Table(spark, path, PLAN_STATE_SCHEMA, {"month": month_sql("plan_start")})
+def plan_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> Table:
+    """The stored plan state, in buckets of batches, so that an edit names the one partition that it can change."""
+    return Table(spark, path, PLAN_STATE_SCHEMA, by_hash("batch", buckets))
 
 
 def merge_edits(edits: DataFrame, table: Table) -> Change:

@@ -1,48 +1,73 @@
-"""Publishing a new version of a table without touching the partitions that did not change."""
+"""Publishing a new version of a table as plain Parquet, without touching the partitions that did not change."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stockflow.operators.bounded import collect_bounded
 from stockflow.operators.joins import join_null_safe
-from stockflow.sinks.table import Table
-from stockflow.storage import materialize
+from stockflow.sources.schemas import conform
+from stockflow.storage import Folder, materialize
 
 
-def _fingerprints(rows: DataFrame, table: Table, ignoring: Sequence[str], name: str) -> DataFrame:
+@dataclass(frozen=True)
+class Publication:
+    """A folder of partitioned Parquet that any reader can open. `partition_by` is as for a stored table.
+
+    Null and empty text share a folder name, so they are one partition here. The rows keep their own values.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: Mapping[str, str]
+
+    def read(self) -> DataFrame:
+        """The published rows, with a text column per folder level."""
+        schema = ", ".join([self.schema, *(f"{level} string" for level in self.partition_by)])
+        exists = Folder(self.spark, self.path).has(".")
+        return self.spark.read.schema(schema).parquet(*[self.path] * exists)
+
+
+def _fingerprints(rows: DataFrame, levels: Sequence[str], compared: Sequence[str], name: str, *kept: str) -> DataFrame:
     """Each partition's row count and 120 bits of summed row digests, which no row order can change."""
-    content = ", ".join(f"string({column})" for column in table.schema.names if column not in ignoring)
-    digests = rows.selectExpr(*table.partition_columns, f"sha2(to_json(array({content})), 256) AS digest")
+    content = ", ".join(f"string({column})" for column in compared)
+    digests = rows.selectExpr(*levels, *kept, f"sha2(to_json(array({content})), 256) AS digest")
     high, low = (f"sum(CAST(conv(substring(digest, {start}, 15), 16, 10) AS decimal(19,0)))" for start in (1, 16))
-    return digests.groupBy(*table.partition_by).agg(
-        F.expr(f"struct(count(*) AS size, {high} AS high, {low} AS low) AS {name}")
-    )
+    fingerprint = f"struct(count(*) AS size, {high} AS high, {low} AS low) AS {name}"
+    return digests.groupBy(*levels, *kept).agg(F.expr(fingerprint))
 
 
-def publish_changed(rows: DataFrame, table: Table, ignoring: Sequence[str] = ()) -> DataFrame:
-    """Make a partitioned table hold `rows`, writing only the partitions whose rows differ.
+def publish_changed(rows: DataFrame, target: Publication, ignoring: Sequence[str] = ()) -> DataFrame:
+    """Overwrite the partitions whose rows differ from `rows`, add the new ones, and report on all of them.
 
     Partitions are compared by fingerprint, without the `ignoring` columns, so neither version is
-    shuffled. If nothing differs, nothing is written. Returns each partition's `action` ('added',
-    'changed', 'removed' or 'unchanged') with its `old_rows` and `new_rows`.
+    shuffled. If nothing differs, nothing is written. The report has each partition's `action` ('added',
+    'changed', 'removed' or 'unchanged'), its `old_rows` and `new_rows`, and its `stale_folder`.
+
+    This library deletes no folder that it was given. The folder of a removed partition is named in
+    `stale_folder`, on every run, and readers see its rows until the publication's owner deletes it.
     """
-    stored, levels = table.snapshot(), list(table.partition_by)
-    rows = materialize(rows, "version")
-    old, new = _fingerprints(stored.read(), table, ignoring, "old"), _fingerprints(rows, table, ignoring, "new")
-    report = join_null_safe(old, new, levels, "full").selectExpr(
+    schema, levels = StructType.fromDDL(target.schema), list(target.partition_by)
+    compared = [column for column in schema.names if column not in ignoring]
+    labels = [f"nullif({value}, '') AS {level}" for level, value in target.partition_by.items()]
+    rows = materialize(conform(rows, schema, target.path).selectExpr("*", *labels), "version")
+    folder = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B')) AS _folder"
+    old = _fingerprints(target.read().selectExpr("*", folder), levels, compared, "old", "_folder")
+    report = join_null_safe(old, _fingerprints(rows, levels, compared, "new"), levels, "full").selectExpr(
         *levels,
         """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
                 WHEN old = new THEN 'unchanged' ELSE 'changed' END AS action""",
         "coalesce(old.size, 0) AS old_rows",
         "coalesce(new.size, 0) AS new_rows",
+        "if(new IS NULL, _folder, NULL) AS stale_folder",
     )
     report = materialize(report, "publication")
 
-    differing = report.where("action != 'unchanged'").select(*levels)
-    partitions = [tuple(row) for row in collect_bounded(differing, "changed partitions")]
-    if partitions:
-        labelled = rows.selectExpr("*", *table.partition_columns)
-        stored.commit(join_null_safe(labelled, differing, levels, "left_semi"), partitions)
+    differing = report.where("action IN ('added', 'changed')").select(*levels)
+    if not differing.isEmpty():
+        writer = join_null_safe(rows, differing, levels, "left_semi").hint("rebalance", *levels).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(target.path, "overwrite", levels)
     return report

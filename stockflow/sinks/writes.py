@@ -1,5 +1,6 @@
 """The ways to change a stored table. Each is one atomic step that rewrites only the partitions it touches."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
@@ -7,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.bounded import collect_bounded
 from stockflow.operators.filters import delete_from_date
 from stockflow.operators.joins import join_null_safe
 from stockflow.sinks.table import Change, Partition, Snapshot, Table
@@ -14,6 +16,18 @@ from stockflow.storage import materialize
 
 Marks = Mapping[str, Any] | None
 
+DEFAULT_BUCKETS = 16
+
+
+def by_month(date_column: str) -> dict[str, str]:
+    """Partitioning by the month of a yyyy-MM-dd column. `refresh_range` then knows the months by their labels."""
+    return {"month": f"substring({date_column}, 1, 7)"}
+
+
+def by_hash(column: str, buckets: int = DEFAULT_BUCKETS) -> dict[str, str]:
+    """Partitioning by a hash of a key column. A change of some keys then opens only their buckets."""
+    return {"bucket": f"string(pmod(xxhash64({column}), {buckets}))"}
+
 
 def append_rows(rows: DataFrame, table: Table, marks: Marks = None) -> Change:
     """Add rows, matching columns by name."""
@@ -40,11 +54,17 @@ def replace_rows(rows: DataFrame, table: Table, marks: Marks = None) -> Change:
 def refresh_range(rows: DataFrame, table: Table, date_column: str, cutoff: date) -> Change:
     """Remove every stored row dated from the cutoff on, even if nothing replaces it, and add `rows`.
 
-    Earlier and undated rows stay, including those that share a partition with the cutoff.
+    Earlier and undated rows stay. In a table partitioned `by_month`, later months are dropped unread, and
+    the cutoff's own month is read only if some of it stays. Any other table has to be searched.
     """
-    stored = table.snapshot()
-    touched = _partitions_holding(stored, lambda old: old.where(F.col(date_column) >= cutoff.isoformat()))
-    survivors = delete_from_date(stored.read(touched), date_column, cutoff)
+    stored, levels, first_month = table.snapshot(), list(table.partition_by.values()), cutoff.isoformat()[:7]
+    if (month := by_month(date_column)["month"]) in levels:
+        level = levels.index(month)
+        touched = {partition for partition in stored.partitions if (partition[level] or "") >= first_month}
+        straddling = {partition for partition in touched if partition[level] == first_month and cutoff.day > 1}
+    else:
+        touched = straddling = table.partitions_of(stored.read().where(F.col(date_column) >= cutoff.isoformat()))
+    survivors = delete_from_date(stored.read(straddling), date_column, cutoff)
     return stored.commit(survivors.unionByName(rows), touched)
 
 
@@ -63,7 +83,7 @@ def merge_rows(
 def delete_keys(doomed: DataFrame, table: Table) -> Change:
     """Remove the stored rows that equal a row of `doomed` in all of its columns."""
     stored, keys, doomed = table.snapshot(), doomed.columns, doomed.distinct()
-    touched = _partitions_holding(stored, lambda old: join_null_safe(old, doomed, keys, "left_semi"))
+    touched = _partitions_holding(stored, doomed)
     if not touched:
         return Change(table)
     return stored.commit(join_null_safe(stored.read(touched), doomed, keys, "left_anti"), touched)
@@ -82,21 +102,40 @@ def replace_keys(
     keys: Sequence[str],
     resolve: Callable[[DataFrame, DataFrame], DataFrame],
     marks: Marks = None,
+    changed: DataFrame | None = None,
 ) -> Change:
-    """Replace the stored rows of the keys that occur in `rows` by `resolve(those stored rows, rows)`.
+    """Replace the stored rows of some keys by `resolve(those stored rows, rows)`.
 
-    An empty table takes `rows` as they are.
+    The keys are those in `changed`, or by default those in `rows`. An empty table takes `rows` as they are.
     """
     stored = table.snapshot()
     if not stored.folders:
         return stored.commit(rows, marks=marks)
     rows = materialize(rows, "changes")
-    changed = rows.selectExpr(*keys).distinct()
-    touched = _partitions_holding(stored, lambda old: join_null_safe(old, changed, keys, "left_semi"))
+    changed = (rows if changed is None else changed).selectExpr(*keys).distinct()
+    touched = _partitions_holding(stored, changed)
     old = stored.read(touched)
     resolved = resolve(join_null_safe(old, changed, keys, "left_semi"), rows)
     return stored.commit(join_null_safe(old, changed, keys, "left_anti").unionByName(resolved), touched, marks)
 
 
-def _partitions_holding(stored: Snapshot, select: Callable[[DataFrame], DataFrame]) -> set[Partition]:
-    return stored.table.partitions_of(select(stored.read())) if stored.folders else set()
+def _partitions_holding(stored: Snapshot, keys: DataFrame) -> set[Partition]:
+    """The stored partitions that rows with these keys can be in.
+
+    Folder levels that the keys determine are worked out from the keys alone. Stored rows are searched
+    only if there are other levels, and then only within the partitions that are left.
+    """
+    table, candidates = stored.table, stored.partitions
+    other_columns = set(table.schema.names) - set(keys.columns)
+    determined = {
+        level: value
+        for level, value in enumerate(table.partition_by.values())
+        if other_columns.isdisjoint(re.findall(r"\w+", value))
+    }
+    if determined:
+        found = collect_bounded(keys.selectExpr(*determined.values()).distinct(), f"partitions of {table.folder.path}")
+        labels = set(map(tuple, found))
+        candidates = {partition for partition in candidates if tuple(partition[at] for at in determined) in labels}
+    if not candidates or (determined and len(determined) == len(table.partition_by)):
+        return candidates
+    return table.partitions_of(join_null_safe(stored.read(candidates), keys, keys.columns, "left_semi"))

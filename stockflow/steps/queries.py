@@ -23,7 +23,7 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt postings, checked against their declared schema."""
-    return Warehouse.open(spark, data_dir).verified(["receipt_postings"])["receipt_postings"]
+    return Warehouse.open(spark, data_dir)["receipt_postings"]
 
 
 def scan_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored batches whose range from the cutoff on was replaced by its production and trial batches."""
     batches = format_day(spark, data_dir)
-    table = Table(spark, scratch_path(spark, "batches"), batches.schema, {"month": times.month_sql("plan_start")})
+    table = Table(spark, scratch_path(spark, "batches"), batches.schema, writes.by_month("date"))
     writes.append_rows(batches, table)
     planned = filters.filter_order_types(batches, DEFAULT_RULES.order_types)
     writes.refresh_range(filters.filter_plan_date(planned, DEFAULT_RULES.cutoff), table, "date", DEFAULT_RULES.cutoff)

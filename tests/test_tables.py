@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.sinks import writes
-from stockflow.sinks.publish import publish_changed
+from stockflow.sinks.publish import Publication, publish_changed
 from stockflow.sinks.table import ConcurrentWriteError, Table
 from stockflow.sources.schemas import SchemaError
 from stockflow.storage import materialize, scratch_path, scratch_scope
@@ -31,8 +31,19 @@ def table(spark, tmp_path, rows):
     return stored
 
 
+def files_in(folder: str | Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def files_of(table: Table) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in Path(table.folder.path).rglob("*") if path.is_file()}
+    return files_in(table.folder.path)
+
+
+def damage_all_but(table: Table, label: str) -> None:
+    """Make the files of all other partitions unreadable, so that opening one fails the test."""
+    for path in Path(table.folder.path).rglob("*.parquet"):
+        if label not in path.parts:
+            path.write_bytes(b"deliberately damaged for the test")
 
 
 def test_a_new_table_is_empty(spark, tmp_path):
@@ -71,6 +82,28 @@ def test_refresh_keeps_earlier_and_undated_rows_and_empties_the_rest(table, rows
     assert_same_rows(table.read().collect(), [ROWS[4]])
 
 
+@pytest.mark.parametrize(("day", "opened", "written"), [(15, "month=2026-02", 2), (1, "none", 1)])
+def test_refresh_opens_at_most_the_month_of_the_cutoff(table, rows, day, opened, written):
+    damage_all_but(table, opened)
+    change = writes.refresh_range(rows(("n", "2026-02-20", 7)), table, "date", date(2026, 2, day))
+    assert change.rows_written() == written
+    assert table.snapshot().partitions == {("2026-01",), ("2026-02",), (None,)}
+
+
+@pytest.mark.parametrize("other_levels", [{}, writes.by_month("date")])
+def test_an_upsert_of_one_key_opens_only_its_bucket(spark, tmp_path, rows, other_levels):
+    table = Table(spark, str(tmp_path), SCHEMA, other_levels | writes.by_hash("key", 8))
+    writes.append_rows(rows(*[(f"k{number}", "2026-01-01", 1) for number in range(50)]), table)
+    change = rows(("k7", "2026-01-02", 9))
+    (partition,) = table.partitions_of(change)
+    before = table.snapshot().read([partition]).where("key != 'k7'").collect()
+
+    damage_all_but(table, f"bucket={partition[-1]}")
+    writes.upsert_rows(change, table, ["key"])
+    assert len(table.snapshot().partitions) == 8
+    assert_same_rows(table.snapshot().read([partition]).collect(), [*before, *change.collect()])
+
+
 def test_a_failed_write_changes_nothing(table, rows):
     failing = rows(("x", "2026-02-20", 1)).withColumn("amount", F.raise_error(F.lit("disk on fire")).cast("bigint"))
     with pytest.raises(Exception, match="disk on fire"):
@@ -135,23 +168,32 @@ def test_the_newest_of_many_versions_is_read(table):
     assert (table.snapshot().version, table.snapshot().marks) == (13, {"progress": 11})
 
 
-def test_publishing_writes_only_what_differs(table, rows):
-    version = [("a", "2026-01-31", 99), ROWS[1], ROWS[1], ("", "2026-03-01", 4), ("n", "2026-04-01", 7)]
+def test_publishing_writes_only_what_differs(spark, tmp_path, rows):
+    folder = tmp_path / "for readers"
+    target = Publication(spark, str(folder), SCHEMA, writes.by_month("date"))
+    publish_changed(rows(*ROWS), target)
+    january = files_in(folder / "month=2026-01")
+
+    version = [("a", "2026-01-31", 99), ROWS[1], ROWS[1], ("", "2026-03-01", 4), ("n", "2026-04-01", 7), ROWS[4]]
     assert_same_rows(
-        publish_changed(rows(*version), table, ignoring=["amount"]).collect(),
+        publish_changed(rows(*version), target, ignoring=["amount"]).collect(),
         [
-            ("2026-01", "unchanged", 1, 1),
-            ("2026-02", "changed", 2, 2),
-            ("2026-03", "changed", 1, 1),
-            ("2026-04", "added", 0, 1),
-            (None, "removed", 1, 0),
+            ("2026-01", "unchanged", 1, 1, None),
+            ("2026-02", "changed", 2, 2, None),
+            ("2026-03", "changed", 1, 1, None),
+            ("2026-04", "added", 0, 1, None),
+            (None, "unchanged", 1, 1, None),
         ],
     )
-    assert_same_rows(table.read().collect(), [ROWS[0], *version[1:]])
+    assert_same_rows(spark.read.parquet(str(folder)).drop("month").collect(), [ROWS[0], *version[1:]])
+    assert files_in(folder / "month=2026-01") == january
 
-    before = files_of(table)
-    publish_changed(rows(*version[::-1]), table, ignoring=["amount"])
-    assert files_of(table) == before
+    before = files_in(folder)
+    report = publish_changed(rows(*version[:0:-1]), target, ignoring=["amount"])
+    assert files_in(folder) == before
+    assert_same_rows(
+        report.where("action != 'unchanged'").collect(), [("2026-01", "removed", 1, 0, f"file:{folder}/month=2026-01")]
+    )
 
 
 def test_a_scope_frees_only_its_own_scratch(spark):
