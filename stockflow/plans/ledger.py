@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockflow.config import DEFAULT_RULES, RECEIPT, RETURN, InboundRules
 from stockflow.functions.measures import negate_quantity, quantity_if_good, weight_quantity
-from stockflow.functions.times import format_month
+from stockflow.functions.times import format_month, month_sql
 from stockflow.operators import documents, filters, lookups
 from stockflow.operators.totals import good_quantity, net_quantity
 from stockflow.plans.master_data import (
@@ -87,22 +87,29 @@ def line_return_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES
     Return lines seldom name a zone, so this rule overstates good stock. It is kept to reproduce
     the figures that were reported under it.
     """
-    owner = F.col("owner_code")
-    movements = _return_lines(warehouse, rules, _plans(warehouse, rules)).withColumns(
-        {"line_owner": owner, "item_owner": owner, "stock_owner": owner, "quantity": negate_quantity("qty")}
-    )
-    return _enrich(movements, warehouse, rules, ("store", "line_id"))
+    return _enrich(_line_returns(warehouse, rules, _plans(warehouse, rules)), warehouse, rules, ("store", "line_id"))
+
+
+def weighted_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """`movement_ledger` with a movement's rows of one summary group as one row, which stands for `copies` of them.
+
+    Its measures are those of all the copies, and `single_quantity` is that of one. Its plan is the
+    group's earliest, which dates the summary row.
+    """
+    movements = _movements(warehouse, rules, _batch_codes(warehouse, rules))
+    zoned = _with_good_quantity(movements, warehouse, rules).selectExpr("*", "quantity AS single_quantity")
+    matched = _match_collapsed(zoned, warehouse, rules, collapsed_plans(warehouse, rules), collapsed_names(warehouse))
+    return _as_ledger(_multiplied(matched), [*_TRACE_COLUMNS, "copies", "single_quantity"])
 
 
 def counted_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
-    """`movement_ledger` with alike movements of one load month added up before they are enriched.
+    """`movement_ledger` with alike rows of one load month added up before they meet a plan or a description.
 
     A row stands for `ledger_rows` rows, of which `valued_rows` have a quantity. `loaded_at` is their latest.
     """
-    plans = _plans(warehouse, rules)
     summed = (
-        _with_good_quantity(_movements(warehouse, rules, plans), warehouse, rules)
-        .groupBy(*plans.columns, *_LOOKUP_KEYS, format_month("loaded_at"))
+        _with_good_quantity(_movements(warehouse, rules, _batch_codes(warehouse, rules)), warehouse, rules)
+        .groupBy("batch", *_LOOKUP_KEYS, format_month("loaded_at"))
         .agg(
             net_quantity(),
             good_quantity(),
@@ -110,10 +117,11 @@ def counted_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) ->
             F.expr("count(quantity) AS valued_rows"),
             F.expr("max(loaded_at) AS loaded_at"),
         )
-        .withColumn("quantity", F.expr(f"CAST(quantity AS {_SUMMED_QUANTITY})"))
     )
-    matched = _match_master_data(summed, warehouse, warehouse["site_items"], finished_goods(warehouse, rules))
-    return _as_ledger(matched, ["store", "ledger_rows", "valued_rows", "loaded_at"])
+    plans = collapsed_plans(warehouse, rules, "struct(plan_start, order_type)")
+    matched = _match_collapsed(summed, warehouse, rules, plans, collapsed_names(warehouse, "item_name"))
+    counts = [f"{name} * copies AS {name}" for name in ("ledger_rows", "valued_rows")]
+    return _as_ledger(_multiplied(matched), ["store", *counts, "loaded_at"])
 
 
 def condensed_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
@@ -124,19 +132,37 @@ def condensed_ledger(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES)
     multiplies the quantity. A placeholder batch with many lines and many plan rows thus costs their
     sum, not their product.
     """
-    in_range = batches_in_range(warehouse, rules).selectExpr("batch").distinct()
-    summed = (
-        _with_good_quantity(_movements(warehouse, rules, in_range), warehouse, rules)
-        .groupBy("batch", *_LOOKUP_KEYS)
-        .agg(net_quantity(), good_quantity())
-    )
-    planned = documents.join_batches(summed, collapsed_plans(warehouse, rules))
-    matched = _match_master_data(planned, warehouse, collapsed_names(warehouse), collapsed_goods(warehouse, rules))
-    multiplied = {
-        name: F.expr(f"CAST({name} * (plan_rows * name_rows * goods_rows) AS {_SUMMED_QUANTITY})")
-        for name in ("quantity", "c_lot_quantity")
-    }
-    return _as_ledger(matched.withColumns(multiplied), ["store"])
+    return _condense(_movements(warehouse, rules, _batch_codes(warehouse, rules)), warehouse, rules)
+
+
+def condensed_returns(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES, by_line: bool = False) -> DataFrame:
+    """A short form of `return_ledger`, or of `line_return_ledger`, with the same totals per plan month."""
+    returns = (_line_returns if by_line else _returns)(warehouse, rules, _batch_codes(warehouse, rules))
+    return _condense(returns, warehouse, rules, month_sql("plan_start"))
+
+
+def _condense(movements: DataFrame, warehouse: Warehouse, rules: InboundRules, plans_apart: str = "true") -> DataFrame:
+    zoned = _with_good_quantity(movements, warehouse, rules)
+    summed = zoned.groupBy("batch", *_LOOKUP_KEYS).agg(net_quantity(), good_quantity())
+    plans, names = collapsed_plans(warehouse, rules, plans_apart), collapsed_names(warehouse)
+    return _as_ledger(_multiplied(_match_collapsed(summed, warehouse, rules, plans, names)), ["store"])
+
+
+def _match_collapsed(
+    movements: DataFrame, warehouse: Warehouse, rules: InboundRules, plans: DataFrame, names: DataFrame
+) -> DataFrame:
+    planned = documents.join_batches(movements, plans)
+    matched = _match_master_data(planned, warehouse, names, collapsed_goods(warehouse, rules))
+    return matched.withColumn("copies", F.expr("plan_rows * name_rows * goods_rows"))
+
+
+def _multiplied(matched: DataFrame) -> DataFrame:
+    measures = ("quantity", "c_lot_quantity")
+    return matched.withColumns({name: F.expr(f"CAST({name} * copies AS {_SUMMED_QUANTITY})") for name in measures})
+
+
+def _batch_codes(warehouse: Warehouse, rules: InboundRules) -> DataFrame:
+    return batches_in_range(warehouse, rules).selectExpr("batch").distinct()
 
 
 def _plans(warehouse: Warehouse, rules: InboundRules) -> DataFrame:
@@ -164,6 +190,11 @@ def _return_lines(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -
     return documents.join_batches(documents.join_dispatch_lines(headers, _filed(warehouse, "dispatch_lines")), plans)
 
 
+def _line_returns(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
+    owners = dict.fromkeys(["line_owner", "item_owner", "stock_owner"], F.col("owner_code"))
+    return _return_lines(warehouse, rules, plans).withColumns({**owners, "quantity": negate_quantity("qty")})
+
+
 def _returns(warehouse: Warehouse, rules: InboundRules, plans: DataFrame) -> DataFrame:
     picked = documents.join_picks(_return_lines(warehouse, rules, plans), _filed(warehouse, "picks"))
     picked = documents.join_lots(picked, _filed(warehouse, "lots"))

@@ -34,18 +34,20 @@ def finished_goods(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) ->
     return lookup_rate(lookup_properties(goods, warehouse["item_props"], classes), warehouse["rates"])
 
 
-def collapsed_plans(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
-    """One row per batch and production line, with its earliest plan and the `plan_rows` it stands for."""
+def collapsed_plans(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES, apart: str = "true") -> DataFrame:
+    """One row per batch and production line, with its earliest plan and the `plan_rows` it stands for.
+
+    Plans that differ in the SQL expression `apart` keep rows of their own.
+    """
     planned = planned_batches(warehouse.with_tables(work_orders=_counted(warehouse["work_orders"])), rules)
-    return _least_per_key(
-        planned, ["batch", "prod_line_name"], ["plan_start", "order_type"], "sum(coalesce(copies, 1)) AS plan_rows"
-    )
+    keys, count = ["batch", "prod_line_name"], "sum(coalesce(copies, 1)) AS plan_rows"
+    return _least_per_key(planned, keys, apart, ["plan_start", "order_type"], count)
 
 
-def collapsed_names(warehouse: Warehouse) -> DataFrame:
-    """One row per site, item code and owner, with its least name and the `name_rows` it stands for."""
+def collapsed_names(warehouse: Warehouse, apart: str = "true") -> DataFrame:
+    """One row per site, item code, owner and value of `apart`, with its least name and its `name_rows`."""
     keys = ["item_code", "site", "owner_code"]
-    return _least_per_key(warehouse["site_items"], keys, ["item_name"], "count(*) AS name_rows")
+    return _least_per_key(warehouse["site_items"], keys, apart, ["item_name"], "count(*) AS name_rows")
 
 
 def collapsed_goods(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
@@ -60,6 +62,7 @@ def _counted(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
 
 
-def _least_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str], count: str) -> DataFrame:
-    groups = rows.groupBy(*keys).agg(F.expr(count), F.expr(f"min(struct({', '.join(values)})) AS least"))
-    return groups.selectExpr("* EXCEPT (least)", "least.*")
+def _least_per_key(rows: DataFrame, keys: Sequence[str], apart: str, values: Sequence[str], count: str) -> DataFrame:
+    groups = rows.groupBy(*keys, F.expr(f"{apart} AS apart"))
+    least = groups.agg(F.expr(count), F.expr(f"min(struct({', '.join(values)})) AS least"))
+    return least.selectExpr("* EXCEPT (apart, least)", "least.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockflow.config import ARCHIVE, DEFAULT_AUDIT, DEFAULT_RULES, LIVE, Audit, InboundRules
 from stockflow.functions.times import format_day
 from stockflow.operators.totals import inbound_measures, rollup_per_store, stamp_audit
-from stockflow.plans.ledger import condensed_ledger, movement_ledger
+from stockflow.plans.ledger import condensed_ledger, weighted_ledger
 from stockflow.sources.warehouse import Warehouse
 from stockflow.storage import materialize
 
@@ -64,9 +64,13 @@ def inbound_summary(
     The stores are totalled apart and `store` is not published, so a key can appear twice. A row is
     dated by the planned start of its batch, not by when the goods moved.
     """
+    return stamp_audit(summary_per_store(warehouse, rules), audit, run_time).selectExpr(*SUMMARY_COLUMNS)
+
+
+def summary_per_store(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
+    """The rows of the summary with the `store` that each comes from, and without audit columns."""
     totals = rollup_per_store(condensed_ledger(warehouse, rules), SUMMARY_KEYS, CARRIED_COLUMNS)
-    dated = totals.withColumn("date", format_day("plan_begin_date"))
-    return stamp_audit(dated, audit, run_time).selectExpr(*SUMMARY_COLUMNS)
+    return totals.withColumn("date", format_day("plan_begin_date"))
 
 
 def inbound_totals(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,7 +81,7 @@ def inbound_totals(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
 def merged_summary(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """One row per key across both stores. A movement held in both counts once, as its live copy."""
     movement = ["movement", "movement_id"]
-    ledger = movement_ledger(warehouse, rules).selectExpr(
+    ledger = weighted_ledger(warehouse, rules).selectExpr(
         "store", *movement, *SUMMARY_KEYS, "plan_begin_date", *MEASURES
     )
     ledger = materialize(ledger, "ledger")

@@ -1,6 +1,6 @@
 """How far the summary's own rules move the reported figures.
 
-A `ledger` argument is a `movement_ledger`, and a `counted` one a `counted_ledger`.
+A `ledger` argument is a `weighted_ledger`, and a `counted` one a `counted_ledger`.
 """
 
 from dataclasses import replace
@@ -13,7 +13,7 @@ from stockflow.functions.measures import QUANTITY_TOTAL, total, total_or_zero
 from stockflow.functions.text import loose_code, loose_literal
 from stockflow.functions.times import month_sql
 from stockflow.operators.joins import join_hot_keys
-from stockflow.plans.ledger import counted_ledger, line_return_ledger, return_ledger
+from stockflow.plans.ledger import condensed_returns, counted_ledger
 from stockflow.plans.summary import CARRIED_COLUMNS, SUMMARY_KEYS
 from stockflow.sources.schemas import INBOUND_TABLES
 from stockflow.sources.warehouse import Warehouse
@@ -37,7 +37,8 @@ def restated_months(counted: DataFrame) -> DataFrame:
 
 def inflated_items(ledger: DataFrame) -> DataFrame:
     """Items with a movement that has several ledger rows, and their quantity with and without the extras."""
-    movements = ledger.groupBy("movement_id", "movement", "store", *_ITEM, "quantity").agg(F.expr("count(*) AS copies"))
+    movements = ledger.groupBy("movement_id", "movement", "store", *_ITEM, F.expr("single_quantity AS quantity"))
+    movements = movements.agg(F.expr("sum(copies) AS copies"))
     items = movements.groupBy(*_ITEM).agg(
         F.expr("count(*) AS movements"),
         F.expr("count_if(copies > 1) AS inflated_movements"),
@@ -108,7 +109,7 @@ def _version_totals(first: str, second: str) -> list[Column]:
 
 def return_rule_changes(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """Items and months whose returns differ between the line-level (old) and pick-level (new) rule."""
-    versions = _both_versions(line_return_ledger(warehouse, rules), return_ledger(warehouse, rules))
+    versions = _both_versions(condensed_returns(warehouse, rules, by_line=True), condensed_returns(warehouse, rules))
     totals = versions.groupBy(*_ITEM, "month").agg(*_version_totals("old", "new"))
     return totals.where("old_quantity != new_quantity OR old_good_quantity != new_good_quantity")
 

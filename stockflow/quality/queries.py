@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.config import LIVE
-from stockflow.plans.ledger import counted_ledger, movement_ledger
+from stockflow.plans.ledger import counted_ledger, weighted_ledger
 from stockflow.quality import distortions, funnel, integrity, items, postings
 from stockflow.sources.warehouse import Warehouse
 
@@ -56,7 +56,7 @@ def inbound_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fanout_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much repeated rows and repeated look-up keys inflate each item's quantity."""
-    return distortions.inflated_items(movement_ledger(Warehouse.open(spark, data_dir)))
+    return distortions.inflated_items(weighted_ledger(Warehouse.open(spark, data_dir)))
 
 
 def ambiguous_summary_groups(spark: SparkSession, data_dir: str) -> DataFrame:

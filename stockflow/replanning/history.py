@@ -7,6 +7,7 @@ from stockflow.config import DEFAULT_RULES, InboundRules
 from stockflow.functions.measures import total
 from stockflow.functions.times import month_sql, plant_time
 from stockflow.operators.documents import join_receipt_postings
+from stockflow.operators.filters import filter_order_types
 from stockflow.operators.joins import join_hot_keys
 from stockflow.operators.ordered import OrderedGroups
 from stockflow.operators.snapshots import latest_per_key, snapshot_diff
@@ -70,12 +71,13 @@ def replans_across_cutoff(warehouse: Warehouse, rules: InboundRules = DEFAULT_RU
 
 
 def replans_after_receipt(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
-    """Plans that were deleted or moved to another month after their batch had begun to reach stock.
+    """Production and trial plans that were deleted or moved to another month after their batch began to reach stock.
 
     Applying such an edit moves output that was already reported. `received` is the whole batch's
     quantity, and `new_month` is null if the plan was deleted or lost its date.
     """
-    planned = base_plan(warehouse["batches"]).selectExpr(*PLAN_KEY, f"{month_sql('plan_start')} AS old_month")
+    reported = filter_order_types(base_plan(warehouse["batches"]), rules.order_types)
+    planned = reported.selectExpr(*PLAN_KEY, f"{month_sql('plan_start')} AS old_month")
     edited = deciding_states(edit_states(warehouse["batch_edits"], "side")).selectExpr(
         *PLAN_KEY, f"{month_sql('plan_start')} AS new_month", "last_edit_id", "side", "edited_at"
     )

@@ -13,4 +13,5 @@ JOIN (
     WHERE movement = 'receipt'
     GROUP BY batch
 ) USING (batch)
-WHERE old_month <> coalesce(new_month, '') AND e.edited_at > first_receipt_at
+WHERE b.order_type IN ('out_product', 'trial_product')
+  AND old_month <> coalesce(new_month, '') AND e.edited_at > first_receipt_at

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import DEFAULT_RULES, RECEIPT, RETURN, InboundRules
-from stockflow.functions.measures import total
+from stockflow.functions.measures import total, total_or_zero
 from stockflow.functions.times import format_month, hours_between
 from stockflow.operators.filters import filter_filled, filter_order_types
-from stockflow.operators.joins import join_hot_keys
 from stockflow.operators.ordered import exact_quantiles, value_counts
+from stockflow.plans.ledger import weighted_ledger
 from stockflow.plans.master_data import batches_in_range
 from stockflow.sources.warehouse import Warehouse
 from stockflow.stock.movements import production_movements, production_receipts
@@ -63,17 +63,32 @@ def unfulfilled_plans(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES)
 
 
 def month_bridge(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
-    """Net quantity per site, month of the batch's plan and month in which the goods really moved.
+    """From the stock accounts to the summary, per site, `plan_month` reported in and `moved_month`.
 
-    The summary dates output by its plan, and stock accounts date it by the movement. The rows whose
-    two months differ are what sets a month's two figures apart. `plan_month` is null without a plan.
+    `stock_quantity` adds up to the production movements per site and month moved, and `summary_quantity`
+    to the summary per site and plan month. In every row the second is the first
+
+    - less `excluded_quantity`, which the summary's rules leave out, so that it has no plan month;
+    - plus `repeated_quantity`, which the summary counts again, for a repeated row, plan or look-up;
+    - plus `untimed_quantity`, which the site's stock accounts lack, so that it has no month moved.
+
+    `other_month_quantity` is the part of the stock that is reported in another month than it moved in.
     """
-    moved = (
-        production_movements(warehouse, rules)
-        .groupBy("site", "batch", format_month("moved_at").alias("moved_month"))
-        .agg(F.expr("count(*) AS movements"), F.expr("sum(quantity) AS quantity"))
+    key = ["movement_id", "movement", "site"]
+    reported = (
+        weighted_ledger(warehouse, rules)
+        .withColumnRenamed("company_id", "site")
+        .groupBy(*key, format_month("plan_begin_date").alias("plan_month"))
+        .agg(total_or_zero("quantity").alias("reported"))
+        .selectExpr("*", f"plan_month > min(plan_month) OVER (PARTITION BY {', '.join(key)}) AS is_again")
     )
-    dated = join_hot_keys(moved, earliest_plans(warehouse, rules), ["batch"], "left")
-    return dated.groupBy("site", format_month("plan_start").alias("plan_month"), "moved_month").agg(
-        F.expr("count(*) AS batch_count"), F.expr("sum(movements) AS movements"), total("quantity").alias("quantity")
+    moved = production_movements(warehouse, rules).select(*key, "quantity", format_month("moved_at").alias("moved_month"))
+    both = reported.join(moved, key, "full").selectExpr("*", "if(is_again, 0, quantity) AS stock")
+    return both.groupBy("site", "plan_month", "moved_month").agg(
+        total_or_zero("stock").alias("stock_quantity"),
+        total_or_zero("stock", "plan_month IS NULL").alias("excluded_quantity"),
+        total_or_zero("reported - stock", "moved_month IS NOT NULL").alias("repeated_quantity"),
+        total_or_zero("reported", "moved_month IS NULL").alias("untimed_quantity"),
+        total_or_zero("reported").alias("summary_quantity"),
+        total_or_zero("stock", "plan_month != moved_month").alias("other_month_quantity"),
     )
