@@ -51,8 +51,3 @@ def hours_between(start: str, end: str) -> Column:
 def epoch_seconds(time: str) -> Column:
     """A timestamp column as whole seconds since 1970, rounded down."""
     return whole_seconds_between(_EPOCH, time)
-
-
-def as_instant(time: str) -> Column:
-    """A timestamp column read as UTC, for watermarks, which need an instant."""
-    return F.timestamp_seconds(seconds_between(_EPOCH, time))

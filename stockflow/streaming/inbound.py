@@ -11,9 +11,9 @@ from stockflow.jobs.refresh import narrowed_to_movements
 from stockflow.plans.ledger import condensed_ledger
 from stockflow.plans.summary import SUMMARY_KEYS, inbound_totals
 from stockflow.sinks.table import Table
-from stockflow.sinks.writes import merge_rows
+from stockflow.sinks.writes import DEFAULT_BUCKETS, by_hash, merge_rows
 from stockflow.sources.warehouse import Warehouse
-from stockflow.streaming.runner import Grain, MicroBatch, StreamRunner, by_period
+from stockflow.streaming.runner import MicroBatch, StreamRunner
 
 _KEYS = ("store", *SUMMARY_KEYS)
 _SCHEMA = f"""
@@ -35,10 +35,10 @@ class InboundTotals:
         spark: SparkSession,
         path: str,
         open_warehouse: Callable[[], Warehouse],
-        grain: Grain = "day",
+        buckets: int = DEFAULT_BUCKETS,
         rules: InboundRules = DEFAULT_RULES,
     ):
-        self.totals = Table(spark, f"{path}/totals", _SCHEMA, by_period("plan_begin_date", grain))
+        self.totals = Table(spark, f"{path}/totals", _SCHEMA, by_hash("material_batch", buckets))
         self._open_warehouse = open_warehouse
         self._rules = rules
 

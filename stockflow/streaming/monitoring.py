@@ -16,7 +16,7 @@ from stockflow.operators.lookups import judge_postings
 from stockflow.sinks.table import Table
 from stockflow.sinks.writes import append_rows, replace_rows
 from stockflow.sources.schemas import SCHEMAS
-from stockflow.streaming.runner import MAX_DELAY, MicroBatch, StreamRunner, live_postings_once
+from stockflow.streaming.runner import MAX_DELAY, Grain, MicroBatch, SeenRows, StreamRunner, live_postings
 
 _IS_LATE = f"loaded_at - posted_at > {MAX_DELAY}"
 
@@ -34,15 +34,16 @@ def _accumulate(batch: MicroBatch, counts: DataFrame, table: Table, keys: Sequen
 class HourlyReceipts:
     """Postings and quantity per site and hour. Those over a day late are counted apart and kept in `late`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, grain: Grain = "day"):
         schema = f"""site string, hour_start timestamp_ntz, postings bigint, qty {QUANTITY_TOTAL},
                      late_postings bigint, late_qty {QUANTITY_TOTAL}"""
         self.hours = Table(spark, f"{path}/hours", schema)
         self.late = Table(spark, f"{path}/late", SCHEMAS["receipt_postings"])
+        self._seen = SeenRows(spark, f"{path}/seen", "posting_id", "loaded_at", grain)
 
     def start(self, postings: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        details = [column for column in self.late.schema.names if column != "posting_id"]
-        return runner.start(live_postings_once(filter_filled(postings, "site", "posted_at"), *details), self._count)
+        placed = filter_filled(live_postings(postings), "site", "posted_at")
+        return runner.start(placed, self._seen.only_new(self._count))
 
     def result(self) -> DataFrame:
         """One row per site and clock hour with a posting."""
@@ -66,16 +67,23 @@ class RejectAlerts:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, read_zones: Callable[[], DataFrame], rules: InboundRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        path: str,
+        read_zones: Callable[[], DataFrame],
+        rules: InboundRules = DEFAULT_RULES,
+        grain: Grain = "day",
     ):
         schema = "site string, window_start timestamp_ntz, judged bigint, rejects bigint"
         self.windows = Table(spark, f"{path}/windows", schema)
+        self._seen = SeenRows(spark, f"{path}/seen", "posting_id", "loaded_at", grain)
         self._read_zones = read_zones
         self._rules = rules
 
     def start(self, postings: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        timely = postings.where(f"NOT {_IS_LATE}")
-        return runner.start(live_postings_once(timely, "site", "zone_code", "owner_code", "posted_at"), self._count)
+        timely = live_postings(postings).where(f"NOT {_IS_LATE}")
+        needed = timely.select("posting_id", "site", "zone_code", "owner_code", "posted_at", "loaded_at")
+        return runner.start(needed, self._seen.only_new(self._count))
 
     def result(self, min_judged: int = 10, max_reject_percent: int = 20) -> DataFrame:
         """The windows with enough postings to judge, and too many rejects among them."""

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.operators.snapshots import latest_per_key
 from stockflow.replanning.edits import EDIT_ORDER, PLAN_KEY, edit_states
 from stockflow.sinks.table import Table
-from stockflow.sinks.writes import merge_rows
-from stockflow.streaming.runner import Grain, MicroBatch, StreamRunner, by_period, first_copies
+from stockflow.sinks.writes import DEFAULT_BUCKETS, by_hash, merge_rows
+from stockflow.streaming.runner import Grain, MicroBatch, SeenRows, StreamRunner
 
 _SCHEMA = """
     batch string, work_order string, last_edit_id bigint, side string, edited_at timestamp_ntz, is_deleted boolean,
@@ -18,14 +18,15 @@ _SCHEMA = """
 class PlanState:
     """The latest state of every batch and work order that was ever edited, deleted ones included.
 
-    An edit can be replayed at any time, so Spark's state remembers every edit, without a watermark.
+    An edit can be replayed at any time, so the ids of all edits are kept, in a stored table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, grain: Grain = "day"):
-        self.states = Table(spark, f"{path}/states", _SCHEMA, by_period("edited_at", grain))
+    def __init__(self, spark: SparkSession, path: str, grain: Grain = "day", buckets: int = DEFAULT_BUCKETS):
+        self.states = Table(spark, f"{path}/states", _SCHEMA, by_hash("batch", buckets))
+        self._seen = SeenRows(spark, f"{path}/seen", "last_edit_id", "edited_at", grain)
 
     def start(self, edits: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        return runner.start(first_copies(edit_states(edits, "side")), self._merge)
+        return runner.start(edit_states(edits, "side"), self._seen.only_new(self._merge))
 
     def result(self) -> DataFrame:
         """One row per batch and work order, from its deciding edit."""

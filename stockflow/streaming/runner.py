@@ -1,23 +1,21 @@
 """What all streaming jobs share: reading deliveries, and applying each micro-batch exactly once.
 
 Results live in stored tables that are current after every micro-batch. So the newest hours, runs
-and lines are visible without waiting for a watermark, and watermarks only bound the memory of
-which rows were seen.
+and lines are visible at once. The memory of which rows were seen is a stored table too, so no
+stream has state of its own, or a watermark that could drop a late delivery.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.config import LIVE
-from stockflow.functions.times import as_instant, month_sql
-from stockflow.session import default_settings
+from stockflow.functions.times import month_sql
 from stockflow.sinks.table import Table
-from stockflow.sinks.writes import Marks
+from stockflow.sinks.writes import Marks, append_rows
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.storage import materialize, scratch_scope
 
@@ -25,17 +23,6 @@ Grain = Literal["day", "month"]
 
 MAX_DELAY = "INTERVAL 24 HOURS"
 
-# Used for these streams unless the session says otherwise.
-STREAM_SETTINGS = {
-    # Keeps the memory of seen rows off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for a watermark, so micro-batches without rows have nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 def read_deliveries(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in or below a folder, as a stream with the named table's schema."""
@@ -48,26 +35,8 @@ def by_period(time: str, grain: Grain) -> dict[str, str]:
     return {"period": {"day": f"string(date({time}))", "month": month_sql(time)}[grain]}
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first brought it.
-
-    `dropDuplicates` would shuffle all copies of a row to one task. An aggregate merges them first.
-    `current_timestamp()` is the micro-batch's time, so a row is new while it has seen only one.
-    """
-    seen = stream.selectExpr("*", "current_timestamp() AS _seen_at").groupBy(*stream.columns)
-    first = seen.agg(F.expr("min(_seen_at) = max(_seen_at) AS _is_new"))
-    return first.where("_is_new").drop("_is_new")
-
-
-def live_postings_once(postings: DataFrame, *columns: str) -> DataFrame:
-    """The id and the given columns of the stream's live postings, without repeats.
-
-    Deliveries must come in `loaded_at` order, to within a day. The watermark follows that time, which
-    a copy shares with its original. Following the scan time instead would let one scanner with a
-    fast clock push everyone else's rows out as late.
-    """
-    live = postings.where(f"store = '{LIVE}'").select("posting_id", *columns, as_instant("loaded_at").alias("arrival"))
-    return first_copies(live.withWatermark("arrival", "1 day")).drop("arrival")
+def live_postings(postings: DataFrame) -> DataFrame:
+    return postings.where(f"store = '{LIVE}'")
 
 
 @dataclass(frozen=True)
@@ -90,6 +59,33 @@ class MicroBatch:
             write({"stream_id": self.stream_id, "micro_batch": self.number})
 
 
+class SeenRows:
+    """The ids that a stream has brought so far, by which it knows a repeated row however late that comes.
+
+    Copies of a row share its `time`, so only the periods that a micro-batch touches are searched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, id_column: str, time: str, grain: Grain):
+        schema = f"{id_column} bigint, {time} timestamp_ntz, micro_batch bigint"
+        self.table = Table(spark, path, schema, by_period(time, grain))
+        self._id_column = id_column
+
+    def only_new(self, apply: Callable[[MicroBatch], object]) -> Callable[[MicroBatch], None]:
+        """Wrap `apply` so that it gets each row once. A micro-batch that is run again gets the same rows again."""
+
+        def filtered(batch: MicroBatch) -> None:
+            stored = self.table.snapshot()
+            nearby = stored.read(self.table.partitions_of(batch.rows) if stored.folders else ())
+            earlier = nearby.where(f"micro_batch < {batch.number}")
+            new = materialize(batch.rows.distinct().join(earlier, self._id_column, "left_anti"), "new-rows")
+            ids = new.selectExpr("*", f"{batch.number}L AS micro_batch")
+            batch.write_once(self.table, lambda marks: append_rows(ids, self.table, marks))
+            if not new.isEmpty():
+                apply(replace(batch, rows=new))
+
+        return filtered
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """Where a stream keeps its progress, and how often it runs.
@@ -106,15 +102,12 @@ class StreamRunner:
         spark = stream.sparkSession
 
         def handle(rows: DataFrame, number: int) -> None:
-            # Stateful steps must run exactly once per batch, however often `apply` reads it. Reading
-            # the copy with the caller's session also brings back adaptive execution and its skew handling.
+            # Reading a copy with the caller's session brings back adaptive execution and its skew handling.
             with scratch_scope():
                 rows = materialize(rows, "micro-batch", spark)
                 if not rows.isEmpty():
                     apply(MicroBatch(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        # A stream copies the session's settings as it starts.
-        with default_settings(spark, STREAM_SETTINGS):
-            return writer.foreachBatch(handle).trigger(**trigger).start()
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
+        return writer.foreachBatch(handle).trigger(**trigger).start()

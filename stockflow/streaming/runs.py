@@ -8,7 +8,7 @@ from stockflow.functions.measures import QUANTITY_TOTAL, total
 from stockflow.functions.times import epoch_seconds
 from stockflow.operators.filters import filter_filled
 from stockflow.sinks.table import Table
-from stockflow.streaming.runner import MAX_DELAY, Grain, MicroBatch, StreamRunner, by_period, live_postings_once
+from stockflow.streaming.runner import MAX_DELAY, Grain, MicroBatch, SeenRows, StreamRunner, by_period, live_postings
 
 _SCHEMA = f"""
     site string, item_code string, run_start timestamp_ntz, run_end timestamp_ntz, postings bigint, qty {QUANTITY_TOTAL}
@@ -43,14 +43,14 @@ class ProductionRuns:
 
     def __init__(self, spark: SparkSession, path: str, grain: Grain = "day", pause_hours: int = 4):
         self.runs = Table(spark, f"{path}/runs", _SCHEMA, by_period("run_end", grain))
+        self._seen = SeenRows(spark, f"{path}/seen", "posting_id", "loaded_at", grain)
         self._pause_hours = pause_hours
 
     def start(self, postings: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        timely = filter_filled(postings, "site", "item_code").where(f"loaded_at - posted_at <= {MAX_DELAY}")
-        pieces = live_postings_once(timely, "site", "item_code", "posted_at", "qty").selectExpr(
-            "site", "item_code", "posted_at AS run_start", "posted_at AS run_end", "1L AS postings", "qty"
-        )
-        return runner.start(pieces, self._extend)
+        placed = filter_filled(live_postings(postings), "site", "item_code")
+        timely = placed.where(f"loaded_at - posted_at <= {MAX_DELAY}")
+        needed = timely.select("posting_id", "site", "item_code", "qty", "posted_at", "loaded_at")
+        return runner.start(needed, self._seen.only_new(self._extend))
 
     def result(self) -> DataFrame:
         """One row per run."""
@@ -58,8 +58,11 @@ class ProductionRuns:
 
     def _extend(self, batch: MicroBatch) -> None:
         stored = self.runs.snapshot()
-        reach = batch.rows.selectExpr(f"min(run_start) - INTERVAL {self._pause_hours} HOURS AS run_end")
+        pieces = batch.rows.selectExpr(
+            "site", "item_code", "posted_at AS run_start", "posted_at AS run_end", "1L AS postings", "qty"
+        )
+        reach = pieces.selectExpr(f"min(run_start) - INTERVAL {self._pause_hours} HOURS AS run_end")
         (earliest,) = self.runs.partitions_of(reach)
         recent = {period for period in stored.partitions if period >= earliest}
-        runs = stitch_runs(stored.read(recent).unionByName(batch.rows), self._pause_hours)
+        runs = stitch_runs(stored.read(recent).unionByName(pieces), self._pause_hours)
         batch.write_once(self.runs, lambda marks: stored.commit(runs, recent, marks))

@@ -10,7 +10,7 @@ from stockflow.streaming.ingest import PostingIngest
 from stockflow.streaming.monitoring import HourlyReceipts, RejectAlerts
 from stockflow.streaming.picking import PickMatching
 from stockflow.streaming.plan_state import PlanState
-from stockflow.streaming.runner import MicroBatch, StreamRunner, live_postings_once, read_deliveries
+from stockflow.streaming.runner import MicroBatch, StreamRunner, read_deliveries
 from stockflow.streaming.runs import ProductionRuns
 from tests.comparison import assert_same_rows
 from tests.tables import one_batch, write_rows
@@ -175,17 +175,22 @@ def test_a_late_older_edit_never_revives_a_deleted_plan(spark, tmp_path, deliver
         job.result().select("batch", "last_edit_id", "is_deleted", "order_type", "edit_count").collect(),
         [("A", 2, True, None, 3), ("B", 4, False, "t", 2)],
     )
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
-def test_postings_older_than_a_day_are_forgotten(spark, tmp_path):
-    for day in (0, 10, 20):
-        delivery = [posting(day * 10 + number, day * 24, day * 24) for number in range(5)]
-        write_rows(tmp_path / "inbox" / f"{day}.parquet", "receipt_postings", delivery)
-        stream = live_postings_once(read_deliveries(spark, str(tmp_path / "inbox"), "receipt_postings"))
-        query = StreamRunner(str(tmp_path / "checkpoint")).start(stream, lambda batch: None)
-        query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert (state.numRowsRemoved, state.numRowsTotal) == (5, 10)
+@pytest.mark.parametrize("kind", ["hourly", "alerts", "runs"])
+def test_a_delivery_that_comes_months_late_is_counted_once(spark, warehouse_of, tmp_path, deliver, kind):
+    zones = warehouse_of(one_batch())["zones"]
+    job, table, counted = {
+        "hourly": (HourlyReceipts(spark, str(tmp_path)), "hours", "sum(postings)"),
+        "alerts": (RejectAlerts(spark, str(tmp_path), lambda: zones), "windows", "sum(judged) / 4"),
+        "runs": (ProductionRuns(spark, str(tmp_path)), "runs", "sum(postings)"),
+    }[kind]
+    first, far_ahead, delayed = posting(1, 0, 0), posting(2, 9000, 9000), posting(3, 1, 1)
+    deliver(job, ["receipt_postings"], [[first, far_ahead]], [[delayed, first, delayed]], [[delayed, posting(4, 2, 2)]])
+
+    assert getattr(job, table).read().selectExpr(counted).first()[0] == 4
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_a_table_refuses_the_batches_of_another_stream(spark, tmp_path):
