@@ -1,52 +1,66 @@
-"""Moving a closed year's inbound documents from the live tables into the archive shards."""
+"""Moving a closed year's documents from the live tables into the archive shards."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.config import ARCHIVE, LIVE
+from stockflow.config import LIVE
 from stockflow.functions.measures import total
 from stockflow.functions.times import plant_time
-from stockflow.operators.documents import HEADER_KEY, LINE_KEY
+from stockflow.operators.documents import HEADER_KEY, LINE_KEY, LOT_KEY, as_archived
+from stockflow.operators.joins import join_hot_keys
 from stockflow.session import run_concurrently
 from stockflow.sinks.table import Table
-from stockflow.sinks.writes import delete_keys, upsert_rows
+from stockflow.sinks.writes import append_rows, delete_keys, upsert_rows
 from stockflow.sources.schemas import DOCUMENT_IDS
 from stockflow.sources.shards import ArchiveShards
 from stockflow.storage import materialize, scratch_scope
 
 INBOUND_DOCUMENTS = ("receipt_headers", "receipt_lines", "receipt_postings")
+OUTBOUND_DOCUMENTS = ("dispatch_headers", "dispatch_lines", "picks", "lots")
 
 
 @scratch_scope()
-def archive_year(live: Mapping[str, Table], shards: ArchiveShards) -> None:
-    """Move the documents created up to the end of the shards' year, with their lines and postings.
+def archive_year(live: Mapping[str, Table], shards: ArchiveShards, sites: Sequence[str] = ()) -> None:
+    """Move the documents created in the shards' year, with their lines and postings or picks.
 
-    A moved row replaces every archived row with its id, in whichever shard. All three tables are
+    `live` holds the inbound tables, the outbound ones or both. The first year on record also takes
+    all older documents. The lots of moved picks are copied and stay live too, as they may be picked
+    again. A table's first shards of the year put each of `sites` on record, even if its shard is empty.
+
+    A moved row replaces every row of that year with its id, in whichever shard. Everything is
     archived before any live row is removed, and children are removed before their parents. So the
     job can be stopped at any point, and running it again finds whatever is left to do.
     """
-    year_end = plant_time(date(shards.year + 1, 1, 1))
-    headers = live["receipt_headers"].read().where(f"store = '{LIVE}' AND site IS NOT NULL")
-    headers = headers.where(F.col("created_at") < year_end)
-    if headers.isEmpty():
-        return
-    lines = materialize(live["receipt_lines"].read().join(headers, HEADER_KEY, "left_semi"), "closed-lines")
-    postings = live["receipt_postings"].read().join(lines, LINE_KEY, "left_semi")
-    moved = dict(zip(INBOUND_DOCUMENTS, (headers, lines, postings)))
+    closed = F.col("created_at") < plant_time(date(shards.year + 1, 1, 1))
+    if any(year < shards.year for year in shards.years_on_record()):
+        closed &= F.col("created_at") >= plant_time(date(shards.year, 1, 1))
+
+    moved, removals = {}, []
+    for headers, lines, movements, *_ in (side for side in (INBOUND_DOCUMENTS, OUTBOUND_DOCUMENTS) if side[0] in live):
+        moved[headers] = live[headers].read().where(f"store = '{LIVE}' AND site IS NOT NULL").where(closed)
+        moved[lines] = materialize(live[lines].read().join(moved[headers], HEADER_KEY, "left_semi"), "closed-lines")
+        moved[movements] = live[movements].read().join(moved[lines], LINE_KEY, "left_semi")
+        documents = moved[headers].select(*HEADER_KEY)
+        removals += [(moved[lines].select(*LINE_KEY), movements), (documents, lines), (documents, headers)]
+    if "picks" in moved:
+        picked = moved["picks"].select(*LOT_KEY).distinct()
+        moved["lots"] = join_hot_keys(live["lots"].read(), picked, LOT_KEY, "left_semi")
 
     @scratch_scope()
     def copy_to_shards(name: str) -> None:
-        archived = moved[name].withColumns({"store": F.lit(ARCHIVE), "shard_site": F.col("site")})
-        upsert_rows(archived, shards.table(name), [DOCUMENT_IDS[name]])
+        archived, table = as_archived(moved[name]).withColumn("shard_site", F.col("site")), shards.table(name)
+        if not table.snapshot().version:
+            append_rows(archived, table, {"sites": list(sites)})
+        elif not archived.isEmpty():
+            upsert_rows(archived, table, [DOCUMENT_IDS[name]])
 
-    run_concurrently(shards.spark, copy_to_shards, INBOUND_DOCUMENTS)
-    delete_keys(lines.select(*LINE_KEY), live["receipt_postings"])
-    delete_keys(headers.select(*HEADER_KEY), live["receipt_lines"])
-    delete_keys(headers.select(*HEADER_KEY), live["receipt_headers"])
+    run_concurrently(shards.spark, copy_to_shards, moved)
+    for keys, name in removals:
+        delete_keys(keys, live[name])
 
 
 def store_contents(live: Mapping[str, Table], shards: ArchiveShards) -> DataFrame:

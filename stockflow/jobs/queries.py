@@ -1,13 +1,19 @@
 """Trial runs of the loading jobs: each writes to scratch space and reports what it stored."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.config import ARCHIVE
 from stockflow.jobs import archive, load
+from stockflow.operators.totals import inbound_measures
+from stockflow.plans.summary import summary_per_store
 from stockflow.session import run_concurrently
 from stockflow.sinks.table import Table
 from stockflow.sinks.writes import append_rows
-from stockflow.sources.schemas import SCHEMAS
+from stockflow.sources.schemas import DOCUMENT_TABLES, SCHEMAS
 from stockflow.sources.shards import ArchiveShards
 from stockflow.sources.warehouse import Warehouse
 from stockflow.storage import scratch_path
@@ -25,16 +31,38 @@ def load_site_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.shard_contents(warehouse, shards)
 
 
-def archive_closed_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the closed year on stored copies of the inbound documents, and count what each store then holds."""
-    warehouse, root = Warehouse.open(spark, data_dir), scratch_path(spark, "archive")
+def _stored_copies(warehouse: Warehouse, names: Sequence[str]) -> tuple[dict[str, Table], ArchiveShards]:
+    spark, root, sites = warehouse.spark, scratch_path(warehouse.spark, "archive"), warehouse.online_sites()
     shards = ArchiveShards(spark, f"{root}/shards")
-    live = {name: Table(spark, f"{root}/{name}", SCHEMAS[name]) for name in archive.INBOUND_DOCUMENTS}
+    live = {name: Table(spark, f"{root}/{name}", SCHEMAS[name]) for name in names}
 
     def copy(name: str) -> None:
         append_rows(warehouse[name].where(f"store != '{ARCHIVE}'"), live[name])
-        shards.write(name, warehouse[name], sites=[])
+        shards.write(name, warehouse[name], sites)
 
     run_concurrently(spark, copy, live)
+    return live, shards
+
+
+def archive_closed_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the closed year on stored copies of the inbound documents, and count what each store then holds."""
+    live, shards = _stored_copies(Warehouse.open(spark, data_dir), archive.INBOUND_DOCUMENTS)
     archive.archive_year(live, shards)
     return archive.store_contents(live, shards)
+
+
+def archive_closed_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the closed year on stored copies of the outbound documents, and count what each store then holds."""
+    live, shards = _stored_copies(Warehouse.open(spark, data_dir), archive.OUTBOUND_DOCUMENTS)
+    archive.archive_year(live, shards)
+    return archive.store_contents(live, shards)
+
+
+def year_end_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close a second year on stored copies of all documents, and total the summary per store, site and day."""
+    warehouse = Warehouse.open(spark, data_dir)
+    live, shards = _stored_copies(warehouse, DOCUMENT_TABLES)
+    archive.archive_year(live, replace(shards, year=shards.year + 1), warehouse.online_sites())
+    closed = shards.attach(warehouse.with_tables(**{name: table.read() for name, table in live.items()}))
+    days = summary_per_store(closed).groupBy(F.expr("substring_index(store, '/', -1) AS source"), "company_id", "date")
+    return days.agg(F.expr("count(*) AS row_count"), *inbound_measures())

@@ -62,10 +62,18 @@ def conform_movements(rows: DataFrame, shared: Sequence[str], mapping: Mapping[s
     return rows.withColumns(made).selectExpr(*shared, *made)
 
 
+def as_live(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"store": F.lit(LIVE), "shard_site": F.expr("string(NULL)")})
+
+
+def as_archived(rows: DataFrame, year: int | None = None) -> DataFrame:
+    """Rows tagged as archived. With a year they form a store of their own, since ids repeat between years."""
+    return rows.withColumn("store", F.lit(ARCHIVE if year is None else f"{ARCHIVE}/{year}"))
+
+
 def union_stores(live: DataFrame, archive: DataFrame) -> DataFrame:
     """Live and archived rows as one table, tagged by `store`. A row held in both appears twice."""
-    live = live.withColumns({"store": F.lit(LIVE), "shard_site": F.expr("string(NULL)")})
-    return live.unionByName(archive.withColumn("store", F.lit(ARCHIVE)))
+    return as_live(live).unionByName(as_archived(archive))
 
 
 def prefer_live(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def filter_finished_goods(materials: DataFrame, code: str) -> DataFrame:
 
 def properly_filed_sql() -> str:
     """The SQL condition that a document row is live, or archived in its own site's shard."""
-    return f"(store = '{LIVE}' OR (store = '{ARCHIVE}' AND shard_site = site))"
+    return f"(store = '{LIVE}' OR ((store = '{ARCHIVE}' OR store LIKE '{ARCHIVE}/%') AND shard_site = site))"
 
 
 def filter_shard_site(documents: DataFrame) -> DataFrame:

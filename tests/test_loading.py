@@ -12,10 +12,12 @@ from hypothesis import strategies as st
 
 from stockflow import Warehouse
 from stockflow.jobs import archive, load
+from stockflow.plans.summary import inbound_summary, summary_per_store
 from stockflow.sinks.table import Table
 from stockflow.sinks.writes import append_rows, delete_keys
 from stockflow.sources.dump import read_dump, write_dump
-from stockflow.sources.schemas import SCHEMAS, SchemaError
+from stockflow.sources.layout import SourceLayout, with_source_tables
+from stockflow.sources.schemas import DOCUMENT_TABLES, LISTS, SCHEMAS, SchemaError
 from stockflow.sources.shards import ArchiveShards, MissingShardError
 from tests.comparison import assert_same_rows
 from tests.tables import frame, one_batch, write_tables
@@ -51,6 +53,37 @@ def test_a_bad_column_is_named_before_anything_is_written(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_query_refuses_a_table_that_has_lost_a_column(spark, tmp_path):
+    source = write_tables(tmp_path, one_batch())
+    inbound_summary(Warehouse.open(spark, source))
+    postings = f"{source}/receipt_postings.parquet"
+    pq.write_table(pq.read_table(postings).drop_columns("zone_code"), postings)
+    with pytest.raises(SchemaError, match="receipt_postings: column zone_code is missing"):
+        inbound_summary(Warehouse.open(spark, source))
+
+
+def test_separate_and_renamed_lookup_tables_give_the_same_summary(warehouse_of, tmp_path):
+    stacked = warehouse_of(one_batch())
+    bare = warehouse_of({name: rows for name, rows in one_batch().items() if name not in LISTS})
+    columns = {name: {column: f"their_{column}" for column in own} for name, (_, own) in LISTS.items()}
+    columns["teams"] = {"team_code": "team_name", "team_name": "team_code"}
+    layout = SourceLayout({name: f"t_{name}" for name in LISTS}, columns=columns)
+    for name in LISTS:
+        rows = stacked[name].selectExpr("7 AS unmapped", *stacked[name].columns[::-1]).toArrow()
+        pq.write_table(rows.rename_columns(columns[name]), tmp_path / f"t_{name}.parquet")
+
+    def summary(warehouse: Warehouse) -> list:
+        return inbound_summary(warehouse, run_time=datetime(2026, 8, 1)).collect()
+
+    assert summary(with_source_tables(bare, str(tmp_path), layout)) == summary(stacked)
+    for source, problem in (("gone", "missing"), ("unmapped", "int, not string")):
+        wrong = SourceLayout(layout.names, columns=columns | {"sites": {"site": source}})
+        with pytest.raises(SchemaError, match=f"t_sites: column {source} is {problem}"):
+            summary(with_source_tables(bare, str(tmp_path), wrong))
+    with pytest.raises(ValueError, match="zones.colour"):
+        SourceLayout(columns={"zones": {"colour": "x"}})
+
+
 def test_loading_sets_unusable_rows_aside_unchanged(spark, warehouse_of, tmp_path):
     pick = one_batch()["picks"][0]
     faults = [{"qty": -1}, {"lot": "　"}, {"lot": "  ", "qty": None}, {"store": "archive", "qty": None}, {"qty": None}]
@@ -164,3 +197,22 @@ def test_archiving_can_be_stopped_and_run_again(spark, warehouse_of, tmp_path, m
                 ("receipt_postings", "archive", "S", 3, 220),
             ],
         )
+
+
+def test_closing_any_year_leaves_the_totals_unchanged(spark, warehouse_of, tmp_path):
+    tables = one_batch()
+    tables["receipt_headers"][0]["created_at"] = "2024-12-31"
+    warehouse, root = warehouse_of(tables), str(tmp_path / "shards")
+    live = {name: Table(spark, str(tmp_path / name), SCHEMAS[name]) for name in DOCUMENT_TABLES}
+    for name, table in live.items():
+        append_rows(warehouse[name], table)
+
+    for year, store_of_returns in ((2025, "live"), (2026, "archive/2026")):
+        archive.archive_year(live, ArchiveShards(spark, root, year), ["S"])
+        remaining = warehouse.with_tables(**{name: table.read() for name, table in live.items()})
+        summary = summary_per_store(ArchiveShards(spark, root).attach(remaining))
+        assert_same_rows(
+            summary.select("store", "quantity", "c_lot_quantity").collect(),
+            [("archive/2025", 120, 100), (store_of_returns, -15, -10)],
+        )
+    assert live["picks"].read().isEmpty() and live["lots"].read().count() == 2
