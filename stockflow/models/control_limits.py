@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.joins import join_hot_keys
 from stockflow.operators.ordered import value_counts
 from stockflow.storage import materialize
 
@@ -43,17 +42,16 @@ def _describe(counts: DataFrame) -> DataFrame:
 def settled_limits(postings: DataFrame, min_postings: int = 20) -> DataFrame:
     """Three-sigma limits per item, after removing values beyond them again and again until none is.
 
-    The passes work on each item's distinct quantities, and only on items that have not settled.
+    The passes work on each item's distinct quantities, and each hands on only those of unsettled items.
     """
     counts = value_counts(postings.where("item_code IS NOT NULL AND qty > 0"), ["item_code"], "qty")
     counts = materialize(counts, "quantities")
     first = _describe(counts.selectExpr("*", "bigint(NULL) AS postings")).where(f"postings >= {min_postings}")
     passes = [materialize(first, "limits")]
     while not (unsettled := passes[-1].where(f"NOT {_SETTLED}")).isEmpty():
-        kept = join_hot_keys(counts, unsettled, ["item_code"]).where(
-            f"value BETWEEN lowest AND highest AND abs(value - mean_qty) <= {_REACH}"
-        )
-        passes.append(materialize(_describe(kept), "limits"))
+        kept = counts.drop("postings").join(unsettled, "item_code").where(f"abs(value - mean_qty) <= {_REACH}")
+        counts = materialize(kept.select("item_code", "value", "frequency", "postings"), "quantities")
+        passes.append(materialize(_describe(counts), "limits"))
 
     settled = [items.where(_SETTLED).withColumn("rounds", F.lit(number)) for number, items in enumerate(passes)]
     return reduce(DataFrame.union, settled).selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.joins import join_hot_keys
-from stockflow.storage import materialize
+from stockflow.storage import materialize, materialize_bucketed
 
 
 def _linking(memberships: DataFrame) -> DataFrame:
@@ -52,17 +52,20 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that a source node reaches, with its least `hops` and the least `source` at that distance.
 
     This is a breadth-first search from all sources at once. Links work both ways, so a step can only
-    lead back into the last two levels, and the earlier ones are never read again.
+    lead back into the last level and its hubs, and the earlier ones are never read again. The links are
+    stored in buckets by node and by hub, so a step shuffles only its frontier, and each hub is expanded once.
     """
-    links = materialize(_linking(memberships).drop("head"), "links")
+    by_node = materialize_bucketed(_linking(memberships).drop("head"), "links", "node")
+    by_hub = materialize_bucketed(by_node, "links", "hub")
     levels = [materialize(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"), "level")]
-    least_source = F.expr("min(source) AS source")
+    least_source, used = F.expr("min(source) AS source"), by_hub.where("false")
     for hops in count(1):
         if levels[-1].isEmpty():
             break
-        hubs = links.join(levels[-1], "node").groupBy("hub").agg(least_source)
-        reached = join_hot_keys(links, hubs, ["hub"]).selectExpr("node", f"{hops} AS hops", "source")
-        recent = reduce(DataFrame.union, levels[-2:], reached)
-        nearest = recent.groupBy("node").agg(F.expr("min(hops) AS hops"), least_source)
+        hubs = by_node.join(levels[-1], "node").groupBy("hub").agg(least_source)
+        hubs = hubs.join(used.selectExpr("hub", "true AS is_used"), "hub", "left").where("is_used IS NULL")
+        used = materialize(hubs.drop("is_used"), "hubs")
+        reached = by_hub.join(used, "hub").selectExpr("node", f"{hops} AS hops", "source")
+        nearest = reached.union(levels[-1]).groupBy("node").agg(F.expr("min(hops) AS hops"), least_source)
         levels.append(materialize(nearest.where(f"hops = {hops}"), "level"))
     return reduce(DataFrame.union, levels)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.measures import QUANTITY_TOTAL, total
 from stockflow.operators.filters import filter_filled
+from stockflow.storage import materialize
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], required: Sequence[str] | None = None) -> DataFrame:
@@ -19,12 +20,33 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], required: Sequence[str]
     return counted.where("row_count > 1")
 
 
+def totals_per_key_set(rows: DataFrame, key_sets: Sequence[Sequence[str]], qty: str = "qty") -> list[DataFrame]:
+    """For each of several different keys, its values with their `row_count` and `qty`, from one scan."""
+    columns = list(dict.fromkeys(column for keys in key_sets for column in keys))
+    totals = rows.groupingSets(key_sets, *columns).agg(
+        F.expr("count(*) AS row_count"), total(qty).alias("qty"), F.grouping_id().alias("_left_out")
+    )
+    totals = materialize(totals, "key-totals")
+    bit_of = {column: 1 << place for place, column in enumerate(reversed(columns))}
+    return [
+        totals.where(F.col("_left_out") == sum(bit for column, bit in bit_of.items() if column not in keys)).select(
+            *keys, "row_count", "qty"
+        )
+        for keys in key_sets
+    ]
+
+
+def unmatched_totals(totals: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of totals per key whose key is partly null or absent from `lookup`."""
+    known = lookup.selectExpr(*keys).distinct().selectExpr("*", "true AS _known")
+    # Spark may move an anti join below an aggregate, and would then shuffle every row of a hot key.
+    return totals.join(known, list(keys), "left").where("_known IS NULL").drop("_known")
+
+
 def unmatched_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], qty: str = "qty") -> DataFrame:
     """Keys that are partly null or absent from `lookup`, with the `row_count` and `qty` behind them."""
     used = rows.groupBy(*keys).agg(F.expr("count(*) AS row_count"), total(qty).alias("qty"))
-    known = lookup.selectExpr(*keys).distinct().selectExpr("*", "true AS _known")
-    # Spark may move an anti join below the aggregate, and would then shuffle every row of a hot key.
-    return used.join(known, list(keys), "left").where("_known IS NULL").drop("_known")
+    return unmatched_totals(used, lookup, keys)
 
 
 def reconcile_totals(parents: DataFrame, children: DataFrame, keys: Sequence[str], qty: str = "qty") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.text import tidy_code
 from stockflow.operators.joins import join_hot_keys
+from stockflow.storage import materialize
 
 # A typed and a known code meet under a slot and a text. Slots from 1 up stand for the position of a
 # replaced character, and the text is then the code without that character.
@@ -14,23 +15,34 @@ _WHOLE_KNOWN_CODE = 0
 _SHORTENED_KNOWN_CODE = -1
 
 
-def _signatures(codes: DataFrame, code: str, whole_slots: Sequence[int], shortened_slot: int) -> DataFrame:
-    """The code under `whole_slots`, each distinct shortening of it, and each position left open."""
+def _numbered(codes: DataFrame) -> DataFrame:
+    """The rows, stored with an `_id` that grows in their order."""
+    return materialize(codes.withColumn("_id", F.monotonically_increasing_id()), "codes")
+
+
+def _signatures(
+    codes: DataFrame, keys: Sequence[str], code: str, whole_slots: Sequence[int], shortened_slot: int
+) -> DataFrame:
+    """The code under `whole_slots`, each distinct shortening of it, and each position left open.
+
+    The rows have a fixed size. Free text in a code field would otherwise shuffle the square of its length.
+    """
     # The rows multiply from here on, so they are spread out first and not packed by their present size.
     tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tidy = codes.repartition(tasks, code).withColumn("_tidy", tidy_code(code))
+    tidy = codes.repartition(tasks, "_id").withColumn("_tidy", tidy_code(code))
     cuts = tidy.selectExpr("*", "explode(sequence(0, length(_tidy))) AS _cut")
     # Dropping any one of several equal characters in a row gives the same text, so only the first counts.
     starts_run = "_cut = 1 OR substring(_tidy, _cut, 1) != substring(_tidy, _cut - 1, 1)"
-    signed = cuts.selectExpr(
-        "*",
-        "concat(left(_tidy, _cut - 1), substring(_tidy, _cut + 1)) AS _text",
+    return cuts.selectExpr(
+        "_id",
+        *keys,
+        "_cut",
+        "length(_tidy) AS _length",
+        "unhex(md5(concat(left(_tidy, _cut - 1), substring(_tidy, _cut + 1)))) AS _text",
         f"""explode(CASE WHEN _cut = 0 THEN array({', '.join(map(str, whole_slots))})
                          WHEN {starts_run} THEN array(_cut, {shortened_slot})
                          ELSE array(_cut) END) AS _slot""",
     )
-    # Free text in a code field would otherwise shuffle the square of its length.
-    return signed.withColumn("_text", F.expr("if(length(_text) < 64, _text, sha2(_text, 256))"))
 
 
 def suggest_codes(typed: DataFrame, known: DataFrame, keys: Sequence[str], code: str) -> DataFrame:
@@ -40,17 +52,19 @@ def suggest_codes(typed: DataFrame, known: DataFrame, keys: Sequence[str], code:
     trimmed and in upper case. The nearest, and then the least, is suggested.
 
     Codes that are one edit apart share a signature, and the known codes are counted per signature
-    before the join. So the work is linear in the codes' total length, and no pairs are formed.
+    before the join. So the shuffles are linear in the codes' total length, and no pairs are formed.
     """
-    signature = [*keys, "_slot", "_text"]
-    offered = _signatures(known.selectExpr(*keys, code).distinct(), code, [_WHOLE_KNOWN_CODE], _SHORTENED_KNOWN_CODE)
-    offered = offered.groupBy(*signature).agg(F.expr("count(*) AS _codes"), F.expr(f"min({code}) AS _least"))
-    sought = _signatures(typed, code, [_WHOLE_KNOWN_CODE, _SHORTENED_KNOWN_CODE], _WHOLE_KNOWN_CODE).selectExpr(
-        "*", f"_cut = 0 AND _slot = {_WHOLE_KNOWN_CODE} AS _equal", "length(_tidy) AS _length"
-    )
-    found = join_hot_keys(sought, offered, signature, "left").groupBy(*typed.columns).agg(
+    columns, signature = typed.columns, [*keys, "_slot", "_text"]
+    typed, known = _numbered(typed), _numbered(known.selectExpr(*keys, code).distinct().orderBy(code))
+    offered = _signatures(known, keys, code, [_WHOLE_KNOWN_CODE], _SHORTENED_KNOWN_CODE)
+    offered = offered.groupBy(*signature).agg(F.expr("count(*) AS _codes"), F.expr("min(_id) AS _least"))
+    sought = _signatures(typed, keys, code, [_WHOLE_KNOWN_CODE, _SHORTENED_KNOWN_CODE], _WHOLE_KNOWN_CODE)
+    sought = sought.selectExpr("*", f"_cut = 0 AND _slot = {_WHOLE_KNOWN_CODE} AS _equal")
+    found = join_hot_keys(sought, offered, signature, "left").groupBy("_id").agg(
         # An equal code is also met once at each open position, which is taken off again.
         F.expr("coalesce(sum(_codes * if(_equal, 1 - _length, 1)), 0) AS candidate_count"),
-        F.expr("min(struct(if(_equal, 0, 1) AS distance, _least AS code)) FILTER (WHERE _codes > 0) AS _best"),
+        F.expr("min(struct(if(_equal, 0, 1) AS distance, _least)) FILTER (WHERE _codes > 0) AS _best"),
     )
-    return found.selectExpr(*typed.columns, "candidate_count", "_best.code AS suggested_code", "_best.distance")
+    texts = known.selectExpr("_id AS _least", f"{code} AS suggested_code")
+    suggested = typed.join(found.selectExpr("*", "_best.*"), "_id").join(texts, "_least", "left")
+    return suggested.selectExpr(*columns, "candidate_count", "suggested_code", "distance")

@@ -11,7 +11,13 @@ from stockflow.functions.measures import total
 from stockflow.operators import documents
 from stockflow.operators.documents import LINE_KEY
 from stockflow.operators.filters import filter_filled, filter_own_zones
-from stockflow.operators.keys import duplicate_keys, reconcile_totals, unmatched_keys
+from stockflow.operators.keys import (
+    duplicate_keys,
+    reconcile_totals,
+    totals_per_key_set,
+    unmatched_keys,
+    unmatched_totals,
+)
 from stockflow.sources.schemas import LISTS
 from stockflow.sources.warehouse import Warehouse
 
@@ -66,22 +72,22 @@ def repeated_lookup_keys(warehouse: Warehouse, rules: InboundRules = DEFAULT_RUL
 
 def unmatched_lookup_keys(warehouse: Warehouse) -> DataFrame:
     """The keys of postings and picks that find no match, with the rows and quantity behind each."""
-    postings = warehouse["receipt_postings"]
     checks = {
-        "line": (postings, warehouse["receipt_lines"], ["store", "site", "line_id"]),
-        "item": (postings, warehouse["site_items"], LOOKUP_KEYS["site_items"]),
-        "owner": (postings, warehouse["orgs"], LOOKUP_KEYS["orgs"]),
-        "shift": (postings, warehouse["shifts"], LOOKUP_KEYS["shifts"]),
-        "zone": (postings, filter_own_zones(warehouse["zones"]), ["site", "zone_code", "owner_code"]),
-        "lot": (warehouse["picks"], warehouse["lots"], ["store", "site", "lot"]),
+        "line": (warehouse["receipt_lines"], ["store", "site", "line_id"]),
+        "item": (warehouse["site_items"], LOOKUP_KEYS["site_items"]),
+        "owner": (warehouse["orgs"], LOOKUP_KEYS["orgs"]),
+        "shift": (warehouse["shifts"], LOOKUP_KEYS["shifts"]),
+        "zone": (filter_own_zones(warehouse["zones"]), ["site", "zone_code", "owner_code"]),
     }
-    found = [
-        unmatched_keys(rows, lookup, keys).selectExpr(
-            f"'{name}' AS check_name", *_key_columns(_key_array(keys), 3), "row_count", "qty"
-        )
-        for name, (rows, lookup, keys) in checks.items()
+    totals = totals_per_key_set(warehouse["receipt_postings"], [keys for _, keys in checks.values()])
+    found = {name: (unmatched_totals(used, *check), check[1]) for (name, check), used in zip(checks.items(), totals)}
+    lot_key = ["store", "site", "lot"]
+    found["lot"] = unmatched_keys(warehouse["picks"], warehouse["lots"], lot_key), lot_key
+    named = [
+        rows.selectExpr(f"'{name}' AS check_name", *_key_columns(_key_array(keys), 3), "row_count", "qty")
+        for name, (rows, keys) in found.items()
     ]
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, named)
 
 
 def unbalanced_dispatch_lines(lines: DataFrame, picks: DataFrame) -> DataFrame:

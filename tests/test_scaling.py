@@ -1,16 +1,25 @@
 """The plan properties that matter on a cluster: pushdown, pruning and the handling of hot keys."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockflow import Warehouse
+from stockflow.jobs.refresh import narrowed_to_movements
+from stockflow.models.control_limits import settled_limits
+from stockflow.operators.graph import nearest_sources
 from stockflow.operators.joins import join_hot_keys
 from stockflow.operators.ordered import OrderedGroups
-from stockflow.plans.summary import inbound_summary
+from stockflow.operators.spelling import suggest_codes
+from stockflow.plans.ledger import counted_ledger
+from stockflow.plans.summary import inbound_summary, merged_summary
+from stockflow.quality.distortions import return_rule_changes
+from stockflow.quality.integrity import unmatched_lookup_keys
 from stockflow.quality.postings import stratified_sample
-from tests.tables import one_batch
+from tests.tables import frame, one_batch
 
 
 @pytest.fixture
@@ -22,6 +31,19 @@ def plan_of(capsys):
     return describe
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """Gives the path and plan of each intermediate result of one purpose that has been written so far."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        steps.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return lambda purpose: [step for step in steps if Path(step[0]).name.startswith(purpose)]
+
+
 @pytest.fixture
 def skewed(spark):
     """60,000 rows, a third of them under key 0."""
@@ -55,6 +77,58 @@ def test_repeated_keys_on_every_side_are_multiplied_without_being_paired(warehou
     assert row.quantity == 105 * copies**4
 
 
+def test_the_checks_of_the_summary_do_not_pair_repeated_keys_either(warehouse_of):
+    tables, copies = one_batch(), 1000
+    for name in ("receipt_postings", "picks", "batches", "site_items", "materials"):
+        tables[name] *= copies
+    warehouse = warehouse_of(tables)
+
+    assert counted_ledger(warehouse).selectExpr("sum(ledger_rows)").first()[0] == 4 * copies**4
+    assert merged_summary(warehouse).first().quantity == 105 * copies**4
+    assert return_rule_changes(warehouse).first().new_quantity == -15 * copies**4
+
+
+def test_all_key_checks_share_one_scan_of_the_postings(warehouse_of, stored_steps):
+    found = unmatched_lookup_keys(warehouse_of(one_batch()))
+    ((_, plan),) = stored_steps("key-totals")
+    assert plan.count("FileScan") == 1
+    assert not [name for name in found.inputFiles() if "receipt_postings" in name]
+
+
+def test_a_few_movements_narrow_every_growing_table(spark, sample_dir):
+    whole = Warehouse.open(spark, sample_dir)
+    few = whole.with_tables(**{name: whole[name].limit(2) for name in ("receipt_postings", "picks")})
+    narrowed = narrowed_to_movements(few)
+    for name in ("receipt_headers", "dispatch_headers", "lots", "batches", "work_orders", "site_items", "item_props"):
+        assert narrowed[name].count() < whole[name].count() / 5
+
+
+def test_a_search_step_shuffles_no_links_and_expands_each_hub_once(spark, configure, stored_steps):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chain = spark.range(3).selectExpr("explode(array(id, id + 1)) AS node", "id AS hub")
+    assert nearest_sources(chain, spark.range(1).toDF("node")).count() == 4
+
+    for _, plan in stored_steps("hubs") + stored_steps("level")[1:]:
+        lines = plan.splitlines()
+        (at,) = (number for number, line in enumerate(lines) if "Bucketed: true" in line)
+        assert "Exchange" not in "".join(lines[at - 2 : at])
+    assert spark.read.parquet(*(path for path, _ in stored_steps("hubs"))).count() == 3
+
+
+def test_later_passes_over_control_limits_carry_only_unsettled_items(spark, stored_steps):
+    rows = [(item, 10 + number % 3) for item in ("calm", "wild") for number in range(40)] + [("wild", 90), ("wild", 9000)]
+    settled_limits(frame(spark, "item_code string, qty decimal(18,4)", rows))
+    assert [spark.read.parquet(path).count() for path, _ in stored_steps("quantities")] == [8, 4, 3]
+
+
+def test_typo_signatures_are_shuffled_without_the_codes(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    codes = frame(spark, "site string, item_code string", [("S", "free text " * 50)])
+    exchanges = re.findall(r"\) Exchange\nInput (.*)", plan_of(suggest_codes(codes, codes, ["site"], "item_code")))
+    signatures = [columns for columns in exchanges if "_slot" in columns]
+    assert signatures and not [columns for columns in signatures if "item_code" in columns or "_tidy" in columns]
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(skewed, configure):
     configure(
         {
