@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from stockflow import catalog
 from stockflow.config import ARCHIVE_YEAR, Audit, InboundRules
 from stockflow.jobs import archive, extract, load, refresh
+from stockflow.jobs.replan import Replanner
+from stockflow.plans.summary import inbound_summary
+from stockflow.quality.switchover import summary_differences
 from stockflow.replanning import edits
 from stockflow.session import build_session
 from stockflow.sinks.run_log import MAX_MESSAGE_LENGTH, RunLog
 from stockflow.sinks.table import Change, Table
-from stockflow.sinks.writes import append_rows, compact
+from stockflow.sinks.writes import DEFAULT_BUCKETS, append_rows, compact
 from stockflow.sources.database import Database
-from stockflow.sources.schemas import INBOUND_TABLES, SCHEMAS
+from stockflow.sources.layout import SourceLayout, with_source_tables
+from stockflow.sources.schemas import DOCUMENT_TABLES, INBOUND_TABLES, SCHEMAS
 from stockflow.sources.shards import ArchiveShards
 from stockflow.sources.warehouse import Warehouse
+from stockflow.storage import CHECKPOINT_SETTING, Folder
 from stockflow.streaming.inbound import InboundTotals
 from stockflow.streaming.ingest import PostingIngest
 from stockflow.streaming.monitoring import HourlyReceipts, RejectAlerts
@@ -40,7 +45,8 @@ class Run:
 
     @cached_property
     def spark(self) -> SparkSession:
-        return build_session(f"stockflow {self.options.command}")
+        scratch = {CHECKPOINT_SETTING: self.options.scratch} if self.options.scratch else None
+        return build_session(f"stockflow {self.options.command}", settings=scratch)
 
     @cached_property
     def config(self) -> dict[str, dict]:
@@ -60,12 +66,20 @@ class Run:
     def summary_settings(self) -> tuple[InboundRules, datetime | None, Audit]:
         return self.rules, self.options.run_time, Audit(**self.config.get("audit", {}))
 
+    @property
+    def layout(self) -> SourceLayout:
+        return SourceLayout(**self.config.get("layout", {}))
+
+    @property
+    def summary(self) -> Table:
+        return refresh.summary_table(self.spark, self.options.target, self.options.buckets)
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return self.open_warehouse()
 
     def open_warehouse(self) -> Warehouse:
-        tables = Warehouse.open(self.spark, self.options.data)
+        tables = with_source_tables(Warehouse.open(self.spark, self.options.data), self.options.data, self.layout)
         return self.shards(self.options.shards).attach(tables) if self.options.shards else tables
 
     def shards(self, root: str) -> ArchiveShards:
@@ -82,7 +96,7 @@ class Run:
 STREAMS = {
     "ingest": (lambda run, path: PostingIngest(run.spark, path), ["receipt_postings"]),
     "inbound": (
-        lambda run, path: InboundTotals(run.spark, path, run.open_warehouse, rules=run.rules),
+        lambda run, path: InboundTotals(run.spark, path, run.open_warehouse, run.options.buckets, run.rules),
         ["receipt_postings", "picks"],
     ),
     "hourly": (lambda run, path: HourlyReceipts(run.spark, path), ["receipt_postings"]),
@@ -92,7 +106,7 @@ STREAMS = {
     ),
     "runs": (lambda run, path: ProductionRuns(run.spark, path), ["receipt_postings"]),
     "picking": (lambda run, path: PickMatching(run.spark, path), ["dispatch_lines", "picks"]),
-    "plans": (lambda run, path: PlanState(run.spark, path), ["batch_edits"]),
+    "plans": (lambda run, path: PlanState(run.spark, path, buckets=run.options.buckets), ["batch_edits"]),
 }
 
 
@@ -134,27 +148,39 @@ def _compact(run: Run) -> None:
 
 def _refresh(run: Run) -> None:
     """Rebuild the stored summary from the cutoff on, and log the run."""
-    target, log = refresh.summary_table(run.spark, run.options.target), RunLog.at(run.spark, run.options.log)
-    _report(refresh.refresh_summary(run.warehouse, target, log, *run.summary_settings))
+    log = RunLog.at(run.spark, run.options.log)
+    _report(refresh.refresh_summary(run.warehouse, run.summary, log, *run.summary_settings))
 
 
 def _catch_up(run: Run) -> None:
     """Recompute only the batches of the stored summary that gained movements."""
-    target = refresh.summary_table(run.spark, run.options.target)
-    _report(refresh.refresh_touched_batches(run.warehouse.verified(INBOUND_TABLES), target, *run.summary_settings))
+    _report(refresh.refresh_touched_batches(run.warehouse.verified(INBOUND_TABLES), run.summary, *run.summary_settings))
 
 
 def _backfill(run: Run) -> None:
     """Append the summary of sites that come online."""
-    target = refresh.summary_table(run.spark, run.options.target)
     sites = run.spark.tvf.explode(F.lit(run.options.sites)).toDF("site")
-    _report(refresh.backfill_sites(run.warehouse.verified(INBOUND_TABLES), target, sites, *run.summary_settings))
+    _report(refresh.backfill_sites(run.warehouse.verified(INBOUND_TABLES), run.summary, sites, *run.summary_settings))
+
+
+def _replan(run: Run) -> None:
+    """Carry new plan edits into the stored summary, recomputing only the edited batches."""
+    replanner = Replanner(run.spark, run.options.plans, run.options.buckets)
+    _report(replanner.apply(run.warehouse["batch_edits"], run.warehouse, run.summary, *run.summary_settings))
+
+
+def _reconcile(run: Run) -> None:
+    """List the keys whose figures differ between an older summary, stored or in Parquet, and the present one."""
+    source = run.options.source
+    is_stored = Folder(run.spark, source).has("_versions")
+    legacy = Table.open(run.spark, source).read() if is_stored else run.spark.read.parquet(source)
+    run.show(summary_differences(legacy, inbound_summary(run.warehouse, run.rules)))
 
 
 def _publish(run: Run) -> None:
-    """Publish a stored summary per site and month, writing only what changed."""
+    """Publish a stored summary as plain Parquet per site and month, writing only what changed."""
     summary = Table.open(run.spark, run.options.source).read()
-    run.show(refresh.publish_summary(summary, refresh.published_table(run.spark, run.options.target)))
+    run.show(refresh.publish_summary(summary, refresh.summary_publication(run.spark, run.options.target)))
 
 
 def _refresh_database(run: Run) -> None:
@@ -162,9 +188,8 @@ def _refresh_database(run: Run) -> None:
     if "database" not in run.config:
         raise SystemExit("This command needs --config with a database section")
     database = Database(run.spark, **run.config["database"])
-    layout = extract.SourceLayout(**run.config.get("layout", {}))
-    written = extract.refresh_database(database, run.options.target, layout, *run.summary_settings)
-    print(f"{written} rows written to {layout.summary}")
+    written = extract.refresh_database(database, run.options.target, run.layout, *run.summary_settings)
+    print(f"{written} rows written to {run.layout.summary}")
 
 
 def _load(run: Run) -> None:
@@ -185,17 +210,17 @@ def _shard(run: Run) -> None:
 
 
 def _archive(run: Run) -> None:
-    """Move a closed year's inbound documents from stored live tables into the shards."""
-    live = {name: Table.open(run.spark, f"{run.options.data}/{name}") for name in archive.INBOUND_DOCUMENTS}
+    """Move a closed year's documents from stored live tables into the shards."""
+    live = {name: Table.open(run.spark, f"{run.options.data}/{name}") for name in DOCUMENT_TABLES}
     shards = run.shards(run.options.target)
-    archive.archive_year(live, shards)
+    archive.archive_year(live, shards, run.warehouse.online_sites())
     run.show(archive.store_contents(live, shards))
 
 
 def _merge_edits(run: Run) -> None:
     """Merge the plan edits into a stored batch plan, which the first run fills from the batches."""
     warehouse = run.warehouse.verified(["batches", "batch_edits"])
-    table = edits.plan_table(run.spark, run.options.target)
+    table = edits.plan_table(run.spark, run.options.target, run.options.buckets)
     if table.snapshot().version == 0:
         append_rows(edits.unedited_state(edits.base_plan(warehouse["batches"])), table)
     _report(edits.merge_edits(warehouse["batch_edits"], table))
@@ -222,6 +247,9 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder to read"},
     "--target": {"required": True, "help": "folder to write"},
     "--log": {"required": True, "help": "folder of the run log"},
+    "--plans": {"required": True, "help": "folder that keeps the edited plan between runs"},
+    "--scratch": {"help": "folder for intermediate results (default: the setting spark.checkpoint.dir)"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets of batches in a table that is changed by key"},
     "--shards": {"help": "folder with the archive shards, if the archived rows are not in the input tables"},
     "--year": {"type": int, "default": ARCHIVE_YEAR, "help": "the year of the shards"},
     "--cutoff": {"type": date.fromisoformat, "help": "the first plan date to compute, as YYYY-MM-DD"},
@@ -231,7 +259,7 @@ _OPTIONS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead of printing"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
 }
-_INPUT, _SUMMARY, _RESULT = "--data --shards --year", "--cutoff --run-time --config", "--output --rows"
+_INPUT, _SUMMARY, _RESULT = "--data --shards", "--cutoff --run-time --config", "--output --rows"
 
 # Each command's action and options. Brackets make a required option optional.
 _COMMANDS: dict[str, tuple[Callable[[Run], None], str]] = {
@@ -240,28 +268,30 @@ _COMMANDS: dict[str, tuple[Callable[[Run], None], str]] = {
     "show": (_show, f"--source {_RESULT}"),
     "unused": (_unused, "--source"),
     "compact": (_compact, "--target"),
-    "refresh": (_refresh, f"{_INPUT} --target --log {_SUMMARY}"),
-    "catch-up": (_catch_up, f"{_INPUT} --target {_SUMMARY}"),
-    "backfill": (_backfill, f"sites {_INPUT} --target {_SUMMARY}"),
+    "refresh": (_refresh, f"{_INPUT} --target --buckets --log {_SUMMARY}"),
+    "catch-up": (_catch_up, f"{_INPUT} --target --buckets {_SUMMARY}"),
+    "backfill": (_backfill, f"sites {_INPUT} --target --buckets {_SUMMARY}"),
+    "replan": (_replan, f"{_INPUT} --target --buckets --plans {_SUMMARY}"),
+    "reconcile": (_reconcile, f"{_INPUT} --source --cutoff --config {_RESULT}"),
     "publish": (_publish, f"--source --target {_RESULT}"),
     "refresh-database": (_refresh_database, f"--target {_SUMMARY}"),
     "load": (_load, f"--data --target {_RESULT}"),
     "import-dump": (_import_dump, f"table --source --target {_RESULT}"),
-    "shard": (_shard, f"--data --target --year {_RESULT}"),
-    "archive": (_archive, f"--data --target --year {_RESULT}"),
-    "merge-edits": (_merge_edits, "--data --target"),
-    "stream": (_stream, f"job [--data] --shards --year --source --target --interval --cutoff --config {_RESULT}"),
+    "shard": (_shard, f"--data --target --year --config {_RESULT}"),
+    "archive": (_archive, f"--data --target --year --config {_RESULT}"),
+    "merge-edits": (_merge_edits, "--data --target --buckets"),
+    "stream": (_stream, f"job [--data] --shards --source --target --buckets --interval --cutoff --config {_RESULT}"),
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="stockflow", description=__doc__)
-    parser.set_defaults(shards=None)
+    parser.set_defaults(shards=None, config=None, year=ARCHIVE_YEAR)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for option in options.split():
+        for option in [*options.split(), "--scratch"]:
             flag = option.strip("[]")
             command.add_argument(flag, **_OPTIONS[flag] | ({"required": False} if flag != option else {}))
     options = parser.parse_args(arguments)

@@ -58,16 +58,19 @@ def test_each_job_reads_what_the_one_before_wrote(spark, run, tmp_path):
     assert "SUCCESS" in run("show --source @/log")
     assert "added" in run("publish --source @/summary --target @/published")
 
-    run("show --source @/published --output @/export")
-    rows = pq.read_table(tmp_path / "export").to_pylist()
+    run("show --source @/summary --output @/export")
+    run("reconcile --data @/lake --shards @/shards --source @/export --output @/differences")
+    assert pq.read_table(tmp_path / "differences").num_rows == 0
+
+    rows = pq.read_table(tmp_path / "published").to_pylist()
     assert sorted(row["quantity"] for row in rows) == [-15, 120]
     assert {(row["create_user"], row["create_date"]) for row in rows} == {("ann", datetime(2026, 2, 1))}
 
 
 def test_replaced_folders_are_reported_as_unused(run):
-    assert "1 rows written" in run("merge-edits --data @/raw --target @/plan")
+    assert "1 rows written" in run("merge-edits --data @/raw --target @/plan --buckets 1")
     (replaced_write,) = run("unused --source @/plan").splitlines()
-    assert [path.parent.name for path in Path(replaced_write).rglob("*.parquet")] == ["month=2026-01"]
+    assert [path.parent.name for path in Path(replaced_write).rglob("*.parquet")] == ["bucket=0"]
 
 
 def test_a_stream_catches_up_and_stops(run, tmp_path):
