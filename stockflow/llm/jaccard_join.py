@@ -194,12 +194,13 @@ def _sign_chunk(chunk: pa.Table, answers: pa.Table, width: int, n_buckets: int,
 
 
 def _part_count(size: int, least: int) -> int:
-    """Into how many parts the frequent classes are divided for a set of this size; 0 if it is too small to combine.
+    """Into how many parts the frequent classes are divided for a set of this size; 0 if they do not combine.
 
     Combinations form only within a part, and a prefix has a handful of shingles in each, so the signatures grow
     in line with the set. Each part can extend the prefix by three shingles, which the set must be able to spare.
+    Below a similarity of 60% the prefix is most of the set, and none can.
     """
-    if least * size <= 300:
+    if least * size <= 300 or least < 60:
         return 0
     return 1 << max((size * min(100 - least, least // 2) // 400).bit_length() - 1, 0)
 
