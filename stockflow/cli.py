@@ -249,7 +249,7 @@ _OPTIONS = {
     "--log": {"required": True, "help": "folder of the run log"},
     "--plans": {"required": True, "help": "folder that keeps the edited plan between runs"},
     "--scratch": {"help": "folder for intermediate results (default: the setting spark.checkpoint.dir)"},
-    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets of batches in a table that is changed by key"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets of batches in a new stored table"},
     "--shards": {"help": "folder with the archive shards, if the archived rows are not in the input tables"},
     "--year": {"type": int, "default": ARCHIVE_YEAR, "help": "the year of the shards"},
     "--cutoff": {"type": date.fromisoformat, "help": "the first plan date to compute, as YYYY-MM-DD"},

@@ -82,7 +82,7 @@ def month_bridge(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> D
         .agg(total_or_zero("quantity").alias("reported"))
         .selectExpr("*", f"plan_month > min(plan_month) OVER (PARTITION BY {', '.join(key)}) AS is_again")
     )
-    moved = production_movements(warehouse, rules).select(*key, "quantity", format_month("moved_at").alias("moved_month"))
+    moved = production_movements(warehouse, rules).withColumn("moved_month", format_month("moved_at"))
     both = reported.join(moved, key, "full").selectExpr("*", "if(is_again, 0, quantity) AS stock")
     return both.groupBy("site", "plan_month", "moved_month").agg(
         total_or_zero("stock").alias("stock_quantity"),

@@ -163,13 +163,15 @@ def test_falls_are_found_in_returns_alone_and_in_a_mix_of_all_five_dimensions(sp
 
 
 def test_only_months_whose_reported_share_fell_are_explained(spark, large_dir):
-    summary = reports.product_inbound(spark, large_dir).selectExpr("left(date, 7) AS month", "quantity", "c_lot_quantity")
+    summary = reports.product_inbound(spark, large_dir)
+    summary = summary.selectExpr("left(date, 7) AS month", "quantity", "c_lot_quantity")
     shares = {month: float(good / made) for month, made, good in summary.groupBy("month").sum().collect()}
     causes = reports.explain_yield_drops(spark, large_dir).collect()
 
     assert causes and "2026-06" not in {cause.month for cause in causes}
     for cause in causes:
-        assert cause.month_yield == pytest.approx(shares[cause.month]) and cause.month_yield < cause.previous_month_yield
+        assert cause.month_yield == pytest.approx(shares[cause.month])
+        assert cause.month_yield < cause.previous_month_yield
 
 
 @pytest.mark.parametrize("query", [queries.predict_batch_returns, queries.forecast_site_receipts])

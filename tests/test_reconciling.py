@@ -52,9 +52,9 @@ def test_the_bridge_adds_up_to_the_summary_and_to_the_stock_movements(spark, sam
 def test_each_pick_is_given_the_first_rule_that_drops_it(warehouse_of):
     tables = one_batch()
     pick, line = tables["picks"][0], tables["dispatch_lines"][0]
-    tables["dispatch_lines"].append(line | {"line_id": "unplanned", "batch": "other"})
-    faults = [{"site": "T", "lot": "?"}, {"line_id": "?"}, {"lot": "?", "line_id": "unplanned"}, {"line_id": "unplanned"}]
-    tables["picks"] += [pick | fault | {"pick_id": 10 + number, "qty": number} for number, fault in enumerate(faults, 1)]
+    tables["dispatch_lines"].append(line | {"line_id": "DX", "batch": "other"})
+    faults = [{"site": "T", "lot": "?"}, {"line_id": "?"}, {"lot": "?", "line_id": "DX"}, {"line_id": "DX"}]
+    tables["picks"] += [pick | fault | {"pick_id": 10 + qty, "qty": qty} for qty, fault in enumerate(faults, 1)]
 
     found = pick_funnel(warehouse_of(tables)).select("reason", "qty").collect()
     assert_same_rows(found, [("counted", 15), ("offline_site", 1), ("no_line", 2), ("no_lot", 3), ("no_plan", 4)])
@@ -82,7 +82,8 @@ def test_repeated_rows_and_repeated_plans_multiply(warehouse_of):
     tables = one_batch()
     tables["batches"] *= 3
     tables["receipt_postings"].append(tables["receipt_postings"][1])
-    assert_same_rows(inflated_items(weighted_ledger(warehouse_of(tables))).collect(), [("S", "X", 4, 4, 15, 6, 375, 105)])
+    inflated = inflated_items(weighted_ledger(warehouse_of(tables)))
+    assert_same_rows(inflated.collect(), [("S", "X", 4, 4, 15, 6, 375, 105)])
 
 
 def test_an_older_summary_differs_only_where_counts_or_sums_do(spark, warehouse_of):

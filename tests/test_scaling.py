@@ -116,7 +116,8 @@ def test_a_search_step_shuffles_no_links_and_expands_each_hub_once(spark, config
 
 
 def test_later_passes_over_control_limits_carry_only_unsettled_items(spark, stored_steps):
-    rows = [(item, 10 + number % 3) for item in ("calm", "wild") for number in range(40)] + [("wild", 90), ("wild", 9000)]
+    rows = [(item, 10 + number % 3) for item in ("calm", "wild") for number in range(40)]
+    rows += [("wild", 90), ("wild", 9000)]
     settled_limits(frame(spark, "item_code string, qty decimal(18,4)", rows))
     assert [spark.read.parquet(path).count() for path, _ in stored_steps("quantities")] == [8, 4, 3]
 
