@@ -3,8 +3,12 @@
 Each stage takes the documents that the stage before it kept, and the data folder, which also holds
 the `labels` and the `benchmark`. All but the last return the columns that they were given, whatever
 their names. Every stage reads whole texts, and gives an empty table for an empty one.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.llm.bpe import BytePairCodec, encode_documents
@@ -14,6 +18,7 @@ from stockflow.llm.line_dedup import remove_similar_lines
 from stockflow.llm.quality import keep_good_documents, train_quality_model
 from stockflow.llm.queries import RANK_FILE, read_table, vocabulary_path
 from stockflow.llm.runtime import store, working_space
+from stockflow.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir), name)
         name, stage = STAGES[-1]
         return keep(stage(spark, docs, sf_dir), name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and encode a corpus.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
