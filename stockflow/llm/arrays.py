@@ -97,6 +97,9 @@ class Ragged:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def as_strings(self) -> list[str]:
+        return self.as_binary().cast(pa.large_string()).to_pylist()
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one-to-one. The shifts and multipliers are those of the SplitMix64 finaliser."""

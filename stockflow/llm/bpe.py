@@ -148,8 +148,8 @@ class BytePairCodec:
         ids = ids if known.all() else ids.keep(known)
         return self._vocabulary.expand(Ragged(ids.values.astype(np.int32, copy=False), ids.offsets))
 
-    def _encode_words(self, words: list[str]) -> Ragged:
-        split = list(map(regex.compile(SPLIT_PATTERN).findall, words))
+    def _encode_words(self, words: Ragged) -> Ragged:
+        split = list(map(regex.compile(SPLIT_PATTERN).findall, words.as_strings()))
         pieces = pa.array(list(chain.from_iterable(split)), pa.large_binary()).dictionary_encode()
         offsets = offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
         return self._encode_pieces(pieces.dictionary).expand(Ragged(pieces.indices.to_numpy(), offsets))

@@ -13,7 +13,7 @@ holds whole documents, about a million tokens of them, and only its last sequenc
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +21,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stockflow.llm.arrays import Ragged, offsets_of
 from stockflow.llm.documents import IDENTITY, keyed
 from stockflow.llm.runtime import listed_files, map_partitions, new_folder_uri, open_file, slices, task_file
-from stockflow.llm.word_cache import BATCH_BYTES, WordCache
+from stockflow.llm.word_cache import BATCH_BYTES, WordCache, is_word_start
+
+_WORDS_PER_CALL = 64
 
 
 def write_token_files(
@@ -112,27 +116,45 @@ class _TextEncoder:
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each token. A byte-level vocabulary spells every byte as one character."""
+        return np.array([len(self._tokenizer.id_to_token(token) or "") for token in range(self.largest_id + 1)])
+
     @cached_property
     def _cache(self) -> WordCache | None:
-        """A cache of words, if this is a plain byte-level tokenizer, which encodes a word alike wherever it stands."""
-        tokenizer, splitter = self._tokenizer, self._tokenizer.pre_tokenizer
-        by_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        return WordCache(self._encode_each) if by_words and only_special and tokenizer.normalizer is None else None
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        if self._cache:
-            return self._cache.encode(Ragged.of_texts(texts))
-        return self._encode_each(texts.fill_null("").to_pylist())
-
-    def _encode_each(self, texts: list[str]) -> Ragged:
+        """A cache of words, if this is plain byte-level BPE, which encodes a word alike wherever it stands."""
+        tokenizer, splitter, model = self._tokenizer, self._tokenizer.pre_tokenizer, self._tokenizer.model
+        is_plain = (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and isinstance(model, BPE)
+            and not (splitter.add_prefix_space or model.dropout or tokenizer.normalizer)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        )
+        return WordCache(self._encode_words) if is_plain else None
+
+    def encode(self, column: pa.Array) -> Ragged:
+        texts = Ragged.of_texts(column)
+        return self._cache.encode(texts) if self._cache else self._encode_each(texts)
+
+    def _encode_each(self, texts: Ragged) -> Ragged:
         ids = [
-            encoding.ids
-            for some in batched(texts, 1024)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            np.array(encoding.ids, np.int32)
+            for text in texts.as_strings()
+            for encoding in self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(lengths))
+        return Ragged(np.concatenate([np.empty(0, np.int32), *ids]), offsets_of(np.fromiter(map(len, ids), np.int64)))
+
+    def _encode_words(self, words: Ragged) -> Ragged:
+        """Encode many words per call, as running text, and tell their ids apart by the bytes that they cover."""
+        starts = words.offsets[:-1]
+        runs_on = is_word_start(words.values)[starts] & (words.lengths > 1)
+        runs_on[::_WORDS_PER_CALL] = False
+        ids = self._encode_each(Ragged(words.values, np.append(starts[~runs_on], len(words.values)))).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets))
 
 
 def _pack(doc_ids: pa.Array, ids: Ragged, end_id: int, length: int, id_type: type) -> pa.RecordBatch:

@@ -8,39 +8,55 @@ import pyarrow as pa
 from stockflow.llm.arrays import Ragged
 
 MAX_WORDS = 400_000
-MAX_BYTES = 16 << 20
+MAX_BYTES = 8 << 20
 BATCH_BYTES = 4 << 20
 
 # The first bytes, in UTF-8, of all characters that are white space in Unicode, and a few control codes.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
+def is_word_start(data: np.ndarray) -> np.ndarray:
+    """For each position, the end included, whether it is the last space before a word."""
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    starts[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+    return starts
+
+
 class WordCache:
     """Wraps an encoder whose split pattern always starts a new piece at the last space before a word.
 
     The usual pattern of byte-level BPE does, so cutting a text at such spaces does not change its ids.
-    The cache keeps the words that it met first, which the frequent ones are among, up to a fixed size.
+    A full cache keeps the half of its words that were used most.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Ragged]):
+    def __init__(self, encode_words: Callable[[Ragged], Ragged]):
         self._encode_words = encode_words
         self._words = pa.array([], pa.large_binary())
         self._ids = Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
+        self._uses = np.empty(0, np.int64)
 
     def encode(self, texts: Ragged) -> Ragged:
-        data = texts.values
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+        is_cut = is_word_start(texts.values)
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, Ragged(data, cuts).as_binary()]).dictionary_encode()
-        new = self._encode_words(coded.dictionary[n_known:].cast(pa.large_string()).to_pylist())
+        coded = pa.concat_arrays([self._words, Ragged(texts.values, cuts).as_binary()]).dictionary_encode()
+        numbers = coded.indices.to_numpy()[n_known:]
+        new = self._encode_words(Ragged.of_texts(coded.dictionary[n_known:]))
         offsets = np.concatenate([self._ids.offsets, self._ids.offsets[-1] + new.offsets[1:]])
-        ids = Ragged(np.concatenate([self._ids.values, new.values]), offsets)
-
-        n_kept = min(MAX_WORDS, np.searchsorted(Ragged.of_texts(coded.dictionary).offsets, MAX_BYTES, "right") - 1)
-        self._words, self._ids = coded.dictionary[:n_kept], Ragged(ids.values[: offsets[n_kept]], offsets[: n_kept + 1])
-        return ids.expand(Ragged(coded.indices.to_numpy()[n_known:], np.searchsorted(cuts, texts.offsets)))
+        self._words, self._ids = coded.dictionary, Ragged(np.concatenate([self._ids.values, new.values]), offsets)
+        self._uses = np.pad(self._uses, (0, len(new))) + np.bincount(numbers, minlength=len(self._words))
+
+        ids = self._ids.expand(Ragged(numbers, np.searchsorted(cuts, texts.offsets)))
+        self._make_room()
+        return ids
+
+    def _make_room(self) -> None:
+        sizes = Ragged.of_texts(self._words).lengths
+        if len(sizes) > MAX_WORDS or sizes.sum() > MAX_BYTES:
+            kept = np.argsort(-self._uses)[: MAX_WORDS // 2]
+            kept = kept[np.cumsum(sizes[kept]) <= MAX_BYTES // 2]
+            self._words, self._uses = self._words.take(kept), self._uses[kept]
+            self._ids = self._ids.expand(Ragged(kept, np.arange(len(kept) + 1)))
