@@ -17,7 +17,6 @@ from stockflow.llm.documents import IDENTITY, keyed
 from stockflow.llm.runtime import store, working_space
 from stockflow.operators.bounded import broadcast_if_small
 from stockflow.operators.joins import join_hot_keys
-from stockflow.operators.ordered import OrderedGroups
 
 _POINT = ["tie", "point_key", "point_row"]
 
@@ -92,9 +91,23 @@ def _assigned(docs: DataFrame, dimensions: Sequence[str], target_bytes: int, n_s
             points = _split_nodes(points, dict(zip(axes, widths)), total, n_shards)
 
         placed = members.drop(*axes, "weight").join(points.select(*_POINT, "shard"), _POINT)
-        slotted = OrderedGroups.of(placed, ["shard"], [*IDENTITY, "row_no"]).with_sums(rows="1").rows
-        columns = ["doc_id", *IDENTITY, "size", "text_crc32", "shard", "rows_before AS slot"]
-        return keep(slotted.selectExpr(*columns), "shards")
+        counted = _with_sum_before(placed, ["shard", *IDENTITY, "row_no"], "1")
+        sizes = placed.groupBy("shard").count()
+        starts = sizes.selectExpr("shard", "sum(count) OVER (ORDER BY shard) - count AS start")
+        slotted = counted.join(broadcast_if_small(starts, n_shards), "shard").selectExpr("*", "before - start AS slot")
+        return keep(slotted.select("doc_id", *IDENTITY, "size", "text_crc32", "shard", "slot"), "shards")
+
+
+def _with_sum_before(rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
+    """Add `before`, the sum of a value over all earlier rows. Only one total per range of rows leaves its task.
+
+    The ranges are stored, because their bounds come from a random sample.
+    """
+    ranged = store(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy("range").agg(F.expr(f"sum({value}) AS total"))
+    carried = F.broadcast(totals.selectExpr("range", "sum(total) OVER (ORDER BY range) - total AS carried"))
+    within = f"sum({value}) OVER (PARTITION BY range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    return ranged.join(carried, "range").selectExpr(*rows.columns, f"carried + {within} - {value} AS before")
 
 
 def _split_nodes(points: DataFrame, widths: dict[str, float | None], total: int, n_shards: int) -> DataFrame:
@@ -103,17 +116,13 @@ def _split_nodes(points: DataFrame, widths: dict[str, float | None], total: int,
     A cut aims at its share of the whole corpus and not of its node, so that errors do not add up along a path.
     """
     relative = (f"struct((max({axis}) - min({axis})) / {width or 1}D, '{axis}')" for axis, width in widths.items())
-    nodes = points.groupBy("shard").agg(
-        F.expr("sum(weight) AS bytes"), F.expr(f"array_max(array({', '.join(relative)})).col2 AS widest")
-    )
-    nodes = nodes.selectExpr("shard", "widest", "sum(bytes) OVER (ORDER BY shard) - bytes AS node_start")
+    nodes = points.groupBy("shard").agg(F.expr(f"array_max(array({', '.join(relative)})).col2 AS widest"))
     position = f"CASE widest {' '.join(f'WHEN {axis!r} THEN {axis}' for axis in widths)} END AS position"
     with working_space() as keep:
         located = points.join(broadcast_if_small(nodes, n_shards), "shard").selectExpr("*", position)
-        ranked = OrderedGroups.of(located, ["shard"], ["position", *_POINT]).with_sums(bytes="weight").rows
         n_left = "int((n_leaves + 1) DIV 2)"
-        right = f"n_leaves > 1 AND node_start + bytes_before + weight / 2 >= (shard + {n_left}) * {total / n_shards}D"
-        children = ranked.selectExpr(
+        right = f"n_leaves > 1 AND before + weight / 2 >= (shard + {n_left}) * {total / n_shards}D"
+        children = _with_sum_before(located, ["shard", "position", *_POINT], "weight").selectExpr(
             *_POINT,
             *widths,
             "weight",
