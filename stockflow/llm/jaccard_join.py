@@ -118,7 +118,8 @@ def _signed_sets(docs: DataFrame, width: int, least: int) -> DataFrame:
         counted = map_groups(chunks, ["chunk"], count, "bucket long, sender long, keys binary, counts binary")
         totals = map_groups(counted, ["bucket"], _total_bucket, "bucket long, sender long, keys binary, levels binary")
 
-        columns = "digest binary, copies long, n_shingles long, n_unique long, signatures array<long>, shared array<long>"
+        columns = """digest binary, copies long, n_shingles long, n_unique long,
+                     signatures array<long>, shared array<long>"""
         schema = arrow_schema(columns)
         sign = partial(_sign_chunk, width=width, n_buckets=n_chunks, least=least)
         answered = chunks.groupBy("chunk").cogroup(totals.groupBy("sender"))

@@ -66,7 +66,9 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place among 16 shards of equal bytes, cut by length, source and language."""
     shards = assign_shards(read_table(spark, data_dir, "documents"), ["n_chars", "source", "lang"], n_shards=16)
-    return shards.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return shards.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,9 @@ def map_slices(
     )
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Sequence], columns: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Sequence], columns: str
+) -> DataFrame:
     """Apply `compute` to each whole group. The caller must have bounded the size of the groups."""
     ship_package(rows.sparkSession)
     schema = arrow_schema(columns)

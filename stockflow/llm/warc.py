@@ -101,7 +101,7 @@ def read_warc_files(files: DataFrame, with_payload: bool = False) -> DataFrame:
     content = ["payload_bytes", *["payload"] * with_payload]
     responses = records.where("record_type = 'response'")
     link = ["refers_to_record", "payload_digest"]
-    originals = responses.selectExpr("record_id AS refers_to_record", "payload_digest", "page_id AS refers_to", *content)
+    originals = responses.select("record_id", "payload_digest", "page_id", *content).toDF(*link, "refers_to", *content)
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload")
     resolved = join_hot_keys(revisits, originals.dropDuplicates(link), link, "left")
     columns = ["page_id", "url", "record_id", "record_type", "refers_to", "payload_digest", *content]

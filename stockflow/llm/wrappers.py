@@ -68,7 +68,8 @@ class Part:
 
     def to_list(self) -> list:
         counts = [self.n_pages, self.n_instances, self.n_chars, self.n_link_chars]
-        return [self.label, self.optional, self.repeated, self.literal, *counts, [part.to_list() for part in self.parts]]
+        inner = [part.to_list() for part in self.parts]
+        return [self.label, self.optional, self.repeated, self.literal, *counts, inner]
 
     @classmethod
     def from_list(cls, values: list) -> Part:
@@ -90,7 +91,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     columns = "host string, wrapper string"
     wrappers = map_partitions(hosted.where("host IS NOT NULL"), _condense_pages, columns)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_LANES))], ["host"]):
-        wrappers = map_partitions(wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper"), _combine, columns)
+        by_host = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
+        wrappers = map_partitions(by_host, _combine, columns)
     return wrappers
 
 
