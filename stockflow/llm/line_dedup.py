@@ -5,8 +5,8 @@ The join follows Xiao, Wang, Lin and Yu, "Efficient similarity joins for near du
 of their first few tokens. Length, position and a bitmap then rule out nearly all such meetings
 inside the join, and the rest are verified on the words themselves.
 
-Large groups never meet pair by pair. Lines with equal token sets are merged beforehand, and a crowd
-of near copies is first compared with its earliest line, after which its members need no other partner.
+Large groups never meet pair by pair. Equal lines are merged beforehand. A line in a crowd of near
+copies first looks for a single match among the crowd's earliest lines, and searches on only if it finds none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,60 +17,74 @@ from stockflow.llm.runtime import store, working_space
 from stockflow.operators.joins import join_hot_keys
 
 _PLACE = [*IDENTITY, "line_no"]
-_LINES = r"split(replace(replace(text, '\t', ' '), '\r', ' '), '\n')"
+_SPACED = r"if(contains(text, '\t') OR contains(text, '\r'), replace(replace(text, '\t', ' '), '\r', ' '), text)"
+_LINES = rf"split({_SPACED}, '\n')"
+_WORDS = "array_except(split(text, ' '), array(''))"
 
 _CROWD = 4
+_CROWD_HEADS = 256
+_FINE_WORDS = 8
 _LONG_LINE = 64
+_OUTGROWS_BITS = 96
+
+_SHORTER, _TOTAL = "least(x.size, y.size)", "(x.size + y.size)"
 
 
 def remove_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, drop_emptied: bool = False, rarity_slots: int = 1 << 20
+    docs: DataFrame, threshold: float = 0.8, drop_emptied: bool = False, rarity_bits: int = 20
 ) -> DataFrame:
     """The documents without the lines that have a Jaccard similarity of `threshold` or more with an earlier line.
 
     Lines end at line feeds. Their tokens are the distinct words between spaces, tabs and carriage returns,
     compared exactly. A line is earlier if its document is, or if it stands higher in the same one. All lines
-    are judged on the input, so a line also goes if its only match goes too. `rarity_slots` is the size of the
-    table of word counts; it changes the speed, never the result.
+    are judged on the input, so a line also goes if its only match goes too. Words are counted in 2 to the
+    power of `rarity_bits` slots, at most 24; that changes the speed, never the result.
 
     All columns are kept, whatever their names. Lines without a word, and so null and empty texts, stay as they
     are, and lines of any length are compared whole. A document that loses all its words stays unless
     `drop_emptied` is set. Null ids come last, equal ids are ordered by a hash of the text, and rows that repeat
     both id and text are one document, so each of them gets the same result.
     """
+    if not 0 <= rarity_bits <= 24:
+        raise ValueError("rarity_bits must be from 0 to 24")
     least = percent(threshold)
     docs = keyed(docs)
     with working_space() as keep:
-        lines = docs.selectExpr(*IDENTITY, f"posexplode({_LINES}) AS (line_no, line)")
-        sketches = _sketches(lines, _word_rarity(lines, rarity_slots), least)
-        firsts = store(_first_of_equal_sets(sketches), "lines")
-
-        tried = store(_pairs_with_crowd_leaders(firsts), "pairs")
-        settled = store(_later_of_similar(tried, firsts, docs, least), "similar")
-        candidates = store(_candidate_pairs(firsts, settled, least).join(tried, ["a", "b"], "left_anti"), "pairs")
-        similar = settled.union(_later_of_similar(candidates, firsts, docs, least))
-
-        survivors = firsts.join(similar, "line", "left_anti").groupBy(*IDENTITY)
+        sketches = _sketches(docs, _token_table(docs, rarity_bits), rarity_bits, least)
+        firsts = store(_first_of_equal_lines(sketches), "lines")
+        crowded = store(_crowded_lines(firsts), "crowds")
+        pairs = store(_candidate_pairs(firsts, crowded, least), "pairs")
+        needed = pairs.selectExpr("explode(array(a, b)) AS line").union(crowded.select("line"))
+        texts = _texts_of(firsts.join(needed, "line", "left_semi"), docs)
+
+        members = store(_with_fine_bits(crowded.join(texts, "line")), "crowds")
+        settled = store(_matched_by_crowd_heads(members, least), "similar")
+        pairs = pairs.union(store(_crowd_pairs(members, settled, least), "pairs"))
+        similar = settled.union(_later_of_similar(pairs, texts, least))
+
+        survivors = firsts.join(similar, "line", "left_anti").repartition(*IDENTITY).groupBy(*IDENTITY)
         kept = keep(survivors.agg(F.collect_list("line_no").alias("kept")), "kept-lines")
 
-    rows = docs.select(*IDENTITY, "row").join(kept, IDENTITY, "left")
+    rows = docs.select(*IDENTITY, "row").join(kept.hint("shuffle_hash"), IDENTITY, "left")
     if drop_emptied:
         rows = rows.where(r"kept IS NOT NULL OR row.text IS NULL OR row.text NOT RLIKE '[^ \t\r\n]'")
     rows = rows.selectExpr("row", "coalesce(kept, array()) AS kept", r"split(row.text, '\n') AS lines")
-    blank = r"array_compact(transform(lines, (line, i) -> if(line RLIKE '[^ \t\r]', NULL, i)))"
+    has_word = r"line >= '!' OR line RLIKE '[^ \t\r]'"
+    blank = f"array_compact(transform(lines, (line, i) -> if({has_word}, NULL, i)))"
     return with_text(rows, F.expr(rf"array_join(transform(sort_array(concat(kept, {blank})), i -> lines[i]), '\n')"))
 
 
-def _word_rarity(lines: DataFrame, slots: int) -> bytes:
-    """For each hash slot, how often its words occur in all the lines, on a logarithmic scale from 0 to 127."""
-    words = lines.selectExpr("explode(split(line, ' ')) AS word")
-    counts = words.groupBy(F.expr(f"pmod(xxhash64(word), {slots}) AS slot")).count()
-    entries = counts.selectExpr("slot DIV 4096 AS page", "slot * 128 + least(ceil(2.5 * log2(count)), 127) AS entry")
-    levels = bytearray(slots)
-    for (page,) in entries.groupBy("page").agg(F.collect_list("entry")).drop("page").collect():
-        for entry in page:
-            levels[entry >> 7] = entry & 127
-    return bytes(levels)
+def _token_table(docs: DataFrame, rarity_bits: int) -> Column:
+    """An array with the token of each slot: the slot under the logarithm of its count, so that rare ones sort first.
+
+    Words that share a slot look alike to the filters, which can only let more pairs through.
+    """
+    words = docs.selectExpr(f"explode({_LINES}) AS text").selectExpr("explode(split(text, ' ')) AS word")
+    n_slots = 1 << rarity_bits
+    slots = words.selectExpr(f"xxhash64(word) & {n_slots - 1} AS slot").union(docs.sparkSession.range(n_slots))
+    entries = slots.groupBy("slot").agg(F.expr("shiftleft(slot, 7) + least(ceil(2.5 * log2(count(*))), 127) AS entry"))
+    tokens = "transform(sort_array(collect_list(entry)), entry -> int(shiftleft(entry & 127, 24) | (entry >> 7)))"
+    return store(entries.agg(F.expr(f"{tokens} AS tokens")), "tokens").scalar()
 
 
 def _spare(size: str) -> str:
@@ -78,99 +92,140 @@ def _spare(size: str) -> str:
     return f"least({size} DIV {_LONG_LINE}, 8)"
 
 
-def _prefix_length(size: str, numerator: int, denominator: int) -> str:
+def _prefix_length(numerator: int, denominator: int) -> str:
     """The prefix that is sure to meet any partner that shares this fraction of a line's tokens."""
-    return f"int({size} - ({numerator}L * {size} + {denominator - 1}) DIV {denominator} + 1 + {_spare(size)})"
+    return f"int(size - ({numerator}L * size + {denominator - 1}) DIV {denominator} + 1 + {_spare('size')})"
 
 
-def _sketches(lines: DataFrame, rarity: bytes, least: int) -> DataFrame:
+def _sketches(docs: DataFrame, token_table: Column, rarity_bits: int, least: int) -> DataFrame:
     """What the join needs to know of each line.
 
-    A token is a word's hash under its rarity, so that sorting puts rare words first. In `bits`, each
-    token flips one bit, so two lines differ in at least as many tokens as bits. Long lines also have
-    `half_bits`, the same for half of the tokens. `marks` are a few runs of tokens that near copies tend to share.
+    In `bits`, each token flips one bit, so two lines differ in at least as many tokens as bits. Long lines also
+    have `half_bits`, the same for half of the tokens. `marks` are runs of tokens that near copies tend to share.
     """
-    levels = F.lit(rarity)
-
-    def token(word: Column) -> Column:
-        level = F.substring(levels, F.pmod(word, F.lit(len(rarity))).cast("int") + 1, 1)
-        rank = F.shiftleft(F.ascii(level.cast("string")).cast("long"), 56)
-        return rank.bitwiseOR(F.shiftrightunsigned(word, 8))
-
-    words = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
-    tokens = F.sort_array(F.transform(F.expr(words), lambda word: F.coalesce(token(word), F.lit(0))))
-    flips = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))"
-    marks = ", ".join(f"xxhash64(slice(tokens, int(size(tokens) * {depth}) + 1, 3))" for depth in (0.15, 0.3, 0.45))
-    return lines.select(*_PLACE, tokens.alias("tokens")).selectExpr(
-        *_PLACE,
-        "size(tokens) AS size",
-        "xxhash64(tokens) AS fingerprint",
+    lines = docs.selectExpr(*IDENTITY, f"posexplode({_LINES}) AS (line_no, text)")
+    hashes = "array_remove(array_distinct(transform(split(text, ' '), word -> xxhash64(word))), xxhash64(''))"
+    lines = lines.selectExpr(*_PLACE, "xxhash64(text) AS fingerprint", f"{hashes} AS hashes")
+    # A lambda may not hold a subquery, so the optimiser has to move it there. Without this generator in between,
+    # it would merge the table into the projection above instead, which would copy it for every line.
+    lines = lines.selectExpr(*_PLACE, "fingerprint", "explode(array(hashes)) AS hashes")
+    tokens = f"sort_array(transform(hashes, word -> coalesce(token_of[word & {(1 << rarity_bits) - 1}], 0)))"
+    ranked = lines.withColumn("token_of", token_table)
+    ranked = ranked.selectExpr(*_PLACE, "fingerprint", "size(hashes) AS size", f"{tokens} AS tokens")
+    flips = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, token))"
+    marks = ", ".join(f"xxhash64(slice(tokens, int(size DIV {part}) + 1, 3))" for part in (6, 3))
+    return ranked.selectExpr(
+        "* EXCEPT (tokens)",
         f"{flips.format(bit='1L')} AS bits",
-        f"if(size(tokens) >= {_LONG_LINE}, {flips.format(bit='shiftright(token, 6) & 1')}, NULL) AS half_bits",
-        f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', least, 100)}), token -> hash(token)) AS prefix",
-        f"array_distinct(array({marks})) AS marks",
+        f"if(size >= {_OUTGROWS_BITS}, {flips.format(bit='bigint(getbit(token, 6))')}, NULL) AS half_bits",
+        f"slice(tokens, 1, {_prefix_length(least, 100)}) AS prefix",
+        f"array({marks}) AS marks",
     )
 
 
-def _first_of_equal_sets(sketches: DataFrame) -> DataFrame:
-    """The earliest line of each token set, numbered as `line`. The numbers hold once the rows are stored."""
+def _first_of_equal_lines(sketches: DataFrame) -> DataFrame:
+    """The earliest of each distinct line with a word, numbered as `line`. The numbers hold once the rows are stored."""
     first = F.min(F.struct(*_PLACE, "size", "half_bits", "prefix", "marks")).alias("first")
     firsts = sketches.groupBy("fingerprint", "bits").agg(first).select("bits", "first.*")
     return firsts.where("size > 0").withColumn("line", F.monotonically_increasing_id())
 
 
-def _pairs_with_crowd_leaders(firsts: DataFrame) -> DataFrame:
-    """Each line that shares a mark with several others, paired with the earliest of them."""
-    marked = firsts.selectExpr(*_PLACE, "line", "explode(marks) AS mark")
+def _crowded_lines(firsts: DataFrame) -> DataFrame:
+    """The lines that share a mark with several others."""
+    marked = firsts.selectExpr("line", "size", "prefix", "explode(array_distinct(marks)) AS mark")
     crowds = store(marked.groupBy("mark").count().where(f"count >= {_CROWD}").select("mark"), "crowds")
-    members = store(marked.join(crowds, "mark", "left_semi"), "crowds")
-    leaders = members.groupBy("mark").agg(F.min(F.struct(*_PLACE, "line"))["line"].alias("leader"))
-    pairs = join_hot_keys(members, leaders, ["mark"]).where("line != leader")
-    return pairs.selectExpr("least(line, leader) AS a", "greatest(line, leader) AS b").distinct()
+    return marked.join(crowds, "mark", "left_semi").drop("mark").distinct()
+
+
+def _may_be_similar(least: int, bits_apart: str) -> str:
+    """The condition that postings `x` and `y` share a token, and pass the length and bitmap filters."""
+    return f"""x.token = y.token
+        AND 100L * x.size >= {least}L * y.size AND 100L * y.size >= {least}L * x.size
+        AND {100 + least}L * ({bits_apart}) <= {100 - least}L * {_TOTAL}"""
+
 
+def _is_similar(least: int) -> str:
+    return f"{100 + least}L * size(array_intersect(x.words, y.words)) >= {least}L * {_TOTAL}"
 
-def _candidate_pairs(firsts: DataFrame, settled: DataFrame, least: int) -> DataFrame:
-    """All pairs of lines that may be similar, except those of two lines that are already known to go.
 
-    Open lines look for partners. An open partner is found by the longer of the two, so a shorter prefix of it
-    will do. A settled partner looks for nobody, and so has to be found by lines of either length.
+def _postings(lines: DataFrame, tokens: str = "prefix") -> DataFrame:
+    return lines.selectExpr("* EXCEPT (prefix)", f"posexplode_outer({tokens}) AS (position, token)")
+
+
+def _pairs(seekers: DataFrame, partners: DataFrame, condition: str, least: int) -> DataFrame:
+    """The pairs of lines whose postings meet the condition and the positional filter often enough."""
+    still_to_come = "least(x.size - x.position, y.size - y.position)"
+    early_enough = f"{100 + least}L * ({still_to_come} + {_spare(_SHORTER)}) >= {least}L * {_TOTAL}"
+    met = seekers.alias("x").join(partners.alias("y").hint("merge"), F.expr(f"{condition} AND {early_enough}"))
+    met = met.selectExpr("x.line AS a", "y.line AS b", f"{_spare(_SHORTER)} AS spare")
+    return met.groupBy("a", "b", "spare").count().where("count > spare").select("a", "b")
+
+
+def _candidate_pairs(firsts: DataFrame, crowded: DataFrame, least: int) -> DataFrame:
+    """All pairs of lines that may be similar, except those of two crowded lines.
+
+    Of two other lines the longer looks for the shorter, so less of that one's prefix will do. A crowded
+    line looks for nobody here, and so has to be found by lines of either length.
     """
-    flagged = firsts.join(settled.selectExpr("line", "true AS settled"), "line", "left")
-    short_prefix = f"slice(prefix, 1, {_prefix_length('size', 2 * least, 100 + least)})"
-    carried = ["line", "size", "bits", "half_bits"]
-    seekers = flagged.where("settled IS NULL").selectExpr(*carried, "posexplode(prefix) AS (position, token)")
-    partners = flagged.selectExpr(
-        *carried, "settled", f"posexplode(if(settled, prefix, {short_prefix})) AS (position, token)"
+    flagged = firsts.select("line", "size", "bits", "half_bits", "prefix").join(
+        crowded.selectExpr("line", "true AS crowded"), "line", "left"
     )
-
-    shorter, total = "least(x.size, y.size)", "(x.size + y.size)"
+    seekers = _postings(flagged.where("crowded IS NULL"))
+    partners = _postings(flagged, f"if(crowded, prefix, slice(prefix, 1, {_prefix_length(2 * least, 100 + least)}))")
     flipped, half_flipped = "x.bits ^ y.bits", "x.half_bits ^ y.half_bits"
     apart = f"coalesce(bit_count({half_flipped}) + bit_count({flipped} ^ {half_flipped}), bit_count({flipped}))"
-    still_to_come = "least(x.size - x.position, y.size - y.position)"
-    filters = {
-        "prefix": "x.token = y.token",
-        "length": f"100L * {shorter} >= {least}L * greatest(x.size, y.size)",
-        "bitmap": f"{100 + least}L * {apart} <= {100 - least}L * {total}",
-        "position": f"{100 + least}L * ({still_to_come} + {_spare(shorter)}) >= {least}L * {total}",
-        "one way": "(y.settled OR x.size > y.size OR x.size = y.size AND x.line > y.line)",
-    }
-    met = seekers.alias("x").join(partners.alias("y").hint("merge"), F.expr(" AND ".join(filters.values())))
-    met = met.selectExpr("least(x.line, y.line) AS a", "greatest(x.line, y.line) AS b", f"{_spare(shorter)} AS spare")
-    return met.groupBy("a", "b", "spare").count().where("count > spare").select("a", "b")
+    one_way = "(x.size > y.size OR y.crowded OR x.size = y.size AND x.line > y.line)"
+    return _pairs(seekers, partners, f"{_may_be_similar(least, apart)} AND {one_way}", least)
 
 
-def _later_of_similar(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, least: int) -> DataFrame:
-    """Verify the pairs on their words, and give the later `line` of each that is similar."""
-    named = firsts.join(pairs.selectExpr("explode(array(a, b)) AS line"), "line", "left_semi")
-    wanted = store(named.groupBy(*IDENTITY).agg(F.expr("collect_list(struct(line, line_no)) AS wanted")), "wanted")
-    found = join_few(docs.select(*IDENTITY, "text"), wanted).selectExpr(*IDENTITY, "wanted", f"{_LINES} AS lines")
-    words = "array_except(split(lines[one.line_no], ' '), array(''))"
-    entries = f"transform(wanted, one -> struct(one.line, struct(key, tie, one.line_no) AS place, {words} AS words))"
+def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The stored `place` and `text` of each of the lines."""
+    wanted = lines.groupBy(*IDENTITY).agg(F.expr("collect_list(struct(line, line_no)) AS wanted"))
+    found = join_few(docs.select(*IDENTITY, "text"), store(wanted, "wanted"))
+    found = found.selectExpr(*IDENTITY, "wanted", f"{_LINES} AS lines")
+    entry = "struct(one.line, struct(key, tie, one.line_no) AS place, lines[one.line_no] AS text)"
     # Naming `lines` twice keeps the optimiser from moving the split into the loop over the wanted lines.
-    sets = store(found.selectExpr(f"inline(if(size(lines) > 0, {entries}, NULL))"), "line-words")
+    texts = found.selectExpr(f"inline(if(size(lines) > 0, transform(wanted, one -> {entry}), NULL))")
+    return store(texts.distinct(), "line-texts")
+
+
+def _with_fine_bits(lines: DataFrame) -> DataFrame:
+    """Add a much longer bitmap, since many lines of a crowd miss each other only narrowly."""
+    hashed = lines.selectExpr("*", f"transform({_WORDS}, word -> hash(word)) AS hashes")
+    flips = f"aggregate(hashes, 0L, (bits, h) -> if(pmod(h >> 6, {_FINE_WORDS}) = {{}}, bits ^ shiftleft(1L, h), bits))"
+    return hashed.selectExpr("* EXCEPT (hashes)", *(f"{flips.format(n)} AS fine_{n}" for n in range(_FINE_WORDS)))
+
+
+def _may_follow(least: int) -> str:
+    fine_apart = " + ".join(f"bit_count(x.fine_{n} ^ y.fine_{n})" for n in range(_FINE_WORDS))
+    return f"{_may_be_similar(least, fine_apart)} AND y.place < x.place"
+
 
-    for end in "ab":
-        pairs = pairs.join(sets.toDF(end, f"place_{end}", f"words_{end}"), end)
-    shared, total = "size(array_intersect(words_a, words_b))", "(size(words_a) + size(words_b))"
-    similar = pairs.where(f"{100 + least}L * {shared} >= {least}L * {total}")
-    return similar.selectExpr("if(place_a > place_b, a, b) AS line").distinct()
+def _matched_by_crowd_heads(members: DataFrame, least: int) -> DataFrame:
+    """The crowded lines that are similar to one of the earliest lines under their busiest token.
+
+    This is a semi join, so a line's search ends at its first match.
+    """
+    postings = _postings(members.select("line", "place", "prefix"))
+    counted = join_hot_keys(postings, postings.groupBy("token").count(), ["token"])
+    busiest = counted.groupBy("line").agg(F.expr("min(struct(-count, token)).token AS token"))
+    busiest = store(busiest, "crowds")
+    heads = postings.join(busiest.select("token").distinct(), "token", "left_semi")
+    heads = heads.withColumn("rank", F.expr("row_number() OVER (PARTITION BY token ORDER BY place)"))
+    worded = members.selectExpr("* EXCEPT (text, prefix)", f"{_WORDS} AS words")
+    partners = heads.where(f"rank <= {_CROWD_HEADS}").drop("place").join(worded, "line")
+    matches = F.expr(f"{_may_follow(least)} AND {_is_similar(least)}")
+    return busiest.join(worded, "line").alias("x").join(partners.alias("y"), matches, "left_semi").select("line")
+
+
+def _crowd_pairs(members: DataFrame, settled: DataFrame, least: int) -> DataFrame:
+    """Each crowded line that has no match yet, with all the earlier crowded lines that may be similar."""
+    seekers = _postings(members.join(settled, "line", "left_anti"))
+    return _pairs(seekers, _postings(members), _may_follow(least), least)
+
+
+def _later_of_similar(pairs: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """Verify the pairs on their words, and give the later `line` of each that is similar."""
+    worded = texts.selectExpr("line", "place", f"{_WORDS} AS words").selectExpr("*", "size(words) AS size")
+    both = pairs.join(worded.alias("x"), F.expr("a = x.line")).join(worded.alias("y"), F.expr("b = y.line"))
+    return both.where(_is_similar(least)).selectExpr("if(x.place > y.place, a, b) AS line").distinct()
