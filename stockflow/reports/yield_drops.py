@@ -29,8 +29,8 @@ def yield_drop_causes(summary: DataFrame, top: int = 10, min_score: float = 2) -
     account for most of its loss, which keeps one cause from being listed in many guises.
 
     All rows count, net returns included, so `previous_month_yield` and `month_yield` are the summary's own
-    shares. A yield is null where nothing was made on balance. A segment without a previous yield is held to
-    that of the whole month before.
+    shares. A yield is null where nothing was made on balance. A segment without a previous yield, or with one
+    that returns pushed beyond 0 or 1, is held to that of the whole month before.
     """
     cells = (
         summary.withColumnRenamed("allow_val_range1", "process_class")
@@ -95,10 +95,11 @@ def _scored_segments(cells: DataFrame, members: DataFrame) -> DataFrame:
         # Returns can push a share beyond 0 or 1, where it would have no variance.
         "least(greatest((previous_yield + current_yield) / 2, 0.01), 0.99) AS usual_yield",
     )
-    noise = "current_squares + if(previous_made > 0, previous_squares * pow(current_made / previous_made, 2), 0)"
+    has_past = "previous_yield BETWEEN 0 AND 1"
+    noise = f"current_squares + if({has_past}, previous_squares * pow(current_made / previous_made, 2), 0)"
     return join_hot_keys(members.groupBy("month", "cause").agg(*measures), months, ["month"]).selectExpr(
         "*",
-        "coalesce(previous_yield, previous_month_yield) AS expected_yield",
+        f"if({has_past}, previous_yield, previous_month_yield) AS expected_yield",
         "expected_yield * current_made - current_good AS lost_quantity",
         "lost_quantity - month_fall * greatest(current_made, 0) AS excess_quantity",
         f"try_divide(excess_quantity, sqrt(usual_yield * (1 - usual_yield) * ({noise}))) AS score",

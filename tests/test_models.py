@@ -162,6 +162,13 @@ def test_falls_are_found_in_returns_alone_and_in_a_mix_of_all_five_dimensions(sp
     assert (failed.month, failed.segment.count(","), failed.lost_quantity) == ("2026-04", 4, 1600)
 
 
+def test_a_yield_inflated_by_returns_is_not_blamed_for_coming_down(spark):
+    rows = [(f"2026-0{month}-15", "S", "L", "T", item, "P", 100, 90) for month in (1, 2) for item in "xy"] * 50
+    rows += [("2026-01-15", "S", "L", "T", "rare", "P", quantity, good) for quantity, good in [(100, 90), (-99, 0)]]
+    rows += [("2026-02-15", "S", "L", "T", "rare", "P", 100, 90)] * 20
+    assert yield_drop_causes(frame(spark, YIELD_SCHEMA, rows), min_score=0.1).isEmpty()
+
+
 def test_only_months_whose_reported_share_fell_are_explained(spark, large_dir):
     summary = reports.product_inbound(spark, large_dir)
     summary = summary.selectExpr("left(date, 7) AS month", "quantity", "c_lot_quantity")
