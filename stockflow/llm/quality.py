@@ -9,7 +9,7 @@ support vector machines", 1999). Scoring reads every whole text once and shuffle
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,10 @@ _N_KINDS = 4
 _N_FEATURES = _N_KINDS << _SLOT_BITS
 _PENALTY = 1e-6
 _CALIBRATION_FOLDS = 5
+_BLOCK_ROWS = 128
+
+# Some rows of a sparse matrix: the columns of their entries, and the entries' values.
+_Block = tuple[Ragged, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -65,11 +69,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 4000
         present = known.join(docs.select("doc_id").distinct(), "doc_id")
         chosen = store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "quality-labels")
         sample = docs.join(F.broadcast(chosen), "doc_id").distinct()
-        columns = "key long, tie long, good double, features array<int>, shares array<float>"
+        columns = "key long, tie long, good double, features array<smallint>, shares array<float>"
         vectors = store(map_slices(sample, _feature_vectors, columns), "quality-features")
+        # Several texts can share a labelled id, so the bound is applied to the rows as well.
         bounded = F.broadcast(vectors.select(*IDENTITY).orderBy(F.xxhash64(*IDENTITY)).limit(max_rows))
-        table = vectors.join(bounded, IDENTITY).toArrow()
-    return _fit(table.sort_by([("good", "ascending"), ("tie", "ascending"), ("key", "ascending")]))
+        table = vectors.join(bounded, IDENTITY).orderBy("good", "tie", "key").toArrow()
+    return _fit(table)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -172,7 +177,7 @@ def _feature_vectors(batch: pa.RecordBatch) -> list:
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     shares = counts / np.column_stack([slots.lengths for slots in kinds]).ravel()[cells >> _SLOT_BITS]
     offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * _N_FEATURES)
-    vectors = ((cells % _N_FEATURES).astype(np.int32), shares.astype(np.float32))
+    vectors = ((cells % _N_FEATURES).astype(np.uint16).view(np.int16), shares.astype(np.float32))
     return [batch["key"], batch["tie"], batch["good"], *(Ragged(part, offsets).as_lists() for part in vectors)]
 
 
@@ -182,38 +187,48 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def _fit(sample: pa.Table) -> QualityModel:
     """Fit on four fifths of a sample that is sorted by label, and calibrate on the rest if that has both labels."""
-    if len(sample["good"].unique()) < 2:
+    good = sample["good"].to_numpy()
+    n_rarer = min(good.sum(), (1 - good).sum())
+    if not n_rarer:
         return QualityModel(np.zeros(_N_FEATURES), 0.0)
-    held_out = np.arange(len(sample)) % _CALIBRATION_FOLDS == 0
-    if np.bincount(sample["good"].to_numpy().astype(int)).min() < _CALIBRATION_FOLDS:
-        return QualityModel(*_logistic_regression(*_design(sample), _N_FEATURES, _PENALTY))
-    weights, bias = _logistic_regression(*_design(sample.filter(~held_out)), _N_FEATURES, _PENALTY)
-
-    features, shares, good = _design(sample.filter(held_out))
-    scores = features.sums(weights[features.values] * shares, np.float64) + bias
-    targets = np.where(good == 1, (good.sum() + 1) / (good.sum() + 2), 1 / ((1 - good).sum() + 2))
-    only_feature = Ragged(np.zeros(len(scores), np.int64), np.arange(len(scores) + 1))
-    (slope,), shift = _logistic_regression(only_feature, scores, targets, 1, 0.0)
+    blocks = [_block(rows) for rows in sample.to_batches(_BLOCK_ROWS)]
+    held_out = (np.arange(len(good)) % _CALIBRATION_FOLDS == 0) & (n_rarer >= _CALIBRATION_FOLDS)
+    weights, bias = _logistic_regression(blocks, good, ~held_out, _N_FEATURES, _PENALTY)
+    if not held_out.any():
+        return QualityModel(weights, bias)
+
+    n_good, n_bad = good[held_out].sum(), (1 - good[held_out]).sum()
+    targets = np.where(good == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
+    scores = (Ragged(np.zeros(len(good), np.intp), np.arange(len(good) + 1)), _products(blocks, weights) + bias)
+    (slope,), shift = _logistic_regression([scores], targets, held_out, 1, 0.0)
     return QualityModel(slope * weights, slope * bias + shift)
 
 
-def _design(sample: pa.Table) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    return Ragged.of_lists(sample["features"]), Ragged.of_lists(sample["shares"]).values, sample["good"].to_numpy()
+def _block(rows: pa.RecordBatch) -> _Block:
+    features = Ragged.of_lists(rows["features"])
+    return Ragged(features.values.view(np.uint16), features.offsets), Ragged.of_lists(rows["shares"]).values
+
+
+def _products(blocks: Sequence[_Block], weights: np.ndarray) -> np.ndarray:
+    return np.concatenate([rows.sums(weights.take(rows.values) * values, np.float64) for rows, values in blocks])
 
 
 def _logistic_regression(
-    features: Ragged, values: np.ndarray, targets: np.ndarray, n_features: int, penalty: float
+    blocks: Sequence[_Block], targets: np.ndarray, counted: np.ndarray, n_features: int, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias with the least mean log loss, under a quadratic penalty on the weights."""
-    columns = features.values.astype(np.intp)
+    """The weights and bias with the least mean log loss over the `counted` rows, under a quadratic penalty."""
+    row_weights = counted / counted.sum()
+    block_ends = np.cumsum([len(rows) for rows, _ in blocks])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
-        log_odds = features.sums(weights.astype(np.float32).take(columns) * values, np.float64) + point[-1]
-        errors = (_sigmoid(log_odds) - targets) / len(targets)
-        gradient = np.bincount(columns, features.spread(errors) * values, n_features) + penalty * weights
-        loss = np.mean(np.logaddexp(0, log_odds) - targets * log_odds) + penalty / 2 * np.sum(weights**2)
-        return loss, np.append(gradient, errors.sum())
+        log_odds = _products(blocks, weights) + point[-1]
+        errors = row_weights * (_sigmoid(log_odds) - targets)
+        gradient = penalty * weights
+        for (rows, values), block_errors in zip(blocks, np.split(errors, block_ends)):
+            gradient += np.bincount(rows.values, rows.spread(block_errors) * values, n_features)
+        loss = np.sum(row_weights * (np.logaddexp(0, log_odds) - targets * log_odds))
+        return loss + penalty / 2 * np.sum(weights**2), np.append(gradient, errors.sum())
 
     best = _minimise(objective, np.zeros(n_features + 1))
     return best[:-1], float(best[-1])
