@@ -20,6 +20,8 @@ from stockflow.llm.wrappers import TEXT_LABEL, Part, align, host_of, infer_wrapp
 
 MIN_TEMPLATE_PAGES = 3
 
+_SHORT_NOTE_CHARS = 40
+
 # The tags, and the words in class names, ids and roles, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
@@ -110,20 +112,18 @@ def _holds(part: Part, tag: str) -> bool:
     return any(_tag(one) == tag for one in _descendants(part))
 
 
-def _drop_furniture(part: Part, page_prose: float) -> None:
-    """Remove what the markup marks as furniture, unless that is a frame around the whole article."""
-
-    def is_furniture(one: Part) -> bool:
-        tag, *words = one.label.split()
-        if one.is_group or not (tag in _FURNITURE_TAGS or _FURNITURE_WORDS.intersection(words)):
-            return False
-        is_frame = _holds(one, "main") or (_holds(one, "h1") and _holds(one, "p") and 2 * _prose(one, 0) > page_prose)
-        return not is_frame or tag == "header"
-
-    part.parts = [one for one in part.parts if not is_furniture(one)]
-    for one in part.parts:
-        _drop_furniture(one, page_prose)
-    part.parts = [one for one in part.parts if one.parts or one.label == TEXT_LABEL]
+def _drop_furniture(part: Part, page_prose: float, in_article: bool = False) -> None:
+    """Remove what the markup marks as furniture, but for a frame around the whole article, and its own headline."""
+    for inner in part.parts:
+        tag, *words = inner.label.split()
+        if not inner.is_group and (tag in _FURNITURE_TAGS or _FURNITURE_WORDS.intersection(words)):
+            headlines = [one for one in _descendants(inner)[1:] if _tag(one) == "h1"]
+            is_frame = headlines and tag != "header" and _holds(inner, "p") and 2 * _prose(inner, 0) > page_prose
+            is_own_header = in_article and "header" in (tag, *words)
+            if not (is_frame or _holds(inner, "main") or (is_own_header and tag in _HEADINGS)):
+                inner.parts = headlines if is_own_header else []
+        _drop_furniture(inner, page_prose, in_article or tag in ("article", "main"))
+    part.parts = [inner for inner in part.parts if inner.parts or inner.label == TEXT_LABEL]
 
 
 def _children(part: Part) -> Iterator[Part]:
@@ -154,7 +154,8 @@ def _article(root: Part, template_pages: int) -> list[Part]:
     path = max(_paths([root]), key=weight)
     articles = [part for part in path if _tag(part) == "article"]
     sections = [outer for outer, inner in zip(path, path[1:]) if inner.repeated or _tag(inner) == "section"]
-    region = (articles or sections[-1:] or path[-1:])[0]
+    titled = [part for part in articles if _holds(part, "h1")]
+    region = (titled or articles or sections or path)[-1]
     above = path[: [part is region for part in path].index(True)]
     if not above or _holds(region, "h1"):
         return [region]
@@ -164,8 +165,17 @@ def _article(root: Part, template_pages: int) -> list[Part]:
     return [region, *filter(varies, beside), *islice(filter(varies, headlines), 1)]
 
 
+def _is_posting(part: Part) -> bool:
+    """Whether a part looks like reader comments: repeated records that each begin with a short note, such as a name."""
+    if _tag(part) == "article":
+        return not _holds(part, "h1")
+    if not (part.repeated and _tag(part) == "div" and len(part.parts) > 1) or _tag(part.parts[0]) in _HEADINGS | {"p"}:
+        return False
+    return sum(one.n_chars / one.n_instances for one in _descendants(part.parts[0])) < _SHORT_NOTE_CHARS
+
+
 def _content(region: Part, template_pages: int) -> Iterator[int]:
-    """The numbers of a region's blocks, without fixed texts and lists of links. Plain paragraphs always stay."""
+    """The numbers of a region's blocks, without fixed texts, lists of links and comments. Plain paragraphs stay."""
     fixed_pages = template_pages and max(template_pages, region.n_pages // 2)
     pending = [region]
     while pending:
@@ -175,7 +185,7 @@ def _content(region: Part, template_pages: int) -> Iterator[int]:
             yield from (number for one in inside for number in one.blocks)
             continue
         mostly_links = 4 * sum(one.n_link_chars for one in inside) > 3 * sum(one.n_chars for one in inside)
-        may_be_menu = not (part is region or part.is_group or _tag(part) in _HEADINGS or part.label == TEXT_LABEL)
-        if not (mostly_links and may_be_menu) and not _is_template(part, fixed_pages):
+        may_be_foreign = not (part is region or part.is_group or _tag(part) in _HEADINGS or part.label == TEXT_LABEL)
+        if not (may_be_foreign and (mostly_links or _is_posting(part))) and not _is_template(part, fixed_pages):
             yield from part.blocks
             pending += part.parts

@@ -23,6 +23,9 @@ _LAYOUTS = {
     "opaque": """<div class=q1>{menu}</div><div class=zz><p>{legal}</p></div><div class=k><div class=m><h1>{title}</h1>
         {body}<div class=t>Tell a friend about this</div><div class=u>{menu}</div></div>
         <div class=v>{comments}</div></div><div class=w>Page made at {stamp}</div>""",
+    "blog": """<header><h1>Site</h1>{menu}</header><article><header><h1>{title}</h1><p>Posted {stamp}</p></header>
+        <div class=z>{body}</div><div class=y><h3>Readers write</h3>{comments}</div>
+        <footer>{menu}</footer></article>""",
     "tables": """<table><tr><td colspan=2>The same banner<tr><td>{menu}<td><h1>{title}</h1><div>{body}</div>
         <tr><td>{legal}</table>""",
 }
@@ -54,8 +57,8 @@ def _pages(spark, rows):
 
 def test_articles_are_found_in_marked_unmarked_and_mixed_layouts(spark):
     generator, rows, expected = random.Random(2), [], []
-    for page_id in range(160):
-        host = [*_LAYOUTS, "mixed"][page_id % 4]
+    for page_id in range(200):
+        host = [*_LAYOUTS, "mixed"][page_id % 5]
         page, text = _page(generator, generator.choice(list(_LAYOUTS)) if host == "mixed" else host)
         rows.append((page_id, f"https://{host}.example/{page_id}", page))
         expected.append((*rows[-1][:2], text))
