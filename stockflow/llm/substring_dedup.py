@@ -81,7 +81,8 @@ def _shared_passages(texts: DataFrame, window: int, anchor_bytes: int, crowd: in
     columns = "key long, tie long, offset int, first int, n_windows int, anchor long, occurrences int"
     runs = map_slices(texts.select(*_ORIGIN, "data"), find, columns, "data", _ANCHOR_SLICE_BYTES)
     stretch = f"hash(key, tie, offset, first DIV {_HOME_SPAN})"
-    totals = runs.groupBy("anchor").agg(F.expr("sum(occurrences) AS n"), F.expr(f"min({stretch}) AS home"))
+    # A run of periodic text counts twice, since it can repeat within itself.
+    totals = runs.groupBy("anchor").agg(F.expr("sum(least(occurrences, 2)) AS n"), F.expr(f"min({stretch}) AS home"))
     crowded = f"n > {crowd}" if crowd else "false"
     homes = totals.where("n > 1").selectExpr("anchor", f"if({crowded}, anchor | 1, 2L * home) AS home")
 
@@ -109,7 +110,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _is_window_start(texts: Ragged, window: int) -> np.ndarray:
     n_windows = np.maximum(texts.lengths - window + 1, 0)
-    return np.repeat(np.tile([True, False], len(texts)), np.column_stack([n_windows, texts.lengths - n_windows]).ravel())
+    stretches = np.column_stack([n_windows, texts.lengths - n_windows]).ravel()
+    return np.repeat(np.tile([True, False], len(texts)), stretches)
 
 
 def _origins(batch: pa.RecordBatch | pa.Table, texts: Ragged, positions: np.ndarray) -> tuple[list, np.ndarray]:
@@ -140,7 +142,8 @@ def _anchor_runs(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> list:
     origins, firsts = _origins(batch, texts, starts)
     heads = np.flatnonzero(changes(anchors) | changes(firsts // (2 * window)) | (firsts == 0))
     joined = Ragged(lengths, np.append(heads, len(lengths)))
-    return [*(c[heads] for c in (*origins, firsts)), joined.sums(lengths), anchors[heads].view(np.int64), joined.lengths]
+    places = [column[heads] for column in (*origins, firsts)]
+    return [*places, joined.sums(lengths), anchors[heads].view(np.int64), joined.lengths]
 
 
 def _listed_runs(batch: pa.RecordBatch, texts: Ragged) -> list[np.ndarray]:

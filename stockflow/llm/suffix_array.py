@@ -9,7 +9,7 @@ import numpy as np
 from stockflow.llm.arrays import Ragged, changes, eight_bytes_at, offsets_of, ranges
 
 _WAITING = -1
-_MAX_STEP = 1 << 15
+_MIN_STEP, _MAX_STEP = 64, 1 << 15
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -62,8 +62,9 @@ class _Buckets:
         self.bounds = offsets_of(sizes)[::2]
         self.is_smaller_slot = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
         # The bucket of the suffix that starts one symbol earlier, if that is of the given type, and else 0.
-        self.larger_before = np.roll(symbols * ~smaller, 1)
-        self.smaller_before = np.roll(symbols * smaller, 1)
+        compact = symbols.astype(np.min_scalar_type(len(self.bounds)))
+        self.larger_before = np.roll(compact * ~smaller, 1)
+        self.smaller_before = np.roll(compact * smaller, 1)
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         """All suffixes in the order that follows from that of the leftmost-smaller ones."""
@@ -85,24 +86,44 @@ def _scan(order: np.ndarray, free: np.ndarray, bucket_before: np.ndarray) -> Non
     All the suffixes up to the first slot that still waits are final, so they are handled in one step.
     """
     counting = np.arange(_MAX_STEP)
-    at, reach = 0, 64
+    key_type = np.int32 if len(free) <= 1 << 16 else np.int64
+    at, reach = 0, _MIN_STEP
     while at < len(order):
         ready = order[at : at + reach]
         gap = ready.argmin()
         if ready[gap] == _WAITING:
             ready = ready[:gap]
+        reach = min(reach // 2 + len(ready) + _MIN_STEP, _MAX_STEP)
+        if len(ready) < _MIN_STEP:
+            at = _scan_singly(order, free, bucket_before, at)
+            continue
         at += len(ready)
-        reach = min(reach // 2 + 2 * len(ready) + 32, _MAX_STEP)
 
         buckets = bucket_before.take(ready)
-        (keys,) = buckets.nonzero()
-        if len(keys):
-            keys |= buckets.take(keys).astype(np.int64) << 16
+        (turns,) = (buckets > 0).nonzero()
+        if len(turns):
+            keys = buckets.take(turns).astype(key_type, copy=False) * _MAX_STEP
+            keys += turns
             keys.sort()
-            buckets, turn = keys >> 16, counting[: len(keys)]
-            np.add.at(free, buckets, 1)
-            slots = free.take(buckets) + turn - buckets.searchsorted(buckets, "right")
-            order[slots] = ready.take(keys & 0xFFFF) - 1
+            buckets = keys // _MAX_STEP
+            (edges,) = (buckets[1:] != buckets[:-1]).nonzero()
+            edges = np.concatenate([[0], edges + 1, [len(keys)]])
+            filled, sizes = buckets.take(edges[:-1]), edges[1:] - edges[:-1]
+            first_slots = free.take(filled)
+            free[filled] = first_slots + sizes
+            slots = (first_slots - edges[:-1]).repeat(sizes) + counting[: len(keys)]
+            order[slots] = ready.take(keys & (_MAX_STEP - 1)) - 1
+
+
+def _scan_singly(order: np.ndarray, free: np.ndarray, bucket_before: np.ndarray, start: int) -> int:
+    """Scan a few slots one by one, and return where that ended. In periodic text each waits for the one before."""
+    slots, next_free, buckets = map(memoryview, (order, free, bucket_before))
+    end = min(start + 2 * _MIN_STEP, len(order))
+    for at in range(start, end):
+        if bucket := buckets[slots[at]]:
+            slots[next_free[bucket]] = slots[at] - 1
+            next_free[bucket] += 1
+    return end
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
