@@ -2,8 +2,9 @@
 
 The join follows Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection"
 (2008). Each line's tokens are ordered by rarity, and two lines can only be similar if they share one
-of their first few tokens. Length, position and a bitmap then rule out nearly all such meetings
-inside the join, and the rest are verified on the words themselves.
+of their first few tokens. The join key also holds a band of lengths, so lines of very different
+lengths never meet. Length, position and a bitmap then rule out nearly all meetings inside the join,
+and the rest are verified on the words themselves.
 
 Large groups never meet pair by pair. Equal lines are merged beforehand. A line in a crowd of near
 copies first looks for a single match among the crowd's earliest lines, and searches on only if it finds none.
@@ -21,6 +22,7 @@ _SPACED = r"if(contains(text, '\t') OR contains(text, '\r'), replace(replace(tex
 _LINES = rf"split({_SPACED}, '\n')"
 _WORDS = "array_except(split(text, ' '), array(''))"
 
+_BAND_FINENESS = 3
 _CROWD = 4
 _CROWD_HEADS = 256
 _FINE_WORDS = 8
@@ -152,6 +154,25 @@ def _postings(lines: DataFrame, tokens: str = "prefix") -> DataFrame:
     return lines.selectExpr("* EXCEPT (prefix)", f"posexplode_outer({tokens}) AS (position, token)")
 
 
+def _band(size: str) -> str:
+    return f"bigint({_BAND_FINENESS} * ln({size}))"
+
+
+def _in_band(postings: DataFrame) -> DataFrame:
+    """The postings with their `band` as part of their token. Random bytes stand together, which compresses best."""
+    return postings.selectExpr("* EXCEPT (bits, token, band)", "bits", "shiftleft(band, 32) | token AS token")
+
+
+def _partner_postings(lines: DataFrame, least: int) -> DataFrame:
+    """Each line's postings in every band that may hold a seeker. The longer the seeker, the fewer tokens will do."""
+    shortest = f"if(crowded, ({least}L * size + 99) DIV 100, size)"
+    bands = f"sequence({_band(shortest)}, {_band(f'100L * size DIV {least}')})"
+    seeker_size = f"greatest({shortest}, floor(exp(band / {_BAND_FINENESS})))"
+    shared = f"({least}L * (size + {seeker_size}) + {99 + least}) DIV {100 + least}"
+    tokens = f"slice(prefix, 1, int(size - {shared} + 1 + {_spare('size')}))"
+    return _in_band(_postings(lines.selectExpr("*", f"explode({bands}) AS band"), tokens))
+
+
 def _pairs(seekers: DataFrame, partners: DataFrame, condition: str, least: int) -> DataFrame:
     """The pairs of lines whose postings meet the condition and the positional filter often enough."""
     still_to_come = "least(x.size - x.position, y.size - y.position)"
@@ -170,8 +191,8 @@ def _candidate_pairs(firsts: DataFrame, crowded: DataFrame, least: int) -> DataF
     flagged = firsts.select("line", "size", "bits", "half_bits", "prefix").join(
         crowded.selectExpr("line", "true AS crowded"), "line", "left"
     )
-    seekers = _postings(flagged.where("crowded IS NULL"))
-    partners = _postings(flagged, f"if(crowded, prefix, slice(prefix, 1, {_prefix_length(2 * least, 100 + least)}))")
+    seekers = _in_band(_postings(flagged.where("crowded IS NULL").withColumn("band", F.expr(_band("size")))))
+    partners = _partner_postings(flagged, least)
     flipped, half_flipped = "x.bits ^ y.bits", "x.half_bits ^ y.half_bits"
     apart = f"coalesce(bit_count({half_flipped}) + bit_count({flipped} ^ {half_flipped}), bit_count({flipped}))"
     one_way = "(x.size > y.size OR y.crowded OR x.size = y.size AND x.line > y.line)"

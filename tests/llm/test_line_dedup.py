@@ -33,6 +33,19 @@ def test_the_threshold_is_inclusive_and_removed_lines_still_count(spark):
     assert_same_rows(kept.collect(), [(1, "a b c d\n"), (3, " \nx y z"), (4, "x y z w"), (5, None), (6, " ")])
 
 
+def test_lines_at_the_limit_of_the_length_filter_meet_at_every_length(spark):
+    rows, expected = [], []
+    for size in range(4, 260):
+        for beyond in (0, 1):
+            words = [f"{size}-{beyond}-{n}" for n in range(size + size // 4 + beyond)]
+            pair = [" ".join(words[:size]), " ".join(words)][:: 1 if size % 2 else -1]
+            expected += [len(rows), len(rows) + 1][: 1 + beyond]
+            rows += list(enumerate(pair, len(rows)))
+
+    kept = remove_similar_lines(frame(spark, rows), drop_emptied=True)
+    assert sorted(row.doc_id for row in kept.collect()) == expected
+
+
 def test_a_crowd_of_near_copies_needs_few_pairs_and_no_python(spark, stored_steps, tmp_path):
     generator = random.Random(3)
     line = prose(generator, 120)
