@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.documents import IDENTITY, join_few, keyed, percent, with_text
 from stockflow.llm.runtime import store, working_space
 from stockflow.operators.joins import join_hot_keys
+from stockflow.session import default_settings
 
 _PLACE = [*IDENTITY, "line_no"]
 _SPACED = r"if(contains(text, '\t') OR contains(text, '\r'), replace(replace(text, '\t', ' '), '\r', ' '), text)"
@@ -29,6 +30,9 @@ _FINE_WORDS = 8
 _LONG_LINE = 64
 _OUTGROWS_BITS = 96
 
+# Spark's fast aggregation map holds 65,536 keys by default, far fewer than a task has word slots.
+_ROOMY_AGGREGATES = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+
 _SHORTER, _TOTAL = "least(x.size, y.size)", "(x.size + y.size)"
 
 
@@ -83,10 +87,12 @@ def _token_table(docs: DataFrame, rarity_bits: int) -> Column:
     """
     words = docs.selectExpr(f"explode({_LINES}) AS text").selectExpr("explode(split(text, ' ')) AS word")
     n_slots = 1 << rarity_bits
-    slots = words.selectExpr(f"xxhash64(word) & {n_slots - 1} AS slot").union(docs.sparkSession.range(n_slots))
-    entries = slots.groupBy("slot").agg(F.expr("shiftleft(slot, 7) + least(ceil(2.5 * log2(count(*))), 127) AS entry"))
+    counts = words.groupBy(F.expr(f"xxhash64(word) & {n_slots - 1} AS slot")).count()
+    slots = docs.sparkSession.range(n_slots).toDF("slot").join(counts.hint("shuffle_hash"), "slot", "left")
+    entries = slots.selectExpr("shiftleft(slot, 7) + least(ceil(2.5 * log2(coalesce(count, 0) + 1)), 127) AS entry")
     tokens = "transform(sort_array(collect_list(entry)), entry -> int(shiftleft(entry & 127, 24) | (entry >> 7)))"
-    return store(entries.agg(F.expr(f"{tokens} AS tokens")), "tokens").scalar()
+    with default_settings(docs.sparkSession, _ROOMY_AGGREGATES):
+        return store(entries.agg(F.expr(f"{tokens} AS tokens")), "tokens").scalar()
 
 
 def _spare(size: str) -> str:
