@@ -56,8 +56,8 @@ def remove_similar_lines(
     least = percent(threshold)
     docs = keyed(docs)
     with working_space() as keep:
-        sketches = _sketches(docs, _token_table(docs, rarity_bits), rarity_bits, least)
-        firsts = store(_first_of_equal_lines(sketches), "lines")
+        with default_settings(docs.sparkSession, _ROOMY_AGGREGATES):
+            firsts = store(_sketches(_distinct_lines(docs), rarity_bits, least), "lines")
         crowded = store(_crowded_lines(firsts), "crowds")
         pairs = store(_candidate_pairs(firsts, crowded, least), "pairs")
         needed = pairs.selectExpr("explode(array(a, b)) AS line").union(crowded.select("line"))
@@ -80,19 +80,28 @@ def remove_similar_lines(
     return with_text(rows, F.expr(rf"array_join(transform(sort_array(concat(kept, {blank})), i -> lines[i]), '\n')"))
 
 
-def _token_table(docs: DataFrame, rarity_bits: int) -> Column:
-    """An array with the token of each slot: the slot under the logarithm of its count, so that rare ones sort first.
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """The earliest place of each distinct line with a word, and `hashes`, one for each of its distinct words.
 
-    Words that share a slot look alike to the filters, which can only let more pairs through.
+    Counting and sketching both read the shuffle of this step, so the corpus is split into words only once.
     """
-    words = docs.selectExpr(f"explode({_LINES}) AS text").selectExpr("explode(split(text, ' ')) AS word")
+    lines = docs.selectExpr(*IDENTITY, f"posexplode({_LINES}) AS (line_no, text)")
+    lines = lines.selectExpr(
+        "xxhash64(text) AS high", "xxhash64(1, text) AS low", *_PLACE, f"transform({_WORDS}, w -> hash(w)) AS hashes"
+    )
+    # The generator keeps the optimiser from moving the split into the aggregate, which would sort whole texts.
+    lines = lines.selectExpr("* EXCEPT (hashes)", "explode(array(hashes)) AS hashes")
+    firsts = lines.groupBy("high", "low").agg(F.min(F.struct(*_PLACE, "hashes")).alias("first"))
+    return firsts.selectExpr("inline(array(first))").where("size(hashes) > 0")
+
+
+def _rarity_table(lines: DataFrame, rarity_bits: int) -> Column:
+    """An array with the logarithm of each hash slot's number of lines in the top byte, so that rare ones sort first."""
     n_slots = 1 << rarity_bits
-    counts = words.groupBy(F.expr(f"xxhash64(word) & {n_slots - 1} AS slot")).count()
-    slots = docs.sparkSession.range(n_slots).toDF("slot").join(counts.hint("shuffle_hash"), "slot", "left")
+    counts = lines.selectExpr("explode(hashes) AS word").groupBy(F.expr(f"word & {n_slots - 1}L AS slot")).count()
+    slots = lines.sparkSession.range(n_slots).toDF("slot").join(counts.hint("shuffle_hash"), "slot", "left")
     entries = slots.selectExpr("shiftleft(slot, 7) + least(ceil(2.5 * log2(coalesce(count, 0) + 1)), 127) AS entry")
-    tokens = "transform(sort_array(collect_list(entry)), entry -> int(shiftleft(entry & 127, 24) | (entry >> 7)))"
-    with default_settings(docs.sparkSession, _ROOMY_AGGREGATES):
-        return store(entries.agg(F.expr(f"{tokens} AS tokens")), "tokens").scalar()
+    return entries.selectExpr("transform(sort_array(collect_list(entry)), e -> int(shiftleft(e & 127, 24)))").scalar()
 
 
 def _spare(size: str) -> str:
@@ -105,21 +114,19 @@ def _prefix_length(numerator: int, denominator: int) -> str:
     return f"int(size - ({numerator}L * size + {denominator - 1}) DIV {denominator} + 1 + {_spare('size')})"
 
 
-def _sketches(docs: DataFrame, token_table: Column, rarity_bits: int, least: int) -> DataFrame:
-    """What the join needs to know of each line.
+def _sketches(lines: DataFrame, rarity_bits: int, least: int) -> DataFrame:
+    """What the join needs to know of each line, numbered as `line`. The numbers hold once the rows are stored.
 
-    In `bits`, each token flips one bit, so two lines differ in at least as many tokens as bits. Long lines also
-    have `half_bits`, the same for half of the tokens. `marks` are runs of tokens that near copies tend to share.
+    A token is a word's rarity above 24 bits of its hash. Words with one token look alike to the filters, which can
+    only let more pairs through. In `bits`, each token flips one bit, so two lines differ in at least as many tokens
+    as bits. Long lines also have `half_bits`, the same for half of the tokens. `marks` are runs of tokens that near
+    copies tend to share.
     """
-    lines = docs.selectExpr(*IDENTITY, f"posexplode({_LINES}) AS (line_no, text)")
-    hashes = "array_remove(array_distinct(transform(split(text, ' '), word -> xxhash64(word))), xxhash64(''))"
-    lines = lines.selectExpr(*_PLACE, "xxhash64(text) AS fingerprint", f"{hashes} AS hashes")
-    # A lambda may not hold a subquery, so the optimiser has to move it there. Without this generator in between,
-    # it would merge the table into the projection above instead, which would copy it for every line.
-    lines = lines.selectExpr(*_PLACE, "fingerprint", "explode(array(hashes)) AS hashes")
-    tokens = f"sort_array(transform(hashes, word -> coalesce(token_of[word & {(1 << rarity_bits) - 1}], 0)))"
-    ranked = lines.withColumn("token_of", token_table)
-    ranked = ranked.selectExpr(*_PLACE, "fingerprint", "size(hashes) AS size", f"{tokens} AS tokens")
+    # A lambda may not hold a subquery, so the table enters as a column, and the optimiser moves it there.
+    ranked = lines.withColumn("token_of", _rarity_table(lines, rarity_bits))
+    token = f"coalesce(token_of[word & {(1 << rarity_bits) - 1}], 0) | (word >>> 8)"
+    tokens = f"sort_array(transform(hashes, word -> {token}))"
+    ranked = ranked.selectExpr(*_PLACE, "size(hashes) AS size", f"{tokens} AS tokens")
     flips = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, token))"
     marks = ", ".join(f"xxhash64(slice(tokens, int(size DIV {part}) + 1, 3))" for part in (6, 3))
     return ranked.selectExpr(
@@ -128,16 +135,10 @@ def _sketches(docs: DataFrame, token_table: Column, rarity_bits: int, least: int
         f"if(size >= {_OUTGROWS_BITS}, {flips.format(bit='bigint(getbit(token, 6))')}, NULL) AS half_bits",
         f"slice(tokens, 1, {_prefix_length(least, 100)}) AS prefix",
         f"array({marks}) AS marks",
+        "monotonically_increasing_id() AS line",
     )
 
 
-def _first_of_equal_lines(sketches: DataFrame) -> DataFrame:
-    """The earliest of each distinct line with a word, numbered as `line`. The numbers hold once the rows are stored."""
-    first = F.min(F.struct(*_PLACE, "size", "half_bits", "prefix", "marks")).alias("first")
-    firsts = sketches.groupBy("fingerprint", "bits").agg(first).select("bits", "first.*")
-    return firsts.where("size > 0").withColumn("line", F.monotonically_increasing_id())
-
-
 def _crowded_lines(firsts: DataFrame) -> DataFrame:
     """The lines that share a mark with several others."""
     marked = firsts.selectExpr("line", "size", "prefix", "explode(array_distinct(marks)) AS mark")

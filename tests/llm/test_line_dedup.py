@@ -60,6 +60,25 @@ def test_a_crowd_of_near_copies_needs_few_pairs_and_no_python(spark, stored_step
     assert "AS token_of" not in plans, "the table of tokens is copied into every row"
 
 
+def test_counting_and_sketching_share_one_scan(docs, stored_steps, configure):
+    # Without adaptive execution, a plan shows its reused shuffles before it runs.
+    configure({"spark.sql.adaptive.enabled": "false"})
+    remove_similar_lines(docs)
+
+    (plan,) = [plan for purpose, plan, _ in stored_steps if purpose == "lines"]
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+
+
+def test_words_with_one_hash_stay_different_words(spark):
+    words = spark.range(400_000).selectExpr("md5(string(id)) AS word")
+    clashes = "SELECT min(word), max(word) FROM {words} GROUP BY hash(word) HAVING count(*) > 1"
+    one, other = spark.sql(clashes, words=words).first()
+    rows = [(1, f"{one} x"), (2, f"{other} x"), (3, f"{one} {other} c d"), (4, f"{one} {other} c d e")]
+
+    kept = remove_similar_lines(frame(spark, rows), drop_emptied=True).select("doc_id", "text")
+    assert_same_rows(kept.collect(), rows[:3])
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert remove_similar_lines(no_docs).collect() == []
 
