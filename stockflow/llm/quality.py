@@ -4,6 +4,9 @@ The classifier is a logistic regression on the relative frequencies of hashed wo
 character n-grams. It is fitted on a bounded sample of labelled documents, and its scores are turned
 into probabilities on a part of them that the fit has not seen (Platt, "Probabilistic outputs for
 support vector machines", 1999). Scoring reads every whole text once and shuffles nothing.
+
+A few insults hardly move the frequencies of a well-written text. So where the labels also mark toxic
+documents, a second regression is fitted and calibrated, on which hashed words and stems a text has at all.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 MIN_PROBABILITY = 0.5
+MAX_TOXICITY = 0.5
 
 _SYMBOLS = b"#*$%&|<>"
 _NOT_A_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -37,16 +42,36 @@ _PENALTY = 1e-6
 _CALIBRATION_FOLDS = 5
 _BLOCK_ROWS = 128
 
+_SPACE = ord(" ")
+_FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
+_STEM_BYTES = 5
+_PRESENCE_PENALTY = 1e-4
+_MIN_TOXIC_ROWS = 4
+_MIN_TOXIC_SHARE = 0.9
+
 # Some rows of a sparse matrix: the columns of their entries, and the entries' values.
 _Block = tuple[Ragged, np.ndarray]
 
 
+@dataclass(frozen=True)
+class ToxicWords:
+    """Word hashes, and the weights and bias that turn their presence into calibrated log odds of a toxic text."""
+
+    hashes: np.ndarray
+    weights: np.ndarray
+    bias: float
+
+    def log_odds(self, words: Ragged) -> np.ndarray:
+        return _products([_presence(words, self.hashes)], self.weights) + self.bias
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights and a bias that give the calibrated log odds that a text is good."""
+    """Weights and a bias that give the calibrated log odds that a text is good, and the words that make it toxic."""
 
     weights: np.ndarray
     bias: float
+    toxic_words: ToxicWords
 
     def probabilities(self, texts: Ragged, words: Ragged) -> np.ndarray:
         log_odds = np.full(len(texts), self.bias)
@@ -61,54 +86,65 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 4000
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Null ids and labels, and ids whose labels
     disagree, are left out, and repeated rows count once. Unless both kinds of document are left, there is nothing
     to learn: the model then gives every text a probability of one half, which rejects none.
+
+    An optional column `toxic`, 1 or 0, is learnt from the same documents under the same rules. Without it, or
+    without both kinds, every text has a toxicity of zero.
     """
+    toxic = "if(toxic IN (0, 1), int(toxic), NULL)" if "toxic" in labels.columns else "int(NULL)"
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy(F.expr("bigint(doc_id) AS doc_id"))
-    known = known.agg(F.expr("avg(int(quality)) AS good")).where("good IN (0, 1)")
+    known = known.agg(F.expr("avg(int(quality)) AS good"), F.expr(f"avg({toxic}) AS toxic")).where("good IN (0, 1)")
     docs = keyed(docs).select("doc_id", *IDENTITY, "text")
     with working_space():
         present = known.join(docs.select("doc_id").distinct(), "doc_id")
         chosen = store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "quality-labels")
         sample = docs.join(F.broadcast(chosen), "doc_id").distinct()
-        columns = "key long, tie long, good double, features array<smallint>, shares array<float>"
-        vectors = store(map_slices(sample, _feature_vectors, columns), "quality-features")
+        features = "words array<long>, features array<smallint>, shares array<float>"
+        vectors = map_slices(sample, _feature_vectors, f"key long, tie long, good double, toxic double, {features}")
+        vectors = store(vectors.withColumn("words", F.array_distinct("words")), "quality-features")
         # Several texts can share a labelled id, so the bound is applied to the rows as well.
         bounded = F.broadcast(vectors.select(*IDENTITY).orderBy(F.xxhash64(*IDENTITY)).limit(max_rows))
         table = vectors.join(bounded, IDENTITY).orderBy("good", "tie", "key").toArrow()
-    return _fit(table)
+    return QualityModel(*_fit_quality(table), _fit_toxic_words(table))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
-    """Per row: `doc_id`, five measures, `base_failed`, the model's `probability`, and whether the row is `kept`.
+def score_quality(
+    docs: DataFrame, model: QualityModel, min_probability: float = MIN_PROBABILITY, max_toxicity: float = MAX_TOXICITY
+) -> DataFrame:
+    """Per row: `doc_id`, five measures, `base_failed`, `kept`, and the model's `probability` and `toxicity`.
 
     Words are separated by ASCII white space. The measures are `n_words`; `word_chars`, their code points;
     `n_symbols`, the characters of `#*$%&|<>`; `n_dup_lines`, the lines with a word that equal an earlier line; and
     `n_repeat_words`, the words in runs of eight that the text has twice or more. The base rules fail a text of
-    under 20 words, or with over 30% repeated words. Any other is kept if its probability reaches the threshold.
+    under 20 words, or with over 30% repeated words. Any other is kept if its probability of being good reaches
+    `min_probability`, and that of being toxic does not exceed `max_toxicity`.
 
     Null and empty texts have no words and fail. Long texts are read whole. Each row is judged by its text alone, so
     null ids, equal ids and repeated rows pass through. Other columns are ignored.
     """
-    judged = _judged(docs, model, min_probability)
-    return judged.select("doc_id", *_MEASURES, "base_failed", "kept", "probability")
+    judged = _judged(docs, model, min_probability, max_toxicity)
+    return judged.select("doc_id", *_MEASURES, "base_failed", "kept", "probability", "toxicity")
 
 
-def keep_good_documents(docs: DataFrame, model: QualityModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, model: QualityModel, min_probability: float = MIN_PROBABILITY, max_toxicity: float = MAX_TOXICITY
+) -> DataFrame:
     """The rows that `score_quality` keeps, repeats included, with all their columns whatever their names."""
-    return _judged(docs, model, min_probability).where("kept").select("row.*")
+    return _judged(docs, model, min_probability, max_toxicity).where("kept").select("row.*")
 
 
-def _judged(docs: DataFrame, model: QualityModel, min_probability: float) -> DataFrame:
+def _judged(docs: DataFrame, model: QualityModel, min_probability: float, max_toxicity: float) -> DataFrame:
     scored = keyed(docs).select("doc_id", "row", _assessment(docs, model).alias("score"))
     scored = scored.select("doc_id", "row", "score.*")
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    return scored.withColumns({"base_failed": failed, "kept": ~failed & (F.col("probability") >= min_probability)})
+    approved = (F.col("probability") >= min_probability) & (F.col("toxicity") <= max_toxicity)
+    return scored.withColumns({"base_failed": failed, "kept": ~failed & approved})
 
 
 def _assessment(docs: DataFrame, model: QualityModel) -> Column:
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf(", ".join([*(f"{name} long" for name in _MEASURES), "probability double"]))
+    @F.arrow_udf(", ".join([*(f"{name} long" for name in _MEASURES), "probability double", "toxicity double"]))
     def assess(texts: pa.Array) -> pa.Array:
         parts = slices(pa.record_batch({"text": texts}), "text")
         return pa.concat_arrays([_assess(part["text"], shared.value) for part in parts])
@@ -121,7 +157,8 @@ def _assess(column: pa.Array, model: QualityModel) -> pa.StructArray:
     words = word_hashes(texts)
     counts = np.array([_character_and_line_counts(text) for text in texts.as_binary().to_pylist()], np.int64)
     figures = [words.lengths, *counts.T, _repeated_words(words), model.probabilities(texts, words)]
-    return pa.StructArray.from_arrays(figures, [*_MEASURES, "probability"])
+    toxicity = _sigmoid(model.toxic_words.log_odds(_words_and_stems(texts)))
+    return pa.StructArray.from_arrays([*figures, toxicity], [*_MEASURES, "probability", "toxicity"])
 
 
 def _character_and_line_counts(text: bytes) -> tuple[int, int, int]:
@@ -168,8 +205,35 @@ def _ngram_slots(texts: Ragged, words: Ragged) -> Iterator[Ragged]:
         yield Ragged((hashes >> (64 - _SLOT_BITS)).view(np.int64), characters.offsets)
 
 
+def _words_and_stems(texts: Ragged) -> Ragged:
+    """The hashes of each text's words, and of their first bytes, which the inflected forms of a word share.
+
+    A to Z are lowered, and all ASCII characters other than letters and digits separate words.
+    """
+    folded = np.frombuffer(texts.values.tobytes().translate(_FOLDING), np.uint8)
+    in_word = folded != _SPACE
+    continues = in_word & np.roll(in_word, 1)
+    continues[texts.offsets[:-1][texts.lengths > 0]] = False
+    in_ending = np.logical_and.reduce([np.roll(continues, step) for step in range(_STEM_BYTES)])
+    words = word_hashes(Ragged(folded, texts.offsets))
+    stems = word_hashes(Ragged(np.where(in_ending, _SPACE, folded), texts.offsets))
+    return Ragged(np.column_stack([words.values, ~stems.values]).ravel().view(np.int64), 2 * words.offsets)
+
+
+def _presence(words: Ragged, known: np.ndarray) -> _Block:
+    """A column for each of the known hashes, which is 1 in the rows that have it.
+
+    A last column grows with their number, so that a word too rare to earn a weight shares in that of the others.
+    """
+    columns = pc.index_in(words.values, pa.array(known)).fill_null(-1).to_numpy()
+    cells = np.unique((words.spread(np.arange(len(words)) * len(known)) + columns)[columns >= 0])
+    offsets = np.searchsorted(cells, np.arange(len(words) + 1) * len(known))
+    rows = Ragged(np.insert(cells % len(known), offsets[1:], len(known)), offsets + np.arange(len(offsets)))
+    return rows, np.insert(np.ones(len(cells)), offsets[1:], np.log1p(np.diff(offsets)))
+
+
 def _feature_vectors(batch: pa.RecordBatch) -> list:
-    """Each text's features, and the share that each has among the text's n-grams of its kind."""
+    """Each text's words and stems, its features, and the share that each has among the text's n-grams of its kind."""
     texts = Ragged.of_texts(batch["text"])
     kinds = list(_ngram_slots(texts, word_hashes(texts)))
     rows = np.arange(len(texts))
@@ -178,30 +242,62 @@ def _feature_vectors(batch: pa.RecordBatch) -> list:
     shares = counts / np.column_stack([slots.lengths for slots in kinds]).ravel()[cells >> _SLOT_BITS]
     offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * _N_FEATURES)
     vectors = ((cells % _N_FEATURES).astype(np.uint16).view(np.int16), shares.astype(np.float32))
-    return [batch["key"], batch["tie"], batch["good"], *(Ragged(part, offsets).as_lists() for part in vectors)]
+    lists = [_words_and_stems(texts), *(Ragged(part, offsets) for part in vectors)]
+    return [batch["key"], batch["tie"], batch["good"], batch["toxic"], *(column.as_lists() for column in lists)]
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def _fit(sample: pa.Table) -> QualityModel:
+def _fit_quality(sample: pa.Table) -> tuple[np.ndarray, float]:
     """Fit on four fifths of a sample that is sorted by label, and calibrate on the rest if that has both labels."""
     good = sample["good"].to_numpy()
     n_rarer = min(good.sum(), (1 - good).sum())
     if not n_rarer:
-        return QualityModel(np.zeros(_N_FEATURES), 0.0)
+        return np.zeros(_N_FEATURES), 0.0
     blocks = [_block(rows) for rows in sample.to_batches(_BLOCK_ROWS)]
     held_out = (np.arange(len(good)) % _CALIBRATION_FOLDS == 0) & (n_rarer >= _CALIBRATION_FOLDS)
     weights, bias = _logistic_regression(blocks, good, ~held_out, _N_FEATURES, _PENALTY)
     if not held_out.any():
-        return QualityModel(weights, bias)
+        return weights, bias
+    slope, shift = _calibration(_products(blocks, weights)[held_out] + bias, good[held_out])
+    return slope * weights, slope * bias + shift
+
 
-    n_good, n_bad = good[held_out].sum(), (1 - good[held_out]).sum()
-    targets = np.where(good == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    scores = (Ragged(np.zeros(len(good), np.intp), np.arange(len(good) + 1)), _products(blocks, weights) + bias)
-    (slope,), shift = _logistic_regression([scores], targets, held_out, 1, 0.0)
-    return QualityModel(slope * weights, slope * bias + shift)
+def _fit_toxic_words(sample: pa.Table) -> ToxicWords:
+    """Weigh only the words that several toxic rows have and hardly any others, so that length alone is no sign.
+
+    Toxic rows are too few to set any aside. So all are fitted, and calibration scores each fold by the others' fit.
+    """
+    sample = sample.select(["toxic", "words"]).filter(pc.field("toxic").isin([0.0, 1.0])).sort_by("toxic")
+    toxic = sample["toxic"].to_numpy()
+    if not 0 < toxic.sum() < len(toxic):
+        return ToxicWords(np.zeros(0, np.int64), np.zeros(1), -np.inf)
+    words = Ragged.of_lists(sample["words"].combine_chunks())
+    numbered = pa.array(words.values).dictionary_encode()
+    hashes, numbers = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+
+    def fit(counted: np.ndarray) -> ToxicWords:
+        n_rows, n_toxic = (np.bincount(numbers, words.spread(rows)) for rows in (counted, counted * toxic))
+        known = hashes[(n_toxic >= _MIN_TOXIC_ROWS) & (n_toxic >= _MIN_TOXIC_SHARE * n_rows)]
+        blocks = [_presence(words, known)]
+        return ToxicWords(known, *_logistic_regression(blocks, toxic, counted, len(known) + 1, _PRESENCE_PENALTY))
+
+    folds = np.arange(len(toxic)) % _CALIBRATION_FOLDS
+    unseen = np.choose(folds, [fit(folds != fold).log_odds(words) for fold in range(_CALIBRATION_FOLDS)])
+    slope, shift = _calibration(unseen, toxic)
+    model = fit(np.ones(len(toxic), bool))
+    return ToxicWords(model.hashes, slope * model.weights, slope * model.bias + shift)
+
+
+def _calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The slope and shift that turn the scores of unseen rows into the log odds of their labels."""
+    n_ones, n_zeros = labels.sum(), (1 - labels).sum()
+    targets = np.where(labels == 1, (n_ones + 1) / (n_ones + 2), 1 / (n_zeros + 2))
+    column = (Ragged(np.zeros(len(labels), np.intp), np.arange(len(labels) + 1)), scores)
+    (slope,), shift = _logistic_regression([column], targets, np.ones(len(labels), bool), 1, 0.0)
+    return slope, shift
 
 
 def _block(rows: pa.RecordBatch) -> _Block:

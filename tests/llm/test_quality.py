@@ -45,7 +45,7 @@ def test_the_classifier_rejects_what_the_base_rules_let_through(spark, model):
 
 def test_held_out_documents_are_judged_rightly_and_probabilities_are_calibrated(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
-    model = train_quality_model(docs, labels.where("doc_id % 2 = 0"), max_rows=1000)
+    model = train_quality_model(docs, labels.drop("toxic").where("doc_id % 2 = 0"), max_rows=1000)
     held_out = labels.where("doc_id % 2 = 1")
     scored = score_quality(docs.join(held_out, "doc_id"), model).join(held_out, "doc_id").where("NOT base_failed")
     kept, probability, good = np.array(scored.select("kept", "probability", "quality").collect(), float).T
@@ -54,6 +54,31 @@ def test_held_out_documents_are_judged_rightly_and_probabilities_are_calibrated(
     assert abs(probability.mean() - good.mean()) < 0.02 and np.mean((probability - good) ** 2) < 0.01
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, large_dir):
+    docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    model = train_quality_model(docs, labels.where("doc_id % 4 > 0"))
+    held_out = labels.where("doc_id % 4 = 0 AND quality = 1")
+    scored = score_quality(docs.join(held_out, "doc_id"), model).join(held_out, "doc_id").where("NOT base_failed")
+    kept, toxicity, toxic = np.array(scored.select("kept", "toxicity", "toxic").collect(), float).T
+
+    assert kept[toxic == 0].mean() > 0.99 and kept[toxic == 1].mean() < 0.1
+    assert abs(toxicity.mean() - toxic.mean()) < 0.02
+
+
+def test_one_insult_rejects_a_text_of_any_length(spark):
+    generator = random.Random(7)
+    # The insult is made up for the test.
+    rows = [(doc_id, prose(generator, 40) + " blorf" * (doc_id % 4 == 0)) for doc_id in range(200)]
+    labels = [(doc_id, 1, int(doc_id % 4 == 0)) for doc_id in range(201)] + [(1, 1, 1), (2, 1, None), (201, 1, None)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    model = train_quality_model(frame(spark, [*rows, (200, None), (201, "")]), labels)
+    long = " ".join(f"{prose(generator, 3)} {number}" for number in range(5000))
+    docs = frame(spark, [(1, long), (2, f"{long} Blorf!"), (3, f"blorf, {prose(generator, 30)}"), (4, None), (5, "")])
+
+    assert [row.doc_id for row in keep_good_documents(docs, model).collect()] == [1]
+    assert sorted(row.doc_id for row in keep_good_documents(docs, model, max_toxicity=1).collect()) == [1, 2, 3]
+
+
 def test_without_both_labels_only_the_base_rules_reject(spark, docs, no_docs):
     model = train_quality_model(no_docs, _labels(spark, []))
     assert score_quality(docs, model).where("kept = base_failed").isEmpty()
