@@ -270,24 +270,32 @@ def _fit_toxic_words(sample: pa.Table) -> ToxicWords:
 
     Toxic rows are too few to set any aside. So all are fitted, and calibration scores each fold by the others' fit.
     """
-    sample = sample.select(["toxic", "words"]).filter(pc.field("toxic").isin([0.0, 1.0])).sort_by("toxic")
-    toxic = sample["toxic"].to_numpy()
-    if not 0 < toxic.sum() < len(toxic):
+    labels = sample["toxic"].to_numpy()
+    labelled, toxic = np.isin(labels, (0, 1)), (labels == 1).astype(float)
+    if not 0 < toxic.sum() < labelled.sum():
         return ToxicWords(np.zeros(0, np.int64), np.zeros(1), -np.inf)
-    words = Ragged.of_lists(sample["words"].combine_chunks())
-    numbered = pa.array(words.values).dictionary_encode()
-    hashes, numbers = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+    parts = [Ragged.of_lists(rows["words"]) for rows in sample.to_batches(_BLOCK_ROWS)]
+    hashes, counts = np.unique(pc.list_flatten(sample["words"].filter(labels == 1)).to_numpy(), return_counts=True)
+    hashes = hashes[counts >= _MIN_TOXIC_ROWS]
+
+    def rows_per_hash(counted: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(hashes) + 1)
+        for words, rows in zip(parts, np.split(counted, np.cumsum([len(words) for words in parts]))):
+            numbers = pc.index_in(words.values, pa.array(hashes)).fill_null(len(hashes)).to_numpy()
+            totals += np.bincount(numbers, words.spread(rows), len(totals))
+        return totals[:-1]
 
     def fit(counted: np.ndarray) -> ToxicWords:
-        n_rows, n_toxic = (np.bincount(numbers, words.spread(rows)) for rows in (counted, counted * toxic))
+        n_rows, n_toxic = rows_per_hash(counted), rows_per_hash(counted * toxic)
         known = hashes[(n_toxic >= _MIN_TOXIC_ROWS) & (n_toxic >= _MIN_TOXIC_SHARE * n_rows)]
-        blocks = [_presence(words, known)]
+        blocks = [_presence(words, known) for words in parts]
         return ToxicWords(known, *_logistic_regression(blocks, toxic, counted, len(known) + 1, _PRESENCE_PENALTY))
 
-    folds = np.arange(len(toxic)) % _CALIBRATION_FOLDS
-    unseen = np.choose(folds, [fit(folds != fold).log_odds(words) for fold in range(_CALIBRATION_FOLDS)])
-    slope, shift = _calibration(unseen, toxic)
-    model = fit(np.ones(len(toxic), bool))
+    folds = np.argsort(np.lexsort((toxic, ~labelled))) % _CALIBRATION_FOLDS
+    models = [fit(labelled & (folds != fold)) for fold in range(_CALIBRATION_FOLDS)]
+    unseen = np.choose(folds, [np.concatenate([model.log_odds(words) for words in parts]) for model in models])
+    slope, shift = _calibration(unseen[labelled], toxic[labelled])
+    model = fit(labelled)
     return ToxicWords(model.hashes, slope * model.weights, slope * model.bias + shift)
 
 
