@@ -15,8 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.runtime import map_slices, store
-from stockflow.llm.wrappers import TEXT_LABEL, Part, align, host_of, infer_wrappers, page_expression
+from stockflow.llm.runtime import map_slices
+from stockflow.llm.wrappers import (
+    TEXT_LABEL,
+    Part,
+    adopt_counts,
+    align,
+    descendants,
+    infer_wrappers,
+    page_expression,
+    parsed_wrapper,
+    with_wrappers,
+)
 
 MIN_TEMPLATE_PAGES = 3
 
@@ -45,25 +55,23 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     ids, and repeated rows, each give their own result. Other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    wrappers = store(infer_wrappers(pages), "wrappers") if wrappers is None else wrappers.select("host", "wrapper")
-    paired = pages.withColumn("host", host_of(F.col("url"))).join(wrappers, "host", "left")
-    return map_slices(paired.drop("host"), _extract_batch, "page_id long, url string, text string", "html")
+    paired = with_wrappers(pages, infer_wrappers(pages) if wrappers is None else wrappers)
+    return map_slices(paired, _extract_batch, "page_id long, url string, text string", "html")
 
 
 def _extract_batch(batch: pa.RecordBatch) -> list:
-    rows = zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())
-    texts = [main_text(page or "", _parsed(wrapper) if wrapper else None) for page, wrapper in rows]
+    texts = []
+    for page, wrapper, found in zip(*(batch[name].to_pylist() for name in ("html", "wrapper", "counts"))):
+        counts = found and {one["key"]: json.loads(one["figures"]) for one in found}
+        texts.append(main_text(page or "", parsed_wrapper(wrapper) if wrapper else None, counts))
     return [batch["page_id"], batch["url"], texts]
 
 
-@functools.lru_cache(maxsize=256)
-def _parsed(wrapper: str) -> Part:
-    return Part.from_list(json.loads(wrapper))
-
-
-def main_text(page: str, wrapper: Part | None = None) -> str:
+def main_text(page: str, wrapper: Part | None = None, counts: dict[int, list[int]] | None = None) -> str:
     root, blocks = page_expression(page)
-    if wrapper:
+    if counts:
+        adopt_counts(root, wrapper, counts)
+    elif wrapper:
         _adopt(root, wrapper)
     _drop_furniture(root, _prose(root, 0))
     template_pages = max(MIN_TEMPLATE_PAGES, root.n_pages // 10)
@@ -90,26 +98,18 @@ def _tag(part: Part) -> str:
     return part.label.partition(" ")[0]
 
 
-def _descendants(part: Part) -> list[Part]:
-    """The part and all parts inside it, outer ones first."""
-    found = [part]
-    for one in found:
-        found += one.parts
-    return found
-
-
 def _is_template(text: Part, template_pages: int) -> bool:
     return text.literal is not None and 0 < template_pages <= text.n_pages
 
 
 def _prose(part: Part, template_pages: int) -> float:
     """How many characters outside links the slots inside a part hold on an average page."""
-    texts = (one for one in _descendants(part) if one.n_chars and not _is_template(one, template_pages))
+    texts = (one for one in descendants(part) if one.n_chars and not _is_template(one, template_pages))
     return sum((text.n_chars - text.n_link_chars) / text.n_pages for text in texts)
 
 
 def _holds(part: Part, tag: str) -> bool:
-    return any(_tag(one) == tag for one in _descendants(part))
+    return any(_tag(one) == tag for one in descendants(part))
 
 
 def _drop_furniture(part: Part, page_prose: float, in_article: bool = False) -> None:
@@ -117,7 +117,7 @@ def _drop_furniture(part: Part, page_prose: float, in_article: bool = False) ->
     for inner in part.parts:
         tag, *words = inner.label.split()
         if not inner.is_group and (tag in _FURNITURE_TAGS or _FURNITURE_WORDS.intersection(words)):
-            headlines = [one for one in _descendants(inner)[1:] if _tag(one) == "h1"]
+            headlines = [one for one in descendants(inner)[1:] if _tag(one) == "h1"]
             is_frame = headlines and tag != "header" and _holds(inner, "p") and 2 * _prose(inner, 0) > page_prose
             is_own_header = in_article and "header" in (tag, *words)
             if not (is_frame or _holds(inner, "main") or (is_own_header and tag in _HEADINGS)):
@@ -160,7 +160,7 @@ def _article(root: Part, template_pages: int) -> list[Part]:
     if not above or _holds(region, "h1"):
         return [region]
     beside = [] if articles else [child for child in _children(above[-1]) if _tag(child) in _HEADINGS | {"p"}]
-    headlines = (part for outer in reversed(above) for part in _descendants(outer) if _tag(part) == "h1")
+    headlines = (part for outer in reversed(above) for part in descendants(outer) if _tag(part) == "h1")
     varies = functools.partial(_prose, template_pages=template_pages)
     return [region, *filter(varies, beside), *islice(filter(varies, headlines), 1)]
 
@@ -171,7 +171,7 @@ def _is_posting(part: Part) -> bool:
         return not _holds(part, "h1")
     if not (part.repeated and _tag(part) == "div" and len(part.parts) > 1) or _tag(part.parts[0]) in _HEADINGS | {"p"}:
         return False
-    return sum(one.n_chars / one.n_instances for one in _descendants(part.parts[0])) < _SHORT_NOTE_CHARS
+    return sum(one.n_chars / one.n_instances for one in descendants(part.parts[0])) < _SHORT_NOTE_CHARS
 
 
 def _content(region: Part, template_pages: int) -> Iterator[int]:
@@ -180,7 +180,7 @@ def _content(region: Part, template_pages: int) -> Iterator[int]:
     pending = [region]
     while pending:
         part = pending.pop()
-        inside = _descendants(part)
+        inside = descendants(part)
         if part.label == "p" or _tag(part) == "h1":
             yield from (number for one in inside for number in one.blocks)
             continue

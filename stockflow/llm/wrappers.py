@@ -5,12 +5,18 @@ large web sites" (2001). One page is the first wrapper, and each further page is
 that differ become slots, neighbouring look-alikes become repeated groups, and what only one side has
 becomes optional. Two wrappers align in the same way, so every task condenses the pages that it reads,
 and only wrappers are shuffled, however many pages a host has.
+
+A wrapper travels with each page of its host, so it must stay small. Where it fills up, the host's pages
+are read again, and Spark counts all their parts, whether or not the wrapper has room for them.
 """
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import batched, groupby
@@ -21,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.html_tokens import CLOSE, OPEN, tokenize
-from stockflow.llm.runtime import map_partitions, slices
+from stockflow.llm.runtime import map_partitions, map_slices, slices, store
 
 TEXT_LABEL = "#text"
 MAX_GROUP_PARTS = 4
@@ -76,16 +82,30 @@ class Part:
         return cls(*values[:-1], [cls.from_list(part) for part in values[-1]])
 
 
+def descendants(part: Part) -> list[Part]:
+    """The part and all parts inside it, outer ones first."""
+    found = [part]
+    for one in found:
+        found += one.parts
+    return found
+
+
+@functools.lru_cache(maxsize=256)
+def parsed_wrapper(wrapper: str) -> Part:
+    return Part.from_list(json.loads(wrapper))
+
+
 def host_of(url: Column) -> Column:
     """The lower-case host name of a URL, or null if it has none."""
     return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)), F.lit(""))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per `host` in `pages`, with the `wrapper` that all its pages give, as JSON for `Part.from_list`.
+    """A row per `host` in `pages`, with the `wrapper` that all its pages give, as JSON for `Part.from_list`.
 
-    Pages without a host are left out, a null html is an empty page, and repeated rows count again. Once a wrapper
-    has `MAX_WRAPPER_PARTS` parts it takes in no new ones, so it stays small even for a host without a template.
+    Pages without a host are left out, a null html is an empty page, and repeated rows count again. A host that
+    fills its wrapper's `MAX_WRAPPER_PARTS` gets a further row for every place and every wording that two of its pages
+    share, however many those are. These rows are named `host/key`, and hold the figures for `adopt_counts`.
     """
     hosted = pages.select(host_of(F.col("url").cast("string")).alias("host"), F.col("html").cast("string"))
     columns = "host string, wrapper string"
@@ -93,7 +113,101 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_LANES))], ["host"]):
         by_host = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = map_partitions(by_host, _combine, columns)
-    return wrappers
+    wrappers = store(wrappers, "wrappers")
+    full = _full(wrappers)
+    return wrappers if full.isEmpty() else wrappers.union(store(_count_parts(hosted.join(full, "host")), "part-counts"))
+
+
+def with_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The pages with their host's `wrapper`, and where that is full, the host's `counts` of the page's own parts."""
+    pages = pages.withColumn("host", host_of(F.col("url")))
+    is_count = F.col("host").contains("/")
+    counts = wrappers.where(is_count).selectExpr(
+        "substring_index(host, '/', 1) AS host", "bigint(substring_index(host, '/', -1)) AS key", "wrapper AS figures"
+    )
+    wrappers = wrappers.where(~is_count).select("host", "wrapper")
+    full, counts_type = _full(wrappers), "array<struct<key: long, figures: string>>"
+    counted = pages.withColumn("counts", F.lit(None).cast(counts_type))
+    if not full.isEmpty():
+        pages = pages.withColumn("digest", F.unhex(F.sha2(F.concat_ws("/", "host", "html"), 256)))
+        keys = map_slices(pages.join(full, "host"), _list_keys, "host string, digest binary, keys array<long>", "html")
+        found = keys.select("host", "digest", F.explode("keys").alias("key")).join(counts, ["host", "key"])
+        found = found.groupBy("digest").agg(F.collect_set(F.struct("key", "figures")).alias("counts"))
+        crowded = pages.join(full, "host", "left_semi").join(store(found, "page-counts"), "digest", "left")
+        counted = counted.join(full, "host", "left_anti").unionByName(crowded.drop("digest"))
+    return counted.join(wrappers, "host", "left").drop("host")
+
+
+def _full(wrappers: DataFrame) -> DataFrame:
+    """The wrappers that may have turned parts away, in any step. In the JSON, each part opens with its label."""
+    return wrappers.where(F.regexp_count("wrapper", F.lit(r'\["')) >= MAX_WRAPPER_PARTS)
+
+
+def _count_parts(paired: DataFrame) -> DataFrame:
+    """The figures of each key over its host. Those of a single page are left out, as its expression has them."""
+    columns = "host string, key long, repeated long, n_instances long, n_chars long, n_link_chars long"
+    figures = F.array(F.count("*"), F.max("repeated"), *map(F.sum, ["n_instances", "n_chars", "n_link_chars"]))
+    counts = map_slices(paired, _list_parts, columns, "html").groupBy("host", "key").agg(figures.alias("figures"))
+    return counts.where("figures[0] > 1").selectExpr("concat(host, '/', key) AS host", "to_json(figures) AS wrapper")
+
+
+def _keyed_pages(batch: pa.RecordBatch) -> Iterator[list[tuple[Part, int, int | None]]]:
+    for page, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"]):
+        yield _keyed_parts(page_expression(page or "")[0], parsed_wrapper(wrapper.as_py()))
+
+
+def _list_parts(batch: pa.RecordBatch) -> list:
+    rows = []
+    for host, keyed in zip(batch["host"].to_pylist(), _keyed_pages(batch)):
+        for part, place, _ in keyed:
+            rows.append((host, place, int(part.repeated), part.n_instances, part.n_chars, part.n_link_chars))
+        rows += {(host, wording, 0, 0, 0, 0) for _, _, wording in keyed if wording is not None}
+    return [list(column) for column in zip(*rows)]
+
+
+def _list_keys(batch: pa.RecordBatch) -> list:
+    keys = [list({key for _, *both in keyed for key in both} - {None}) for keyed in _keyed_pages(batch)]
+    return [batch["host"], batch["digest"], keys]
+
+
+def _key(*values: int | str) -> int:
+    return int.from_bytes(hashlib.blake2b(repr(values).encode(), digest_size=8).digest(), signed=True)
+
+
+def _keyed_parts(root: Part, wrapper: Part) -> list[tuple[Part, int, int | None]]:
+    """Each part of a page with the key of its place, and if it has a literal, the key of its wording.
+
+    The place is the part of the wrapper that it aligns with, or else its label and its rank among the parts with that
+    label in the element around it. The wording is the path of labels and the checksum, whatever the neighbours are.
+    """
+    numbers = {id(part): number for number, part in enumerate(descendants(wrapper))}
+    keyed, pending = [], [(root, wrapper, 0, 0, Counter())]
+    for part, known, outer, path, ranks in pending:
+        if id(known) in numbers:
+            place = numbers[id(known)]
+        else:
+            ranks[part.label] += 1
+            place = _key(outer, part.label, ranks[part.label])
+        keyed.append((part, place, None if part.literal is None else _key(path, part.literal)))
+        if part.parts:
+            if not part.is_group:
+                outer, path, ranks = place, _key(path, part.label), Counter()
+            pairs = align(Part(part.label, parts=list(known.parts) if known else []), part)
+            pending += [(ours, theirs, outer, path, ranks) for theirs, ours in pairs if ours]
+    return keyed
+
+
+def adopt_counts(root: Part, wrapper: Part, counts: dict[int, list[int]]) -> None:
+    """Give a page's parts the figures of their places. A text is a slot if fewer pages have it than have its place."""
+    for part, place, wording in _keyed_parts(root, wrapper):
+        if place in counts:
+            part.n_pages, repeated, part.n_instances, part.n_chars, part.n_link_chars = counts[place]
+            part.repeated |= bool(repeated)
+        n_worded = counts[wording][0] if wording in counts else 1
+        if n_worded < part.n_pages:
+            part.literal = None
+        else:
+            part.n_pages = n_worded
 
 
 def _as_columns(wrappers: Iterable[tuple[str, _Growing]]) -> Iterator[list]:
@@ -260,7 +374,7 @@ class _Merger:
 
 
 class _Growing(_Merger):
-    """A host's wrapper while it takes in pages and other wrappers."""
+    """A host's wrapper while it takes in pages and other wrappers. What finds no room is left to `_count_parts`."""
 
     def __init__(self):
         self.root: Part | None = None

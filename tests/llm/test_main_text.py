@@ -65,6 +65,37 @@ def test_articles_are_found_in_marked_unmarked_and_mixed_layouts(spark):
     assert_same_rows(extract_main_text(_pages(spark, rows)).collect(), expected)
 
 
+def _irregular(generator: random.Random, n_elements: int) -> str:
+    """Elements that neither fold nor align, since each has a class of its own."""
+    names = ("".join(generator.choices("bcfgjkqvxz", k=10)) for _ in range(n_elements))
+    return "".join(f"<div class={name}>{name}</div>" for name in names)
+
+
+@pytest.mark.parametrize(("n_irregular", "n_tasks"), [(1, 1), (20, 4)])
+def test_a_template_is_learned_after_the_wrapper_is_full(spark, n_irregular, n_tasks):
+    generator = random.Random(3)
+    others = [_irregular(generator, MAX_WRAPPER_PARTS // n_irregular) for _ in range(n_irregular)]
+    articles = [("full", *_page(generator, layout)) for layout in ["opaque", "tables"] * 15]
+    articles += [articles[0]] * 10 + [("small", *_page(generator, "opaque")) for _ in range(5)]
+    articles += [("full", None, ""), ("", "<p>No host", "No host")]
+    rows = [(None, "https://full.example/", page) for page in others]
+    rows += [(n, f"https://{host}.example/" if host else None, page) for n, (host, page, _) in enumerate(articles)]
+
+    found = extract_main_text(_pages(spark, rows).coalesce(n_tasks)).collect()
+
+    assert len(found) == len(rows)
+    texts = {row.page_id: row.text for row in found if row.page_id is not None}
+    assert texts == {n: text for n, (_, _, text) in enumerate(articles)}
+
+
+def test_a_late_template_is_known_on_new_pages(spark):
+    generator, url = random.Random(4), "https://full.example/"
+    seen = [_irregular(generator, MAX_WRAPPER_PARTS), *(_page(generator, "opaque")[0] for _ in range(8))]
+    wrappers = infer_wrappers(_pages(spark, [(0, url, page) for page in seen]).coalesce(1))
+    page, text = _page(generator, "opaque")
+    assert_same_rows(extract_main_text(_pages(spark, [(1, url, page)]), wrappers).collect(), [(1, url, text)])
+
+
 def test_only_the_wrapper_can_tell_unmarked_template_text():
     page, text = _page(random.Random(1), "opaque")
     assert main_text(page) == f"{text}\nTell a friend about this"
