@@ -19,9 +19,10 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched, groupby
+from itertools import batched, groupby, takewhile
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ MAX_WRAPPER_PARTS = 1000
 # The elements whose tag does not tell what they are for.
 _LAYOUT_TAGS = frozenset("div section table td tr".split())
 _OUTLINE_DEPTH = 3
-_MAX_ALIGNED_PAIRS = 250_000
+_MAX_TABLE_CELLS = 250_000
 _HOSTS_IN_MEMORY = 256
 _LANES = 64
 
@@ -323,10 +324,46 @@ def align(left: Part, right: Part) -> list[tuple[Part | None, Part | None]]:
     ours, theirs = left.parts, right.parts
     if _alike(ours, theirs):
         return list(zip(ours, theirs))
-    if len(ours) * len(theirs) > _MAX_ALIGNED_PAIRS:
-        return [*((part, None) for part in ours), *((None, part) for part in theirs)]
     _regroup(ours, theirs)
     _regroup(theirs, ours)
+    return _pair(ours, theirs)
+
+
+def _pair(ours: list[Part], theirs: list[Part]) -> list[tuple[Part | None, Part | None]]:
+    """A best pairing in linear memory. Long lists shed their common ends, and are halved by Hirschberg's method."""
+    if len(ours) < 2 or len(ours) * len(theirs) <= _MAX_TABLE_CELLS:
+        return _pair_by_table(ours, theirs)
+    if head := _common_length(ours, theirs):
+        return [*zip(ours[:head], theirs[:head]), *_pair(ours[head:], theirs[head:])]
+    if tail := _common_length(ours[::-1], theirs[::-1]):
+        return [*_pair(ours[:-tail], theirs[:-tail]), *zip(ours[-tail:], theirs[-tail:])]
+    first, second = ours[: len(ours) // 2], ours[len(ours) // 2 :]
+    cut = int(np.argmax(_best_totals(first, theirs) + _best_totals(second[::-1], theirs[::-1])[::-1]))
+    return [*_pair(first, theirs[:cut]), *_pair(second, theirs[cut:])]
+
+
+def _common_length(ours: list[Part], theirs: list[Part]) -> int:
+    """How many leading parts are as alike as parts can be, so that no other pairing of them does better."""
+    return sum(1 for _ in takewhile(lambda likeness: likeness == 2, map(_likeness, ours, theirs)))
+
+
+def _best_totals(ours: list[Part], theirs: list[Part]) -> np.ndarray:
+    """The greatest total likeness of our parts with each prefix of theirs."""
+    kinds, by_label = {}, {}
+    for j, part in enumerate(theirs):
+        kinds.setdefault((part.label, frozenset(_outline(part, _OUTLINE_DEPTH))), []).append(j)
+    for (label, _), columns in kinds.items():
+        by_label.setdefault(label, []).append(np.array(columns))
+    best = np.zeros(len(theirs) + 1)
+    for part in (part for part in ours if part.label in by_label):
+        paired = np.zeros_like(best)
+        for columns in by_label[part.label]:
+            paired[columns + 1] = best[columns] + _likeness(part, theirs[columns[0]])
+        best = np.maximum(best, np.maximum.accumulate(paired))
+    return best
+
+
+def _pair_by_table(ours: list[Part], theirs: list[Part]) -> list[tuple[Part | None, Part | None]]:
     best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i in reversed(range(len(ours))):
         for j in reversed(range(len(theirs))):

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockflow.llm.main_text import extract_main_text, main_text
-from stockflow.llm.wrappers import MAX_WRAPPER_PARTS, Part, infer_wrappers, page_expression
+from stockflow.llm.wrappers import MAX_WRAPPER_PARTS, Part, _likeness, align, infer_wrappers, page_expression
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose
 
@@ -96,6 +96,35 @@ def test_a_late_template_is_known_on_new_pages(spark):
     assert_same_rows(extract_main_text(_pages(spark, [(1, url, page)]), wrappers).collect(), [(1, url, text)])
 
 
+def test_template_lines_leave_a_very_long_page(spark):
+    generator, rows, expected = random.Random(5), [], []
+    names = ["".join(generator.choices("bcfgjkqvxz", k=10)) for _ in range(600)]
+    for page_id in range(4):
+        lines = {name: f"{name} {page_id}" for name in names[page_id : 596 + page_id]}
+        body = [f"<p class={name}>{line}</p>" for name, line in lines.items()]
+        body.insert(300 - page_id, "<div class=t>Tell a friend about this</div>")
+        rows.append((page_id, "https://long.example/", f"<article>{''.join(body)}</article>"))
+        expected.append((*rows[-1][:2], "\n".join(lines.values())))
+    assert_same_rows(extract_main_text(_pages(spark, rows)).collect(), expected)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_halving_pairs_as_well_as_one_table(monkeypatch, seed):
+    generator = random.Random(seed)
+
+    def some_part() -> Part:
+        inner = [Part(tag, parts=[Part("#text")]) for tag in generator.sample(["p", "h2", "ul"], k=2)]
+        return Part(generator.choice(["div", "div a", "li"]), parts=inner)
+
+    left, right = (Part("div", parts=[some_part() for _ in range(generator.randint(1, 60))]) for _ in range(2))
+    best = sum(_likeness(*pair) for pair in align(left, right) if all(pair))
+    monkeypatch.setattr("stockflow.llm.wrappers._MAX_TABLE_CELLS", 4)
+    pairs = align(left, right)
+
+    assert sum(_likeness(*pair) for pair in pairs if all(pair)) == pytest.approx(best)
+    assert [[part for part in side if part] for side in zip(*pairs)] == [left.parts, right.parts]
+
+
 def test_only_the_wrapper_can_tell_unmarked_template_text():
     page, text = _page(random.Random(1), "opaque")
     assert main_text(page) == f"{text}\nTell a friend about this"
