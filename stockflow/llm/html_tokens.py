@@ -3,10 +3,10 @@
 import functools
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 OPEN, CLOSE, TEXT = range(3)
-MAX_DEPTH = 64
 
 # The elements of HTML that start a new block of text, those that have no content, and those whose content is no text.
 _BLOCKS = frozenset(
@@ -53,29 +53,30 @@ def _label(tag: str, attributes: str) -> str:
     return " ".join([tag, *sorted(words)])
 
 
-def _depth_after(tag: str, is_end: bool, open_tags: list[str]) -> int:
-    """How many of the open elements stay open at a block tag, by the rules for omitted end tags."""
+def _depth_after(tag: str, is_end: bool, open_tags: list[str], levels: dict[str, list[int]]) -> int:
+    """How many of the open elements stay open at a block tag, by the rules for omitted end tags.
+
+    `levels` tells for each tag where it stands in `open_tags`, so that stray end tags cost no search.
+    """
     depth = len(open_tags)
-    if not is_end and depth and open_tags[-1] in _HOLDS_NO_BLOCKS:
-        depth -= 1
-    if is_end or tag in _ENDED_BY:
-        ended, shields = ({tag}, ()) if is_end else _ENDED_BY[tag]
-        for level in range(depth - 1, max(depth - MAX_DEPTH, 0) - 1, -1):
-            if open_tags[level] in ended:
-                return level
-            if open_tags[level] in shields:
-                break
-    return depth
+    if is_end:
+        return levels[tag][-1] if levels[tag] else depth
+    if tag in _ENDED_BY:
+        ended, shield = (max([-1, *(levels[one][-1] for one in tags if levels[one])]) for tags in _ENDED_BY[tag])
+        if ended > shield:
+            return ended
+    return depth - 1 if depth and open_tags[-1] in _HOLDS_NO_BLOCKS else depth
 
 
 def tokenize(page: str) -> Iterator[tuple[int, str, int]]:
     """Tokens `(OPEN, label, 0)`, `(CLOSE, "", 0)` and `(TEXT, block, characters inside links)`.
 
     Inline markup is dropped, character references are decoded, and a block's white space is reduced to single
-    spaces. Scripts, styles, comments and controls give no text. A line break tag ends a block. Elements nested
-    deeper than `MAX_DEPTH` still separate blocks, but get no tokens of their own.
+    spaces. Scripts, styles, comments and controls give no text. A line break tag ends a block. Elements nest to any
+    depth.
     """
     open_tags: list[str] = []
+    levels: dict[str, list[int]] = defaultdict(list)
     pieces: list[str] = []
     link_chars, in_link, muted = 0, False, []
     parts = [*_MARKUP.split(page), None, "", "br", ""]
@@ -99,17 +100,16 @@ def tokenize(page: str) -> Iterator[tuple[int, str, int]]:
         pieces, link_chars = [], 0
         if tag in _BLOCKS:
             muted = []
-            depth = _depth_after(tag, bool(slash), open_tags)
+            depth = _depth_after(tag, bool(slash), open_tags, levels)
             while len(open_tags) > depth:
                 in_link = in_link and open_tags[-1] in _HOLDS_NO_BLOCKS
-                open_tags.pop()
-                if len(open_tags) < MAX_DEPTH:
-                    yield CLOSE, "", 0
+                levels[open_tags.pop()].pop()
+                yield CLOSE, "", 0
             if not slash:
+                levels[tag].append(len(open_tags))
                 open_tags.append(tag)
-                if len(open_tags) <= MAX_DEPTH:
-                    yield OPEN, _label(tag, attributes) if attributes else tag, 0
-    for _ in open_tags[:MAX_DEPTH]:
+                yield OPEN, _label(tag, attributes) if attributes else tag, 0
+    for _ in open_tags:
         yield CLOSE, "", 0
 
 

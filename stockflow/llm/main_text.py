@@ -6,10 +6,11 @@ are records of a list, such as reader comments. The article is the element whose
 What the markup itself declares to be navigation, an advert or the like is set aside first.
 """
 
-import functools
 import json
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +45,20 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = _HEADINGS | {TEXT_LABEL, "p", "pre", "blockquote", "ul", "ol", "dl"}
 
 
+@dataclass(slots=True)
+class _Totals:
+    """Sums over a part and all inside it. `prose` is the slots' characters outside links on an average page."""
+
+    prose: float = 0
+    headline_prose: float = 0
+    n_chars: int = 0
+    n_link_chars: int = 0
+    chars_per_instance: float = 0
+    has_h1: bool = False
+    has_p: bool = False
+    has_main: bool = False
+
+
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Per row of `page_id`, `url` and `html`: the first two, and the article's blocks as lines of `text`.
 
@@ -73,25 +88,26 @@ def main_text(page: str, wrapper: Part | None = None, counts: dict[int, list[int
         adopt_counts(root, wrapper, counts)
     elif wrapper:
         _adopt(root, wrapper)
-    _drop_furniture(root, _prose(root, 0))
+    _drop_furniture(root)
     template_pages = max(MIN_TEMPLATE_PAGES, root.n_pages // 10)
+    totals = _totals(root, template_pages)
     # Where nothing varies, the host's pages are copies of one another, and their sameness says nothing.
-    if not _prose(root, template_pages):
-        template_pages = 0
-    numbers = {number for region in _article(root, template_pages) for number in _content(region, template_pages)}
+    if not totals[id(root)].prose:
+        template_pages, totals = 0, _totals(root, 0)
+    numbers = {number for region in _article(root, totals) for number in _content(region, template_pages, totals)}
     return "\n".join(blocks[number] for number in sorted(numbers))
 
 
-def _adopt(part: Part, known: Part) -> None:
+def _adopt(root: Part, wrapper: Part) -> None:
     """Give the page's parts what the wrapper has learned about their places."""
-    part.repeated |= known.repeated
-    if part.literal == known.literal or known.literal is None:
-        part.literal, part.n_pages, part.n_instances = known.literal, known.n_pages, known.n_instances
-        part.n_chars, part.n_link_chars = known.n_chars, known.n_link_chars
-    if part.parts:
-        for theirs, ours in align(Part(known.label, parts=list(known.parts)), part):
-            if ours and theirs:
-                _adopt(ours, theirs)
+    pending = [(wrapper, root)]
+    for known, part in pending:
+        part.repeated |= known.repeated
+        if part.literal == known.literal or known.literal is None:
+            part.literal, part.n_pages, part.n_instances = known.literal, known.n_pages, known.n_instances
+            part.n_chars, part.n_link_chars = known.n_chars, known.n_link_chars
+        if part.parts:
+            pending += filter(all, align(Part(known.label, parts=list(known.parts)), part))
 
 
 def _tag(part: Part) -> str:
@@ -102,28 +118,46 @@ def _is_template(text: Part, template_pages: int) -> bool:
     return text.literal is not None and 0 < template_pages <= text.n_pages
 
 
-def _prose(part: Part, template_pages: int) -> float:
-    """How many characters outside links the slots inside a part hold on an average page."""
-    texts = (one for one in descendants(part) if one.n_chars and not _is_template(one, template_pages))
-    return sum((text.n_chars - text.n_link_chars) / text.n_pages for text in texts)
-
-
-def _holds(part: Part, tag: str) -> bool:
-    return any(_tag(one) == tag for one in descendants(part))
-
-
-def _drop_furniture(part: Part, page_prose: float, in_article: bool = False) -> None:
+def _totals(root: Part, template_pages: int) -> dict[int, _Totals]:
+    """The totals of every part, by its `id`."""
+    totals: dict[int, _Totals] = {}
+    for part in reversed(descendants(root)):
+        tag = _tag(part)
+        total = totals[id(part)] = _Totals(has_h1=tag == "h1", has_p=tag == "p", has_main=tag == "main")
+        if part.n_chars:
+            total.n_chars, total.n_link_chars = part.n_chars, part.n_link_chars
+            total.chars_per_instance = part.n_chars / part.n_instances
+            if not _is_template(part, template_pages):
+                total.prose = (part.n_chars - part.n_link_chars) / part.n_pages
+        for one in part.parts:
+            inner = totals[id(one)]
+            total.prose += inner.prose
+            total.headline_prose += inner.prose if tag == "h1" else inner.headline_prose
+            total.n_chars += inner.n_chars
+            total.n_link_chars += inner.n_link_chars
+            total.chars_per_instance += inner.chars_per_instance
+            total.has_h1 |= inner.has_h1
+            total.has_p |= inner.has_p
+            total.has_main |= inner.has_main
+    return totals
+
+
+def _drop_furniture(root: Part) -> None:
     """Remove what the markup marks as furniture, but for a frame around the whole article, and its own headline."""
-    for inner in part.parts:
-        tag, *words = inner.label.split()
-        if not inner.is_group and (tag in _FURNITURE_TAGS or _FURNITURE_WORDS.intersection(words)):
-            headlines = [one for one in descendants(inner)[1:] if _tag(one) == "h1"]
-            is_frame = headlines and tag != "header" and _holds(inner, "p") and 2 * _prose(inner, 0) > page_prose
+    totals = _totals(root, 0)
+    pending = [(part, False) for part in root.parts]
+    for part, in_article in pending:
+        tag, *words = part.label.split()
+        if not part.is_group and (tag in _FURNITURE_TAGS or _FURNITURE_WORDS.intersection(words)):
+            total = totals[id(part)]
+            has_headline = any(totals[id(inner)].has_h1 for inner in part.parts)
+            is_frame = has_headline and tag != "header" and total.has_p and 2 * total.prose > totals[id(root)].prose
             is_own_header = in_article and "header" in (tag, *words)
-            if not (is_frame or _holds(inner, "main") or (is_own_header and tag in _HEADINGS)):
-                inner.parts = headlines if is_own_header else []
-        _drop_furniture(inner, page_prose, in_article or tag in ("article", "main"))
-    part.parts = [inner for inner in part.parts if inner.parts or inner.label == TEXT_LABEL]
+            if not (is_frame or total.has_main or (is_own_header and tag in _HEADINGS)):
+                part.parts = [one for one in descendants(part)[1:] if _tag(one) == "h1"] if is_own_header else []
+        pending += [(inner, in_article or tag in ("article", "main")) for inner in part.parts]
+    for part in reversed(descendants(root)):
+        part.parts = [inner for inner in part.parts if inner.parts or inner.label == TEXT_LABEL]
 
 
 def _children(part: Part) -> Iterator[Part]:
@@ -131,61 +165,73 @@ def _children(part: Part) -> Iterator[Part]:
         yield from _children(one) if one.is_group else [one]
 
 
-def _paths(path: list[Part]) -> Iterator[list[Part]]:
-    """The paths to all the elements that may hold paragraphs, starting from the given one."""
-    yield path
-    for child in _children(path[-1]):
-        if _tag(child) not in _PROSE_TAGS:
-            yield from _paths([*path, child])
-
+def _body_path(root: Part, totals: dict[int, _Totals]) -> list[Part]:
+    """The path from the root to the element whose own paragraphs weigh most.
 
-def _article(root: Part, template_pages: int) -> list[Part]:
+    Declared articles come first, and then the prose per instance, so that many comments do not add up.
+    """
+    weighed, outer_of = [], {}
+    pending = [(root, None, False)]
+    while pending:
+        body, declared, beside_headline = pending.pop()
+        declared = body if _tag(body) in ("article", "main") else declared
+        children = list(_children(body))
+        prose = sum(totals[id(child)].prose for child in children if _tag(child) in _PROSE_TAGS)
+        has_headline = any(_tag(child) == "h1" for child in children)
+        weight = prose * body.n_pages / body.n_instances * (1 + 2 * (has_headline or beside_headline))
+        is_declared = bool(declared and prose)
+        weighed.append(((is_declared and totals[id(declared)].has_h1, is_declared, weight), body))
+        for child in reversed(children):
+            if _tag(child) not in _PROSE_TAGS:
+                outer_of[id(child)] = body
+                pending.append((child, declared, has_headline))
+
+    path = [max(weighed, key=itemgetter(0))[1]]
+    while path[-1] is not root:
+        path.append(outer_of[id(path[-1])])
+    return path[::-1]
+
+
+def _article(root: Part, totals: dict[int, _Totals]) -> list[Part]:
     """The element that holds the article, and its headline and lead if those stand outside it."""
 
-    def weight(path: list[Part]) -> tuple[bool, bool, float]:
-        """Declared articles come first, and then the prose per instance, so that many comments do not add up."""
-        body = path[-1]
-        prose = sum(_prose(child, template_pages) for child in _children(body) if _tag(child) in _PROSE_TAGS)
-        declared = [part for part in path if _tag(part) in ("article", "main")] if prose else []
-        has_headline = any(_tag(child) == "h1" for part in path[-2:] for child in _children(part))
-        per_instance = prose * body.n_pages / body.n_instances
-        return bool(declared) and _holds(declared[-1], "h1"), bool(declared), per_instance * (1 + 2 * has_headline)
+    def varies(part: Part) -> bool:
+        return totals[id(part)].prose > 0
 
-    path = max(_paths([root]), key=weight)
+    path = _body_path(root, totals)
     articles = [part for part in path if _tag(part) == "article"]
     sections = [outer for outer, inner in zip(path, path[1:]) if inner.repeated or _tag(inner) == "section"]
-    titled = [part for part in articles if _holds(part, "h1")]
+    titled = [part for part in articles if totals[id(part)].has_h1]
     region = (titled or articles or sections or path)[-1]
     above = path[: [part is region for part in path].index(True)]
-    if not above or _holds(region, "h1"):
+    if not above or totals[id(region)].has_h1:
         return [region]
     beside = [] if articles else [child for child in _children(above[-1]) if _tag(child) in _HEADINGS | {"p"}]
-    headlines = (part for outer in reversed(above) for part in descendants(outer) if _tag(part) == "h1")
-    varies = functools.partial(_prose, template_pages=template_pages)
+    headed = (outer for outer in reversed(above) if totals[id(outer)].headline_prose)
+    headlines = (part for outer in headed for part in descendants(outer) if _tag(part) == "h1")
     return [region, *filter(varies, beside), *islice(filter(varies, headlines), 1)]
 
 
-def _is_posting(part: Part) -> bool:
+def _is_posting(part: Part, totals: dict[int, _Totals]) -> bool:
     """Whether a part looks like reader comments: repeated records that each begin with a short note, such as a name."""
     if _tag(part) == "article":
-        return not _holds(part, "h1")
+        return not totals[id(part)].has_h1
     if not (part.repeated and _tag(part) == "div" and len(part.parts) > 1) or _tag(part.parts[0]) in _HEADINGS | {"p"}:
         return False
-    return sum(one.n_chars / one.n_instances for one in descendants(part.parts[0])) < _SHORT_NOTE_CHARS
+    return totals[id(part.parts[0])].chars_per_instance < _SHORT_NOTE_CHARS
 
 
-def _content(region: Part, template_pages: int) -> Iterator[int]:
+def _content(region: Part, template_pages: int, totals: dict[int, _Totals]) -> Iterator[int]:
     """The numbers of a region's blocks, without fixed texts, lists of links and comments. Plain paragraphs stay."""
     fixed_pages = template_pages and max(template_pages, region.n_pages // 2)
     pending = [region]
     while pending:
         part = pending.pop()
-        inside = descendants(part)
         if part.label == "p" or _tag(part) == "h1":
-            yield from (number for one in inside for number in one.blocks)
+            yield from (number for one in descendants(part) for number in one.blocks)
             continue
-        mostly_links = 4 * sum(one.n_link_chars for one in inside) > 3 * sum(one.n_chars for one in inside)
+        mostly_links = 4 * totals[id(part)].n_link_chars > 3 * totals[id(part)].n_chars
         may_be_foreign = not (part is region or part.is_group or _tag(part) in _HEADINGS or part.label == TEXT_LABEL)
-        if not (may_be_foreign and (mostly_links or _is_posting(part))) and not _is_template(part, fixed_pages):
+        if not (may_be_foreign and (mostly_links or _is_posting(part, totals))) and not _is_template(part, fixed_pages):
             yield from part.blocks
             pending += part.parts

@@ -19,7 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched, groupby, takewhile
+from itertools import batched, groupby, islice, takewhile
 from operator import itemgetter
 
 import numpy as np
@@ -62,25 +62,35 @@ class Part:
     blocks: list[int] = field(default_factory=list)
 
     def __str__(self) -> str:
-        inner = " ".join(map(str, self.parts))
-        if self.label == TEXT_LABEL:
-            body = "SLOT" if self.literal is None else "TEXT"
-        else:
-            body = f"({inner})" if self.is_group else f"<{self.label}>[{inner}]"
-        return body + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
+        written: dict[int, str] = {}
+        for part in reversed(descendants(self)):
+            inner = " ".join(written.pop(id(one)) for one in part.parts)
+            if part.label == TEXT_LABEL:
+                body = "SLOT" if part.literal is None else "TEXT"
+            else:
+                body = f"({inner})" if part.is_group else f"<{part.label}>[{inner}]"
+            written[id(part)] = body + ("", "?", "+", "*")[part.optional + 2 * part.repeated]
+        return written[id(self)]
 
     @property
     def is_group(self) -> bool:
         return self.label.startswith("(")
 
-    def to_list(self) -> list:
-        counts = [self.n_pages, self.n_instances, self.n_chars, self.n_link_chars]
-        inner = [part.to_list() for part in self.parts]
-        return [self.label, self.optional, self.repeated, self.literal, *counts, inner]
+    def to_list(self) -> list[list]:
+        """A row per part, outer ones first, that ends with its number of inner parts. JSON cannot nest without end."""
+        rows = []
+        for part in descendants(self):
+            counts = [part.n_pages, part.n_instances, part.n_chars, part.n_link_chars]
+            rows.append([part.label, part.optional, part.repeated, part.literal, *counts, len(part.parts)])
+        return rows
 
     @classmethod
-    def from_list(cls, values: list) -> Part:
-        return cls(*values[:-1], [cls.from_list(part) for part in values[-1]])
+    def from_list(cls, rows: list[list]) -> Part:
+        parts = [cls(*row[:-1]) for row in rows]
+        inner = iter(parts[1:])
+        for part, row in zip(parts, rows):
+            part.parts = list(islice(inner, row[-1]))
+        return parts[0]
 
 
 def descendants(part: Part) -> list[Part]:
@@ -384,6 +394,12 @@ class _Merger:
     """Generalises an expression so that it also matches another part of the same page."""
 
     def merge(self, into: Part, other: Part) -> None:
+        pending = [(into, other)]
+        while pending:
+            pending += reversed(self._merge_level(*pending.pop()))
+
+    def _merge_level(self, into: Part, other: Part) -> list[tuple[Part, Part]]:
+        """Merge the two parts themselves, and return the pairs inside them that are yet to be merged."""
         into.optional |= other.optional
         into.repeated |= other.repeated
         into.n_instances += other.n_instances
@@ -392,16 +408,17 @@ class _Merger:
             into.literal = into.literal if into.literal == other.literal else None
             into.n_chars += other.n_chars
             into.n_link_chars += other.n_link_chars
-            return
-        parts = []
+            return []
+        parts, pairs = [], []
         for ours, theirs in align(into, other):
             if ours and theirs:
-                self.merge(ours, theirs)
+                pairs.append((ours, theirs))
                 parts.append(ours)
             elif lone := ours or self._admit(theirs):
                 lone.optional = True
                 parts.append(lone)
         into.parts = parts
+        return pairs
 
     def _record(self, into: Part, other: Part) -> None:
         into.blocks += other.blocks
@@ -427,12 +444,15 @@ class _Growing(_Merger):
         into.n_pages += other.n_pages
 
     def _admit(self, part: Part) -> Part | None:
-        if not self._room:
-            return None
-        self._room -= 1
-        part.blocks = []
-        part.parts = [inner for inner in part.parts if self._admit(inner)]
-        return part
+        admitted: list[Part] = []
+        pending = [(part, admitted)]
+        while pending and self._room:
+            one, siblings = pending.pop()
+            self._room -= 1
+            siblings.append(one)
+            waiting, one.parts, one.blocks = one.parts, [], []
+            pending += [(inner, one.parts) for inner in reversed(waiting)]
+        return part if admitted else None
 
 
 _SAME_PAGE = _Merger()

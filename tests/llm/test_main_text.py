@@ -170,6 +170,26 @@ def test_a_frame_around_the_article_is_not_furniture(frame):
     assert main_text(frame.format("<h1>Title</h1><p>Body text</p>")) == "Title\nBody text"
 
 
+@pytest.mark.parametrize("depth", [100, 20_000])
+@pytest.mark.parametrize("frame", ["{}", "<form><div class='layout sidebar'>{}</div></form>"])
+def test_furniture_is_told_from_the_article_at_any_depth(frame, depth):
+    body = "<nav>Home</nav><h1>Title</h1><p>The text of the body</p><div class=ad>Buy</div><footer>Imprint</footer>"
+    assert main_text("<div>" * depth + frame.format(body)) == "Title\nThe text of the body"
+
+
+def test_an_end_tag_closes_any_number_of_unclosed_elements():
+    assert main_text("<nav>" + "<div>" * 100 + "Home</nav><p>Body text</p>") == "Body text"
+
+
+def test_a_template_is_learned_at_any_depth(spark):
+    generator, rows, expected = random.Random(6), [], []
+    for page_id, depth in enumerate([100, 900, 3000] * 5):
+        page, text = _page(generator, "opaque")
+        rows.append((page_id, f"https://deep{depth}.example/", "<div>" * depth + page))
+        expected.append((*rows[-1][:2], text))
+    assert_same_rows(extract_main_text(_pages(spark, rows)).collect(), expected)
+
+
 _SOUP = st.sampled_from("<p> </p> <div> </div> <h2> </h2> <ul> <li> </ul> <td> <br> <b> one two three".split())
 
 
