@@ -374,8 +374,13 @@ def _best_totals(ours: list[Part], theirs: list[Part]) -> np.ndarray:
 
 
 def _pair_by_table(ours: list[Part], theirs: list[Part]) -> list[tuple[Part | None, Part | None]]:
+    labels = {part.label for part in theirs}
     best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i in reversed(range(len(ours))):
+        # Most parts of a large wrapper have no partner on a given page, and so add nothing to any total.
+        if ours[i].label not in labels:
+            best[i] = best[i + 1]
+            continue
         for j in reversed(range(len(theirs))):
             best[i][j] = max(best[i + 1][j + 1] + _likeness(ours[i], theirs[j]), best[i + 1][j], best[i][j + 1])
 
