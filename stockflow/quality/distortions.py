@@ -15,8 +15,10 @@ from stockflow.functions.times import month_sql
 from stockflow.operators.joins import join_hot_keys
 from stockflow.plans.ledger import condensed_returns, counted_ledger
 from stockflow.plans.summary import CARRIED_COLUMNS, SUMMARY_KEYS
+from stockflow.session import measured_broadcasts
 from stockflow.sources.schemas import INBOUND_TABLES
 from stockflow.sources.warehouse import Warehouse
+from stockflow.storage import materialize
 
 _PLAN_MONTH = f"{month_sql('plan_begin_date')} AS month"
 _ITEM = ["company_id", "material_code"]
@@ -94,8 +96,8 @@ def unpriced_items(counted: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _both_versions(first: DataFrame, second: DataFrame, *extra: str) -> DataFrame:
-    columns = [*_ITEM, _PLAN_MONTH, "quantity", "c_lot_quantity", *extra]
+def _both_versions(first: DataFrame, second: DataFrame, *keys: str) -> DataFrame:
+    columns = [*keys, "quantity", "c_lot_quantity"]
     return first.selectExpr(*columns, "true AS is_first").unionByName(second.selectExpr(*columns, "false AS is_first"))
 
 
@@ -109,7 +111,8 @@ def _version_totals(first: str, second: str) -> list[Column]:
 
 def return_rule_changes(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """Items and months whose returns differ between the line-level (old) and pick-level (new) rule."""
-    versions = _both_versions(condensed_returns(warehouse, rules, by_line=True), condensed_returns(warehouse, rules))
+    old, new = condensed_returns(warehouse, rules, by_line=True), condensed_returns(warehouse, rules)
+    versions = _both_versions(old, new, *_ITEM, _PLAN_MONTH)
     totals = versions.groupBy(*_ITEM, "month").agg(*_version_totals("old", "new"))
     return totals.where("old_quantity != new_quantity OR old_good_quantity != new_good_quantity")
 
@@ -129,10 +132,18 @@ def loosely_matched(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -
     return warehouse.transformed(INBOUND_TABLES, fold_table), replace(rules, **codes, **lists)
 
 
+def _site_months(warehouse: Warehouse, rules: InboundRules) -> DataFrame:
+    """The ledger's totals per site and month, stored so that no plan holds the look-ups of two ledgers."""
+    months = counted_ledger(warehouse, rules).groupBy("company_id", F.expr(_PLAN_MONTH))
+    totals = months.agg(*(F.sum(name).alias(name) for name in ("ledger_rows", "quantity", "c_lot_quantity")))
+    with measured_broadcasts(warehouse.spark):
+        return materialize(totals, "site-months")
+
+
 def collation_changes(warehouse: Warehouse, rules: InboundRules = DEFAULT_RULES) -> DataFrame:
     """Ledger rows and quantities per site and month, under exact and under loose code matching."""
-    exact, loose = counted_ledger(warehouse, rules), counted_ledger(*loosely_matched(warehouse, rules))
-    versions = _both_versions(exact, loose, "ledger_rows")
+    exact, loose = _site_months(warehouse, rules), _site_months(*loosely_matched(warehouse, rules))
+    versions = _both_versions(exact, loose, "company_id", "month", "ledger_rows")
     return versions.groupBy(loose_code("company_id").alias("site"), "month").agg(
         F.expr("sum(if(is_first, ledger_rows, 0)) AS exact_rows"),
         F.expr("sum(if(is_first, 0, ledger_rows)) AS loose_rows"),

@@ -48,6 +48,25 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Within the block, broadcast a side of a join only once its measured size is within the session's threshold.
+
+    Spark otherwise goes by the size of the compressed files, and so builds millions of rows on the driver.
+    """
+    estimated = "spark.sql.autoBroadcastJoinThreshold"
+    given = spark.conf.get(estimated, None)
+    with default_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": spark.conf.get(estimated)}):
+        spark.conf.set(estimated, "-1")
+        try:
+            yield
+        finally:
+            if given is None:
+                spark.conf.unset(estimated)
+            else:
+                spark.conf.set(estimated, given)
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `action` for every item at once, so that small tables do not leave the cluster idle.
 
