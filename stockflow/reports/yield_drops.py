@@ -1,5 +1,6 @@
 """Explaining a month's fall in the good-stock share."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,30 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.measures import QUANTITY_TOTAL, share
 from stockflow.functions.times import month_sql
-from stockflow.operators.joins import join_hot_keys
+from stockflow.operators.joins import join_null_safe
 from stockflow.storage import materialize
 
 DIMENSIONS = ("company_id", "production_line", "team_code", "material_code", "process_class")
 
+_ITEM = "material_code"
+_PLACE = tuple(name for name in DIMENSIONS if name != _ITEM)
+_SEGMENTS = [fixed for size in range(1, len(DIMENSIONS) + 1) for fixed in combinations(DIMENSIONS, size)]
+_PERIODS = {"current": "month = start", "previous": "month != start"}
+_SUMS = ("made", "good", "squares")
+_FIGURES = (
+    "current_made",
+    "previous_yield",
+    "current_yield",
+    "expected_yield",
+    "lost_quantity",
+    "excess_quantity",
+    "score",
+)
 _FALL = "(previous_yield - current_yield)"
 
+# A cell unfolds into up to 32 rows, which a task should be able to sort in memory.
+_CELLS_PER_TASK = 20_000
+
 
 def yield_drop_causes(summary: DataFrame, top: int = 10, min_score: float = 2) -> DataFrame:
     """The `top` segments that explain each month whose good-stock share is below the month before.
@@ -41,12 +59,13 @@ def yield_drop_causes(summary: DataFrame, top: int = 10, min_score: float = 2) -
             F.expr("sum(pow(greatest(abs(quantity), abs(c_lot_quantity)), 2)) AS squares"),
         )
     )
+    cells = materialize(cells, "yield-cells")
     # A cell counts once in its own month, and once as the past of the next.
-    paired = materialize(cells, "yield-cells").selectExpr("*", "explode(array(start, add_months(start, 1))) AS month")
-    members = paired.selectExpr("*", f"explode({_segments_of_cell()}) AS cause")
-    suspects = materialize(_scored_segments(paired, members).where(f"score >= {min_score}"), "yield-suspects")
+    paired = cells.selectExpr("*", "explode(array(start, add_months(start, 1))) AS month")
+    months = F.broadcast(materialize(_fallen_months(paired), "yield-months"))
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, cells.count() // _CELLS_PER_TASK)
 
-    causes = suspects.join(_claims(members.where("month = start"), suspects), ["month", "cause"])
+    causes = _claims(_offers(paired.join(months, "month", "left_semi"), months, min_score, tasks)).join(months, "month")
     causes = causes.where("expected_yield * claimed_made - claimed_good >= lost_quantity / 2")
     rank = "row_number() OVER (PARTITION BY month ORDER BY excess_quantity DESC, cause)"
     ranked = causes.selectExpr("*", f"{rank} AS cause_rank")
@@ -66,27 +85,32 @@ def yield_drop_causes(summary: DataFrame, top: int = 10, min_score: float = 2) -
     )
 
 
-def _segments_of_cell() -> str:
-    """SQL for the array of segments that a cell belongs to. They sort with the simplest first."""
+def _segments_of_cell(with_item: bool) -> str:
+    """SQL for the array of a cell's segments that fix the item, or that do not. They sort with the simplest first."""
     segments = []
-    for size in range(1, len(DIMENSIONS) + 1):
-        for fixed in combinations(DIMENSIONS, size):
+    for fixed in _SEGMENTS:
+        if (_ITEM in fixed) == with_item:
             values = ", ".join(name if name in fixed else f"string(NULL) AS {name}" for name in DIMENSIONS)
-            segments.append(f"struct({size} AS size, '{','.join(fixed)}' AS segment, {values})")
+            segments.append(f"struct({len(fixed)} AS size, '{','.join(fixed)}' AS segment, {values})")
     return f"array({', '.join(segments)})"
 
 
-def _period_measures(period: str, condition: str) -> list[Column]:
-    """The sums of a period, and its yield."""
-    sums = {name: f"sum({name}) FILTER (WHERE {condition})" for name in ("made", "good", "squares")}
-    named = [F.expr(f"{value} AS {period}_{name}") for name, value in sums.items()]
-    return [*named, share(sums["good"], sums["made"]).alias(f"{period}_yield")]
+def _period_sums(window: str = "") -> list[Column]:
+    """The sums of a month and of the one before, as aggregates or over a window."""
+    return [
+        F.expr(f"sum(if({condition}, {name}, NULL)) {window} AS {period}_{name}")
+        for period, condition in _PERIODS.items()
+        for name in _SUMS
+    ]
+
+
+def _period_yields() -> dict[str, Column]:
+    return {f"{period}_yield": share(f"{period}_good", f"{period}_made") for period in _PERIODS}
 
 
-def _scored_segments(cells: DataFrame, members: DataFrame) -> DataFrame:
-    measures = _period_measures("current", "month = start") + _period_measures("previous", "month != start")
-    months = cells.groupBy("month").agg(*measures).where(f"{_FALL} > 0")
-    months = months.selectExpr(
+def _fallen_months(cells: DataFrame) -> DataFrame:
+    months = cells.groupBy("month").agg(*_period_sums()).withColumns(_period_yields()).where(f"{_FALL} > 0")
+    return months.selectExpr(
         "month",
         "previous_yield AS previous_month_yield",
         "current_yield AS month_yield",
@@ -95,21 +119,49 @@ def _scored_segments(cells: DataFrame, members: DataFrame) -> DataFrame:
         # Returns can push a share beyond 0 or 1, where it would have no variance.
         "least(greatest((previous_yield + current_yield) / 2, 0.01), 0.99) AS usual_yield",
     )
+
+
+def _with_suspects(cells: DataFrame, segments: str, keys: Sequence[str], months: DataFrame, least: float) -> DataFrame:
+    """A month's own cells, once for each `suspect`: one of their `segments` with a score of at least `least`.
+
+    The cells of a segment share `keys`, so cells that are partitioned by these need no shuffle.
+    """
+    members = cells.selectExpr("*", f"explode({segments}) AS cause").withColumn("_hash", F.xxhash64("month", "cause"))
+    # The hash comes first, so that the sort can usually tell two segments apart by one number.
+    summed = members.select("*", *_period_sums(f"OVER (PARTITION BY _hash, {', '.join(keys)}, cause)"))
     has_past = "previous_yield BETWEEN 0 AND 1"
     noise = f"current_squares + if({has_past}, previous_squares * pow(current_made / previous_made, 2), 0)"
-    return join_hot_keys(members.groupBy("month", "cause").agg(*measures), months, ["month"]).selectExpr(
+    scored = summed.where("month = start").withColumns(_period_yields()).join(months, "month").selectExpr(
         "*",
         f"if({has_past}, previous_yield, previous_month_yield) AS expected_yield",
         "expected_yield * current_made - current_good AS lost_quantity",
         "lost_quantity - month_fall * greatest(current_made, 0) AS excess_quantity",
         f"try_divide(excess_quantity, sqrt(usual_yield * (1 - usual_yield) * ({noise}))) AS score",
     )
+    suspect = f"struct(-excess_quantity AS precedence, cause, {', '.join(_FIGURES)}) AS suspect"
+    return scored.where(f"score >= {least}").selectExpr(*cells.columns, suspect)
 
 
-def _claims(members: DataFrame, suspects: DataFrame) -> DataFrame:
-    """What each suspect holds when every cell is given to the best suspect that contains it."""
-    offers = join_hot_keys(members, suspects.select("month", "cause", "excess_quantity"), ["month", "cause"])
-    cells = offers.groupBy("month", *DIMENSIONS, "made", "good").agg(
-        F.expr("min(struct(-excess_quantity, cause)).cause AS cause")
+def _offers(cells: DataFrame, months: DataFrame, min_score: float, tasks: int) -> DataFrame:
+    """Each cell with its best suspect that fixes the item, and again with its best one that does not.
+
+    The first kind is scored in the task that holds the item's month, and the second on sums over all
+    items. So a cell is not shuffled once for each of its segments.
+    """
+    cell, place, item = ["month", *DIMENSIONS, "made", "good"], ["month", *_PLACE], ["month", _ITEM]
+    best = F.expr("min(suspect) AS suspect")
+    of_items = _with_suspects(cells.repartition(tasks, *item), _segments_of_cell(True), item, months, min_score)
+    places = cells.groupBy(*place, "start").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    of_places = _with_suspects(places, _segments_of_cell(False), ["month"], months, min_score)
+    inherited = join_null_safe(cells.where("month = start").select(*cell), of_places.groupBy(*place).agg(best), place)
+    return of_items.groupBy(*cell).agg(best).unionByName(inherited)
+
+
+def _claims(offers: DataFrame) -> DataFrame:
+    """Each suspect's figures, and what it holds when every cell is given to the best suspect that contains it."""
+    cells = offers.groupBy("month", *DIMENSIONS, "made", "good").agg(F.expr("min(suspect) AS suspect"))
+    return cells.groupBy("month", F.expr("suspect.cause AS cause")).agg(
+        F.expr("sum(made) AS claimed_made"),
+        F.expr("sum(good) AS claimed_good"),
+        *(F.expr(f"max(suspect.{name}) AS {name}") for name in _FIGURES),
     )
-    return cells.groupBy("month", "cause").agg(F.expr("sum(made) AS claimed_made"), F.expr("sum(good) AS claimed_good"))

@@ -6,6 +6,7 @@ import pytest
 
 from stockflow import Warehouse
 from stockflow.quality.distortions import collation_changes
+from stockflow.reports.yield_drops import yield_drop_causes
 from stockflow.storage import materialize
 from tests.tables import one_batch
 
@@ -54,3 +55,19 @@ def test_the_collation_check_broadcasts_no_table_that_is_small_only_on_disk(spar
     assert 0 < max(rows_moved(lambda: found.extend(collation_changes(warehouse).collect()), broadcast=True)) < 100
     assert found == [("S", "2026-01", 4, 4, 105, 105, 90, 90)]
     assert spark.conf.get(THRESHOLD) == "1m"
+
+
+def test_a_cell_is_not_shuffled_once_for_each_of_its_segments(spark, rows_moved):
+    summary = spark.range(4000).selectExpr(
+        "if(id < 2000, '2026-01-15', '2026-02-15') AS date",
+        "'S' AS company_id",
+        "string(id % 2) AS production_line",
+        "string(NULL) AS team_code",
+        "string(id % 2000) AS material_code",
+        "'P' AS allow_val_range1",
+        "100 AS quantity",
+        "if(id >= 2000 AND id % 2 = 1, 60, 90) AS c_lot_quantity",
+    )
+    found = []
+    assert 0 < sum(rows_moved(lambda: found.extend(yield_drop_causes(summary).collect()))) < 4 * 4000
+    assert [(row.segment, row.production_line, row.lost_quantity) for row in found] == [("production_line", "1", 30000)]
