@@ -5,6 +5,8 @@ from collections.abc import Callable
 import pytest
 
 from stockflow import Warehouse
+from stockflow.jobs import refresh
+from stockflow.plans.ledger import condensed_ledger
 from stockflow.quality.distortions import collation_changes
 from stockflow.reports.yield_drops import yield_drop_causes
 from stockflow.storage import materialize
@@ -71,3 +73,12 @@ def test_a_cell_is_not_shuffled_once_for_each_of_its_segments(spark, rows_moved)
     found = []
     assert 0 < sum(rows_moved(lambda: found.extend(yield_drop_causes(summary).collect()))) < 4 * 4000
     assert [(row.segment, row.production_line, row.lost_quantity) for row in found] == [("production_line", "1", 30000)]
+
+
+def test_new_movements_do_not_shuffle_the_documents_of_others(warehouse_of, configure, rows_moved):
+    names = ("receipt_headers", "receipt_lines", "dispatch_headers", "dispatch_lines", "lots", "batches", "work_orders")
+    warehouse, found = grown(warehouse_of(one_batch()), 5000, *names), []
+    configure({THRESHOLD: "-1"})
+    shuffled = rows_moved(lambda: found.extend(condensed_ledger(refresh.narrowed_to_movements(warehouse)).collect()))
+    assert 0 < sum(shuffled) < 500
+    assert [(row.material_batch, row.quantity, row.production_line) for row in found] == [("B", 105, "Line")]
