@@ -12,6 +12,7 @@ from stockflow.functions.measures import total
 from stockflow.functions.times import plant_time
 from stockflow.operators.documents import HEADER_KEY, LINE_KEY, LOT_KEY, as_archived
 from stockflow.operators.joins import join_hot_keys
+from stockflow.operators.sieve import keep_keys
 from stockflow.session import run_concurrently
 from stockflow.sinks.table import Table
 from stockflow.sinks.writes import append_rows, delete_keys, upsert_rows
@@ -42,10 +43,11 @@ def archive_year(live: Mapping[str, Table], shards: ArchiveShards, sites: Sequen
     moved, removals = {}, []
     for headers, lines, movements, *_ in (side for side in (INBOUND_DOCUMENTS, OUTBOUND_DOCUMENTS) if side[0] in live):
         moved[headers] = live[headers].read().where(f"store = '{LIVE}' AND site IS NOT NULL").where(closed)
-        moved[lines] = materialize(live[lines].read().join(moved[headers], HEADER_KEY, "left_semi"), "closed-lines")
-        moved[movements] = live[movements].read().join(moved[lines], LINE_KEY, "left_semi")
         documents = moved[headers].select(*HEADER_KEY)
-        removals += [(moved[lines].select(*LINE_KEY), movements), (documents, lines), (documents, headers)]
+        moved[lines] = materialize(keep_keys(live[lines].read(), documents), "closed-lines")
+        line_keys = moved[lines].select(*LINE_KEY)
+        moved[movements] = keep_keys(live[movements].read(), line_keys)
+        removals += [(line_keys, movements), (documents, lines), (documents, headers)]
     if "picks" in moved:
         picked = moved["picks"].select(*LOT_KEY).distinct()
         moved["lots"] = join_hot_keys(live["lots"].read(), picked, LOT_KEY, "left_semi")

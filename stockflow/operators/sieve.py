@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.joins import join_null_safe
+
 _BLOCKS = 1 << 16
 _WORDS_PER_BLOCK = 16
 
@@ -18,6 +20,28 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(_sieve(wanted, keys), _passes(keys), "left_semi")
 
 
+def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows that equal a row of `wanted` in all of its columns. Null matches nothing.
+
+    This suits a list that takes most rows. Keys alone are compared first, and only rows that may be
+    among the rest are then shuffled whole.
+    """
+    keys = wanted.columns
+    rest = _sieve(rows.select(*keys).join(wanted, keys, "left_anti"), keys)
+    certain, doubtful = (rows.join(rest, _passes(keys), how) for how in ("left_anti", "left_semi"))
+    return certain.unionByName(doubtful.join(wanted, keys, "left_semi"))
+
+
+def drop_keys(rows: DataFrame, doomed: DataFrame) -> DataFrame:
+    """Exactly the rows that equal no row of `doomed` in all of its columns, with null equal to null.
+
+    Keys alone are compared first, and only rows that may stay are then shuffled whole.
+    """
+    keys = doomed.columns
+    staying = join_null_safe(rows.select(*keys), doomed, keys, "left_anti")
+    return join_null_safe(sift(rows, staying, keys), doomed, keys, "left_anti")
+
+
 def _position(keys: Sequence[str]) -> tuple[str, str, str]:
     """SQL for a key's block, its word in that block, and its two bits in that word."""
 

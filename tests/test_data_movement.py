@@ -6,10 +6,15 @@ import pytest
 
 from stockflow import Warehouse
 from stockflow.jobs import refresh
+from stockflow.operators import sieve
 from stockflow.plans.ledger import condensed_ledger
 from stockflow.quality.distortions import collation_changes
 from stockflow.reports.yield_drops import yield_drop_causes
+from stockflow.sinks.table import Table
+from stockflow.sinks.writes import append_rows, delete_keys
+from stockflow.sources.shards import ArchiveShards
 from stockflow.storage import materialize
+from tests.comparison import assert_same_rows
 from tests.tables import one_batch
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -82,3 +87,34 @@ def test_new_movements_do_not_shuffle_the_documents_of_others(warehouse_of, conf
     shuffled = rows_moved(lambda: found.extend(condensed_ledger(refresh.narrowed_to_movements(warehouse)).collect()))
     assert 0 < sum(shuffled) < 500
     assert [(row.material_batch, row.quantity, row.production_line) for row in found] == [("B", 105, "Line")]
+
+
+def test_shards_are_written_without_a_shuffle(spark, warehouse_of, tmp_path, rows_moved):
+    lots = warehouse_of({"lots": [{"lot": "L", "store": "archive", "shard_site": site} for site in "ST"]})["lots"]
+    shards = ArchiveShards(spark, str(tmp_path))
+    assert not rows_moved(lambda: shards.write("lots", lots, ["S", "T"]))
+    assert [row.shard_site for row in shards.scan_shards("lots", ["T"]).collect()] == ["T"]
+
+
+def test_deleted_rows_are_not_shuffled_whole(spark, tmp_path, configure):
+    def bytes_shuffled() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    configure({THRESHOLD: "-1"})
+    table = Table(spark, str(tmp_path), "id bigint, text string")
+    append_rows(spark.range(20_000).selectExpr("id", "sha2(string(id), 512) AS text"), table)
+    before = bytes_shuffled()
+    delete_keys(spark.range(100, 20_000), table)
+    assert 0 < bytes_shuffled() - before < 20_000 * 64
+    assert sorted(row.id for row in table.read().collect()) == list(range(100))
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_keeping_and_dropping_keys_is_exact_however_full_the_sieve(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(sieve, "_BLOCKS", 1)
+    rows = spark.range(4000).selectExpr("nullif(id % 2000, 0) AS key", "id")
+    keys, every = rows.where("id % 4 = 0").select("key"), rows.collect()
+    assert_same_rows(sieve.keep_keys(rows, keys).collect(), [row for row in every if row.key and row.id % 4 == 0])
+    assert_same_rows(sieve.drop_keys(rows, keys).collect(), [row for row in every if row.id % 4])
