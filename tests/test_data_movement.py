@@ -1,6 +1,7 @@
 """How many rows the heavier jobs shuffle and broadcast. All rows are made up for the tests."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 import pytest
 
@@ -118,3 +119,17 @@ def test_keeping_and_dropping_keys_is_exact_however_full_the_sieve(spark, monkey
     keys, every = rows.where("id % 4 = 0").select("key"), rows.collect()
     assert_same_rows(sieve.keep_keys(rows, keys).collect(), [row for row in every if row.key and row.id % 4 == 0])
     assert_same_rows(sieve.drop_keys(rows, keys).collect(), [row for row in every if row.id % 4])
+
+
+def test_an_incremental_load_does_not_shuffle_untouched_batches(spark, warehouse_of, tmp_path, configure, rows_moved):
+    tables, first, second = one_batch(), datetime(2026, 2, 1), datetime(2026, 4, 1)
+    warehouse = grown(warehouse_of(tables), 1000, "receipt_headers", "receipt_lines", "receipt_postings", "batches")
+    table = refresh.summary_table(spark, str(tmp_path), 8)
+    refresh.refresh_touched_batches(warehouse, table, run_time=first)
+
+    late = warehouse_of({"receipt_postings": [tables["receipt_postings"][0] | {"loaded_at": "2026-03-01"}]})
+    warehouse = warehouse.transformed(["receipt_postings"], lambda name, rows: rows.union(late[name]))
+    configure({THRESHOLD: "-1"})
+    assert 0 < sum(rows_moved(lambda: refresh.refresh_touched_batches(warehouse, table, run_time=second))) < 1000
+    stored = table.read().groupBy("quantity", "create_date").count()
+    assert_same_rows(stored.collect(), [(120, first, 1000), (205, second, 1)])
